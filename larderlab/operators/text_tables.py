@@ -1,0 +1,72 @@
+"""Tables whose fields are still text: checking them against a schema, or finding their schema."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+from larderlab.functions.csv_text import is_present, typed_value
+from larderlab.functions.labels import first_match
+
+# Inferred types from narrowest to widest, each with the type it is read as.
+INFERRED_TYPES = {
+    "empty": StringType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "string": StringType(),
+}
+
+
+def apply_schema(text: DataFrame, schema: StructType) -> DataFrame:
+    """Give the schema's columns their types, and add the ``problem`` of each unusable row.
+
+    A row is unusable if its first column, the key, is missing, or if a field is present but is no
+    value of its type. Other columns pass through.
+    """
+    typed = F.struct(*(typed_value(F.col(f.name), f.dataType).alias(f.name) for f in schema))
+    unreadable = [
+        (is_present(F.col(f.name)) & F.col("typed")[f.name].isNull(), f"unreadable_{f.name}")
+        for f in schema
+        if not isinstance(f.dataType, StringType)
+    ]
+    problem = first_match([(~is_present(F.col(schema.names[0])), "missing_key"), *unreadable])
+    others = [name for name in text.columns if name not in schema.names]
+    return text.withColumn("typed", typed).select(*others, "typed.*", problem.alias("problem"))
+
+
+def _width_needed(text: Column) -> Column:
+    """The place in ``INFERRED_TYPES`` of the narrowest type that holds a field."""
+    return (
+        F.when(~is_present(text), 0)
+        .when(typed_value(text, LongType()).isNotNull(), 1)
+        .when(typed_value(text, DoubleType()).isNotNull(), 2)
+        .otherwise(3)
+    )
+
+
+def infer_types(text: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, the narrowest type that holds every value and the number of values present.
+
+    A table without rows gives no rows.
+    """
+    place, field = F.col("place"), F.col("field")
+    return (
+        text.select(F.posexplode(F.array(*columns)).alias("place", "field"))
+        .groupBy(place)
+        .agg(F.max(_width_needed(field)).alias("width"), F.count_if(is_present(field)).alias("n"))
+        .select(
+            F.lit(list(columns))[place].alias("column_name"),
+            (place + 1).alias("column_position"),
+            F.lit(list(INFERRED_TYPES))[F.col("width")].alias("inferred_type"),
+            F.col("n").alias("present"),
+        )
+    )
+
+
+def infer_schema(text: DataFrame) -> StructType:
+    """The schema that ``infer_types`` finds for all columns. A column without values is text."""
+    found = {row.column_name: row.inferred_type for row in infer_types(text, text.columns).collect()}
+    return StructType(
+        [StructField(name, INFERRED_TYPES[found.get(name, "empty")]) for name in text.columns]
+    )

@@ -1,0 +1,93 @@
+"""The in-task step of the deep forest: grow unpruned trees on one bounded cell and let them vote."""
+
+import numpy as np
+
+MAX_DEPTH = 30
+
+
+def _best_splits(
+    ranks: np.ndarray, node: np.ndarray, drawn: np.ndarray, positive: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the Gini gain of its best split (-1 if there is none) and the entries on both sides.
+
+    ``ranks`` orders each entry by the feature its node tries; node ``i`` begins at ``starts[i]``
+    once the entries are sorted by node.
+    """
+    entry_bits, rank_bits = len(node).bit_length(), int(ranks.max()).bit_length()
+    packed = np.sort((((node << rank_bits) | ranks) << entry_bits) | np.arange(len(node)))
+    order, place = packed & ((1 << entry_bits) - 1), packed >> entry_bits
+    sizes, ends = np.diff(starts, append=len(node)), np.append(starts[1:], len(node)) - 1
+
+    def left_and_total(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.cumsum(amount[order])
+        before = np.append(0, running[ends[:-1]])
+        return running - np.repeat(before, sizes), np.repeat(running[ends] - before, sizes)
+
+    (left, total), (left_positive, total_positive) = left_and_total(drawn), left_and_total(positive)
+    surplus = left_positive * total - total_positive * left
+    gain = surplus * surplus / np.maximum(left * (total - left), 1)
+    gain[:-1][place[1:] == place[:-1]] = -1
+    gain[ends] = -1
+    best = np.maximum.reduceat(gain, starts)
+    tops = np.flatnonzero(gain == np.repeat(best, sizes))
+    chosen = tops[np.searchsorted(tops, starts)]
+    return best, order[chosen], order[np.minimum(chosen + 1, ends)]
+
+
+def count_votes(
+    points: np.ndarray,
+    is_positive: np.ndarray,
+    copies: np.ndarray,
+    queries: np.ndarray,
+    trees: int,
+    tried: int,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """For each query, how many of the trees call it positive.
+
+    Each tree learns from a Poisson bootstrap of the points, which stand for ``copies`` rows each,
+    and tries ``tried`` random features per split. All trees grow together, a level at a time. The
+    queries travel down with them, so a branch that no query reaches is never grown.
+    """
+    width = points.shape[1]
+    ranks = np.concatenate([np.unique(axis, return_inverse=True)[1] for axis in points.T])
+    draws = random.poisson(copies, (trees, len(points)))
+    node, row = np.nonzero(draws)
+    drawn = draws[node, row].astype(float)
+    query_node, query = np.divmod(np.arange(trees * len(queries)), len(queries))
+    votes = np.zeros(len(queries))
+    verdict = np.full(trees, 2 * copies[is_positive].sum() >= copies.sum())
+
+    for depth in range(MAX_DEPTH + 1):
+        nodes, positive = len(verdict), drawn * is_positive[row]
+        total, total_positive = np.bincount(node, drawn, nodes), np.bincount(node, positive, nodes)
+        # A tied or empty node keeps the verdict of its parent.
+        verdict = np.where(2 * total_positive == total, verdict, 2 * total_positive > total)
+        growing = (total_positive > 0) & (total_positive < total) & (depth < MAX_DEPTH)
+        growing &= np.bincount(query_node, minlength=nodes) > 0
+        votes += np.bincount(query, (verdict & ~growing)[query_node], len(queries))
+        if not growing.any():
+            break
+
+        renumbered = np.cumsum(growing) - 1
+        kept, waiting = np.flatnonzero(growing[node]), np.flatnonzero(growing[query_node])
+        node, row, drawn, positive = renumbered[node[kept]], row[kept], drawn[kept], positive[kept]
+        query_node, query = renumbered[query_node[waiting]], query[waiting]
+        sizes = np.bincount(node)
+        starts = np.cumsum(sizes) - sizes
+
+        # A node whose features offer no split passes on whole, and tries others on the next level.
+        best, cut = np.full(len(sizes), -1.0), np.full(len(sizes), np.inf)
+        feature = np.zeros(len(sizes), int)
+        for axis in random.random((width, len(sizes))).argsort(axis=0)[:tried]:
+            tried_ranks = ranks[(axis * len(points))[node] + row]
+            gain, below, above = _best_splits(tried_ranks, node, drawn, positive, starts)
+            middle = (points[row[below], axis] + points[row[above], axis]) / 2
+            better = gain > best
+            best[better], cut[better], feature[better] = gain[better], middle[better], axis[better]
+
+        node = 2 * node + (points.take(row * width + feature[node]) > cut[node])
+        goes_right = queries.take(query * width + feature[query_node]) > cut[query_node]
+        query_node = 2 * query_node + goes_right
+        verdict = np.repeat(verdict[growing], 2)
+    return votes.astype(np.int64)
