@@ -1,5 +1,6 @@
 """Numeric expressions and aggregates."""
 
+import json
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -16,15 +17,9 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def double_array(values: Iterable) -> Column:
-    """A constant array of doubles, nested to any depth, sent to Spark as a single expression."""
-
-    def written(item: Iterable | float) -> str:
-        if isinstance(item, Iterable):
-            return f"array({', '.join(map(written, item))})"
-        return f"double('{float(item)!r}')"
-
-    return F.expr(written(values))
+def constant(value: list, schema: str) -> Column:
+    """A nested constant, such as a model's parameters, that is a single node of the plan."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
 
 def is_finite(value: Column) -> Column:
@@ -57,17 +52,12 @@ def floor_to_multiple(value: Column, width: int) -> Column:
     return F.floor(value / width) * width
 
 
-def squared_distance(left: Sequence[Column], right: Sequence[Column]) -> Column:
-    """The sum of squared differences between two points."""
-    gaps = [a - b for a, b in zip(left, right, strict=True)]
+def squared_distance(features: Sequence[str], centre: Column) -> Column:
+    """The sum of squared differences between some columns and the elements of an array."""
+    gaps = [F.col(name) - centre[axis] for axis, name in enumerate(features)]
     return add_up(gap * gap for gap in gaps)
 
 
-def least_of(values: Sequence[Column]) -> Column:
-    """The smallest value that is not null; unlike ``least``, it also takes a single one."""
-    return values[0] if len(values) == 1 else F.least(*values)
-
-
 def divide_half_even(dividend: Column, divisor: Column) -> Column:
     """The exact quotient of two non-negative integers, with halves going to the even neighbour."""
     quotient = F.call_function("div", dividend, divisor)

@@ -3,11 +3,11 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from larderlab.functions.labels import all_of, first_match
-from larderlab.functions.numbers import INFINITY, add_up, double_array
+from larderlab.functions.numbers import add_up, constant
 from larderlab.operators.sampling import for_each_fold
 
 
@@ -71,28 +71,25 @@ def predict_naive_bayes(
             {"predicted": unknown.cast("int"), "probability": unknown.cast("double")}
         )
 
-    classes = max(map(len, models.values()))
-    impossible = [-INFINITY] + [0.0] * (len(terms) - 1)
     chosen = first_match(
-        (
-            all_of(F.col(key) == value for key, value in zip(keys, values, strict=True)),
-            double_array(model + [impossible] * (classes - len(model))),
-        )
-        for values, model in models.items()
+        (all_of(F.col(key) == value for key, value in zip(keys, values, strict=True)), place)
+        for place, values in enumerate(models)
     )
-    model, scores, best = F.col("_model"), F.col("_scores"), F.col("_best")
-    class_scores = [
-        add_up([model[c][0], *(F.col(name) * model[c][i] for i, name in enumerate(features, 1))])
-        for c in range(classes)
-    ]
-    winner = model[(F.array_position(scores, best) - 1).cast("int")]
+    model = constant(list(models.values()), "array<array<array<double>>>")[F.col("_model")]
+
+    def score(weights: Column) -> Column:
+        return add_up([weights[0], *(F.col(n) * weights[i] for i, n in enumerate(features, 1))])
+
+    best = F.col("_best")
+    winner = model[F.array_position("_scores", best) - 1]
+    odds = F.aggregate("_scores", F.lit(0.0), lambda total, other: total + F.exp(other - best))
     return (
         frame.withColumn("_model", chosen)
-        .withColumn("_scores", F.array(*class_scores))
-        .withColumn("_best", F.array_max(scores))
+        .withColumn("_scores", F.transform(model, score))
+        .withColumn("_best", F.array_max("_scores"))
         .select(
             *frame.columns,
-            winner[len(terms) - 1].cast("int").alias("predicted"),
-            (1 / add_up(F.exp(scores[c] - best) for c in range(classes))).alias("probability"),
+            F.element_at(winner, -1).cast("int").alias("predicted"),
+            (1 / odds).alias("probability"),
         )
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderlab.runtime import cached, materialize
+from larderlab.runtime import cached
 
 # The most partial sums that meet in one place.
 FAN_IN = 64
@@ -36,20 +36,21 @@ def _add_blocks(blocks: DataFrame, summand: Summand) -> DataFrame:
 
 
 @contextmanager
-def block_sums(frame: DataFrame, partitions: int) -> Iterator[Callable[[Summand], np.ndarray]]:
+def block_sums(frame: DataFrame, block_rows: int) -> Iterator[Callable[[Summand], np.ndarray]]:
     """Yield a function that sums a vector-valued function of row blocks over a non-empty table.
 
-    The rows are packed into matrices once, checkpointed and cached, so a pass converts no rows and
-    survives lost executors. Partial sums are merged in a tree of ``FAN_IN``.
+    The rows are packed into matrices once and cached, so a pass converts no rows. The table should
+    be checkpointed, so that lost blocks are cheap to rebuild. Partial sums are merged in a tree.
     """
-    width = len(frame.columns)
+    width, partitions = len(frame.columns), frame.rdd.getNumPartitions()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _block(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]))
+            matrix = np.column_stack([column.to_numpy() for column in batch.columns])
+            for start in range(0, len(matrix), block_rows):
+                yield _block(matrix[start : start + block_rows])
 
-    laid_out = frame.repartition(partitions, *frame.columns).sortWithinPartitions(*frame.columns)
-    with cached(materialize(laid_out.mapInArrow(pack, _BLOCK))) as blocks:
+    with cached(frame.mapInArrow(pack, _BLOCK)) as blocks:
 
         def total(summand: Summand) -> np.ndarray:
             sums = _add_blocks(blocks, lambda flat: summand(flat.reshape(-1, width)))

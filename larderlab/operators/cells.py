@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderlab.operators.joins import SHARD, broadcast_if_small, shard_hot_keys
-from larderlab.runtime import materialize, materialize_counted, task_count
+from larderlab.runtime import materialize, materialize_counted, spread, task_count
 
 POINT, CELL = "point", "cell"
 
@@ -116,8 +116,9 @@ class Cells:
         """Call ``work(queries, members)`` per cell. A cell with very many queries is sharded."""
         located, visits = materialize_counted(located)
         tasks = task_count(located.sparkSession, max(visits, self.member_count), 1000, waves)
+        # Both sides often stem from one table; renaming keeps Spark from confusing their columns.
         queries, members = (
-            side.repartition(tasks, CELL, SHARD).groupBy(CELL, SHARD)
+            side.toDF(*side.columns).repartition(tasks, CELL, SHARD).groupBy(CELL, SHARD)
             for side in shard_hot_keys(located, self.members, [CELL], [POINT], visits)
         )
         return queries.cogroup(members).applyInArrow(work, schema)
@@ -139,7 +140,7 @@ def build_cells(points: DataFrame, most_rows: int, seed: int, random_axes: bool
     placed, count = materialize_counted(points)
     steps = []
     while count > most_rows:
-        has_spread = (F.min(POINT) < F.max(POINT)).alias("has_spread")
+        has_spread = (F.min(F.xxhash64(POINT)) < F.max(F.xxhash64(POINT))).alias("has_spread")
         sizes = placed.groupBy(CELL).agg(F.count("*").alias("size"), has_spread)
         crowded, cells = materialize_counted(sizes.where(f"size > {most_rows} AND has_spread"))
         if not cells:
@@ -153,5 +154,5 @@ def build_cells(points: DataFrame, most_rows: int, seed: int, random_axes: bool
             .applyInArrow(cut, f"{CELL} long, depth int, axes array<int>, cuts array<double>")
         )
         steps.append(broadcast_if_small(materialize(trees), cells * _TREE_BULK))
-        placed = materialize(_descend(placed, steps[-1], None))
+        placed = materialize(_descend(spread(placed, count), steps[-1], None))
     return Cells(placed, count, tuple(steps))

@@ -4,16 +4,16 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import Classifier
-from pyspark.ml.feature import RFormula, SQLTransformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderlab.operators.joins import stack
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.sampling import train_test
-from larderlab.runtime import cached, materialize, side_by_side
+from larderlab.runtime import cached, lay_out, side_by_side
 
 ROWS_PER_PARTITION = 100_000
 
@@ -37,8 +37,7 @@ def training_set(frame: DataFrame, key: str, features: Sequence[str], label: str
     """Fix the partitions and order of the rows, on which MLlib's random draws depend."""
     folds = frame.groupBy("fold").agg(F.count("*"), F.collect_set(label)).collect()
     partitions = max(1, math.ceil(sum(size for _, size, _ in folds) / ROWS_PER_PARTITION))
-    narrow = frame.select(key, "fold", label, *features)
-    rows = materialize(narrow.repartition(partitions, key).sortWithinPartitions(key))
+    rows = lay_out(frame.select(key, "fold", label, *features), [key], partitions)
     return TrainingSet(rows, features, label, {fold: classes for fold, _, classes in folds})
 
 
@@ -46,13 +45,13 @@ def _code_list(classes: Sequence[int]) -> str:
     return f"array({', '.join(map(str, classes))})"
 
 
-def feature_stages(features: Sequence[str]) -> Pipeline:
+def feature_stages(features: Sequence[str]) -> PipelineModel:
     """Stages that drop rows with a missing feature and build the vector ``features``."""
     complete = " AND ".join(f"`{name}` IS NOT NULL" for name in features)
-    return Pipeline(
-        stages=[
+    return PipelineModel(
+        [
             SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE {complete}"),
-            RFormula(formula=f"~ {' + '.join(features)}"),
+            VectorAssembler(inputCols=list(features), outputCol="features"),
         ]
     )
 
@@ -66,7 +65,7 @@ def _indexed(vectors: DataFrame, label: str, classes: Sequence[int]) -> DataFram
 
 def fit_pipeline(data: TrainingSet, classifier: Classifier) -> PipelineModel:
     """Fit on all rows. The model takes the raw features and adds the class code as ``predicted``."""
-    prepare, classes = feature_stages(data.features).fit(data.rows), data.classes()
+    prepare, classes = feature_stages(data.features), data.classes()
     stages, index = list(prepare.stages), "0"
     if len(classes) > 1:
         stages.append(classifier.fit(_indexed(prepare.transform(data.rows), data.label, classes)))
@@ -88,7 +87,7 @@ def held_out_predictions(
     if not classes:
         nothing = [dict(grid[0][0], predicted=0)]
         return fan_out(data.rows.limit(0), data.rows.columns, nothing)
-    vectors = feature_stages(data.features).fit(data.rows).transform(data.rows)
+    vectors = feature_stages(data.features).transform(data.rows)
 
     def fit(job: tuple[int, int]):
         fold, place = job

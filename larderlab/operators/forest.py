@@ -15,17 +15,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderlab.operators.cells import CELL, POINT, build_cells, cell_random, points_of
+from larderlab.operators.cells import CELL, build_cells, cell_random, points_of
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.statistics import count_by
-from larderlab.operators.task import QUERY, BinaryTask
+from larderlab.operators.task import QUERY, QUERY_SCHEMA, BinaryTask
 from larderlab.operators.trees import count_votes
+from larderlab.runtime import spread
 
-CELL_ROWS = 8192
+CELL_ROWS = 2048
 
 # The most trees that share a top. Each different top costs one more copy of the rows in a shuffle.
 TREES_PER_TOP = 100
 
+# Few enough trees that their working arrays stay in the processor cache.
+_TREES_AT_ONCE = 50
+
 
 def _vote(queries: pa.Table, members: pa.Table, width: int, trees: int, seed: int) -> pa.Array:
     """The positive votes for each query of one cell, from trees that never saw the query's fold."""
@@ -40,7 +44,9 @@ def _vote(queries: pa.Table, members: pa.Table, width: int, trees: int, seed: in
         train, test = folds != fold, asked_folds == fold
         training = points[train], positive[train], copies[train]
         random = cell_random(queries, seed, fold)
-        votes[test] = count_votes(*training, asked[test], trees, math.isqrt(width), random)
+        for grown in range(0, trees, _TREES_AT_ONCE):
+            batch = min(_TREES_AT_ONCE, trees - grown)
+            votes[test] += count_votes(*training, asked[test], batch, math.isqrt(width), random)
     return pa.array(votes)
 
 
@@ -67,11 +73,11 @@ def forest_predictions(task: BinaryTask, sizes: Sequence[int], seed: int) -> Dat
     points = task.points()
     training = count_by(points.where(F.isnotnull("positive")), [*QUERY, "positive"], "copies")
     cells = build_cells(per_top(training).drop("features", "top"), CELL_ROWS, seed, random_axes=True)
-    queries = per_top(points.where(task.is_held_out()).select(*QUERY).distinct())
-    schema = f"features int, {POINT} array<double>, fold int, top int, votes long"
+    asked = points.where(task.is_held_out()).select(*QUERY).distinct()
+    queries = cells.locate(per_top(spread(asked, cells.member_count)))
     tallies = [F.sum(F.when(F.col("top") * trees <= size, F.col("votes"))) for size in sizes]
     votes = (
-        cells.visit(cells.locate(queries), vote, schema, waves=4)
+        cells.visit(queries, vote, f"{QUERY_SCHEMA}, top int, votes long", waves=4)
         .where(F.isnotnull("votes"))
         .groupBy(*QUERY)
         .agg(F.array(*tallies).alias("votes"))

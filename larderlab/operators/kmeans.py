@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larderlab.functions.numbers import INFINITY, double_array, squared_distance
+from larderlab.functions.numbers import constant, squared_distance
 from larderlab.operators.blocks import block_sums
 from larderlab.operators.statistics import count_by
-from larderlab.runtime import materialize, task_count
+from larderlab.runtime import lay_out, materialize_counted, task_count
 from larderlab.sources.inputs import literal_table
 
 MOST_ITERATIONS = 25
@@ -18,9 +18,14 @@ MOST_ITERATIONS = 25
 Runs = list[np.ndarray]
 
 
-def distinct_points(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct point once with its ``weight``, so that a much repeated one costs one row."""
-    return materialize(count_by(frame, columns, "weight"))
+def distinct_points(frame: DataFrame, columns: Sequence[str], runs: int = 1) -> DataFrame:
+    """Each distinct point once with its ``weight``, so that a much repeated one costs one row.
+
+    The points are checkpointed in a fixed layout, sized for that many runs, which makes every sum
+    over them come out the same to the last bit.
+    """
+    points, count = materialize_counted(count_by(frame, columns, "weight"))
+    return lay_out(points, columns, task_count(frame.sparkSession, count * runs, 30_000))
 
 
 def random_starts(points: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int) -> Runs:
@@ -49,8 +54,7 @@ def fit_kmeans(
     runs, moving = list(starts), list(range(len(starts)))
     if not runs:
         return runs
-    tasks = task_count(points.sparkSession, points.count(), 20_000 // len(runs))
-    with block_sums(points.select(*features, "weight"), tasks) as total:
+    with block_sums(points.select(*features, "weight"), block_rows=4096) as total:
         for _ in range(iterations):
             before = {run: runs[run] for run in moving}
             sums = total(
@@ -70,18 +74,12 @@ def fit_kmeans(
 
 def assign_clusters(frame: DataFrame, features: Sequence[str], runs: Runs) -> DataFrame:
     """A row per input row and ``run``, with the nearest ``cluster`` and its ``squared_distance``."""
-    padded = np.full((max(len(runs), 1), max(map(len, runs), default=1), len(features)), INFINITY)
-    for run, centres in enumerate(runs):
-        padded[run, : len(centres)] = centres
-    point, centres = [F.col(name) for name in features], F.col("_centres")
-    distances = [
-        squared_distance(point, [centres[cluster][axis] for axis in range(len(features))])
-        for cluster in range(padded.shape[1])
-    ]
+    centres = constant([run.tolist() for run in runs], "array<array<array<double>>>")
+    distances = F.transform(centres[F.col("run")], lambda centre: squared_distance(features, centre))
     least = F.array_min("_distances")
     return (
-        frame.select("*", F.posexplode(double_array(padded)).alias("run", "_centres"))
-        .withColumn("_distances", F.array(*distances))
+        frame.withColumn("run", F.explode(constant(list(range(len(runs))), "array<int>")))
+        .withColumn("_distances", distances)
         .select(
             *frame.columns,
             "run",

@@ -10,14 +10,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderlab.operators.cells import CELL, POINT, build_cells, points_of
 from larderlab.operators.joins import join_skewed
 from larderlab.operators.reshape import fan_out
-from larderlab.operators.task import QUERY, BinaryTask
-from larderlab.runtime import materialize
+from larderlab.operators.task import QUERY, QUERY_SCHEMA, BinaryTask
+from larderlab.runtime import spread
 
 CELL_ROWS = 1024
 
@@ -26,6 +26,7 @@ _UNITS = 1e8
 _SLACK = 2 / _UNITS
 
 _QUERIES_AT_ONCE = 64
+_NEIGHBOUR = "struct<squared_distance: double, neighbour_id: long, positive: boolean>"
 
 
 def _distances(
@@ -53,10 +54,11 @@ def _distances(
 
 def _bound_radius(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     bounds = np.concatenate([[], *(kth for _, _, kth in _distances(queries, members, k))])
-    return queries.select([*QUERY, "query"]).append_column("bound", pa.array(bounds))
+    return queries.select(QUERY).append_column("bound", pa.array(bounds))
 
 
 def _closest_within_bound(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """For the queries with any member within their bound, the sorted list of the closest k."""
     members, bounds = members.sort_by("neighbour_id"), queries["bound"].to_numpy()
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for start, distance, kth in _distances(queries, members, k):
@@ -67,53 +69,49 @@ def _closest_within_bound(queries: pa.Table, members: pa.Table, k: int) -> pa.Ta
         best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
         found.append((start + query[best], member[best], rounded[best]))
     query, member, rounded = map(np.concatenate, zip(*found, strict=True))
-    return pa.table(
-        {
-            **{name: queries[name].take(query) for name in ("features", "query")},
-            **{name: members[name].take(member) for name in ("neighbour_id", "positive")},
-            "squared_distance": rounded,
-        }
-    )
+    answered, offsets = np.unique(query, return_index=True)
+    neighbours = members.select(["neighbour_id", "positive"]).take(member)
+    entries = neighbours.add_column(0, "squared_distance", [rounded]).to_struct_array()
+    lists = pa.ListArray.from_arrays(np.append(offsets, len(query)), entries.combine_chunks())
+    return queries.select(QUERY).take(answered).append_column("nearest", lists)
 
 
 def _search(asking: DataFrame, offered: DataFrame, key: str, k: int, effort: float) -> DataFrame:
     """For each distinct ``QUERY``, the sorted array of its k ``nearest`` rows of other folds."""
-    start = F.col("features").cast("long")
-    copy_no = F.row_number().over(Window.partitionBy(*QUERY).orderBy(key))
-    candidates = (
-        offered.withColumn("copy_no", copy_no)
-        .where(F.col("copy_no") <= k)
-        .select(start.alias(CELL), POINT, "fold", "positive", F.col(key).cast("long"))
-        .withColumnRenamed(key, "neighbour_id")
+    start = F.col("features").cast("long").alias(CELL)
+    candidates = _first_per_query(offered, F.col(key), k).select(
+        start, POINT, "fold", "positive", F.col(key).cast("long").alias("neighbour_id")
     )
     cells = build_cells(candidates, max(CELL_ROWS, 16 * k), seed=0)
-
-    queries = asking.groupBy(*QUERY).agg(F.min(key).cast("long").alias("query"))
-    bounded = materialize(
-        cells.visit(
-            cells.locate(queries.withColumn(CELL, start)),
-            lambda asked, members: _bound_radius(asked, members, k),
-            f"features int, {POINT} array<double>, fold int, query long, bound double",
-        )
+    bounded = cells.visit(
+        cells.locate(spread(asking.select(start, *QUERY).distinct(), cells.member_count)),
+        lambda asked, members: _bound_radius(asked, members, k),
+        f"{QUERY_SCHEMA}, bound double",
     )
     reach = effort * F.sqrt(F.col("bound") * (1 + 1e-12) + _SLACK)
     found = cells.visit(
-        cells.locate(bounded.withColumns({CELL: start, "reach": reach}), F.col("reach")),
+        cells.locate(bounded.select("*", start, reach.alias("reach")), F.col("reach")),
         lambda asked, members: _closest_within_bound(asked, members, k),
-        "features int, query long, neighbour_id long, positive boolean, squared_distance double",
+        f"{QUERY_SCHEMA}, nearest array<{_NEIGHBOUR}>",
     )
-    closest_first = ("squared_distance", "neighbour_id")
-    place = F.row_number().over(Window.partitionBy("query", "features").orderBy(*closest_first))
+    # Only the k lists that begin best can hold one of the k best, which bounds what is gathered.
+    merged = F.sort_array(F.flatten(F.collect_list("nearest")))
     return (
-        found.withColumn("place", place)
-        .where(F.col("place") <= k)
-        .groupBy("query", "features")
-        .agg(F.sort_array(F.collect_list(F.struct(*closest_first, "positive"))).alias("nearest"))
-        .join(bounded, ["query", "features"])
-        .select(*QUERY, "nearest")
+        _first_per_query(found, F.col("nearest")[0], k)
+        .groupBy("digest", *QUERY)
+        .agg(F.slice(merged, 1, k).alias("nearest"))
+        .drop("digest")
     )
 
 
+def _first_per_query(rows: DataFrame, order: Column, k: int) -> DataFrame:
+    """The first k rows of each ``QUERY``. Spark applies the limit before the shuffle as well."""
+    # A leading hash lets the sort compare plain numbers instead of arrays.
+    place = F.row_number().over(Window.partitionBy("digest", *QUERY).orderBy(order))
+    ranked = rows.withColumn("digest", F.xxhash64(*QUERY)).withColumn("place", place)
+    return ranked.where(F.col("place") <= k).drop("place")
+
+
 def nearest_neighbours(
     frame: DataFrame, key: str, features: Sequence[str], k: int, effort: float = 1.0
 ) -> DataFrame:

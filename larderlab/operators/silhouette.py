@@ -6,24 +6,21 @@ the features and the point's ``weight``. It is read several times, so it should
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larderlab.functions.numbers import add_up, double_array, least_of, squared_distance
+from larderlab.functions.numbers import add_up, constant, squared_distance
 from larderlab.operators.joins import join_skewed
 from larderlab.operators.ranking import running_totals
-from larderlab.operators.reshape import lengthen
-from larderlab.runtime import materialize
+from larderlab.runtime import materialize, side_by_side
 
 SQUARED, MANHATTAN = "squared", "manhattan"
 
-# Per row, the total distance to each cluster of its run, and each such cluster's summary.
-_TOTALS, _CLUSTERS = "_totals", "_clusters"
+_SUMMARIES = "array<array<struct<size: double, spread: double, mean: array<double>>>>"
 
 
-def _cluster_summaries(points: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """By run and cluster: the size, the mean squared distance to the mean, and the mean."""
+def _cluster_summaries(points: DataFrame, features: Sequence[str]) -> list[list[dict | None]]:
+    """By run and cluster: the size, the mean and the mean squared distance to it; None if empty."""
     weight = F.col("weight")
     size = F.sum(weight)
     means, variances = [], []
@@ -33,68 +30,47 @@ def _cluster_summaries(points: DataFrame, features: Sequence[str]) -> np.ndarray
         means.append(F.when(varies, mean).otherwise(F.min(value)))
         variance = F.greatest(F.sum(weight * value * value) / size - mean * mean, F.lit(0.0))
         variances.append(F.when(varies, variance).otherwise(0.0))
-    found = points.groupBy("run", "cluster").agg(size, add_up(variances), *means).collect()
-    shape = [1 + max((row[axis] for row in found), default=0) for axis in ("run", "cluster")]
-    summaries = np.zeros([*shape, 2 + len(features)])
-    for run, cluster, *summary in found:
-        summaries[run, cluster] = summary
-    return summaries
-
-
-def _squared_totals(points: DataFrame, features: Sequence[str], clusters: int) -> DataFrame:
-    """The mean squared distance to a cluster is that to its mean plus the cluster's own spread."""
-    point = [F.col(name) for name in features]
-
-    def total(summary: Column) -> Column:
-        mean = [summary[2 + axis] for axis in range(len(features))]
-        return summary[0] * (squared_distance(point, mean) + summary[1])
-
-    totals = [total(F.col(_CLUSTERS)[cluster]) for cluster in range(clusters)]
-    return points.withColumn(_TOTALS, F.array(*totals))
+    summary = F.struct(
+        size.alias("size"), add_up(variances).alias("spread"), F.array(*means).alias("mean")
+    )
+    runs = []
+    for run, cluster, found in sorted(points.groupBy("run", "cluster").agg(summary).collect()):
+        runs += [[] for _ in range(len(runs), run + 1)]
+        runs[run] += [None] * (cluster - len(runs[run])) + [found.asDict()]
+    return runs
 
 
-def _manhattan_totals(points: DataFrame, features: Sequence[str], clusters: int) -> DataFrame:
-    """Manhattan distance adds up over axes, and along one axis it follows from running totals.
+def _totals_along(points: DataFrame, feature: str, clusters: int) -> DataFrame:
+    """Per run and distinct value of one feature, its total distance to each cluster's values.
 
     If m of a cluster's n values are at most x and add up to S, and all add up to T, their total
-    distance from x is x (2m - n) + T - 2S. This is worked out once per distinct value of an axis.
+    distance from x is x (2m - n) + T - 2S, so running totals give it for every x at once.
     """
-    value, every = F.col("value"), range(clusters)
+    value, every = F.col(feature), range(clusters)
     weights = [F.sum(F.when(F.col("cluster") == c, F.col("weight")).otherwise(0)) for c in every]
-    counts = (
-        lengthen(points, ["run", "cluster", "weight"], features)
-        .groupBy("run", "measure", "value")
-        .agg(*(weights[c].alias(f"n{c}") for c in every))
-    )
+    counts = points.groupBy("run", feature).agg(*(weights[c].alias(f"n{c}") for c in every))
     amounts = {f"n{c}": F.col(f"n{c}") for c in every}
     amounts |= {f"s{c}": F.col(f"n{c}") * value for c in every}
-    along_axis = [
+    totals = [
         value * (2 * F.col(f"n{c}_through") - F.col(f"n{c}_total"))
         + (F.col(f"s{c}_total") - 2 * F.col(f"s{c}_through"))
         for c in every
     ]
-    by_value = materialize(
-        running_totals(counts, ["run", "measure"], ["value"], amounts).select(
-            "run", "measure", "value", F.array(*along_axis).alias("along")
-        )
-    )
-    joined = points
-    for name in features:
-        axis = by_value.where(F.col("measure") == name)
-        lookup = axis.select("run", value.alias(name), F.col("along").alias(f"_along_{name}"))
-        joined = join_skewed(joined, lookup, ["run", name], features)
-    totals = [add_up(F.col(f"_along_{name}")[c] for name in features) for c in every]
-    return joined.select(*points.columns, F.array(*totals).alias(_TOTALS))
-
-
-def _mean_distances(clusters: int) -> Column:
-    """``a``, to the rest of the own cluster, and ``b``, to the nearest other; null if there is none."""
-    totals, summaries, own = F.col(_TOTALS), F.col(_CLUSTERS), F.col("cluster")
-    within = F.try_divide(totals[own], summaries[own][0] - 1)
-    nearest = least_of(
-        [F.when(own != c, F.try_divide(totals[c], summaries[c][0])) for c in range(clusters)]
-    )
-    return F.struct(within.alias("a"), nearest.alias("b"))
+    running = running_totals(counts, ["run"], [feature], amounts)
+    return materialize(running.select("run", feature, F.array(*totals).alias(f"_along_{feature}")))
+
+
+def _silhouette(totals: Column, summaries: Column) -> Column:
+    """A point's score, from its total distance to each cluster of its run."""
+    own = F.col("cluster")
+    within = F.try_divide(totals[own], summaries[own]["size"] - 1)
+    others = F.transform(totals, lambda total, c: F.when(c != own, total / summaries[c]["size"]))
+
+    def score(nearest: Column) -> Column:
+        ratio = F.try_divide(nearest - within, F.greatest(within, nearest))
+        return F.when(nearest.isNotNull(), F.coalesce(ratio, F.lit(0.0)))
+
+    return F.aggregate(others, F.lit(None).cast("double"), lambda a, b: F.least(a, b), score)
 
 
 def with_silhouettes(
@@ -105,21 +81,31 @@ def with_silhouettes(
     ``distances`` maps the new columns to their distance. A point scores 0 if it is alone in its
     cluster or at no distance from two clusters, and null if its run has a single cluster.
     """
-    summaries = _cluster_summaries(points, features)
-    clusters = summaries.shape[1]
-    a, b = F.col("_means.a"), F.col("_means.b")
-    score = F.when(b.isNotNull(), F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
-    own_run = double_array(summaries)[F.col("run")]
-    for name, distance in distances.items():
-        if distance == SQUARED:
-            totals = _squared_totals(points.withColumn(_CLUSTERS, own_run), features, clusters)
-        elif distance == MANHATTAN:
-            totals = _manhattan_totals(points, features, clusters).withColumn(_CLUSTERS, own_run)
-        else:
-            raise ValueError(f"Unknown distance {distance!r}")
-        means = totals.withColumn("_means", _mean_distances(clusters))
-        points = means.select(*points.columns, score.alias(name))
-    return points
+    if unknown := set(distances.values()) - {SQUARED, MANHATTAN}:
+        raise ValueError(f"Unknown distances: {sorted(unknown)}")
+    runs = _cluster_summaries(points, features)
+    summaries = constant(runs, _SUMMARIES)[F.col("run")]
+    joined = points
+    if MANHATTAN in distances.values():
+        clusters = max(map(len, runs), default=1)
+        axes = side_by_side(
+            points.sparkSession, lambda name: _totals_along(points, name, clusters), features
+        )
+        for name, axis in zip(features, axes, strict=True):
+            joined = join_skewed(joined, axis, ["run", name], features)
+
+    def squared(cluster: Column, _: Column) -> Column:
+        """The mean squared distance to a cluster is that to its mean, plus its own spread."""
+        return cluster["size"] * (squared_distance(features, cluster["mean"]) + cluster["spread"])
+
+    def manhattan(_: Column, place: Column) -> Column:
+        """Manhattan distance adds up over the axes."""
+        return add_up(F.col(f"_along_{name}")[place] for name in features)
+
+    total_to = {SQUARED: squared, MANHATTAN: manhattan}
+    totals = {name: F.transform(summaries, total_to[kind]) for name, kind in distances.items()}
+    scores = (_silhouette(F.col(name), summaries).alias(name) for name in distances)
+    return joined.withColumns(totals).select(*points.columns, *scores)
 
 
 def mean_silhouette(name: str) -> Column:

@@ -11,10 +11,10 @@ sigmoid kernel is indefinite, and only the positive part of its spectrum is kept
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +23,9 @@ from larderlab.operators.reshape import fan_out
 from larderlab.operators.sampling import for_each_fold
 from larderlab.operators.statistics import count_by
 from larderlab.operators.task import BinaryTask
-from larderlab.runtime import materialize_counted, task_count
+from larderlab.runtime import lay_out, materialize_counted, task_count
 
-LANDMARKS = 128
+LANDMARKS = 96
 
 # The hinge is smoothed over about this much margin.
 SOFTNESS = 0.2
@@ -93,8 +93,9 @@ class _Descent:
     """Damped Newton descent: ``weights`` is the best point so far and ``trial`` the next to try."""
 
     weights: np.ndarray
-    trial: np.ndarray | None
+    trial: np.ndarray
     objective: float = np.inf
+    settled: bool = False
 
     def advance(self, loss_sums: np.ndarray) -> None:
         size = len(self.trial)
@@ -107,9 +108,8 @@ class _Descent:
         gradient = loss_sums[1 : size + 1] + penalty * self.trial
         hessian = loss_sums[size + 1 :].reshape(size, size) + np.diag(penalty)
         step = np.linalg.solve(hessian, gradient)
-        self.weights, self.objective = self.trial, objective
-        settled = gradient @ step / 2 < TOLERANCE * max(objective, 1)
-        self.trial = None if settled else self.weights - step
+        self.weights, self.objective, self.trial = self.trial, objective, self.trial - step
+        self.settled = gradient @ step / 2 < TOLERANCE * max(objective, 1)
 
 
 def _scalings(task: BinaryTask, columns: Sequence[str]) -> dict[int, np.ndarray]:
@@ -132,23 +132,23 @@ def _landmark_pool(training: DataFrame, seed: int) -> np.ndarray:
     return np.array([row[1:] for row in sorted(pool.select("lot", *training.columns).collect())])
 
 
-def _fit(training: DataFrame, rows: int, machines: Broadcast, cost: float) -> dict:
+def _fit(training: DataFrame, machines: Sequence[_Machine], cost: float) -> list[np.ndarray]:
     """The weights of every machine. Machines that have settled drop out of later passes."""
-    descents = {name: _Descent(*np.zeros((2, m.size))) for name, m in machines.value.items()}
-    with block_sums(training, task_count(training.sparkSession, rows, 1000)) as total:
+    descents = {machine: _Descent(*np.zeros((2, machine.size))) for machine in machines}
+    with block_sums(training, block_rows=1024) as total:
         for _ in range(MOST_PASSES):
-            trials = {name: d.trial for name, d in descents.items() if d.trial is not None}
+            trials = {m: descent.trial for m, descent in descents.items() if not descent.settled}
             if not trials:
                 break
-            sums = cost * total(
-                lambda block, trials=trials: np.concatenate(
-                    [machines.value[name].loss_sums(block, at) for name, at in trials.items()]
-                )
-            )
-            ends = np.cumsum([1 + len(at) + len(at) ** 2 for at in trials.values()])
-            for name, part in zip(trials, np.split(sums, ends[:-1]), strict=True):
-                descents[name].advance(part)
-    return {name: descent.weights for name, descent in descents.items()}
+            sums = cost * total(partial(_all_loss_sums, trials))
+            for machine in trials:
+                own, sums = np.split(sums, [1 + machine.size + machine.size**2])
+                descents[machine].advance(own)
+    return [descent.weights for descent in descents.values()]
+
+
+def _all_loss_sums(trials: dict[_Machine, np.ndarray], block: np.ndarray) -> np.ndarray:
+    return np.concatenate([machine.loss_sums(block, at) for machine, at in trials.items()])
 
 
 def svm_predictions(
@@ -164,31 +164,25 @@ def svm_predictions(
     sign = F.when(task.is_positive(), 1).otherwise(-1).alias("sign")
     labelled = task.rows.where(F.isnotnull(task.label))
     training, rows = materialize_counted(count_by(labelled, [*columns, "fold", sign], "copies"))
+    training = lay_out(training, training.columns, task_count(training.sparkSession, rows, 1000))
     scalings, pool = _scalings(task, columns), _landmark_pool(training, seed)
-    machines = training.sparkSession.sparkContext.broadcast(
-        {
-            (place, fold): _Machine(
-                kernel,
-                fold,
-                [columns.index(name) for name in task.feature_sets[number]],
-                scaling,
-                pool[pool[:, -3] != fold][:LANDMARKS],
-            )
-            for place, (kernel, number) in enumerate(settings)
-            for fold, scaling in scalings.items()
-        }
-    )
-    weights = _fit(training, rows, machines, cost) if scalings else {}
+    axes = {n: [columns.index(name) for name in names] for n, names in task.feature_sets.items()}
+    machines = [
+        _Machine(kernel, fold, axes[number], scaling, pool[pool[:, -3] != fold][:LANDMARKS])
+        for fold, scaling in scalings.items()
+        for kernel, number in settings
+    ]
+    fitted = list(zip(machines, _fit(training, machines, cost), strict=True))
 
     @F.arrow_udf("array<boolean>")
     def decide(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             points = np.column_stack([column.to_numpy() for column in batch])
             positive = np.zeros((len(points), len(settings)), bool)
-            for (place, fold), machine in machines.value.items():
-                own = points[:, -1] == fold
-                scores = machine.scores(machine.similarities(points[own]), weights[place, fold])
-                positive[own, place] = scores.round(9) >= 0
+            for place, (machine, weights) in enumerate(fitted):
+                own = points[:, -1] == machine.fold
+                scores = machine.scores(machine.similarities(points[own]), weights)
+                positive[own, place % len(settings)] = scores.round(9) >= 0
             offsets = np.arange(0, positive.size + 1, len(settings), np.int32)
             yield pa.ListArray.from_arrays(offsets, positive.ravel())
 

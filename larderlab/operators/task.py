@@ -12,6 +12,7 @@ from larderlab.operators.reshape import fan_out
 
 # Rows that agree in these columns of ``BinaryTask.points`` get the same prediction.
 QUERY = ("features", POINT, "fold")
+QUERY_SCHEMA = f"features int, {POINT} array<double>, fold int"
 
 
 @dataclass(frozen=True)

@@ -11,11 +11,10 @@ from larderlab.nutrition import DEFAULT_SEED, FOOD_GROUPS, HIGH, MACROS, SUGARS_
 from larderlab.operators import kmeans
 from larderlab.operators.silhouette import MANHATTAN, SQUARED, mean_silhouette, with_silhouettes
 from larderlab.operators.statistics import per_group_and_overall
-from larderlab.plans.catalogue import model_products
+from larderlab.plans.catalogue import GROUP, model_products
 from larderlab.runtime import materialize
 from larderlab.sources.inputs import Inputs
 
-GROUP = "category_groups_num"
 CENTRE = tuple(f"centre_{name}" for name in MACROS)
 
 
@@ -27,7 +26,7 @@ def kmeans_sweep(
     seed: int,
 ) -> DataFrame:
     """A row per ``k`` and cluster, with its centre, its size and the mean silhouettes of that k."""
-    points = kmeans.distinct_points(products, features)
+    points = kmeans.distinct_points(products, features, len(ks))
     runs = kmeans.fit_kmeans(points, features, kmeans.random_starts(points, features, ks, seed))
     members = materialize(kmeans.assign_clusters(points, features, runs))
     sizes = [F.sum(F.when(F.col("cluster") == c, F.col("weight"))) for c in range(max(ks))]

@@ -19,12 +19,11 @@ from larderlab.operators.estimators import (
 from larderlab.operators.joins import stack_tagged
 from larderlab.operators.sampling import with_folds
 from larderlab.plans import catalogue
+from larderlab.plans.catalogue import GROUP
 from larderlab.runtime import materialize, output_folder, side_by_side
 from larderlab.sources.inputs import Inputs, literal_table
 from larderlab.sources.store import StoredTable
 
-GROUP = "category_groups_num"
-
 # The settings tried for each family. Of equal scores, the one listed first is best.
 GRIDS = {
     "bayes": [{"smoothing": smoothing} for smoothing in (1, 2, 3)],

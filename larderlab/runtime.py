@@ -4,7 +4,7 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -71,6 +71,11 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, observed.get["rows"]
 
 
+def lay_out(frame: DataFrame, unique: Sequence[str], partitions: int) -> DataFrame:
+    """``materialize`` in partitions and an order that depend only on the ``unique`` columns."""
+    return materialize(frame.repartition(partitions, *unique).sortWithinPartitions(*unique))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in executor storage for the length of an iterative computation."""
@@ -91,6 +96,12 @@ def task_count(spark: SparkSession, rows: int, least_rows: int, waves: int = 1)
     return max(1, to_fill_cores, math.ceil(rows / ROWS_PER_TASK))
 
 
+def spread(frame: DataFrame, rows: int) -> DataFrame:
+    """Deal out a table of about ``rows`` rows if Spark's sizing by bytes would leave cores idle."""
+    tasks = task_count(frame.sparkSession, rows, 10_000)
+    return frame.repartition(tasks) if 1 < tasks and rows < 50_000 * tasks else frame
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larderlab.sources.inputs import literal_table
+
 # Change sets that may pile up before they are folded into a new full copy.
 MOST_CHANGE_SETS = 32
 
@@ -65,6 +67,10 @@ class StoredTable:
         change_sets = [commit.folder for commit in commits if commit.kind == _CHANGED]
         return self._with_changes(rows, change_sets) if change_sets else rows
 
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The current rows, or no rows if nothing has been written yet."""
+        return self.read() if self.exists() else literal_table(self.spark, [], schema)
+
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         self.replace_with(rows.write.parquet, tag)
