@@ -4,18 +4,18 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import Classifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderlab.operators.joins import stack
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.sampling import train_test
-from larderlab.runtime import cached, lay_out, side_by_side
+from larderlab.runtime import lay_out, side_by_side
 
-ROWS_PER_PARTITION = 100_000
+ROWS_PER_PARTITION = 200_000
 
 
 @dataclass(frozen=True)
@@ -34,81 +34,67 @@ class TrainingSet:
 
 
 def training_set(frame: DataFrame, key: str, features: Sequence[str], label: str) -> TrainingSet:
-    """Fix the partitions and order of the rows, on which MLlib's random draws depend."""
-    folds = frame.groupBy("fold").agg(F.count("*"), F.collect_set(label)).collect()
+    """Keep the labelled rows, and fix their partitions and order, on which MLlib's draws depend."""
+    labelled = frame.select(key, "fold", label, *features).dropna(subset=label)
+    folds = labelled.groupBy("fold").agg(F.count("*"), F.collect_set(label)).collect()
     partitions = max(1, math.ceil(sum(size for _, size, _ in folds) / ROWS_PER_PARTITION))
-    rows = lay_out(frame.select(key, "fold", label, *features), [key], partitions)
+    rows = lay_out(labelled, [key], partitions)
     return TrainingSet(rows, features, label, {fold: classes for fold, _, classes in folds})
 
 
-def _code_list(classes: Sequence[int]) -> str:
-    return f"array({', '.join(map(str, classes))})"
+def _preparation(data: TrainingSet, classes: Sequence[int]) -> list[Transformer]:
+    """Stages that drop rows with a missing feature, and build ``features`` and ``label``.
 
-
-def feature_stages(features: Sequence[str]) -> PipelineModel:
-    """Stages that drop rows with a missing feature and build the vector ``features``."""
-    complete = " AND ".join(f"`{name}` IS NOT NULL" for name in features)
-    return PipelineModel(
-        [
-            SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE {complete}"),
-            VectorAssembler(inputCols=list(features), outputCol="features"),
-        ]
-    )
+    Classes are numbered from 0 without gaps, as MLlib would treat a gap as a class of its own.
+    """
+    complete = " AND ".join(f"`{name}` IS NOT NULL" for name in data.features)
+    return [
+        SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE {complete}"),
+        VectorAssembler(inputCols=list(data.features), outputCol="features"),
+        StringIndexerModel.from_labels(list(map(str, classes)), data.label, "label"),
+    ]
 
 
-def _indexed(vectors: DataFrame, label: str, classes: Sequence[int]) -> DataFrame:
-    """Number the classes from 0 without gaps; MLlib would treat a gap as a class of its own."""
-    index = F.array_position(F.expr(_code_list(classes)), F.col(label)) - 1.0
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    return vectors.dropna(subset=label).select("features", index.alias("label", metadata=nominal))
+def _class_at(index: str, classes: Sequence[int]) -> str:
+    """SQL for the class that an index stands for. A single class needs no index."""
+    listed = ", ".join(map(str, classes))
+    return f"array({listed})[int({index})]" if len(classes) > 1 else listed
 
 
-def fit_pipeline(data: TrainingSet, classifier: Classifier) -> PipelineModel:
-    """Fit on all rows. The model takes the raw features and adds the class code as ``predicted``."""
-    prepare, classes = feature_stages(data.features), data.classes()
-    stages, index = list(prepare.stages), "0"
-    if len(classes) > 1:
-        stages.append(classifier.fit(_indexed(prepare.transform(data.rows), data.label, classes)))
-        index = "int(prediction)"
-    decode = f"SELECT *, {_code_list(classes)}[{index}] AS predicted FROM __THIS__"
-    return PipelineModel([*stages, SQLTransformer(statement=decode)])
+def classifier_pipeline(data: TrainingSet, classifier: ProbabilisticClassifier) -> Pipeline:
+    """A pipeline whose model takes the raw features and adds the class code as ``predicted``."""
+    classes = data.classes()
+    decode = f"SELECT *, {_class_at('prediction', classes)} AS predicted FROM __THIS__"
+    learning = [classifier] if len(classes) > 1 else []
+    return Pipeline(stages=[*_preparation(data, classes), *learning, SQLTransformer(statement=decode)])
 
 
 def held_out_predictions(
-    data: TrainingSet, grid: Sequence[tuple[Mapping, Classifier]]
+    data: TrainingSet, classifiers: Sequence[ProbabilisticClassifier]
 ) -> DataFrame:
-    """Predict each fold from the others, with every classifier of a grid.
+    """Predict each fold from the others with every classifier, the folds side by side.
 
-    A grid entry pairs the columns that name a setting with its classifier. The result has the rows'
-    columns, those of the setting and ``predicted``. Fits run side by side on one cached table.
+    The result has the rows' columns, the classifier's ``place`` in the list and ``predicted``.
     """
     spark = data.rows.sparkSession
-    classes = {fold: data.classes(fold) for fold in data.classes_by_fold if data.classes(fold)}
-    if not classes:
-        nothing = [dict(grid[0][0], predicted=0)]
-        return fan_out(data.rows.limit(0), data.rows.columns, nothing)
-    vectors = feature_stages(data.features).transform(data.rows)
-
-    def fit(job: tuple[int, int]):
-        fold, place = job
-        model = grid[place][1].copy().fit(training[fold])
-        return model.setPredictionCol(f"index_{place}").setRawPredictionCol("").setProbabilityCol("")
 
     def predict(fold: int) -> DataFrame:
-        scored, outcomes = train_test(vectors, fold)[1], []
-        for place, (setting, _) in enumerate(grid):
-            index = "0"
-            if (fold, place) in models:
-                scored, index = models[fold, place].transform(scored), f"int(index_{place})"
-            outcomes.append(dict(setting, predicted=F.expr(f"{_code_list(classes[fold])}[{index}]")))
+        classes = data.classes(without_fold=fold)
+        *featurise, index_label = _preparation(data, classes)
+        train, scored = train_test(PipelineModel(featurise).transform(data.rows), fold)
+        if len(classes) > 1:
+            indexed = index_label.transform(train)
+            models = side_by_side(spark, lambda each: each.copy().fit(indexed), classifiers)
+            for place, model in enumerate(models):
+                model.setPredictionCol(f"index_{place}").setRawPredictionCol("").setProbabilityCol("")
+                scored = model.transform(scored)
+        outcomes = [
+            dict(place=place, predicted=F.expr(_class_at(f"index_{place}", classes)))
+            for place in range(len(classifiers))
+        ]
         return fan_out(scored, data.rows.columns, outcomes)
 
-    with cached(vectors):
-        training = {
-            fold: _indexed(train_test(vectors, fold)[0], data.label, found)
-            for fold, found in classes.items()
-            if len(found) > 1
-        }
-        jobs = [(fold, place) for fold in training for place in range(len(grid))]
-        models = dict(zip(jobs, side_by_side(spark, fit, jobs), strict=True))
-    return stack(side_by_side(spark, predict, sorted(classes)))
+    folds = [fold for fold in sorted(data.classes_by_fold) if data.classes(without_fold=fold)]
+    if not folds:
+        return fan_out(data.rows.limit(0), data.rows.columns, [dict(place=0, predicted=0)])
+    return stack(side_by_side(spark, predict, folds))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larderlab.functions.labels import first_match
 from larderlab.operators.reshape import fan_out, positive_values
 from larderlab.operators.statistics import count_by
-from larderlab.sources.inputs import literal_table
+from larderlab.sources.literals import literal_table
 
 # A raw step of c * 10^e becomes the first of these multiples of 10^e whose bound is at least c.
 STEP_MULTIPLES = {1: 1.4, 2: 2.8, 5: 7.0, 10: float("inf")}

@@ -10,7 +10,7 @@ from larderlab.functions.numbers import constant, squared_distance
 from larderlab.operators.blocks import block_sums
 from larderlab.operators.statistics import count_by
 from larderlab.runtime import lay_out, materialize_counted, task_count
-from larderlab.sources.inputs import literal_table
+from larderlab.sources.literals import literal_table
 
 MOST_ITERATIONS = 25
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from larderlab.operators.cells import POINT
 from larderlab.operators.joins import join_skewed
 from larderlab.operators.reshape import fan_out
+from larderlab.runtime import materialize
 
 # Rows that agree in these columns of ``BinaryTask.points`` get the same prediction.
 QUERY = ("features", POINT, "fold")
@@ -59,3 +60,18 @@ class BinaryTask:
         """Hand the answer for each distinct ``QUERY`` to all its rows, beside their ``actual``."""
         asked = self.points().select(self.key, *QUERY, F.col(self.label).alias("actual"))
         return join_skewed(asked, answers, QUERY, [self.key]).drop(POINT)
+
+
+def train_test_task(
+    train: DataFrame,
+    test: DataFrame,
+    key: str,
+    label: str,
+    classes: tuple[str, str],
+    features: Sequence[str],
+) -> BinaryTask:
+    """The task of predicting the rows of ``test``, which need no label, from those of ``train``."""
+    known = train.select(key, *features, label, F.lit(0).alias("fold"))
+    asked = test.select(key, *features, F.lit(1).alias("fold"))
+    rows = materialize(known.unionByName(asked, allowMissingColumns=True))
+    return BinaryTask(rows, key, label, classes, {len(features): features}, held_out=[1])

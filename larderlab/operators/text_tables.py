@@ -30,7 +30,7 @@ def apply_schema(text: DataFrame, schema: StructType) -> DataFrame:
         for f in schema
         if not isinstance(f.dataType, StringType)
     ]
-    problem = first_match([(~is_present(F.col(schema.names[0])), "missing_key"), *unreadable])
+    problem = first_match([*unreadable, (F.col("typed")[schema.names[0]].isNull(), "missing_key")])
     others = [name for name in text.columns if name not in schema.names]
     return text.withColumn("typed", typed).select(*others, "typed.*", problem.alias("problem"))
 

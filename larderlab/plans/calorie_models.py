@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larderlab.nutrition import DEFAULT_SEED, FOLDS, HIGH, LOW, MACROS, NUTRIENTS
+from larderlab.nutrition import DEFAULT_SEED, FOLDS, HIGH, LIMITS, LOW, MACROS, NUTRIENTS
+from larderlab.operators.cleaning import within_limits
 from larderlab.operators.evaluation import cross_validated_accuracy
 from larderlab.operators.forest import forest_predictions
 from larderlab.operators.joins import stack_tagged
 from larderlab.operators.neighbours import knn_predictions
 from larderlab.operators.regression import least_squares
+from larderlab.operators.statistics import exact_median
 from larderlab.operators.svm import KERNELS, svm_predictions
-from larderlab.operators.task import BinaryTask
-from larderlab.plans.catalogue import curated_measures
+from larderlab.operators.task import BinaryTask, train_test_task
+from larderlab.plans import catalogue
 from larderlab.plans.samples import assign_folds
 from larderlab.runtime import materialize, materialize_counted, side_by_side
 from larderlab.sources.inputs import Inputs
@@ -109,7 +111,35 @@ def forest_calorie_predictions(
     return predictions.select("fdc_id", "features", "trees", "fold", "actual", "predicted")
 
 
+def classify_without_calories(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Estimate the calorie class of products that report their macronutrients but no calories.
+
+    A model of each family learns from the whole curated catalogue: 15 neighbours, a radial machine
+    and a forest of 100 trees. Each gives its own column, so that disagreement stays visible.
+    """
+    inputs = Inputs(spark, data_dir)
+    measured = materialize(catalogue.measured_products(inputs, catalogue.CATEGORY))
+    classified = catalogue.with_calorie_class(measured, exact_median(measured, "calories"))
+    known = catalogue.accept(classified, inputs["category_map"])
+    lacking = within_limits(classified.where(F.isnull("calories")).dropna(subset=MACROS), LIMITS)
+    task = train_test_task(
+        known, catalogue.repair_measures(lacking), "fdc_id", "calories_category", (HIGH, LOW), MACROS
+    )
+    models = {
+        "knn": lambda: knn_predictions(task, [15]),
+        "svm": lambda: svm_predictions(task, ["radial"], seed),
+        "forest": lambda: forest_predictions(task, [100], seed),
+    }
+    knn, svm, forest = side_by_side(
+        spark, lambda name: models[name]().select("fdc_id", F.col("predicted").alias(name)), models
+    )
+    return knn.join(svm, "fdc_id").join(forest, "fdc_id")
+
+
 def calorie_formula_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn by least squares how many kilocalories a gram of each nutrient brings."""
-    curated = materialize(curated_measures(Inputs(spark, data_dir)).select("calories", *NUTRIENTS))
-    return least_squares(curated, "calories", FEATURE_SETS).withColumnRenamed("rows", "products")
+    curated = catalogue.curated_measures(Inputs(spark, data_dir)).select("calories", *NUTRIENTS)
+    fits = least_squares(materialize(curated), "calories", FEATURE_SETS)
+    return fits.withColumnRenamed("rows", "products")

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderlab.functions.labels import recode
-from larderlab.nutrition import DEFAULT_SEED, FOOD_GROUPS, HIGH, MACROS, SUGARS_AND_FIBER
+from larderlab.nutrition import DEFAULT_SEED, FOOD_GROUPS, HIGH, MACROS, NUTRIENTS, SUGARS_AND_FIBER
 from larderlab.operators import kmeans
+from larderlab.operators.evaluation import is_best
+from larderlab.operators.joins import stack
+from larderlab.operators.reshape import fan_out
 from larderlab.operators.silhouette import MANHATTAN, SQUARED, mean_silhouette, with_silhouettes
 from larderlab.operators.statistics import per_group_and_overall
 from larderlab.plans.catalogue import GROUP, model_products
-from larderlab.runtime import materialize
+from larderlab.runtime import materialize, side_by_side
 from larderlab.sources.inputs import Inputs
 
 CENTRE = tuple(f"centre_{name}" for name in MACROS)
@@ -71,6 +74,25 @@ def sweep_macro_clusters(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     return macro_sweep(model_products(Inputs(spark, data_dir)), seed)
 
 
+def silhouette_curves(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Give both sweeps' silhouettes against k, and mark the k that scores best on each curve."""
+    products = materialize(model_products(Inputs(spark, data_dir)).select(*NUTRIENTS))
+    sweeps = side_by_side(spark, lambda run: run(products, seed), [sugar_fiber_sweep, macro_sweep])
+
+    def curve(name: str, distance: str, score: str) -> dict:
+        return dict(curve=f"{name}_{distance}", k=F.col("k"), silhouette=F.col(score))
+
+    curves = [
+        [curve("sugar_fiber", SQUARED, "silhouette")],
+        [curve("macro", SQUARED, "silhouette"), curve("macro", MANHATTAN, "manhattan_silhouette")],
+    ]
+    points = stack(
+        fan_out(sweep.where(F.col("cluster_id") == 0), [], drawn)
+        for sweep, drawn in zip(sweeps, curves, strict=True)
+    )
+    return points.dropna().withColumn("is_best", is_best("silhouette", among="curve", tie_break="k"))
+
+
 def _with_centres(assigned: DataFrame, runs: kmeans.Runs) -> DataFrame:
     centres = kmeans.centre_table(assigned.sparkSession, MACROS, runs)
     return assigned.join(F.broadcast(centres.drop("run")), "cluster")

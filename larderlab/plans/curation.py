@@ -126,6 +126,21 @@ def assign_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def curate_by_list_position(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Curate with a bare list of codes: the n-th category to appear takes the n-th code.
+
+    This serves a list that was written down for one release without the categories' names. Products
+    with a null category take up a place in the list, but get no group.
+    """
+    by_position = assign_category_codes(spark, data_dir).select(
+        F.col(CATEGORY).alias("categories"), F.col("code_by_position").alias("category_groups_num")
+    )
+    curated = catalogue.curate(Inputs(spark, data_dir, category_map=materialize(by_position)))
+    return publish(curated, output_folder(spark, output_dir), "catalogue")
+
+
 def assign_food_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recode each mapped product's raw category to a food group; code 0 has no name."""
     inputs = Inputs(spark, data_dir)

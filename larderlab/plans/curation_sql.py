@@ -109,6 +109,13 @@ JOIN ({ASSIGN_FOOD_GROUPS}) USING (fdc_id)
 WHERE category_groups_num > 0
 """
 
+CURATE_BY_LIST_POSITION = CURATE_CATALOGUE.replace(
+    "JOIN category_map ",
+    f"""JOIN (
+        SELECT branded_food_category AS categories, code_by_position AS category_groups_num
+        FROM ({ASSIGN_CATEGORY_CODES})) """,
+)
+
 MODEL_PRODUCTS = f"""
 SELECT fdc_id, publication_date, modified_date, available_date, market_country, discontinued_date,
     category_groups_num, category_groups, calories, calories_category,

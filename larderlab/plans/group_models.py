@@ -2,7 +2,11 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.ml.classification import Classifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    ProbabilisticClassifier,
+    RandomForestClassifier,
+)
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +16,18 @@ from larderlab.operators import evaluation
 from larderlab.operators.bayes import fit_naive_bayes, predict_naive_bayes
 from larderlab.operators.estimators import (
     TrainingSet,
-    fit_pipeline,
+    classifier_pipeline,
     held_out_predictions,
     training_set,
 )
 from larderlab.operators.joins import stack_tagged
 from larderlab.operators.sampling import with_folds
+from larderlab.operators.statistics import count_by
 from larderlab.plans import catalogue
 from larderlab.plans.catalogue import GROUP
 from larderlab.runtime import materialize, output_folder, side_by_side
-from larderlab.sources.inputs import Inputs, literal_table
+from larderlab.sources.inputs import Inputs
+from larderlab.sources.literals import literal_table
 from larderlab.sources.store import StoredTable
 
 # The settings tried for each family. Of equal scores, the one listed first is best.
@@ -62,7 +68,7 @@ def _training_set(folded: DataFrame) -> TrainingSet:
     return training_set(folded, "fdc_id", MACROS, GROUP)
 
 
-def _classifier(family: str, setting: Mapping[str, int], seed: int) -> Classifier:
+def _classifier(family: str, setting: Mapping[str, int], seed: int) -> ProbabilisticClassifier:
     if family == "logistic":
         return LogisticRegression(family="multinomial", maxIter=setting["max_iter"])
     return RandomForestClassifier(numTrees=setting["trees"], maxDepth=setting["max_depth"], seed=seed)
@@ -70,9 +76,10 @@ def _classifier(family: str, setting: Mapping[str, int], seed: int) -> Classifie
 
 def _bayes_predictions(folded: DataFrame, smoothings: Sequence[int]) -> DataFrame:
     parameters = fit_naive_bayes(folded, MACROS, GROUP, smoothings, range(1, FOLDS + 1)).collect()
-    tried = folded.select("*", F.posexplode(F.lit(list(smoothings))).alias("place", "smoothing"))
+    testable = folded.where(F.col("fold").isin(sorted({row.fold for row in parameters})))
+    tried = testable.select("*", F.posexplode(F.lit(list(smoothings))).alias("place", "smoothing"))
     scored = predict_naive_bayes(tried, parameters, MACROS, GROUP, ["fold", "smoothing"])
-    return (scored if parameters else scored.limit(0)).withColumnRenamed(GROUP, "actual")
+    return scored.withColumnRenamed(GROUP, "actual")
 
 
 def _predictions(data: TrainingSet, family: str, seed: int) -> DataFrame:
@@ -80,8 +87,8 @@ def _predictions(data: TrainingSet, family: str, seed: int) -> DataFrame:
     if family == "bayes":
         predicted = _bayes_predictions(data.rows, [s["smoothing"] for s in GRIDS[family]])
     else:
-        grid = [({"place": i}, _classifier(family, s, seed)) for i, s in enumerate(GRIDS[family])]
-        predicted = held_out_predictions(data, grid).withColumnRenamed(GROUP, "actual")
+        classifiers = [_classifier(family, setting, seed) for setting in GRIDS[family]]
+        predicted = held_out_predictions(data, classifiers).withColumnRenamed(GROUP, "actual")
     return predicted.select("fdc_id", "place", "fold", "actual", "predicted")
 
 
@@ -122,8 +129,8 @@ def _tune(folded: DataFrame, families: Iterable[str], folder: str, seed: int) ->
         if best.family == "bayes":
             stored.replace(fit_naive_bayes(data.rows, MACROS, GROUP, [best.parameters["smoothing"]]))
         else:
-            model = fit_pipeline(data, _classifier(best.family, best.parameters, seed))
-            stored.replace_with(model.save)
+            pipeline = classifier_pipeline(data, _classifier(best.family, best.parameters, seed))
+            stored.replace_with(pipeline.fit(data.rows).save)
 
     side_by_side(folded.sparkSession, refit, scores.where("is_best").collect())
     return scores
@@ -237,7 +244,8 @@ def _suggest_groups(inputs: Inputs, seed: int) -> DataFrame:
     ungrouped = coded.where(~catalogue.has_group()).select("fdc_id", catalogue.CATEGORY, *MACROS)
     if not data.classes():
         return ungrouped.withColumn("predicted", F.lit(0)).limit(0)
-    return fit_pipeline(data, _classifier("forest", SUGGESTING_FOREST, seed)).transform(ungrouped)
+    pipeline = classifier_pipeline(data, _classifier("forest", SUGGESTING_FOREST, seed))
+    return pipeline.fit(data.rows).transform(ungrouped)
 
 
 def score_ungrouped_products(
@@ -246,3 +254,21 @@ def score_ungrouped_products(
     """Suggest a food group for each product that the category map leaves without one."""
     name = recode(F.col("predicted"), FOOD_GROUPS).alias("predicted_group")
     return _suggest_groups(Inputs(spark, data_dir), seed).select("fdc_id", *MACROS, "predicted", name)
+
+
+def suggest_category_codes(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Propose a map entry for each category without a group: the one most of its products get.
+
+    ``agreement`` is the share of the category's products that the forest puts in that group.
+    """
+    suggested = _suggest_groups(Inputs(spark, data_dir), seed)
+    votes = count_by(suggested, [catalogue.CATEGORY, "predicted"], "votes")
+    winner = F.max_by("predicted", F.struct("votes", -F.col("predicted")))
+    return votes.groupBy(catalogue.CATEGORY).agg(
+        F.sum("votes").alias("products"),
+        winner.alias("suggested"),
+        recode(winner, FOOD_GROUPS).alias("suggested_group"),
+        (F.max("votes") / F.sum("votes")).alias("agreement"),
+    )

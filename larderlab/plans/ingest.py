@@ -12,8 +12,9 @@ from larderlab.operators.statistics import count_by
 from larderlab.operators.text_tables import infer_types
 from larderlab.plans import catalogue
 from larderlab.runtime import materialize, output_folder, side_by_side
-from larderlab.schemas import BRANDED_FOOD, RELEASE_TABLES
+from larderlab.schemas import BRANDED_FOOD, INPUT_TABLES, RELEASE_TABLES
 from larderlab.sources import release
+from larderlab.sources.csv_files import read_csv_checked
 from larderlab.sources.inputs import Inputs
 from larderlab.sources.store import publish
 
@@ -70,6 +71,29 @@ def load_release(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a release that lies in ``<table>.csv`` files or folders, with its category map.
+
+    The output folder can then serve as the data folder of every other batch job. The measurements
+    are by far the largest table, so they are read as splittable files, without line breaks in
+    fields.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def load(name: str) -> DataFrame:
+        schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.csv"
+        parsed = materialize(read_csv_checked(spark, path, schema, name != "food_nutrient"))
+        publish(release.loaded(parsed).select(*schema.names), folder, name)
+        return parsed.select(F.lit(name).alias("table_name"), "file", "problem", "record")
+
+    outcomes = stack(side_by_side(spark, load, [*RELEASE_TABLES, "category_map"]))
+    is_rejected = F.isnotnull("problem")
+    publish(outcomes.where(is_rejected), folder, QUARANTINE)
+    return outcomes.groupBy("table_name").agg(
+        F.count_if(~is_rejected).alias("loaded"), F.count_if(is_rejected).alias("rejected")
+    )
+
+
 def read_product_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -22,10 +22,11 @@ SELECT serving_size_unit, count(*) AS products FROM ({CURATE_CATALOGUE}) GROUP B
 """
 
 MEASURE_VALUES = f"""
-SELECT fdc_id, category_groups, unnest([1, 2, 3, 4, 5, 6]) AS place,
-    unnest(['calories', 'protein', 'carbohydrates', 'fats', 'sugars', 'fiber']) AS measure,
-    unnest([calories, protein, carbohydrates, fats, sugars, fiber]) AS v
+SELECT fdc_id, category_groups, measure, v,
+    list_position(['calories', 'protein', 'carbohydrates', 'fats', 'sugars', 'fiber'], measure)
+        AS place
 FROM ({CURATE_CATALOGUE})
+UNPIVOT (v FOR measure IN (calories, protein, carbohydrates, fats, sugars, fiber))
 """
 
 _BOXES_OF_SERIES = """

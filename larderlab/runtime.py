@@ -10,8 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -65,10 +64,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, which is observed on the way."""
-    observed = Observation()
-    stored = materialize(frame.observe(observed, F.count("*").alias("rows")))
-    return stored, observed.get["rows"]
+    """``materialize``, and the number of rows, by which the next step is sized."""
+    stored = materialize(frame)
+    return stored, stored.count()
 
 
 def lay_out(frame: DataFrame, unique: Sequence[str], partitions: int) -> DataFrame:

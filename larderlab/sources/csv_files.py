@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructType
 
 from larderlab.functions.csv_text import typed_value
 from larderlab.operators.cleaning import fill_missing
-from larderlab.operators.text_tables import infer_schema
+from larderlab.operators.text_tables import apply_schema, infer_schema
 from larderlab.sources.store import StoredTable
 
 # Inner quotes are doubled, a backslash is an ordinary character, and outer spaces are data.
@@ -36,6 +36,22 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     )
 
 
+def read_csv_checked(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
+    """Read the declared columns, found by name in the header, and say which rows are unusable.
+
+    Such a row has a ``problem``, its ``file`` and its ``record``. Other columns of the files are
+    ignored, and a declared column that they lack is an error.
+    """
+    text = read_csv_text(spark, path, multi_line)
+    if absent := [name for name in schema.names if name not in text.columns]:
+        raise ValueError(f"The header of {path} lacks these columns: {', '.join(absent)}")
+    located = text.select(*schema.names, F.input_file_name().alias("file"))
+    checked = apply_schema(located.withColumn("record", F.struct(*schema.names)), schema)
+    return checked.withColumn("record", F.when(F.isnotnull("problem"), F.to_json("record")))
+
+
 def export_csv(rows: DataFrame, path: str, tag: str = "") -> str:
     """Replace the export at ``path`` with ``rows``, and return the folder of its CSV files."""
     writer = rows.write.options(**DIALECT, quoteAll=True, lineSep="\n")

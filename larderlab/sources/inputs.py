@@ -1,58 +1,47 @@
-"""The input tables: ``<name>.parquet`` files or folders under one data folder."""
+"""The input tables of one data folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from larderlab.schemas import INPUT_TABLES
+from larderlab.sources.store import StoredTable
 
 
 class Inputs:
-    """The tables of a data folder by name. A table given as a keyword stands in for the stored one.
+    """The tables of a data folder by name. A table given as a keyword stands in for a stored one.
 
-    Tables are opened when asked for, so a job needs only those that it uses.
+    A table is the file or folder ``<name>.parquet``, or one that a loading job stored as
+    ``<name>``. It is opened when asked for, so a job needs only the tables that it uses.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str | None = None, **given: DataFrame):
+    def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame):
         self.spark = spark
-        self._data_dir = data_dir
+        self._data_dir = str(data_dir).rstrip("/")
         self._given = given
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._location(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files."""
+        """The table ``<name>.parquet`` as a stream of its files."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a folder or a pattern; the pattern also matches a table that is one file.
-        return reader.parquet(self._path("{" + name + "}"))
+        return reader.parquet(f"{self._data_dir}/{{{name}}}.parquet")
 
     def check_columns(self, names: Iterable[str]) -> None:
         """Fail if a table lacks a declared column, which would otherwise be read as all nulls."""
         absent = []
         for name in names:
-            table = self._given.get(name) or self.spark.read.parquet(self._path(name))
+            table = self._given.get(name) or self.spark.read.parquet(self._location(name))
             absent += [f"{name}.{c}" for c in INPUT_TABLES[name].names if c not in table.columns]
         if absent:
             raise ValueError(f"The input lacks these columns: {', '.join(absent)}")
 
-    def _path(self, name: str) -> str:
-        if self._data_dir is None:
-            raise KeyError(f"No table {name} was given, and there is no data folder")
-        return f"{self._data_dir.rstrip('/')}/{name}.parquet"
-
-
-def literal_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
-) -> DataFrame:
-    """A small table of literal rows that lives in the plan and starts no Python worker."""
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    def _location(self, name: str) -> str:
+        loaded = StoredTable(self.spark, f"{self._data_dir}/{name}")
+        return loaded.folder() if loaded.exists() else f"{self._data_dir}/{name}.parquet"

@@ -6,6 +6,7 @@ after it, never in between. Nothing is deleted: folders older than the latest ``
 and can be left to the storage's retention rule. A table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larderlab.sources.inputs import literal_table
+from larderlab.sources.literals import literal_table
 
 # Change sets that may pile up before they are folded into a new full copy.
 MOST_CHANGE_SETS = 32
@@ -24,6 +25,8 @@ _FULL, _ADDED, _CHANGED = "full", "added", "changed"
 _VERSION, _DELETED = "_version", "_deleted"
 _MARKER = "_COMMITTED"
 
+_log = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     version: int
@@ -120,10 +123,11 @@ class StoredTable:
 
     def _commit(self, kind: str, write: Callable[[str], None], tag: str = "") -> str:
         # The random part keeps a retry out of the folder that a stopped attempt left behind.
-        name = f"{self.version() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}".rstrip("-")
-        write(f"{self.path}/{name}")
-        self._files.create(self._hadoop_path(f"{self.path}/{name}/{_MARKER}")).close()
-        return f"{self.path}/{name}"
+        folder = f"{self.path}/{self.version() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}".rstrip("-")
+        write(folder)
+        self._files.create(self._hadoop_path(f"{folder}/{_MARKER}")).close()
+        _log.info("Stored %s", folder)
+        return folder
 
     def _existing_commits(self) -> list[_Commit]:
         commits = self._commits()

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from larderlab.runtime import build_session
+from tests.catalogues import identical_products, odd_catalogue, ten_products
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +36,45 @@ def small_dir():
 def medium_dir():
     """A catalogue of 5,000 products."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A catalogue full of gaps, repeats, hot keys and impossible values."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_catalogue())
+
+
+@pytest.fixture(scope="session")
+def ten_dir(tmp_path_factory):
+    """Ten products whose curation can be followed by hand."""
+    return write_tables(tmp_path_factory.mktemp("ten"), ten_products())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """All input tables, without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def identical_dir(tmp_path_factory):
+    """Twelve products that are one point, of one group and one class."""
+    return write_tables(tmp_path_factory.mktemp("identical"), identical_products(12))
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Lower every size bound, so that small tables take the paths that are meant for huge ones."""
+    bounds = {
+        "operators.blocks.FAN_IN": 2,
+        "operators.cells.LEVELS_PER_STEP": 2,
+        "operators.joins.BROADCAST_ROWS": 3,
+        "operators.joins.ROWS_PER_SHARD": 40,
+        "operators.neighbours.CELL_ROWS": 1,
+        "operators.ranking.ROWS_PER_SLICE": 50,
+        "operators.reshape.LITERAL_IDS": 2,
+        "operators.sampling.SORTED_TICKETS": 1,
+        "runtime.ROWS_PER_TASK": 300,
+    }
+    for name, bound in bounds.items():
+        monkeypatch.setattr(f"larderlab.{name}", bound)
