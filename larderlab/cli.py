@@ -80,16 +80,19 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(flag, type=kind, default=parameter.default, help=meaning)
         command.add_argument("--save", metavar="PATH", help="also store the returned rows here")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
-    job, save, show = (options.pop(name) for name in ("job", "save", "show"))
+    job, save, show, conf = (options.pop(name) for name in ("job", "save", "show", "conf"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("larderlab").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(dict(setting.split("=", 1) for setting in conf))
     result = job(spark, **options)
     if save:
         result = StoredTable(spark, save).replace(result)

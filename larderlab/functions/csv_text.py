@@ -16,6 +16,8 @@ MISSING_TOKEN = "NA"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_SIMPLY_QUOTED = r'\A"[^",]*+"(?:,"[^",]*+")*+\z'
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
@@ -31,16 +33,25 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
+def _unquote(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED})?+[^,]*+),"), 1)
+    """The texts of a record's fields. Only records with special characters need the pattern."""
+    bare = F.replace(record, F.lit('","'), F.lit(","))
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_SIMPLY_QUOTED), F.split(F.btrim(bare, F.lit('"')), ","))
+        .otherwise(F.transform(by_pattern, _unquote))
+    )
 
 
 def field_text(fields: Column, position: int) -> Column:
-    """The text of the field at a position counted from 0; blank if the record is too short."""
-    field = F.coalesce(F.get(fields, position), F.lit(""))
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The field at a position counted from 0; blank if the record is too short."""
+    return F.coalesce(F.get(fields, position), F.lit(""))
 
 
 def is_present(text: Column) -> Column:

@@ -52,9 +52,9 @@ def floor_to_multiple(value: Column, width: int) -> Column:
     return F.floor(value / width) * width
 
 
-def squared_distance(features: Sequence[str], centre: Column) -> Column:
-    """The sum of squared differences between some columns and the elements of an array."""
-    gaps = [F.col(name) - centre[axis] for axis, name in enumerate(features)]
+def squared_distance(left: Sequence[str], right: Sequence[str]) -> Column:
+    """The sum of squared differences between two lists of columns."""
+    gaps = [F.col(a) - F.col(b) for a, b in zip(left, right, strict=True)]
     return add_up(gap * gap for gap in gaps)
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larderlab.functions.matrices import to_matrix
 from larderlab.operators.joins import SHARD, broadcast_if_small, shard_hot_keys
 from larderlab.runtime import materialize, materialize_counted, spread, task_count
 
@@ -29,11 +30,6 @@ _TARGET_FILL = 0.625
 _TREE_BULK = 32
 
 
-def points_of(table: pa.Table) -> np.ndarray:
-    """The ``POINT`` column of a non-empty table as a matrix."""
-    return table[POINT].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-
-
 def cell_random(table: pa.Table, *seeds: int) -> np.random.Generator:
     """A generator that depends only on the seeds and the table's cell, so retries draw the same."""
     return np.random.default_rng([seed % 2**64 for seed in (*seeds, table[CELL][0].as_py())])
@@ -69,27 +65,18 @@ def _cut_sample(
 
 def _descend(rows: DataFrame, trees: DataFrame, reach: Column | None) -> DataFrame:
     """Move each row to the part of its cell that holds it, or to all parts within ``reach``."""
-
-    def excess(node: Column) -> Column:
-        return F.col(POINT)[F.col("axes")[node]] - F.col("cuts")[node]
-
-    def child(node: Column, shift: Column) -> Column:
-        return 2 * node + (excess(node) > shift).cast("int")
-
-    def children(nodes: Column, _: Column) -> Column:
-        return F.flatten(F.transform(nodes, lambda n: F.sequence(child(n, reach), child(n, -reach))))
-
-    levels = F.sequence(F.lit(1), F.col("depth"))
-    if reach is None:
-        leaf = F.aggregate(levels, F.lit(1), lambda node, _: child(node, F.lit(0.0)))
-    else:
-        leaf = F.explode_outer(F.aggregate(levels, F.array(F.lit(1)), children))
-    return (
-        rows.join(trees, CELL, "left")
-        .select(*rows.columns, leaf.alias("leaf"))
-        .withColumn(CELL, F.when(F.isnull("leaf"), F.col(CELL)).otherwise(F.xxhash64(CELL, "leaf")))
-        .drop("leaf")
-    )
+    node = F.col("node")
+    excess = F.get(POINT, F.get("axes", node)) - F.get("cuts", node)
+    # Below a leaf there is no cut, so the row stays where it is.
+    step = F.coalesce(2 * node + (excess > 0).cast("int"), node)
+    if reach is not None:
+        both = F.when((-reach < excess) & (excess <= reach), F.array(2 * node, 2 * node + 1))
+        step = F.explode(both.otherwise(F.array(step)))
+    moved = rows.join(trees, CELL, "left").withColumn("node", F.lit(1))
+    for _ in range(LEVELS_PER_STEP):
+        moved = moved.withColumn("node", step)
+    part = F.when(node == 1, F.col(CELL)).otherwise(F.xxhash64(CELL, node))
+    return moved.withColumn(CELL, part).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -133,9 +120,8 @@ def build_cells(points: DataFrame, most_rows: int, seed: int, random_axes: bool
 
     def cut(sample: pa.Table) -> pa.Table:
         random = cell_random(sample, seed) if random_axes else None
-        axes, cuts = _cut_sample(points_of(sample), _TARGET_FILL * rate * most_rows, random)
-        depth = pa.array([len(cuts).bit_length() - 1], pa.int32())
-        return pa.table({CELL: sample[CELL][:1], "depth": depth, "axes": [axes], "cuts": [cuts]})
+        axes, cuts = _cut_sample(to_matrix(sample[POINT]), _TARGET_FILL * rate * most_rows, random)
+        return pa.table({CELL: sample[CELL][:1], "axes": [axes], "cuts": [cuts]})
 
     placed, count = materialize_counted(points)
     steps = []
@@ -151,7 +137,7 @@ def build_cells(points: DataFrame, most_rows: int, seed: int, random_axes: bool
         trees = (
             sample.select(CELL, POINT)
             .groupBy(CELL)
-            .applyInArrow(cut, f"{CELL} long, depth int, axes array<int>, cuts array<double>")
+            .applyInArrow(cut, f"{CELL} long, axes array<int>, cuts array<double>")
         )
         steps.append(broadcast_if_small(materialize(trees), cells * _TREE_BULK))
         placed = materialize(_descend(spread(placed, count), steps[-1], None))

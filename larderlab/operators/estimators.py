@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larderlab.operators.joins import stack
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.sampling import train_test
-from larderlab.runtime import lay_out, side_by_side
+from larderlab.runtime import cached, lay_out, side_by_side
 
 ROWS_PER_PARTITION = 200_000
 
@@ -42,19 +42,20 @@ def training_set(frame: DataFrame, key: str, features: Sequence[str], label: str
     return TrainingSet(rows, features, label, {fold: classes for fold, _, classes in folds})
 
 
-def _preparation(data: TrainingSet, classes: Sequence[int]) -> list[Transformer]:
-    """Stages that drop rows with a missing feature, and build ``features`` and ``label``.
-
-    Classes are numbered from 0 without gaps, as MLlib would treat a gap as a class of its own.
-    """
-    complete = " AND ".join(f"`{name}` IS NOT NULL" for name in data.features)
+def feature_stages(features: Sequence[str]) -> list[Transformer]:
+    """Stages that drop the rows with a missing feature and build the vector ``features``."""
+    complete = " AND ".join(f"`{name}` IS NOT NULL" for name in features)
     return [
         SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE {complete}"),
-        VectorAssembler(inputCols=list(data.features), outputCol="features"),
-        StringIndexerModel.from_labels(list(map(str, classes)), data.label, "label"),
+        VectorAssembler(inputCols=list(features), outputCol="features"),
     ]
 
 
+def label_stage(label: str, classes: Sequence[int]) -> Transformer:
+    """A stage that numbers the classes from 0; MLlib would treat a gap as a class of its own."""
+    return StringIndexerModel.from_labels(list(map(str, classes)), label, "label")
+
+
 def _class_at(index: str, classes: Sequence[int]) -> str:
     """SQL for the class that an index stands for. A single class needs no index."""
     listed = ", ".join(map(str, classes))
@@ -65,8 +66,9 @@ def classifier_pipeline(data: TrainingSet, classifier: ProbabilisticClassifier)
     """A pipeline whose model takes the raw features and adds the class code as ``predicted``."""
     classes = data.classes()
     decode = f"SELECT *, {_class_at('prediction', classes)} AS predicted FROM __THIS__"
-    learning = [classifier] if len(classes) > 1 else []
-    return Pipeline(stages=[*_preparation(data, classes), *learning, SQLTransformer(statement=decode)])
+    learning = [label_stage(data.label, classes), classifier] if len(classes) > 1 else []
+    stages = [*feature_stages(data.features), *learning, SQLTransformer(statement=decode)]
+    return Pipeline(stages=stages)
 
 
 def held_out_predictions(
@@ -77,24 +79,26 @@ def held_out_predictions(
     The result has the rows' columns, the classifier's ``place`` in the list and ``predicted``.
     """
     spark = data.rows.sparkSession
+    folds = [fold for fold in sorted(data.classes_by_fold) if data.classes(without_fold=fold)]
+    if not folds:
+        return fan_out(data.rows.limit(0), data.rows.columns, [dict(place=0, predicted=0)])
+    vectors = PipelineModel(feature_stages(data.features)).transform(data.rows)
+    indexes = [f"index_{place}" for place in range(len(classifiers))]
 
     def predict(fold: int) -> DataFrame:
         classes = data.classes(without_fold=fold)
-        *featurise, index_label = _preparation(data, classes)
-        train, scored = train_test(PipelineModel(featurise).transform(data.rows), fold)
+        train, scored = train_test(vectors, fold)
         if len(classes) > 1:
-            indexed = index_label.transform(train)
-            models = side_by_side(spark, lambda each: each.copy().fit(indexed), classifiers)
-            for place, model in enumerate(models):
-                model.setPredictionCol(f"index_{place}").setRawPredictionCol("").setProbabilityCol("")
+            labelled = label_stage(data.label, classes).transform(train)
+            models = side_by_side(spark, lambda each: each.copy().fit(labelled), classifiers)
+            for model, index in zip(models, indexes, strict=True):
+                model.setPredictionCol(index).setRawPredictionCol("").setProbabilityCol("")
                 scored = model.transform(scored)
         outcomes = [
-            dict(place=place, predicted=F.expr(_class_at(f"index_{place}", classes)))
-            for place in range(len(classifiers))
+            dict(place=place, predicted=F.expr(_class_at(index, classes)))
+            for place, index in enumerate(indexes)
         ]
         return fan_out(scored, data.rows.columns, outcomes)
 
-    folds = [fold for fold in sorted(data.classes_by_fold) if data.classes(without_fold=fold)]
-    if not folds:
-        return fan_out(data.rows.limit(0), data.rows.columns, [dict(place=0, predicted=0)])
-    return stack(side_by_side(spark, predict, folds))
+    with cached(vectors):
+        return stack(side_by_side(spark, predict, folds))

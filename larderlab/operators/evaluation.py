@@ -12,6 +12,9 @@ from larderlab.operators.reshape import fan_out
 from larderlab.operators.statistics import count_by
 from larderlab.runtime import materialize
 
+# Scores are compared at this many decimals, so that the order of a sum cannot break a tie.
+SCORE_DECIMALS = 12
+
 
 def cross_validated_accuracy(predictions: DataFrame, settings: Sequence[str]) -> DataFrame:
     """The unweighted mean, lowest and highest of the folds' accuracies. No prediction is wrong."""
@@ -66,13 +69,13 @@ def cross_validated_f1(predictions: DataFrame, settings: Sequence[str]) -> DataF
         .groupBy(*settings, "fold")
         .agg(F.sum("true_count").alias("rows"), F.first("fold_f1").alias("f1"))
         .groupBy(*settings)
-        .agg(F.sum("rows").alias("rows"), F.avg("f1").alias("f1"))
+        .agg(F.sum("rows").alias("rows"), F.round(F.avg("f1"), SCORE_DECIMALS).alias("f1"))
     )
 
 
 def is_best(score: str, among: str, tie_break: str) -> Column:
-    """True for the one top score of each group, compared at 12 decimals so that noise is a tie."""
-    ranking = Window.partitionBy(among).orderBy(F.round(score, 12).desc(), tie_break)
+    """True for the one top score of each group; of equal ones, the first by ``tie_break``."""
+    ranking = Window.partitionBy(among).orderBy(F.round(score, SCORE_DECIMALS).desc(), tie_break)
     return F.row_number().over(ranking) == 1
 
 

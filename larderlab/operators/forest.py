@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderlab.operators.cells import CELL, build_cells, cell_random, points_of
+from larderlab.functions.matrices import to_matrix
+from larderlab.operators.cells import CELL, POINT, build_cells, cell_random
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.statistics import count_by
 from larderlab.operators.task import QUERY, QUERY_SCHEMA, BinaryTask
@@ -27,15 +28,12 @@ CELL_ROWS = 2048
 # The most trees that share a top. Each different top costs one more copy of the rows in a shuffle.
 TREES_PER_TOP = 100
 
-# Few enough trees that their working arrays stay in the processor cache.
-_TREES_AT_ONCE = 50
-
 
 def _vote(queries: pa.Table, members: pa.Table, width: int, trees: int, seed: int) -> pa.Array:
     """The positive votes for each query of one cell, from trees that never saw the query's fold."""
-    asked, asked_folds = points_of(queries)[:, :width], queries["fold"].to_numpy()
+    asked, asked_folds = to_matrix(queries[POINT])[:, :width], queries["fold"].to_numpy()
     columns = [members[name].to_numpy() for name in ("fold", "positive", "copies")]
-    points = points_of(members)[:, :width]
+    points = to_matrix(members[POINT])[:, :width]
     # The order in which a shuffle delivers rows must not decide the bootstrap.
     order = np.lexsort((*columns, *points.T))
     points, folds, positive, copies = (values[order] for values in (points, *columns))
@@ -44,9 +42,7 @@ def _vote(queries: pa.Table, members: pa.Table, width: int, trees: int, seed: in
         train, test = folds != fold, asked_folds == fold
         training = points[train], positive[train], copies[train]
         random = cell_random(queries, seed, fold)
-        for grown in range(0, trees, _TREES_AT_ONCE):
-            batch = min(_TREES_AT_ONCE, trees - grown)
-            votes[test] += count_votes(*training, asked[test], batch, math.isqrt(width), random)
+        votes[test] = count_votes(*training, asked[test], trees, math.isqrt(width), random)
     return pa.array(votes)
 
 

@@ -70,8 +70,12 @@ def join_skewed(
     lookup, size = materialize_counted(lookup)
     if size * bulk <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys))
-    rows, lookup = shard_hot_keys(rows, lookup, keys, spread_by)
-    return rows.join(lookup, [*keys, SHARD]).drop(SHARD)
+    # A leading hash lets the join sort by plain numbers, even if the keys are arrays.
+    rows, lookup = (
+        side.withColumn(SHARD, F.xxhash64(SHARD, *keys))
+        for side in shard_hot_keys(rows, lookup, keys, spread_by)
+    )
+    return rows.join(lookup, [SHARD, *keys]).drop(SHARD)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

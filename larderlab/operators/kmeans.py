@@ -1,12 +1,14 @@
 """k-means on distinct, weighted points, with any number of runs sharing each pass over the data."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larderlab.functions.numbers import constant, squared_distance
+from larderlab.functions.matrices import to_lists, to_matrix
 from larderlab.operators.blocks import block_sums
 from larderlab.operators.statistics import count_by
 from larderlab.runtime import lay_out, materialize_counted, task_count
@@ -35,13 +37,20 @@ def random_starts(points: DataFrame, features: Sequence[str], ks: Sequence[int],
     return [np.array(drawn[:k], float) for k in ks] if drawn else []
 
 
-def _member_sums(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance from each of a batch of points to each centre."""
+    axes = np.ascontiguousarray(points.T)
+    return sum(np.square(axis - centres[:, place, None]) for place, axis in enumerate(axes)).T
+
+
+def _member_sums(runs: Runs, block: np.ndarray) -> np.ndarray:
     """Per centre, its members' weighted coordinates and weight, over rows of (features, weight)."""
-    *axes, weight = np.ascontiguousarray(block.T)
-    gaps = (axis - centres[:, place, None] for place, axis in enumerate(axes))
-    nearest = sum(gap * gap for gap in gaps).argmin(axis=0)
-    amounts = [*(axis * weight for axis in axes), weight]
-    return np.column_stack([np.bincount(nearest, amount, len(centres)) for amount in amounts])
+    points, weight = block[:, :-1], block[:, -1]
+    amounts, sums = [*(points.T * weight), weight], []
+    for centres in runs:
+        nearest = squared_distances(points, centres).argmin(axis=1)
+        sums.append(np.column_stack([np.bincount(nearest, a, len(centres)) for a in amounts]))
+    return np.vstack(sums)
 
 
 def fit_kmeans(
@@ -57,11 +66,7 @@ def fit_kmeans(
     with block_sums(points.select(*features, "weight"), block_rows=4096) as total:
         for _ in range(iterations):
             before = {run: runs[run] for run in moving}
-            sums = total(
-                lambda block, current=before: np.vstack(
-                    [_member_sums(block, centres) for centres in current.values()]
-                )
-            ).reshape(-1, len(features) + 1)
+            sums = total(partial(_member_sums, list(before.values()))).reshape(-1, len(features) + 1)
             for run, centres in before.items():
                 own, sums = np.split(sums, [len(centres)])
                 weight = own[:, -1:]
@@ -72,21 +77,15 @@ def fit_kmeans(
     return runs
 
 
-def assign_clusters(frame: DataFrame, features: Sequence[str], runs: Runs) -> DataFrame:
-    """A row per input row and ``run``, with the nearest ``cluster`` and its ``squared_distance``."""
-    centres = constant([run.tolist() for run in runs], "array<array<array<double>>>")
-    distances = F.transform(centres[F.col("run")], lambda centre: squared_distance(features, centre))
-    least = F.array_min("_distances")
-    return (
-        frame.withColumn("run", F.explode(constant(list(range(len(runs))), "array<int>")))
-        .withColumn("_distances", distances)
-        .select(
-            *frame.columns,
-            "run",
-            (F.array_position("_distances", least) - 1).cast("int").alias("cluster"),
-            least.alias("squared_distance"),
-        )
-    )
+def nearest_clusters(features: Sequence[str], runs: Runs) -> Column:
+    """The array of a row's nearest cluster in each run."""
+
+    @F.arrow_udf("array<int>")
+    def nearest(point: pa.Array) -> pa.Array:
+        found = [squared_distances(to_matrix(point), centres).argmin(axis=1) for centres in runs]
+        return to_lists(np.column_stack(found).astype(np.int32))
+
+    return nearest(F.array(*features))
 
 
 def centre_table(spark: SparkSession, features: Sequence[str], runs: Runs) -> DataFrame:

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larderlab.operators.cells import CELL, POINT, build_cells, points_of
+from larderlab.functions.matrices import to_matrix
+from larderlab.operators.cells import CELL, POINT, build_cells
 from larderlab.operators.joins import join_skewed
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.task import QUERY, QUERY_SCHEMA, BinaryTask
@@ -38,8 +39,8 @@ def _distances(
     """
     if not queries.num_rows:
         return
-    asked, asked_folds = points_of(queries), queries["fold"].to_numpy()
-    axes = np.ascontiguousarray(points_of(members).T) if members.num_rows else []
+    asked, asked_folds = to_matrix(queries[POINT]), queries["fold"].to_numpy()
+    axes = np.ascontiguousarray(to_matrix(members[POINT]).T) if members.num_rows else []
     member_folds = members["fold"].to_numpy()
     for start in range(0, len(asked), _QUERIES_AT_ONCE):
         run = slice(start, start + _QUERIES_AT_ONCE)

@@ -1,16 +1,15 @@
 """Running totals and row numbers over series that are too long for one task."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderlab.operators.joins import broadcast_if_small
-from larderlab.runtime import materialize, materialize_counted
+from larderlab.runtime import materialize, materialize_counted, task_count
 
-# The most rows that one task sorts and sums.
-ROWS_PER_SLICE = 500_000
+# A table of up to this many rows is not worth slicing.
+LEAST_SLICE_ROWS = 50_000
 
 _SERIES, _SLICE = "_series", "_slice"
 
@@ -26,12 +25,13 @@ def running_totals(
     """
     # One struct stands for all keys, so that null keys meet in a join like any others.
     stored, rows = materialize_counted(frame.withColumn(_SERIES, F.struct(F.lit(0), *keys)))
-    if rows <= ROWS_PER_SLICE:
+    slices = task_count(frame.sparkSession, rows, LEAST_SLICE_ROWS)
+    if slices == 1:
         sums = {**_sums_through(amounts, [_SERIES], order), **_series_totals(amounts)}
         return stored.coalesce(1).withColumns(sums).drop(_SERIES)
 
     # Slices are checkpointed because their borders are sampled, and could move if recomputed.
-    ranges = stored.repartitionByRange(math.ceil(rows / ROWS_PER_SLICE), *keys, *order)
+    ranges = stored.repartitionByRange(slices, *keys, *order)
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     parts = {name: F.col(f"{name}_part") for name in amounts}
     earlier = Window.partitionBy(_SERIES).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

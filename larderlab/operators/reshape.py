@@ -32,7 +32,8 @@ def tag_by_name(
     wanted = dimension.where(F.col("name").isin(*names.values()))
     ids = wanted.select(measure.alias("measure"), F.col("id").alias(link))
     listed = ids.take(LITERAL_IDS + 1)
-    if len(listed) > LITERAL_IDS:
+    serves_two_measures = len({row[link] for row in listed}) < len(set(listed))
+    if len(listed) > LITERAL_IDS or serves_two_measures:
         is_single = F.col("measure").isin(list(first_only))
         firsts = ids.where(is_single).groupBy("measure").agg(F.min(link).alias(link))
         counted = firsts.unionByName(ids.where(~is_single).distinct())

@@ -1,26 +1,32 @@
 """Exact silhouettes (Rousseeuw, 1987) without comparing pairs of points.
 
-The input has a row per distinct point and clustering: ``run`` and ``cluster``, both numbered from 0,
-the features and the point's ``weight``. It is read several times, so it should be checkpointed.
+The input has a row per distinct point: its features, its ``weight`` and ``clusters``, the array of
+its cluster numbers in one or more runs. It is read several times, so it should be checkpointed.
 """
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larderlab.functions.numbers import add_up, constant, squared_distance
+from larderlab.functions.matrices import to_lists, to_matrix
+from larderlab.functions.numbers import add_up
 from larderlab.operators.joins import join_skewed
+from larderlab.operators.kmeans import squared_distances
 from larderlab.operators.ranking import running_totals
-from larderlab.runtime import materialize, side_by_side
+from larderlab.runtime import side_by_side
 
 SQUARED, MANHATTAN = "squared", "manhattan"
 
-_SUMMARIES = "array<array<struct<size: double, spread: double, mean: array<double>>>>"
 
+def _per_run(points: DataFrame) -> DataFrame:
+    return points.select("*", F.posexplode("clusters").alias("run", "cluster"))
 
-def _cluster_summaries(points: DataFrame, features: Sequence[str]) -> list[list[dict | None]]:
-    """By run and cluster: the size, the mean and the mean squared distance to it; None if empty."""
+
+def cluster_summaries(points: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+    """For each run, a row per cluster: its size, its mean squared distance to its mean, that mean."""
     weight = F.col("weight")
     size = F.sum(weight)
     means, variances = [], []
@@ -30,25 +36,23 @@ def _cluster_summaries(points: DataFrame, features: Sequence[str]) -> list[list[
         means.append(F.when(varies, mean).otherwise(F.min(value)))
         variance = F.greatest(F.sum(weight * value * value) / size - mean * mean, F.lit(0.0))
         variances.append(F.when(varies, variance).otherwise(0.0))
-    summary = F.struct(
-        size.alias("size"), add_up(variances).alias("spread"), F.array(*means).alias("mean")
-    )
-    runs = []
-    for run, cluster, found in sorted(points.groupBy("run", "cluster").agg(summary).collect()):
-        runs += [[] for _ in range(len(runs), run + 1)]
-        runs[run] += [None] * (cluster - len(runs[run])) + [found.asDict()]
-    return runs
+    found = _per_run(points).groupBy("run", "cluster").agg(size, add_up(variances), *means).collect()
+    lengths = {run: cluster + 1 for run, cluster, *_ in sorted(found)}
+    summaries = [np.zeros((length, 2 + len(features))) for length in lengths.values()]
+    for run, cluster, *summary in found:
+        summaries[run][cluster] = summary
+    return summaries
 
 
-def _totals_along(points: DataFrame, feature: str, clusters: int) -> DataFrame:
-    """Per run and distinct value of one feature, its total distance to each cluster's values.
+def _totals_along(points: DataFrame, feature: str, lengths: Sequence[int]) -> DataFrame:
+    """For each distinct value of a feature, its total distance to every cluster of every run.
 
     If m of a cluster's n values are at most x and add up to S, and all add up to T, their total
     distance from x is x (2m - n) + T - 2S, so running totals give it for every x at once.
     """
-    value, every = F.col(feature), range(clusters)
+    value, every = F.col(feature), range(max(lengths))
     weights = [F.sum(F.when(F.col("cluster") == c, F.col("weight")).otherwise(0)) for c in every]
-    counts = points.groupBy("run", feature).agg(*(weights[c].alias(f"n{c}") for c in every))
+    counts = _per_run(points).groupBy("run", value).agg(*(weights[c].alias(f"n{c}") for c in every))
     amounts = {f"n{c}": F.col(f"n{c}") for c in every}
     amounts |= {f"s{c}": F.col(f"n{c}") * value for c in every}
     totals = [
@@ -56,58 +60,69 @@ def _totals_along(points: DataFrame, feature: str, clusters: int) -> DataFrame:
         + (F.col(f"s{c}_total") - 2 * F.col(f"s{c}_through"))
         for c in every
     ]
-    running = running_totals(counts, ["run"], [feature], amounts)
-    return materialize(running.select("run", feature, F.array(*totals).alias(f"_along_{feature}")))
-
-
-def _silhouette(totals: Column, summaries: Column) -> Column:
-    """A point's score, from its total distance to each cluster of its run."""
-    own = F.col("cluster")
-    within = F.try_divide(totals[own], summaries[own]["size"] - 1)
-    others = F.transform(totals, lambda total, c: F.when(c != own, total / summaries[c]["size"]))
+    of_run = F.slice(F.array(*totals), 1, F.lit(list(lengths))[F.col("run")]).alias("totals")
+    in_run_order = F.sort_array(F.collect_list(F.struct("run", of_run)))
+    return (
+        running_totals(counts, ["run"], [feature], amounts)
+        .groupBy(feature)
+        .agg(F.flatten(in_run_order["totals"]).alias(f"_along_{feature}"))
+    )
 
-    def score(nearest: Column) -> Column:
-        ratio = F.try_divide(nearest - within, F.greatest(within, nearest))
-        return F.when(nearest.isNotNull(), F.coalesce(ratio, F.lit(0.0)))
 
-    return F.aggregate(others, F.lit(None).cast("double"), lambda a, b: F.least(a, b), score)
+def _scores(totals: np.ndarray, clusters: np.ndarray, sizes: Sequence[np.ndarray]) -> pa.Array:
+    """Each point's score in each run, from its total distances to all runs' clusters in a row."""
+    scores, every = np.empty(clusters.shape), np.arange(len(clusters))
+    for run, size in enumerate(sizes):
+        own, (to_cluster, totals) = clusters[:, run], np.split(totals, [len(size)], axis=1)
+        means = np.divide(to_cluster, size, out=np.full(to_cluster.shape, np.nan), where=size > 0)
+        means[every, own] = np.nan
+        a, b = to_cluster[every, own] / np.maximum(size[own] - 1, 1), np.fmin.reduce(means, axis=1)
+        larger = np.maximum(a, b)
+        scores[:, run] = (b - a) / np.where((size[own] > 1) & (larger > 0), larger, np.inf)
+    return to_lists(scores)
 
 
 def with_silhouettes(
-    points: DataFrame, features: Sequence[str], distances: Mapping[str, str]
+    points: DataFrame,
+    features: Sequence[str],
+    summaries: Sequence[np.ndarray],
+    distances: Mapping[str, str],
 ) -> DataFrame:
-    """Add each point's silhouette under ``SQUARED`` Euclidean or ``MANHATTAN`` distance.
+    """Add each point's silhouettes, one per run, under ``SQUARED`` or ``MANHATTAN`` distance.
 
     ``distances`` maps the new columns to their distance. A point scores 0 if it is alone in its
-    cluster or at no distance from two clusters, and null if its run has a single cluster.
+    cluster or at no distance from two clusters, and NaN in a run that has a single cluster.
     """
     if unknown := set(distances.values()) - {SQUARED, MANHATTAN}:
         raise ValueError(f"Unknown distances: {sorted(unknown)}")
-    runs = _cluster_summaries(points, features)
-    summaries = constant(runs, _SUMMARIES)[F.col("run")]
-    joined = points
-    if MANHATTAN in distances.values():
-        clusters = max(map(len, runs), default=1)
-        axes = side_by_side(
-            points.sparkSession, lambda name: _totals_along(points, name, clusters), features
-        )
-        for name, axis in zip(features, axes, strict=True):
-            joined = join_skewed(joined, axis, ["run", name], features)
+    if not summaries:
+        return points.withColumns(dict.fromkeys(distances, F.array().cast("array<double>")))
+    sizes, stacked = [run[:, 0] for run in summaries], np.vstack(summaries)
 
-    def squared(cluster: Column, _: Column) -> Column:
+    @F.arrow_udf("array<double>")
+    def squared(clusters: pa.Array, point: pa.Array) -> pa.Array:
         """The mean squared distance to a cluster is that to its mean, plus its own spread."""
-        return cluster["size"] * (squared_distance(features, cluster["mean"]) + cluster["spread"])
+        to_means = squared_distances(to_matrix(point), stacked[:, 2:])
+        return _scores(stacked[:, 0] * (to_means + stacked[:, 1]), to_matrix(clusters), sizes)
 
-    def manhattan(_: Column, place: Column) -> Column:
-        """Manhattan distance adds up over the axes."""
-        return add_up(F.col(f"_along_{name}")[place] for name in features)
+    @F.arrow_udf("array<double>")
+    def manhattan(clusters: pa.Array, *along: pa.Array) -> pa.Array:
+        """Manhattan distance adds up over the features."""
+        return _scores(sum(map(to_matrix, along)), to_matrix(clusters), sizes)
 
-    total_to = {SQUARED: squared, MANHATTAN: manhattan}
-    totals = {name: F.transform(summaries, total_to[kind]) for name, kind in distances.items()}
-    scores = (_silhouette(F.col(name), summaries).alias(name) for name in distances)
-    return joined.withColumns(totals).select(*points.columns, *scores)
+    joined = points
+    if MANHATTAN in distances.values():
+        lengths = [len(size) for size in sizes]
+        axes = side_by_side(points.sparkSession, lambda f: _totals_along(points, f, lengths), features)
+        for name, axis in zip(features, axes, strict=True):
+            joined = join_skewed(joined, axis, [name], features, bulk=1 + sum(lengths) // 16)
+    scores = {
+        SQUARED: squared("clusters", F.array(*features)),
+        MANHATTAN: manhattan("clusters", *(f"_along_{name}" for name in features)),
+    }
+    return joined.select(*points.columns, *(scores[d].alias(name) for name, d in distances.items()))
 
 
-def mean_silhouette(name: str) -> Column:
-    """The mean of a column of ``with_silhouettes`` over all the rows its points stand for."""
-    return (F.sum(F.col(name) * F.col("weight")) / F.sum("weight")).alias(name)
+def mean_silhouette(name: str, run: int = 0) -> Column:
+    """A run's mean score over all the rows that the points stand for; null with a single cluster."""
+    return F.nanvl(F.sum(F.col(name)[run] * F.col("weight")) / F.sum("weight"), F.lit(None))

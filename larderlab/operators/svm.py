@@ -1,4 +1,4 @@
-"""Kernel support vector machines that train on all rows in about ten passes.
+"""Kernel support vector machines that train on all rows in ten to twenty passes.
 
 A kernel is expanded over a fixed number of landmark rows (Williams and Seeger, 2001), which makes
 the machine a small linear model. It is fitted in the primal by Newton's method on a slightly smoothed
@@ -9,7 +9,7 @@ The cubic kernel has finite rank, so its expansion is exact. The radial one is a
 sigmoid kernel is indefinite, and only the positive part of its spectrum is kept.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larderlab.functions.matrices import to_lists, to_matrix
 from larderlab.operators.blocks import block_sums
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.sampling import for_each_fold
@@ -30,7 +31,7 @@ LANDMARKS = 96
 # The hinge is smoothed over about this much margin.
 SOFTNESS = 0.2
 
-# A fit ends when a full Newton step would gain less than this share of the objective.
+# A fit ends when the last step gained, or the next promises, less than this share of the objective.
 TOLERANCE = 0.002
 MOST_PASSES = 50
 
@@ -95,6 +96,7 @@ class _Descent:
     weights: np.ndarray
     trial: np.ndarray
     objective: float = np.inf
+    slope: float = 0.0
     settled: bool = False
 
     def advance(self, loss_sums: np.ndarray) -> None:
@@ -102,14 +104,18 @@ class _Descent:
         # The intercept is free; its tiny penalty only keeps the system solvable.
         penalty = np.append(np.ones(size - 1), 1e-8)
         objective = loss_sums[0] + penalty @ self.trial**2 / 2
-        if not objective < self.objective:
-            self.trial = self.weights + (self.trial - self.weights) / 4
+        gained = self.objective - objective
+        if not gained > 0:
+            # The step overshot; go back to the low point of a parabola through both its ends.
+            share = np.fmax(self.slope / (self.slope - gained) / 2, 0.05)
+            self.trial = self.weights + share * (self.trial - self.weights)
             return
         gradient = loss_sums[1 : size + 1] + penalty * self.trial
         hessian = loss_sums[size + 1 :].reshape(size, size) + np.diag(penalty)
         step = np.linalg.solve(hessian, gradient)
-        self.weights, self.objective, self.trial = self.trial, objective, self.trial - step
-        self.settled = gradient @ step / 2 < TOLERANCE * max(objective, 1)
+        self.weights, self.trial = self.trial, self.trial - step
+        self.objective, self.slope = objective, gradient @ step
+        self.settled = min(gained, self.slope / 2) < TOLERANCE * max(objective, 1)
 
 
 def _scalings(task: BinaryTask, columns: Sequence[str]) -> dict[int, np.ndarray]:
@@ -175,19 +181,17 @@ def svm_predictions(
     fitted = list(zip(machines, _fit(training, machines, cost), strict=True))
 
     @F.arrow_udf("array<boolean>")
-    def decide(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            points = np.column_stack([column.to_numpy() for column in batch])
-            positive = np.zeros((len(points), len(settings)), bool)
-            for place, (machine, weights) in enumerate(fitted):
-                own = points[:, -1] == machine.fold
-                scores = machine.scores(machine.similarities(points[own]), weights)
-                positive[own, place % len(settings)] = scores.round(9) >= 0
-            offsets = np.arange(0, positive.size + 1, len(settings), np.int32)
-            yield pa.ListArray.from_arrays(offsets, positive.ravel())
+    def decide(point: pa.Array, fold: pa.Array) -> pa.Array:
+        points, folds = to_matrix(point), fold.to_numpy()
+        positive = np.zeros((len(points), len(settings)), bool)
+        for place, (machine, weights) in enumerate(fitted):
+            own = folds == machine.fold
+            scores = machine.scores(machine.similarities(points[own]), weights)
+            positive[own, place % len(settings)] = scores.round(9) >= 0
+        return to_lists(positive)
 
     decided = task.rows.where(F.col("fold").isin(list(scalings))).withColumns(
-        {"actual": F.col(task.label), "decisions": decide(*columns, "fold")}
+        {"actual": F.col(task.label), "decisions": decide(F.array(*columns), "fold")}
     )
     outcomes = [
         dict(kernel=kernel, features=number, predicted=task.class_of(F.col("decisions")[place]))

@@ -67,14 +67,14 @@ def food_means(measurements: DataFrame, nutrient: DataFrame, *extras: Column) ->
 
 def with_groups(products: DataFrame, category_map: DataFrame) -> DataFrame:
     """Add the code and the name of each product's food group, or nulls if it is not mapped."""
-    codes = category_map.select(F.col("categories").alias(CATEGORY), "category_groups_num")
+    codes = category_map.select(F.col("categories").alias(CATEGORY), GROUP)
     coded = products.join(broadcast_if_small(codes), CATEGORY, "left")
-    return coded.withColumn("category_groups", recode(F.col("category_groups_num"), FOOD_GROUPS))
+    return coded.withColumn("category_groups", recode(F.col(GROUP), FOOD_GROUPS))
 
 
 def has_group() -> Column:
     """True for the rows of ``with_groups`` that belong to one of the seven groups."""
-    code = F.col("category_groups_num")
+    code = F.col(GROUP)
     return code.isNotNull() & code.isin(*FOOD_GROUPS)
 
 
@@ -125,8 +125,8 @@ def classified_measures(inputs: Inputs, *details: str) -> DataFrame:
 
 def catalogue_rows(inputs: Inputs, means: DataFrame, median: float | None) -> DataFrame:
     """All 31 curated columns of the accepted products among the foods in ``means``."""
-    measured = clean_labels(inputs["branded_food"]).join(means, "fdc_id")
-    accepted = accept(with_descriptions(measured, inputs["food"]), inputs["category_map"])
+    measured = with_descriptions(inputs["branded_food"].join(means, "fdc_id"), inputs["food"])
+    accepted = clean_labels(accept(measured, inputs["category_map"]))
     return with_calorie_class(accepted, median).select(*CATALOGUE_COLUMNS)
 
 

@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderlab.functions.labels import recode
+from larderlab.functions.numbers import constant, squared_distance
 from larderlab.nutrition import DEFAULT_SEED, FOOD_GROUPS, HIGH, MACROS, NUTRIENTS, SUGARS_AND_FIBER
 from larderlab.operators import kmeans
 from larderlab.operators.evaluation import is_best
 from larderlab.operators.joins import stack
 from larderlab.operators.reshape import fan_out
-from larderlab.operators.silhouette import MANHATTAN, SQUARED, mean_silhouette, with_silhouettes
+from larderlab.operators.silhouette import (
+    MANHATTAN,
+    SQUARED,
+    cluster_summaries,
+    mean_silhouette,
+    with_silhouettes,
+)
 from larderlab.operators.statistics import per_group_and_overall
 from larderlab.plans.catalogue import GROUP, model_products
 from larderlab.runtime import materialize, side_by_side
@@ -31,21 +38,24 @@ def kmeans_sweep(
     """A row per ``k`` and cluster, with its centre, its size and the mean silhouettes of that k."""
     points = kmeans.distinct_points(products, features, len(ks))
     runs = kmeans.fit_kmeans(points, features, kmeans.random_starts(points, features, ks, seed))
-    members = materialize(kmeans.assign_clusters(points, features, runs))
-    sizes = [F.sum(F.when(F.col("cluster") == c, F.col("weight"))) for c in range(max(ks))]
-    scores = (
-        with_silhouettes(members, features, silhouettes)
-        .groupBy("run")
-        .agg(F.array(*sizes).alias("sizes"), *map(mean_silhouette, silhouettes))
+    members = materialize(points.withColumn("clusters", kmeans.nearest_clusters(features, runs)))
+    summaries = cluster_summaries(members, features)
+    scores = with_silhouettes(members, features, summaries, silhouettes).agg(
+        *(F.array(*(mean_silhouette(n, run) for run in range(len(ks)))).alias(n) for n in silhouettes)
     )
+    per_run = [
+        dict(run=run, k=k, **{name: F.col(name)[run] for name in silhouettes})
+        for run, k in enumerate(ks)
+    ]
+    sizes = constant([run[:, 0].astype(int).tolist() for run in summaries], "array<array<long>>")
     return (
         kmeans.centre_table(products.sparkSession, features, runs)
-        .join(scores, "run")
+        .join(fan_out(scores, [], per_run), "run")
         .select(
-            F.lit(list(ks))[F.col("run")].alias("k"),
+            "k",
             F.col("cluster").alias("cluster_id"),
             *(f"centre_{name}" for name in features),
-            F.coalesce(F.col("sizes")[F.col("cluster")], F.lit(0)).alias("products"),
+            F.coalesce(F.get(sizes[F.col("run")], "cluster"), F.lit(0)).alias("products"),
             *silhouettes,
         )
     )
@@ -93,9 +103,11 @@ def silhouette_curves(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     return points.dropna().withColumn("is_best", is_best("silhouette", among="curve", tie_break="k"))
 
 
-def _with_centres(assigned: DataFrame, runs: kmeans.Runs) -> DataFrame:
-    centres = kmeans.centre_table(assigned.sparkSession, MACROS, runs)
-    return assigned.join(F.broadcast(centres.drop("run")), "cluster")
+def _with_nearest_centre(rows: DataFrame, runs: kmeans.Runs) -> DataFrame:
+    """Add the ``cluster`` and its centre, for a single run of at most seven clusters."""
+    centres = kmeans.centre_table(rows.sparkSession, MACROS, runs).drop("run")
+    assigned = rows.withColumn("cluster", kmeans.nearest_clusters(MACROS, runs)[0])
+    return assigned.join(F.broadcast(centres), "cluster", "left")
 
 
 def _seven_clusters(products: DataFrame, seed: int) -> DataFrame:
@@ -104,14 +116,14 @@ def _seven_clusters(products: DataFrame, seed: int) -> DataFrame:
     points = kmeans.distinct_points(products, MACROS)
     starts = kmeans.random_starts(points, MACROS, [len(FOOD_GROUPS)], seed)
     runs = kmeans.fit_kmeans(points, MACROS, starts)
-    members = _with_centres(kmeans.assign_clusters(products, MACROS, runs), runs)
-    return members.withColumnRenamed("cluster", "cluster_id")
+    return _with_nearest_centre(products, runs).withColumnRenamed("cluster", "cluster_id")
 
 
 def cluster_products(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Assign every product to one of seven clusters of protein, fats and carbohydrates."""
     products = model_products(Inputs(spark, data_dir)).select("fdc_id", *MACROS)
-    return _seven_clusters(products, seed).select("fdc_id", "cluster_id", *CENTRE, "squared_distance")
+    distance = squared_distance(MACROS, CENTRE).alias("squared_distance")
+    return _seven_clusters(products, seed).select("fdc_id", "cluster_id", *CENTRE, distance)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -138,23 +150,22 @@ def regroup_from_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = sorted(points.groupBy(GROUP).agg(*means).collect())
     starts = [np.array([group[1:] for group in groups])] if groups else []
     runs = kmeans.fit_kmeans(points, MACROS, starts)
-    moves = (
-        kmeans.assign_clusters(points, MACROS, runs)
-        .groupBy("cluster", GROUP)
+    code = constant([group[GROUP] for group in groups], "array<int>")[F.col("cluster")]
+    return (
+        _with_nearest_centre(points, runs)
+        .groupBy(code.alias("cluster_id"), GROUP, *CENTRE)
         .agg(F.sum("weight").alias("products"))
+        .select("cluster_id", GROUP, "products", *CENTRE)
     )
-    code = F.lit([group[GROUP] for group in groups]).cast("array<int>")[F.col("cluster")]
-    return _with_centres(moves, runs).select(code.alias("cluster_id"), GROUP, "products", *CENTRE)
 
 
 def _group_silhouettes(products: DataFrame, distance: str) -> DataFrame:
-    clustered = products.withColumns({"run": F.lit(0), "cluster": F.col(GROUP) - 1})
-    points = kmeans.distinct_points(clustered, ["run", "cluster", *MACROS])
-    scored = with_silhouettes(points, MACROS, {"silhouette": distance})
-    named = scored.withColumn("category_groups", recode(F.col("cluster") + 1, FOOD_GROUPS))
-    return per_group_and_overall(
-        named, "category_groups", F.sum("weight").alias("products"), mean_silhouette("silhouette")
+    points = kmeans.distinct_points(products, [GROUP, *MACROS]).withColumns(
+        {"clusters": F.array(GROUP), "category_groups": recode(F.col(GROUP), FOOD_GROUPS)}
     )
+    scored = with_silhouettes(points, MACROS, cluster_summaries(points, MACROS), {"score": distance})
+    size, mean = F.sum("weight").alias("products"), mean_silhouette("score").alias("silhouette")
+    return per_group_and_overall(scored, "category_groups", size, mean)
 
 
 def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from larderlab.operators.joins import broadcast_if_small
 from larderlab.operators.ranking import distinct_in_order
 from larderlab.operators.statistics import approx_quantiles, exact_median
 from larderlab.plans import catalogue
-from larderlab.plans.catalogue import CATEGORY
-from larderlab.runtime import materialize, output_folder
+from larderlab.plans.catalogue import CATEGORY, GROUP
+from larderlab.runtime import materialize, materialize_counted, output_folder
 from larderlab.schemas import MODEL_TABLE
 from larderlab.sources.csv_files import export_csv, read_export
 from larderlab.sources.inputs import Inputs
@@ -108,21 +108,20 @@ def assign_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     category_map = inputs["category_map"]
     products = catalogue.products_with_calories(inputs, CATEGORY)
-    categories = materialize(distinct_in_order(products, CATEGORY, "fdc_id"))
-    found, listed = categories.count(), category_map.count()
+    categories, found = materialize_counted(distinct_in_order(products, CATEGORY, "fdc_id"))
+    listed = category_map.count()
     if found != listed:
         _log.warning("The list has %d codes, but the products have %d categories", listed, found)
-    by_position = category_map.select(
-        F.col("list_position").alias("position"),
-        F.col("category_groups_num").alias("code_by_position"),
+    by_position = category_map.groupBy(F.col("list_position").alias("position")).agg(
+        F.min(GROUP).alias("code_by_position")
     )
-    coded = categories.join(broadcast_if_small(by_position), "position", "left")
+    coded = categories.join(broadcast_if_small(by_position, listed), "position", "left")
     return catalogue.with_groups(coded, category_map).select(
         F.col("position").alias("list_position"),
         CATEGORY,
         F.col("first").alias("first_fdc_id"),
         "code_by_position",
-        F.col("category_groups_num").alias("code_by_name"),
+        F.col(GROUP).alias("code_by_name"),
     )
 
 
@@ -135,7 +134,7 @@ def curate_by_list_position(
     with a null category take up a place in the list, but get no group.
     """
     by_position = assign_category_codes(spark, data_dir).select(
-        F.col(CATEGORY).alias("categories"), F.col("code_by_position").alias("category_groups_num")
+        F.col(CATEGORY).alias("categories"), F.col("code_by_position").alias(GROUP)
     )
     curated = catalogue.curate(Inputs(spark, data_dir, category_map=materialize(by_position)))
     return publish(curated, output_folder(spark, output_dir), "catalogue")
@@ -146,6 +145,6 @@ def assign_food_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return (
         catalogue.with_groups(inputs["branded_food"], inputs["category_map"])
-        .where(F.col("category_groups_num").isin(NO_GROUP, *FOOD_GROUPS))
-        .select("fdc_id", CATEGORY, "category_groups_num", "category_groups")
+        .where(F.col(GROUP).isin(NO_GROUP, *FOOD_GROUPS))
+        .select("fdc_id", CATEGORY, GROUP, "category_groups")
     )

@@ -17,7 +17,7 @@ from larderlab.operators.joins import broadcast_if_small, stack, stack_tagged
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.statistics import count_by
 from larderlab.plans import catalogue
-from larderlab.plans.catalogue import CATEGORY, MODEL_DETAILS
+from larderlab.plans.catalogue import CATEGORY, GROUP, MODEL_DETAILS
 from larderlab.runtime import output_folder
 from larderlab.schemas import RELEASE_TABLES
 from larderlab.sources.inputs import Inputs
@@ -36,31 +36,28 @@ def column_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the broken links and ambiguous lookups that would distort curation.
 
-    The measurements are read once and reduced to a row per food before anything is joined to them.
+    The measurements are read once, and counted per food and nutrient before they meet other tables.
     """
     inputs = Inputs(spark, data_dir)
     nutrients = inputs["nutrient"].select(F.col("id").alias("nutrient_id"), "name")
     readings = F.col("readings")
-    measured = (
-        count_by(inputs["food_nutrient"], ["fdc_id", "nutrient_id"], "readings")
-        .join(broadcast_if_small(nutrients), "nutrient_id", "left")
+    pairs = count_by(inputs["food_nutrient"], ["fdc_id", "nutrient_id"], "readings")
+    products = inputs["branded_food"].select("fdc_id", F.lit(True).alias("listed"))
+    is_branded = F.col("data_type").eqNullSafe(BRANDED_TYPE).alias("branded")
+    # Stacking and grouping lines the three tables up in one shuffle, with no sort.
+    per_food = (
+        pairs.join(broadcast_if_small(nutrients), "nutrient_id", "left")
+        .unionByName(products, allowMissingColumns=True)
+        .unionByName(inputs["food"].select("fdc_id", is_branded), allowMissingColumns=True)
         .groupBy("fdc_id")
         .agg(
             F.sum(readings).alias("readings"),
             F.sum(F.when(F.isnull("name"), readings)).alias("unnamed"),
             F.count_if(readings > 1).alias("repeated"),
+            F.max("listed").alias("listed"),
+            F.max("branded").alias("branded"),
         )
     )
-    products = inputs["branded_food"].select("fdc_id", F.lit(True).alias("listed"))
-    is_branded = F.col("data_type").eqNullSafe(BRANDED_TYPE).alias("branded")
-    foods = inputs["food"].select("fdc_id", is_branded)
-    # Stacking and grouping lines the three tables up in one shuffle; two outer joins take more.
-    per_food = (
-        measured.unionByName(products, allowMissingColumns=True)
-        .unionByName(foods, allowMissingColumns=True)
-        .groupBy("fdc_id")
-        .agg(*(F.max(c).alias(c) for c in ("readings", "unnamed", "repeated", "listed", "branded")))
-    )
     listed, branded = F.isnotnull("listed"), F.col("branded")
     links = per_food.agg(
         F.count_if(listed & branded.isNull()).alias("product_without_food"),
@@ -182,7 +179,7 @@ def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         catalogue.with_groups(categories, inputs["category_map"])
         .where(~catalogue.has_group())
-        .select(CATEGORY, "category_groups_num", "products", "first_fdc_id")
+        .select(CATEGORY, GROUP, "products", "first_fdc_id")
     )
 
 

@@ -1,6 +1,7 @@
 """What jobs need from a Spark session: shared scratch space, safe reuse and side-by-side actions."""
 
 import math
+import os
 import tempfile
 import threading
 import uuid
@@ -21,6 +22,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state has a row per food, which is too much for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 ROWS_PER_TASK = 500_000
@@ -42,13 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _checkpoint_dir_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="larderlab-"))
+        current = context.getCheckpointDir()
+        if configured and not (current and os.path.normpath(configured) in os.path.normpath(current)):
+            context.setCheckpointDir(configured)
+        elif not current and context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="larderlab-"))
+        elif not current:
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         return context.getCheckpointDir()
 
 

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that a result which depends on the session's zone shows up.
@@ -71,7 +73,7 @@ def as_if_large(monkeypatch):
         "operators.joins.BROADCAST_ROWS": 3,
         "operators.joins.ROWS_PER_SHARD": 40,
         "operators.neighbours.CELL_ROWS": 1,
-        "operators.ranking.ROWS_PER_SLICE": 50,
+        "operators.ranking.LEAST_SLICE_ROWS": 50,
         "operators.reshape.LITERAL_IDS": 2,
         "operators.sampling.SORTED_TICKETS": 1,
         "runtime.ROWS_PER_TASK": 300,

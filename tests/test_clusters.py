@@ -8,7 +8,13 @@ import pytest
 from larderlab.nutrition import FOOD_GROUPS, MACROS, SUGARS_AND_FIBER
 from larderlab.operators import kmeans
 from larderlab.operators.blocks import block_sums
-from larderlab.operators.silhouette import MANHATTAN, SQUARED, mean_silhouette, with_silhouettes
+from larderlab.operators.silhouette import (
+    MANHATTAN,
+    SQUARED,
+    cluster_summaries,
+    mean_silhouette,
+    with_silhouettes,
+)
 from larderlab.plans import clusters
 from larderlab.plans.curation_sql import MODEL_PRODUCTS
 from larderlab.sources.literals import literal_table
@@ -44,22 +50,24 @@ def catalogue(request):
     return data_dir, run_sql(data_dir, f"{MODEL_PRODUCTS} ORDER BY fdc_id").to_pandas()
 
 
-def test_silhouettes_of_special_cases(spark):
-    runs = [
-        [(0, 0, 0, 1), (0, 0, 2, 1), (2, 10, 0, 1), (2, 10, 2, 1)],
-        [(1, 0, 0, 1), (1, 5, 5, 3)],
-        [(0, 0, 0, 1), (1, 5, 5, 3)],
-        [(0, 0.1, 0.7, 3), (1, 0.1, 0.7, 7)],
-    ]
-    rows = [(run, *point) for run, points in enumerate(runs) for point in points]
-    points = literal_table(spark, rows, "run int, cluster int, x double, y double, weight long")
-    scored = with_silhouettes(points, ["x", "y"], {"s": SQUARED, "m": MANHATTAN})
-    found = sorted(scored.groupBy("run").agg(*map(mean_silhouette, "sm")).collect())
-    apart, single_cluster, with_loner, coinciding = (row[1:] for row in found)
-    assert apart == pytest.approx((0.960784, 0.818182), abs=1e-6)
-    assert (single_cluster, with_loner, coinciding) == ((None, None), (0.75, 0.75), (0, 0))
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([(0, 0, 0, 1), (0, 0, 2, 1), (2, 10, 0, 1), (2, 10, 2, 1)], (0.960784, 0.818182)),
+        ([(1, 0, 0, 1), (1, 5, 5, 3)], (None, None)),
+        ([(0, 0, 0, 1), (1, 5, 5, 3)], (0.75, 0.75)),
+        ([(0, 0.1, 0.7, 3), (1, 0.1, 0.7, 7)], (0, 0)),
+    ],
+    ids=["apart", "single cluster", "a point alone", "coinciding clusters"],
+)
+def test_silhouettes_of_special_cases(spark, rows, expected):
+    table = literal_table(spark, rows, "cluster int, x double, y double, weight long")
+    points, axes = table.selectExpr("*", "array(cluster) AS clusters"), ["x", "y"]
+    summaries = cluster_summaries(points, axes)
+    scored = with_silhouettes(points, axes, summaries, {"s": SQUARED, "m": MANHATTAN})
+    assert scored.agg(*map(mean_silhouette, "sm")).first() == pytest.approx(expected, abs=1e-6)
     with pytest.raises(ValueError, match="cosine"):
-        with_silhouettes(points, ["x", "y"], {"s": "cosine"})
+        with_silhouettes(points, axes, summaries, {"s": "cosine"})
 
 
 def test_partial_sums_merge_in_a_tree(spark, as_if_large):
