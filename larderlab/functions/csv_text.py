@@ -9,7 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType
+
+from larderlab.functions.labels import first_match
 
 MISSING_TOKEN = "NA"
 
@@ -49,7 +51,7 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def field_text(fields: Column, position: int) -> Column:
+def field_text(fields: Column, position: int | Column) -> Column:
     """The field at a position counted from 0; blank if the record is too short."""
     return F.coalesce(F.get(fields, position), F.lit(""))
 
@@ -70,3 +72,28 @@ def typed_value(text: Column, kind: DataType) -> Column:
     if isinstance(kind, NumericType):
         text = F.when(text.rlike(_INTEGER if isinstance(kind, IntegralType) else _DECIMAL), text)
     return text.try_cast(kind)
+
+
+def typed_record(fields: Column, schema: StructType) -> Column:
+    """A record's fields as a struct. A short record is padded, and surplus fields are ignored."""
+
+    def record(texts: Column) -> Column:
+        values = (
+            typed_value(field_text(texts, place), column.dataType).alias(column.name)
+            for place, column in enumerate(schema)
+        )
+        return F.struct(*values)
+
+    # Inlined into a stage's generated code, a wide record makes a method too long for the JVM to
+    # compile. Going through a lambda keeps it out, and is several times faster.
+    return F.transform(F.array(fields), record)[0]
+
+
+def record_problem(fields: Column, typed: Column, schema: StructType) -> Column:
+    """Why a record cannot be loaded, or null: a field that is not of its type, or a missing key."""
+    unreadable = [
+        (typed[name].isNull() & is_present(field_text(fields, place)), f"unreadable_{name}")
+        for place, name in enumerate(schema.names)
+        if not isinstance(schema[name].dataType, StringType)
+    ]
+    return first_match([*unreadable, (typed[schema.names[0]].isNull(), "missing_key")])

@@ -90,8 +90,8 @@ def held_out_predictions(
         train, scored = train_test(vectors, fold)
         if len(classes) > 1:
             labelled = label_stage(data.label, classes).transform(train)
-            models = side_by_side(spark, lambda each: each.copy().fit(labelled), classifiers)
-            for model, index in zip(models, indexes, strict=True):
+            for classifier, index in zip(classifiers, indexes, strict=True):
+                model = classifier.copy().fit(labelled)
                 model.setPredictionCol(index).setRawPredictionCol("").setProbabilityCol("")
                 scored = model.transform(scored)
         outcomes = [

@@ -80,7 +80,7 @@ def is_best(score: str, among: str, tie_break: str) -> Column:
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
-    """The ``rows`` for every pair of actual classes, zeros included, and their share of the first."""
+    """The ``rows`` for every pair of actual classes, zeros included, and ``share_of_actual``."""
     pairs = materialize(count_by(predictions, ["actual", "predicted"], "rows"))
     classes = pairs.agg(F.collect_set("actual")).scalar()
     return (

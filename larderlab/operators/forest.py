@@ -3,8 +3,8 @@
 An unpruned tree grows with its training set, so hundreds of them fit in no single process. Here a
 tree has two parts, after Gieseke and Igel (2018), "Training big random forests with little
 resources". Its top cuts random features near their medians, without looking at labels, until cells
-are of bounded size. Spark shuffles the rows to their cells, and each cell grows the rest of the tree
-from all of its training rows. The rows to predict go to the same cells, and only votes come out.
+are of bounded size. Spark shuffles the rows to their cells, and each cell grows the rest of the
+tree from all its training rows. The rows to predict go to the same cells, and only votes come out.
 """
 
 import math
@@ -68,7 +68,8 @@ def forest_predictions(task: BinaryTask, sizes: Sequence[int], seed: int) -> Dat
 
     points = task.points()
     training = count_by(points.where(F.isnotnull("positive")), [*QUERY, "positive"], "copies")
-    cells = build_cells(per_top(training).drop("features", "top"), CELL_ROWS, seed, random_axes=True)
+    members = per_top(training).drop("features", "top")
+    cells = build_cells(members, CELL_ROWS, seed, random_axes=True)
     asked = points.where(task.is_held_out()).select(*QUERY).distinct()
     queries = cells.locate(per_top(spread(asked, cells.member_count)))
     tallies = [F.sum(F.when(F.col("top") * trees <= size, F.col("votes"))) for size in sizes]

@@ -65,10 +65,9 @@ def join_skewed(
     """An inner join to a table with one row per key, when any share of ``rows`` may have one key.
 
     A small lookup is broadcast; for a large one the hot keys are sharded. ``bulk`` says how many
-    narrow rows one of its rows weighs.
+    narrow rows one of its rows weighs. Both sides are read twice, so they should be checkpointed.
     """
-    lookup, size = materialize_counted(lookup)
-    if size * bulk <= BROADCAST_ROWS:
+    if lookup.count() * bulk <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys))
     # A leading hash lets the join sort by plain numbers, even if the keys are arrays.
     rows, lookup = (

@@ -66,7 +66,8 @@ def fit_kmeans(
     with block_sums(points.select(*features, "weight"), block_rows=4096) as total:
         for _ in range(iterations):
             before = {run: runs[run] for run in moving}
-            sums = total(partial(_member_sums, list(before.values()))).reshape(-1, len(features) + 1)
+            summand = partial(_member_sums, list(before.values()))
+            sums = total(summand).reshape(-1, len(features) + 1)
             for run, centres in before.items():
                 own, sums = np.split(sums, [len(centres)])
                 weight = own[:, -1:]

@@ -1,9 +1,9 @@
 """Exact nearest neighbours without comparing all pairs, and classification by their vote.
 
 Copies of a point are searched for once, and only the k with the smallest ids can be anyone's
-neighbours, so the rest are set aside first. The candidates are cut into bounded cells. A query's own
-cell gives an upper bound on the distance of its k-th neighbour; it then visits just the cells within
-that distance, and Spark keeps the best k of what the cells found.
+neighbours, so the rest are set aside first. The candidates are cut into bounded cells. A query's
+own cell gives an upper bound on the distance of its k-th neighbour; it then visits just the cells
+within that distance, and Spark keeps the best k of what the cells found.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +18,7 @@ from larderlab.operators.cells import CELL, POINT, build_cells
 from larderlab.operators.joins import join_skewed
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.task import QUERY, QUERY_SCHEMA, BinaryTask
-from larderlab.runtime import spread
+from larderlab.runtime import materialize, spread
 
 CELL_ROWS = 1024
 
@@ -119,9 +119,9 @@ def nearest_neighbours(
     """Each row's k closest other rows: ``neighbour_no``, ``neighbour_id``, ``squared_distance``.
 
     Ties go to the smaller key, which must be a unique integer. The result is exact at an ``effort``
-    of 1. A lower one skips cells farther than that share of the search radius; a missed neighbour is
-    then at least ``effort`` times as far away as the last one returned. ``frame`` is read several
-    times, so it should be stored or checkpointed.
+    of 1. A lower one skips cells farther than that share of the search radius; a missed neighbour
+    is then at least ``effort`` times as far away as the last one returned. ``frame`` is read
+    several times, so it should be stored or checkpointed.
     """
     points = frame.select(key, F.array(*features).cast("array<double>").alias(POINT))
     asking = points.withColumns({"features": F.lit(0), "fold": F.lit(0), "positive": F.lit(True)})
@@ -129,7 +129,7 @@ def nearest_neighbours(
     found = _search(asking, asking.withColumn("fold", F.lit(1)), key, k + 1, effort)
     others = F.filter("nearest", lambda other: other["neighbour_id"] != F.col(key))
     return (
-        join_skewed(points, found.select(POINT, "nearest"), [POINT], [key], bulk=k)
+        join_skewed(points, materialize(found.select(POINT, "nearest")), [POINT], [key], bulk=k)
         .select(key, F.posexplode(F.slice(others, 1, k)))
         .withColumn("neighbour_no", F.col("pos") + 1)
         .select(key, "neighbour_no", "col.neighbour_id", "col.squared_distance")
@@ -139,13 +139,15 @@ def nearest_neighbours(
 def knn_predictions(task: BinaryTask, ks: Sequence[int]) -> DataFrame:
     """Predict held-out rows by the vote of exactly k neighbours; one search serves every k.
 
-    Returns the key, ``features``, ``fold``, ``actual``, ``k``, ``positive_votes`` and ``predicted``.
+    Returns the key, ``features``, ``fold``, ``actual``, ``k``, ``positive_votes`` and
+    ``predicted``.
     """
     points = task.points()
     labelled = points.where(F.isnotnull("positive"))
     found = _search(points.where(task.is_held_out()), labelled, task.key, max(ks), effort=1.0)
     tallies = [F.size(F.array_remove(F.slice("nearest.positive", 1, k), False)) for k in ks]
-    votes = found.select(*QUERY, F.size("nearest").alias("voters"), F.array(*tallies).alias("votes"))
+    voters = F.size("nearest").alias("voters")
+    votes = found.select(*QUERY, voters, F.array(*tallies).alias("votes"))
 
     def outcome(place: int, k: int) -> dict:
         positive = F.col("votes")[place]

@@ -23,8 +23,8 @@ def tag_by_name(
     """Keep the facts whose ``link`` leads to a wanted name, and label them in a column ``measure``.
 
     ``dimension`` has ``id`` and ``name``, and ``names`` maps each measure to its name there. A
-    measure pools all ids of its name, unless it is in ``first_only``: then only the smallest counts.
-    With ``keep_others`` the other facts stay too, with a null measure.
+    measure pools all ids of its name, unless it is in ``first_only``: then only the smallest
+    counts. With ``keep_others`` the other facts stay too, with a null measure.
 
     A few ids become a filter that reaches the scan of the facts; more than that are joined.
     """

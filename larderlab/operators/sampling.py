@@ -104,7 +104,7 @@ def sample_leading(
 
 
 def with_folds(frame: DataFrame, folds: int, key: str, seed: int) -> DataFrame:
-    """Add ``fold``, from 1: all but the last get ``floor(n / folds)`` rows and the last the rest."""
+    """Add ``fold``, from 1: each gets ``floor(n / folds)`` rows, and the last also the rest."""
     cuts = _cut_tickets(frame, key, seed, lambda rows: [rows // folds * f for f in range(1, folds)])
     earlier = [(F.col("fold") <= cut, fold) for fold, cut in enumerate(cuts, start=1)]
     ticketed = frame.withColumn("fold", draw_ticket(key, seed))

@@ -5,6 +5,7 @@ its cluster numbers in one or more runs. It is read several times, so it should
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from larderlab.functions.numbers import add_up
 from larderlab.operators.joins import join_skewed
 from larderlab.operators.kmeans import squared_distances
 from larderlab.operators.ranking import running_totals
-from larderlab.runtime import side_by_side
+from larderlab.runtime import materialize, side_by_side
 
 SQUARED, MANHATTAN = "squared", "manhattan"
 
@@ -26,7 +27,7 @@ def _per_run(points: DataFrame) -> DataFrame:
 
 
 def cluster_summaries(points: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
-    """For each run, a row per cluster: its size, its mean squared distance to its mean, that mean."""
+    """For each run, a row per cluster: size, mean squared distance to the mean, and the mean."""
     weight = F.col("weight")
     size = F.sum(weight)
     means, variances = [], []
@@ -36,7 +37,8 @@ def cluster_summaries(points: DataFrame, features: Sequence[str]) -> list[np.nda
         means.append(F.when(varies, mean).otherwise(F.min(value)))
         variance = F.greatest(F.sum(weight * value * value) / size - mean * mean, F.lit(0.0))
         variances.append(F.when(varies, variance).otherwise(0.0))
-    found = _per_run(points).groupBy("run", "cluster").agg(size, add_up(variances), *means).collect()
+    clusters = _per_run(points).groupBy("run", "cluster")
+    found = clusters.agg(size, add_up(variances), *means).collect()
     lengths = {run: cluster + 1 for run, cluster, *_ in sorted(found)}
     summaries = [np.zeros((length, 2 + len(features))) for length in lengths.values()]
     for run, cluster, *summary in found:
@@ -44,7 +46,7 @@ def cluster_summaries(points: DataFrame, features: Sequence[str]) -> list[np.nda
     return summaries
 
 
-def _totals_along(points: DataFrame, feature: str, lengths: Sequence[int]) -> DataFrame:
+def _totals_along(points: DataFrame, lengths: Sequence[int], feature: str) -> DataFrame:
     """For each distinct value of a feature, its total distance to every cluster of every run.
 
     If m of a cluster's n values are at most x and add up to S, and all add up to T, their total
@@ -62,7 +64,7 @@ def _totals_along(points: DataFrame, feature: str, lengths: Sequence[int]) -> Da
     ]
     of_run = F.slice(F.array(*totals), 1, F.lit(list(lengths))[F.col("run")]).alias("totals")
     in_run_order = F.sort_array(F.collect_list(F.struct("run", of_run)))
-    return (
+    return materialize(
         running_totals(counts, ["run"], [feature], amounts)
         .groupBy(feature)
         .agg(F.flatten(in_run_order["totals"]).alias(f"_along_{feature}"))
@@ -113,7 +115,7 @@ def with_silhouettes(
     joined = points
     if MANHATTAN in distances.values():
         lengths = [len(size) for size in sizes]
-        axes = side_by_side(points.sparkSession, lambda f: _totals_along(points, f, lengths), features)
+        axes = side_by_side(points.sparkSession, partial(_totals_along, points, lengths), features)
         for name, axis in zip(features, axes, strict=True):
             joined = join_skewed(joined, axis, [name], features, bulk=1 + sum(lengths) // 16)
     scores = {
@@ -124,5 +126,5 @@ def with_silhouettes(
 
 
 def mean_silhouette(name: str, run: int = 0) -> Column:
-    """A run's mean score over all the rows that the points stand for; null with a single cluster."""
+    """A run's mean score over all rows that the points stand for; null with a single cluster."""
     return F.nanvl(F.sum(F.col(name)[run] * F.col("weight")) / F.sum("weight"), F.lit(None))

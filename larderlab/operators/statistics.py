@@ -45,7 +45,7 @@ def per_group_and_overall(frame: DataFrame, key: str, *aggregates: Column) -> Da
 
 
 def _ranked_values(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct ``value`` with its ``rows``, the rank of its last copy and the series' length."""
+    """Each distinct ``value`` with its ``rows``, its last rank and its series' length."""
     counts = count_by(frame.dropna(subset="value"), [*keys, "value"], "rows")
     return running_totals(counts, keys, ["value"], {"rows": F.col("rows")})
 

@@ -1,9 +1,9 @@
 """Kernel support vector machines that train on all rows in ten to twenty passes.
 
 A kernel is expanded over a fixed number of landmark rows (Williams and Seeger, 2001), which makes
-the machine a small linear model. It is fitted in the primal by Newton's method on a slightly smoothed
-hinge loss (Chapelle, 2007). A step needs only sums over the rows, and one Spark pass computes them
-for every kernel, feature set and fold at once.
+the machine a small linear model. It is fitted in the primal by Newton's method on a slightly
+smoothed hinge loss (Chapelle, 2007). A step needs only sums over the rows, and one Spark pass
+computes them for every kernel, feature set and fold at once.
 
 The cubic kernel has finite rank, so its expansion is exact. The radial one is approximate. The
 sigmoid kernel is indefinite, and only the positive part of its spectrum is kept.
@@ -162,7 +162,7 @@ def svm_predictions(
 ) -> DataFrame:
     """Predict held-out rows with a machine per kernel, feature set and fold.
 
-    Features are standardised on the training rows, and kernels are scaled by the number of features.
+    Features are standardised on the training rows, and kernels are scaled by their number.
     Returns the key, ``fold``, ``actual``, ``kernel``, ``features`` and ``predicted``.
     """
     columns = sorted({name for names in task.feature_sets.values() for name in names})

@@ -22,8 +22,8 @@ class BinaryTask:
 
     ``rows`` has a unique integer ``key``, ``fold``, ``label`` and finite features; it is read
     several times, so it should be stored or checkpointed. Rows with a null label are predicted but
-    never learned from. Of the two ``classes`` the first is the positive one, and it wins ties. Every
-    feature set is tried, and its number appears in the results as ``features``.
+    never learned from. Of the two ``classes`` the first is the positive one, and it wins ties.
+    Every feature set is tried, and its number appears in the results as ``features``.
     """
 
     rows: DataFrame
@@ -59,7 +59,7 @@ class BinaryTask:
     def attach(self, answers: DataFrame) -> DataFrame:
         """Hand the answer for each distinct ``QUERY`` to all its rows, beside their ``actual``."""
         asked = self.points().select(self.key, *QUERY, F.col(self.label).alias("actual"))
-        return join_skewed(asked, answers, QUERY, [self.key]).drop(POINT)
+        return join_skewed(asked, materialize(answers), QUERY, [self.key]).drop(POINT)
 
 
 def train_test_task(

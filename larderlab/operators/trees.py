@@ -1,4 +1,4 @@
-"""The in-task step of the deep forest: grow unpruned trees on one bounded cell and let them vote."""
+"""The in-task step of the deep forest: grow unpruned trees on one bounded cell, and vote."""
 
 import numpy as np
 
@@ -8,7 +8,7 @@ MAX_DEPTH = 30
 def _best_splits(
     ranks: np.ndarray, node: np.ndarray, drawn: np.ndarray, positive: np.ndarray, starts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the Gini gain of its best split (-1 if there is none) and the entries on both sides.
+    """Per node: the Gini gain of its best split (-1 if none) and the entries on both sides.
 
     ``ranks`` orders each entry by the feature its node tries; node ``i`` begins at ``starts[i]``
     once the entries are sorted by node.

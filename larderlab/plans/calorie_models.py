@@ -124,9 +124,8 @@ def classify_without_calories(
     classified = catalogue.with_calorie_class(measured, exact_median(measured, "calories"))
     known = catalogue.accept(classified, inputs["category_map"])
     lacking = within_limits(classified.where(F.isnull("calories")).dropna(subset=MACROS), LIMITS)
-    task = train_test_task(
-        known, catalogue.repair_measures(lacking), "fdc_id", "calories_category", (HIGH, LOW), MACROS
-    )
+    asked = catalogue.repair_measures(lacking)
+    task = train_test_task(known, asked, "fdc_id", "calories_category", (HIGH, LOW), MACROS)
     models = {
         "knn": lambda: knn_predictions(task, [15]),
         "svm": lambda: svm_predictions(task, ["radial"], seed),

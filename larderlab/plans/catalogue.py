@@ -46,7 +46,7 @@ def clean_labels(products: DataFrame) -> DataFrame:
 
 
 def with_descriptions(products: DataFrame, food: DataFrame) -> DataFrame:
-    """Add description and publication date; both are null without a food row of the branded type."""
+    """Add description and publication date; both are null without a branded food row."""
     branded = food.where(F.col("data_type") == BRANDED_TYPE)
     details = branded.select("fdc_id", "description", "publication_date")
     return products.join(details, "fdc_id", "left")

@@ -40,9 +40,11 @@ def kmeans_sweep(
     runs = kmeans.fit_kmeans(points, features, kmeans.random_starts(points, features, ks, seed))
     members = materialize(points.withColumn("clusters", kmeans.nearest_clusters(features, runs)))
     summaries = cluster_summaries(members, features)
-    scores = with_silhouettes(members, features, summaries, silhouettes).agg(
-        *(F.array(*(mean_silhouette(n, run) for run in range(len(ks)))).alias(n) for n in silhouettes)
-    )
+    means = [
+        F.array(*(mean_silhouette(name, run) for run in range(len(ks)))).alias(name)
+        for name in silhouettes
+    ]
+    scores = with_silhouettes(members, features, summaries, silhouettes).agg(*means)
     per_run = [
         dict(run=run, k=k, **{name: F.col(name)[run] for name in silhouettes})
         for run, k in enumerate(ks)
@@ -99,8 +101,8 @@ def silhouette_curves(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     points = stack(
         fan_out(sweep.where(F.col("cluster_id") == 0), [], drawn)
         for sweep, drawn in zip(sweeps, curves, strict=True)
-    )
-    return points.dropna().withColumn("is_best", is_best("silhouette", among="curve", tie_break="k"))
+    ).dropna()
+    return points.withColumn("is_best", is_best("silhouette", among="curve", tie_break="k"))
 
 
 def _with_nearest_centre(rows: DataFrame, runs: kmeans.Runs) -> DataFrame:
@@ -129,7 +131,8 @@ def cluster_products(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 def cluster_profiles(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Describe each of the seven clusters by its centre, size, calories and commonest group."""
     products = model_products(Inputs(spark, data_dir), classified=True)
-    members = _seven_clusters(products.select(GROUP, "calories", "calories_category", *MACROS), seed)
+    narrow = products.select(GROUP, "calories", "calories_category", *MACROS)
+    members = _seven_clusters(narrow, seed)
     by_group = F.array(*(F.count_if(F.col(GROUP) == code) for code in FOOD_GROUPS))
     top_count = F.array_max(by_group)
     top_group = F.lit(list(FOOD_GROUPS.values()))[F.array_position(by_group, top_count) - 1]
@@ -163,7 +166,8 @@ def _group_silhouettes(products: DataFrame, distance: str) -> DataFrame:
     points = kmeans.distinct_points(products, [GROUP, *MACROS]).withColumns(
         {"clusters": F.array(GROUP), "category_groups": recode(F.col(GROUP), FOOD_GROUPS)}
     )
-    scored = with_silhouettes(points, MACROS, cluster_summaries(points, MACROS), {"score": distance})
+    summaries = cluster_summaries(points, MACROS)
+    scored = with_silhouettes(points, MACROS, summaries, {"score": distance})
     size, mean = F.sum("weight").alias("products"), mean_silhouette("score").alias("silhouette")
     return per_group_and_overall(scored, "category_groups", size, mean)
 

@@ -71,7 +71,8 @@ def _training_set(folded: DataFrame) -> TrainingSet:
 def _classifier(family: str, setting: Mapping[str, int], seed: int) -> ProbabilisticClassifier:
     if family == "logistic":
         return LogisticRegression(family="multinomial", maxIter=setting["max_iter"])
-    return RandomForestClassifier(numTrees=setting["trees"], maxDepth=setting["max_depth"], seed=seed)
+    trees, depth = setting["trees"], setting["max_depth"]
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
 
 
 def _bayes_predictions(folded: DataFrame, smoothings: Sequence[int]) -> DataFrame:
@@ -127,7 +128,8 @@ def _tune(folded: DataFrame, families: Iterable[str], folder: str, seed: int) ->
     def refit(best: Row) -> None:
         stored = StoredTable(folded.sparkSession, f"{folder}/models/{best.family}")
         if best.family == "bayes":
-            stored.replace(fit_naive_bayes(data.rows, MACROS, GROUP, [best.parameters["smoothing"]]))
+            smoothing = best.parameters["smoothing"]
+            stored.replace(fit_naive_bayes(data.rows, MACROS, GROUP, [smoothing]))
         else:
             pipeline = classifier_pipeline(data, _classifier(best.family, best.parameters, seed))
             stored.replace_with(pipeline.fit(data.rows).save)
@@ -167,7 +169,7 @@ def tune_bayes(
 def tune_logistic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Search the iteration limit of logistic regression by five-fold F1, and store the best model."""
+    """Search the iteration limit of logistic regression by five-fold F1; store the best model."""
     return _tune_family("logistic", spark, data_dir, output_dir, seed)
 
 
@@ -238,7 +240,8 @@ def group_class_scores(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 def _suggest_groups(inputs: Inputs, seed: int) -> DataFrame:
     """The plausible products without a group, each with the one that a forest ``predicted``."""
     measured = catalogue.measured_products(inputs, catalogue.CATEGORY, *catalogue.MODEL_DETAILS)
-    coded = materialize(catalogue.with_groups(catalogue.plausible(measured), inputs["category_map"]))
+    plausible = catalogue.plausible(measured)
+    coded = materialize(catalogue.with_groups(plausible, inputs["category_map"]))
     described = catalogue.with_descriptions(coded.where(catalogue.has_group()), inputs["food"])
     data = _training_set(_usable(catalogue.complete_rows(described)).withColumn("fold", F.lit(1)))
     ungrouped = coded.where(~catalogue.has_group()).select("fdc_id", catalogue.CATEGORY, *MACROS)
@@ -253,7 +256,8 @@ def score_ungrouped_products(
 ) -> DataFrame:
     """Suggest a food group for each product that the category map leaves without one."""
     name = recode(F.col("predicted"), FOOD_GROUPS).alias("predicted_group")
-    return _suggest_groups(Inputs(spark, data_dir), seed).select("fdc_id", *MACROS, "predicted", name)
+    suggested = _suggest_groups(Inputs(spark, data_dir), seed)
+    return suggested.select("fdc_id", *MACROS, "predicted", name)
 
 
 def suggest_category_codes(

@@ -1,18 +1,18 @@
 """Jobs that load a release from raw CSV, setting aside whatever cannot be read."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from larderlab.functions.csv_text import field_text
+from larderlab.functions.labels import recode
 from larderlab.functions.numbers import add_up
+from larderlab.operators.inference import infer_types
 from larderlab.operators.joins import stack, stack_tagged
 from larderlab.operators.statistics import count_by
-from larderlab.operators.text_tables import infer_types
 from larderlab.plans import catalogue
-from larderlab.runtime import materialize, output_folder, side_by_side
-from larderlab.schemas import BRANDED_FOOD, INPUT_TABLES, RELEASE_TABLES
+from larderlab.runtime import materialize, materialize_split, output_folder, side_by_side
+from larderlab.schemas import INPUT_TABLES, RELEASE_TABLES
 from larderlab.sources import release
 from larderlab.sources.csv_files import read_csv_checked
 from larderlab.sources.inputs import Inputs
@@ -21,18 +21,16 @@ from larderlab.sources.store import publish
 QUARANTINE = "quarantine"
 
 
-def _parse_release(files: DataFrame, tables: Iterable[str]) -> dict[str, DataFrame]:
-    """The typed rows of each table and the quarantine of them all, from one parse of each file."""
-    names = list(tables)
-    parsed = side_by_side(
-        files.sparkSession, lambda name: materialize(release.parse_files(files, name)), names
-    )
-    typed = {
-        name: release.loaded(rows).select(*RELEASE_TABLES[name].names)
-        for name, rows in zip(names, parsed, strict=True)
-    }
-    set_aside = stack([release.unknown_files(files), *map(release.quarantined, parsed)])
-    return {**typed, QUARANTINE: set_aside}
+def _set_aside_faults(parsed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once and store the quarantine; returns the rows by ``destination``, and that table."""
+    destination = F.when(F.isnull("problem"), F.col("table_name")).otherwise(QUARANTINE)
+    routed = materialize_split(parsed.withColumn("destination", destination), "destination")
+    faults = routed.where(F.col("destination") == QUARANTINE).select(*release.QUARANTINE_COLUMNS)
+    return routed, publish(faults, folder, QUARANTINE)
+
+
+def _loaded(routed: DataFrame, table: str, *provenance: str) -> DataFrame:
+    return routed.where(F.col("destination") == table).select(*provenance, f"{table}.*")
 
 
 def _field_totals(table: DataFrame) -> DataFrame:
@@ -50,17 +48,16 @@ def load_release(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store a release's CSV files as five typed tables and a quarantine, and report on the load."""
     files = Inputs(spark, data_dir)["release_files"]
     folder = output_folder(spark, output_dir)
-    tables = _parse_release(files, RELEASE_TABLES)
-    written = side_by_side(spark, lambda name: publish(tables[name], folder, name), tables)
-    stored = dict(zip(tables, written, strict=True))
+    routed, faults = _set_aside_faults(release.parse_files(files, RELEASE_TABLES), folder)
+
+    def store(table: str) -> tuple[str, DataFrame]:
+        return table, _field_totals(publish(_loaded(routed, table), folder, table))
 
+    totals = stack_tagged(dict(side_by_side(spark, store, RELEASE_TABLES)), "table_name")
     whole_file = F.col("record_no") == 0
-    set_aside = (
-        stored[QUARANTINE]
-        .groupBy("table_name")
-        .agg(F.count_if(whole_file).alias("bad_files"), F.count_if(~whole_file).alias("rejected"))
+    set_aside = faults.groupBy("table_name").agg(
+        F.count_if(whole_file).alias("bad_files"), F.count_if(~whole_file).alias("rejected")
     )
-    totals = stack_tagged({n: _field_totals(stored[n]) for n in RELEASE_TABLES}, "table_name")
     counts = ("files", "bad_files", "loaded", "rejected")
     return (
         count_by(files, ["table_name"], "files")
@@ -78,16 +75,15 @@ def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None =
     are by far the largest table, so they are read as splittable files, without line breaks in
     fields.
     """
-    folder = output_folder(spark, output_dir)
+    folder, is_rejected = output_folder(spark, output_dir), F.isnotnull("problem")
 
     def load(name: str) -> DataFrame:
         schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.csv"
         parsed = materialize(read_csv_checked(spark, path, schema, name != "food_nutrient"))
-        publish(release.loaded(parsed).select(*schema.names), folder, name)
+        publish(parsed.where(~is_rejected).select(*schema.names), folder, name)
         return parsed.select(F.lit(name).alias("table_name"), "file", "problem", "record")
 
     outcomes = stack(side_by_side(spark, load, [*RELEASE_TABLES, "category_map"]))
-    is_rejected = F.isnotnull("problem")
     publish(outcomes.where(is_rejected), folder, QUARANTINE)
     return outcomes.groupBy("table_name").agg(
         F.count_if(~is_rejected).alias("loaded"), F.count_if(is_rejected).alias("rejected")
@@ -98,26 +94,28 @@ def read_product_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read a release's product files into typed rows, and quarantine the records left out."""
-    files = Inputs(spark, data_dir)["release_files"]
-    parsed = materialize(release.parse_files(files, "branded_food"))
-    publish(release.quarantined(parsed), output_folder(spark, output_dir), QUARANTINE)
-    return release.loaded(parsed).select("file_id", *BRANDED_FOOD.names)
+    parsed = release.parse_table(Inputs(spark, data_dir)["release_files"], "branded_food")
+    routed, _ = _set_aside_faults(parsed, output_folder(spark, output_dir))
+    return _loaded(routed, "branded_food", "file_id")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of a release's CSV files from all of its values."""
-    files = Inputs(spark, data_dir)["release_files"]
-    inferred = {
-        name: infer_types(release.split_files(files, name).where("good_file"), schema.names)
-        for name, schema in RELEASE_TABLES.items()
-    }
-    return stack_tagged(inferred, "table_name")
+    records = release.split_files(Inputs(spark, data_dir)["release_files"], RELEASE_TABLES)
+    headers = {table: F.lit(schema.names) for table, schema in RELEASE_TABLES.items()}
+    header, place = recode(F.col("table_name"), headers), F.col("place")
+    values = (
+        records.where(F.isnull("problem"))
+        .select("table_name", "fields", F.posexplode(header).alias("place", "column_name"))
+        .withColumns({"column_position": place + 1, "text": field_text(F.col("fields"), place)})
+    )
+    return infer_types(values, ["table_name", "column_name", "column_position"], F.col("text"))
 
 
 def curate_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Curate a release straight from its CSV files, and store the catalogue and a quarantine."""
-    files = Inputs(spark, data_dir)["release_files"]
     folder = output_folder(spark, output_dir)
-    tables = _parse_release(files, ("branded_food", "food", "food_nutrient", "nutrient"))
-    publish(tables.pop(QUARANTINE), folder, QUARANTINE)
+    parsed = release.parse_files(Inputs(spark, data_dir)["release_files"], RELEASE_TABLES)
+    routed, _ = _set_aside_faults(parsed, folder)
+    tables = {table: _loaded(routed, table) for table in RELEASE_TABLES}
     return publish(catalogue.curate(Inputs(spark, data_dir, **tables)), folder, "catalogue")

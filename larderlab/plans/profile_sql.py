@@ -61,7 +61,8 @@ WITH ranges AS (
     FROM ({MEASURE_VALUES}) GROUP BY measure),
 steps AS (
     SELECT *, pow(10, floor(log10(tenth))) AS unit, round(tenth / unit, 9) AS c,
-        unit * CASE WHEN c <= 1.4 THEN 1 WHEN c <= 2.8 THEN 2 WHEN c <= 7 THEN 5 ELSE 10 END AS step,
+        unit * CASE WHEN c <= 1.4 THEN 1 WHEN c <= 2.8 THEN 2 WHEN c <= 7 THEN 5 ELSE 10 END
+            AS step,
         floor(round(low / step, 12))::BIGINT AS first_step,
         greatest(ceil(round(high / step, 12))::BIGINT, first_step + 1) AS last_step
     FROM ranges)

@@ -91,14 +91,11 @@ def curation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = list(stages.values())
     counts = F.array(*(F.count_if(all_of(rules[: done + 1])) for done in range(len(rules))))
     left = F.col("left")
-    return fan_out(
-        products.agg(counts.alias("left")),
-        [],
-        [
-            dict(stage_no=i + 1, stage=name, products=left[i], dropped=left[max(i - 1, 0)] - left[i])
-            for i, name in enumerate(stages)
-        ],
-    )
+    rows = [
+        dict(stage_no=i + 1, stage=name, products=left[i], dropped=left[max(i - 1, 0)] - left[i])
+        for i, name in enumerate(stages)
+    ]
+    return fan_out(products.agg(counts.alias("left")), [], rows)
 
 
 def rejected_products(

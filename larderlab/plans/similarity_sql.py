@@ -3,7 +3,8 @@
 from larderlab.plans.curation_sql import CURATE_CATALOGUE
 
 RANKED_PAIRS = f"""
-WITH points AS (SELECT fdc_id, protein, fats, carbohydrates, sugars, fiber FROM ({CURATE_CATALOGUE}))
+WITH points AS (
+    SELECT fdc_id, protein, fats, carbohydrates, sugars, fiber FROM ({CURATE_CATALOGUE}))
 SELECT fdc_id,
     row_number() OVER (PARTITION BY fdc_id ORDER BY squared_distance, neighbour_id) AS neighbour_no,
     neighbour_id, squared_distance

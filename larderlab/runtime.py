@@ -1,13 +1,13 @@
-"""What jobs need from a Spark session: shared scratch space, safe reuse and side-by-side actions."""
+"""What jobs need from a Spark session: shared scratch space, safe reuse and parallel actions."""
 
 import math
-import os
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from posixpath import normpath
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,7 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state has a row per food, which is too much for the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,7 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _checkpoint_dir_lock:
         current = context.getCheckpointDir()
-        if configured and not (current and os.path.normpath(configured) in os.path.normpath(current)):
+        if configured and normpath(configured) not in normpath(current or ""):
             context.setCheckpointDir(configured)
         elif not current and context.master.startswith("local"):
             context.setCheckpointDir(tempfile.mkdtemp(prefix="larderlab-"))
@@ -77,6 +79,13 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def materialize_split(frame: DataFrame, column: str) -> DataFrame:
+    """``materialize`` as files split by a column, so that a filter on it reads only its share."""
+    path = output_folder(frame.sparkSession, None)
+    frame.write.partitionBy(column).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def lay_out(frame: DataFrame, unique: Sequence[str], partitions: int) -> DataFrame:
     """``materialize`` in partitions and an order that depend only on the ``unique`` columns."""
     return materialize(frame.repartition(partitions, *unique).sortWithinPartitions(*unique))
@@ -95,8 +104,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def task_count(spark: SparkSession, rows: int, least_rows: int, waves: int = 1) -> int:
     """Partitions for work that is heavy per row, which Spark's sizing by bytes would bunch up.
 
-    Every core gets ``waves`` tasks as soon as that leaves each task ``least_rows``, and no task gets
-    more than ``ROWS_PER_TASK``.
+    Every core gets ``waves`` tasks as soon as that leaves each task ``least_rows``, and no task
+    gets more than ``ROWS_PER_TASK``.
     """
     to_fill_cores = min(waves * spark.sparkContext.defaultParallelism, math.ceil(rows / least_rows))
     return max(1, to_fill_cores, math.ceil(rows / ROWS_PER_TASK))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from larderlab.functions.csv_text import typed_value
+from larderlab.functions.csv_text import record_problem, typed_record
 from larderlab.operators.cleaning import fill_missing
-from larderlab.operators.text_tables import apply_schema, infer_schema
+from larderlab.operators.inference import infer_schema
 from larderlab.sources.store import StoredTable
 
 # Inner quotes are doubled, a backslash is an ordinary character, and outer spaces are data.
@@ -31,9 +31,8 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read files with the types that all their values allow. ``NA`` is null; blank text stays."""
     text = read_csv_text(spark, path, multi_line)
-    return text.select(
-        *(typed_value(F.col(f.name), f.dataType).alias(f.name) for f in infer_schema(text))
-    )
+    typed = typed_record(F.col("fields"), infer_schema(text))
+    return text.select(F.array("*").alias("fields")).select(typed.alias("row")).select("row.*")
 
 
 def read_csv_checked(
@@ -47,9 +46,14 @@ def read_csv_checked(
     text = read_csv_text(spark, path, multi_line)
     if absent := [name for name in schema.names if name not in text.columns]:
         raise ValueError(f"The header of {path} lacks these columns: {', '.join(absent)}")
-    located = text.select(*schema.names, F.input_file_name().alias("file"))
-    checked = apply_schema(located.withColumn("record", F.struct(*schema.names)), schema)
-    return checked.withColumn("record", F.when(F.isnotnull("problem"), F.to_json("record")))
+    fields, problem = F.col("fields"), F.col("problem")
+    record = F.when(problem.isNotNull(), F.to_json(fields))
+    return (
+        text.select(F.array(*schema.names).alias("fields"), F.input_file_name().alias("file"))
+        .withColumn("row", typed_record(fields, schema))
+        .withColumn("problem", record_problem(fields, F.col("row"), schema))
+        .select("row.*", problem, "file", record.alias("record"))
+    )
 
 
 def export_csv(rows: DataFrame, path: str, tag: str = "") -> str:

@@ -1,13 +1,16 @@
-"""A release delivered as raw CSV: a table of files, with ``file_id``, ``table_name`` and ``content``.
+"""A release delivered as a table of CSV files, with ``file_id``, ``table_name`` and ``content``.
 
-Everything here is a built-in expression over rows, so it serves batches and streams alike.
+Everything here is a built-in expression over rows, so it serves batches and streams alike, and one
+scan of the files serves any number of tables.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderlab.functions import csv_text
-from larderlab.operators.text_tables import apply_schema
+from larderlab.functions.labels import recode
 from larderlab.schemas import RELEASE_TABLES
 
 BAD_HEADER, UNKNOWN_TABLE = "bad_header", "unknown_table"
@@ -16,55 +19,49 @@ BAD_HEADER, UNKNOWN_TABLE = "bad_header", "unknown_table"
 QUARANTINE_COLUMNS = ("table_name", "file_id", "record_no", "problem", "record")
 
 
-def split_files(files: DataFrame, table: str) -> DataFrame:
-    """The records of one table's files, with that table's columns as text.
+def split_files(files: DataFrame, tables: Collection[str]) -> DataFrame:
+    """A row per record of the tables' files, with its ``record_no`` and its ``fields`` as text.
 
-    Each file also gives a row with ``record_no`` 0 and blank columns, which stands for the file
-    itself; ``good_file`` tells whether its header is right. Records are dealt out across tasks
-    before their fields are parsed, because files differ widely in length.
+    Each file also gives a row 0 without fields, which stands for the file itself and carries its
+    ``problem``, if it has one. Records are dealt out across tasks before their fields are parsed,
+    because files differ widely in length.
     """
-    names = RELEASE_TABLES[table].names
-    content, good_file = F.col("content"), F.col("good_file")
-    records = F.when(good_file, csv_text.split_records(content)).otherwise(F.array(content))
+    content, table_name = F.col("content"), F.col("table_name")
+    headers = {name: csv_text.has_header(content, RELEASE_TABLES[name].names) for name in tables}
+    problem = F.when(~table_name.isin(*tables), UNKNOWN_TABLE).when(
+        ~recode(table_name, headers), BAD_HEADER
+    )
+    records = F.when(F.isnull("problem"), csv_text.split_records(content))
+    numbered = F.posexplode(records.otherwise(F.array(content))).alias("record_no", "record")
     fields = F.when(F.col("record_no") > 0, csv_text.split_fields(F.col("record")))
     return (
-        files.where(F.col("table_name") == table)
-        .withColumn("good_file", csv_text.has_header(content, names))
-        .select("table_name", "file_id", good_file, F.posexplode(records))
-        .withColumnsRenamed({"pos": "record_no", "col": "record"})
+        files.withColumn("problem", problem)
+        .select("table_name", "file_id", "problem", numbered)
         .repartition("file_id", "record_no")
         .withColumn("fields", fields)
-        .withColumns({name: csv_text.field_text(F.col("fields"), i) for i, name in enumerate(names)})
-        .drop("fields")
     )
 
 
-def parse_files(files: DataFrame, table: str) -> DataFrame:
-    """One typed row per record and per bad file. ``problem`` is null on those that can be loaded."""
-    rows = split_files(files, table).where((F.col("record_no") > 0) | ~F.col("good_file"))
+def parse_files(files: DataFrame, tables: Collection[str]) -> DataFrame:
+    """A row per record and per bad file, with the typed record in a struct named after its table.
+
+    ``problem`` is null on the rows that can be loaded; the others keep their ``record``.
+    """
+    fields = F.col("fields")
+    typed = {name: csv_text.typed_record(fields, RELEASE_TABLES[name]) for name in tables}
+    faults = {
+        name: csv_text.record_problem(fields, F.col(name), RELEASE_TABLES[name]) for name in tables
+    }
     return (
-        apply_schema(rows, RELEASE_TABLES[table])
-        .withColumn("problem", F.when(F.col("good_file"), F.col("problem")).otherwise(BAD_HEADER))
+        split_files(files, tables)
+        .where((F.col("record_no") > 0) | F.isnotnull("problem"))
+        .withColumns({name: F.when(F.col("table_name") == name, typed[name]) for name in tables})
+        .withColumn("problem", F.coalesce("problem", recode(F.col("table_name"), faults)))
         .withColumn("record", F.when(F.isnotnull("problem"), F.col("record")))
-        .drop("good_file")
+        .drop("fields")
     )
 
 
-def loaded(parsed: DataFrame) -> DataFrame:
-    """The usable rows of ``parse_files``."""
-    return parsed.where(F.isnull("problem"))
-
-
-def quarantined(parsed: DataFrame) -> DataFrame:
-    """The bad files and rejected records of ``parse_files``, as they were delivered."""
-    return parsed.where(F.isnotnull("problem")).select(*QUARANTINE_COLUMNS)
-
-
-def unknown_files(files: DataFrame) -> DataFrame:
-    """Quarantine rows for the files that belong to none of a release's tables."""
-    return (
-        files.where(~F.col("table_name").isin(*RELEASE_TABLES))
-        .withColumns({"record_no": F.lit(0), "problem": F.lit(UNKNOWN_TABLE)})
-        .withColumnRenamed("content", "record")
-        .select(*QUARANTINE_COLUMNS)
-    )
+def parse_table(files: DataFrame, table: str) -> DataFrame:
+    """``parse_files`` for the files of one table, passing over all others."""
+    return parse_files(files.where(F.col("table_name") == table), [table])

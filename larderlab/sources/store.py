@@ -2,8 +2,8 @@
 
 Every write goes to a new numbered folder under the table's path, and counts only once it has ended
 and a marker file has been put there. Readers therefore see the table as it was before a write or
-after it, never in between. Nothing is deleted: folders older than the latest ``full`` one are no longer read
-and can be left to the storage's retention rule. A table has one writer at a time.
+after it, never in between. Nothing is deleted: folders older than the latest ``full`` one are no
+longer read, and can be left to the storage's retention rule. A table has one writer at a time.
 """
 
 import logging
@@ -123,7 +123,8 @@ class StoredTable:
 
     def _commit(self, kind: str, write: Callable[[str], None], tag: str = "") -> str:
         # The random part keeps a retry out of the folder that a stopped attempt left behind.
-        folder = f"{self.path}/{self.version() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}".rstrip("-")
+        name = f"{self.version() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{name}-{tag}" if tag else f"{self.path}/{name}"
         write(folder)
         self._files.create(self._hadoop_path(f"{folder}/{_MARKER}")).close()
         _log.info("Stored %s", folder)

@@ -26,7 +26,8 @@ def stream_csv_measurements(
     and one commit cover both outcomes.
     """
     files = Inputs(spark, data_dir).stream("release_files", files_per_batch)
-    parsed = fill_missing(release.parse_files(files, "food_nutrient"), numbers=["derivation_id"])
+    typed = release.parse_table(files, "food_nutrient").select("*", "food_nutrient.*")
+    parsed = fill_missing(typed, numbers=["derivation_id"])
     outcome = F.when(F.isnull("problem"), "loaded").otherwise("quarantined").alias("outcome")
     rows = parsed.select(*_LOADED_COLUMNS, "record_no", "problem", "record", outcome)
     table = append_rows(rows, output_folder(spark, output_dir), "csv_measurements", ["outcome"])

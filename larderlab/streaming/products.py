@@ -54,8 +54,9 @@ def stream_group_shares(
 ) -> DataFrame:
     """Keep the size, share and mean calories of each food group current as products arrive."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    foods = _plausible_foods(inputs).select("fdc_id", "calories")
     totals = (
-        _arriving_with(_plausible_foods(inputs).select("fdc_id", "calories"), inputs, files_per_batch)
+        _arriving_with(foods, inputs, files_per_batch)
         .where(catalogue.has_group())
         .groupBy("category_groups")
         .agg(F.count("*").alias("products"), F.avg("calories").alias("mean_calories"))

@@ -33,7 +33,8 @@ def plane_task(spark, is_high, rows=1500):
     """Points in a square with a constant third feature, labelled by a SQL condition."""
     points = np.random.default_rng(5).uniform(-2, 2, (rows, 2)).tolist()
     table = literal_table(
-        spark, [(i, i % 3, *p, 0.1) for i, p in enumerate(points)],
+        spark,
+        [(i, i % 3, *p, 0.1) for i, p in enumerate(points)],
         "id long, fold int, x double, y double, flat double",
     )
     labelled = table.withColumn("kind", F.expr(f"if({is_high}, 'HIGH', 'LOW')"))
@@ -41,7 +42,8 @@ def plane_task(spark, is_high, rows=1500):
 
 
 def accuracies(predictions, setting):
-    return dict(cross_validated_accuracy(predictions, [setting]).select(setting, "accuracy").collect())
+    scores = cross_validated_accuracy(predictions, [setting])
+    return dict(scores.select(setting, "accuracy").collect())
 
 
 def test_only_the_radial_kernel_can_learn_a_ring(spark):
@@ -78,8 +80,8 @@ def test_unpruned_trees_learn_every_training_point():
 
 def test_a_tree_cuts_midway_and_weighs_copies():
     points, labels = np.array([[0.0], [10.0], [10.0]]), np.array([False, True, False])
-    queries = np.array([[-3.0], [5.0], [5.1], [99.0]])
-    votes = count_votes(points, labels, np.array([50, 500, 50]), queries, 9, 1, np.random.default_rng(0))
+    copies, queries = np.array([50, 500, 50]), np.array([[-3.0], [5.0], [5.1], [99.0]])
+    votes = count_votes(points, labels, copies, queries, 9, 1, np.random.default_rng(0))
     assert votes.tolist() == [0, 0, 9, 9]
 
 

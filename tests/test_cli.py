@@ -6,7 +6,7 @@ from larderlab import cli
 from larderlab.sources.store import StoredTable
 
 
-def test_a_job_runs_with_its_options_and_can_save_its_rows(spark, ten_dir, tmp_path, capsys, monkeypatch):
+def test_a_job_takes_options_and_saves_its_rows(spark, ten_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     cli.main(["nearest_products", ten_dir, "--k", "2", "--save", str(tmp_path), "--show", "3"])
     assert "only showing top 3 rows" in capsys.readouterr().out

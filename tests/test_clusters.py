@@ -61,8 +61,8 @@ def catalogue(request):
     ids=["apart", "single cluster", "a point alone", "coinciding clusters"],
 )
 def test_silhouettes_of_special_cases(spark, rows, expected):
-    table = literal_table(spark, rows, "cluster int, x double, y double, weight long")
-    points, axes = table.selectExpr("*", "array(cluster) AS clusters"), ["x", "y"]
+    table = literal_table(spark, rows, "label int, x double, y double, weight long")
+    points, axes = table.selectExpr("*", "array(label) AS clusters"), ["x", "y"]
     summaries = cluster_summaries(points, axes)
     scored = with_silhouettes(points, axes, summaries, {"s": SQUARED, "m": MANHATTAN})
     assert scored.agg(*map(mean_silhouette, "sm")).first() == pytest.approx(expected, abs=1e-6)

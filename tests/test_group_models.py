@@ -114,7 +114,8 @@ def test_a_search_scores_the_published_predictions(spark, odd_dir, predict, tune
 
 
 def test_only_classes_seen_in_training_are_predicted(spark):
-    rows = [(i, 1, 7, 90.0 + i) for i in range(6)] + [(6, 2, 2, 1.0), (7, 2, 5, 50.0), (8, 2, None, 3)]
+    rows = [(i, 1, 7, 90.0 + i) for i in range(6)]
+    rows += [(6, 2, 2, 1.0), (7, 2, 5, 50.0), (8, 2, None, 3)]
     table = literal_table(spark, rows, "id int, fold int, code int, x double")
     data = training_set(table, "id", ["x"], "code")
     found = held_out_predictions(data, [LogisticRegression(), RandomForestClassifier()]).collect()
@@ -155,5 +156,6 @@ def test_suggested_groups_follow_the_nearest_grouped_product(spark, medium_dir):
     expected = []
     for category, codes in by_category.items():
         top = max(sorted(codes), key=codes.count)
-        expected.append((category, len(codes), top, FOOD_GROUPS[top], codes.count(top) / len(codes)))
+        agreement = codes.count(top) / len(codes)
+        expected.append((category, len(codes), top, FOOD_GROUPS[top], agreement))
     assert_same_rows(group_models.suggest_category_codes(spark, medium_dir).collect(), expected)

@@ -48,10 +48,12 @@ def damaged_files():
         for number in ODD_NUMBERS
         for row in ([number, 1, 1, 2.5], [1, 1, 1, number], [1, 1, 1, 2.5, number, "NA"])
     ]
+    misshapen = [[1, "short"], ["", "no key"], [*range(25)], [""], [2, "", ","], [3, "x", ""]]
     return [
+        ("branded_food", as_csv("branded_food", misshapen, quoting=1)),
         ("branded_food", as_csv("branded_food", products * 2)),
         ("branded_food", as_csv("branded_food", products, quoting=1, lineterminator="\n")[:-1]),
-        ("branded_food", as_csv("branded_food", [[1, "short"], ["", "no key"], [*range(25)], [""]])),
+        ("branded_food", as_csv("branded_food", misshapen)),
         ("food_nutrient", "\n\r\n" + as_csv("food_nutrient", readings) + "\r\n\n"),
         ("food_nutrient", as_csv("food_nutrient", [])),
         ("food_nutrient", as_csv("food", [[1, "wrong table"]])),
@@ -59,7 +61,7 @@ def damaged_files():
         ("food", "Export not ready."),
         ("nutrient", as_csv("nutrient", []).strip()),
         ("nutrient", as_csv("nutrient", [[1, "Energy"]]).replace("rank", "rank,extra")),
-        ("measure_unit", as_csv("measure_unit", [["007", " 1.5e3 "], ["9223372036854775807", "2"]])),
+        ("measure_unit", as_csv("measure_unit", [["007", " 1.5e3 "], [2**63 - 1, 2]])),
         ("recipes", "id,name\n1,soup\n"),
     ]
 

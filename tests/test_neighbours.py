@@ -16,7 +16,7 @@ AXES = ["x", "y", "z"]
 
 
 def awkward_cloud():
-    """A third copies of one point, then a lattice full of ties, a dense clump, a line and strays."""
+    """Many copies of one point, a lattice full of ties, a dense clump, a line and strays."""
     random = np.random.default_rng(3)
     parts = [
         np.full((500, 3), 2.0),
@@ -50,7 +50,7 @@ def test_cells_are_bounded_and_queries_find_their_own(spark, as_if_large):
     cells = build_cells(points, most_rows=40, seed=1)
     sizes = [row["count"] for row in cells.members.groupBy(CELL).count().collect()]
     assert len(cells.steps) > 1 and max(sizes) <= 40 and sum(sizes) == distinct.count()
-    assert_same_rows(*(t.select("id", CELL).collect() for t in (cells.locate(points), cells.members)))
+    assert_same_rows(cells.locate(points).collect(), cells.members.collect())
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -67,7 +67,8 @@ def test_neighbours_equal_the_search_over_all_pairs(spark, request, large):
 
 
 def test_with_too_few_rows_all_others_are_neighbours(spark):
-    found = nearest_neighbours(cloud_table(spark, np.array([[0.0, 0, 0], [0, 3, 4]])), "id", AXES, 5)
+    pair = cloud_table(spark, np.array([[0.0, 0, 0], [0, 3, 4]]))
+    found = nearest_neighbours(pair, "id", AXES, 5)
     assert sorted(found.collect()) == [(0, 1, 1, 25.0), (1, 1, 0, 25.0)]
     assert nearest_neighbours(cloud_table(spark, np.zeros((1, 3))), "id", AXES, 5).isEmpty()
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with that SQL on ordinary and on odd data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from larderlab.cli import jobs
@@ -38,13 +40,26 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["small_dir", "odd_dir", "empty_dir"])
-def test_job_equals_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
+def compare(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected comparisons on one data folder, started together as each leaves cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, spark, data_dir, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_equals_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -59,4 +74,4 @@ def test_job_equals_its_sql(spark, request, data, name):
     ],
 )
 def test_the_paths_for_large_data_give_the_same_rows(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+    compare(spark, odd_dir, name)

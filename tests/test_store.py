@@ -44,9 +44,10 @@ def test_misuse_is_refused(spark, tmp_path):
     keyed, plain = (StoredTable(spark, str(tmp_path), key) for key in ("name", None))
     with pytest.raises(FileNotFoundError):
         plain.read()
+    rows = rows_of(spark, a=1)
     for _ in range(2):
-        keyed.upsert(rows_of(spark, a=1))
-    for action in (plain.read, lambda: plain.upsert(keyed.read()), lambda: keyed.append(keyed.read())):
+        keyed.upsert(rows)
+    for action in (plain.read, lambda: plain.upsert(rows), lambda: keyed.append(rows)):
         with pytest.raises(ValueError, match="key"):
             action()
 
