@@ -22,6 +22,11 @@ def constant(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def seeded_uniform(seed: int, *columns: str | Column) -> Column:
+    """A number in (0, 1] that looks random, but depends only on the seed and the columns."""
+    return (F.pmod(F.xxhash64(F.lit(seed), *columns), 2**52) + 1) / 2**52
+
+
 def is_finite(value: Column) -> Column:
     """True unless the value is NaN or infinite; Spark orders NaN above infinity."""
     return F.abs(value) < INFINITY

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderlab.functions.matrices import to_matrix
+from larderlab.functions.numbers import seeded_uniform
 from larderlab.operators.joins import SHARD, broadcast_if_small, shard_hot_keys
 from larderlab.runtime import materialize, materialize_counted, spread, task_count
 
@@ -132,7 +133,7 @@ def build_cells(points: DataFrame, most_rows: int, seed: int, random_axes: bool
         if not cells:
             break
         chance = F.least(F.lit(rate), SAMPLE_PER_CELL * 2**LEVELS_PER_STEP / F.col("size"))
-        lot = F.pmod(F.xxhash64(F.lit(seed), F.lit(len(steps)), *placed.columns), 2**52) / 2**52
+        lot = seeded_uniform(seed, F.lit(len(steps)), *placed.columns)
         sample = placed.join(broadcast_if_small(crowded, cells), CELL).where(lot < chance)
         trees = (
             sample.select(CELL, POINT)

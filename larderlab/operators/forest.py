@@ -37,12 +37,12 @@ def _vote(queries: pa.Table, members: pa.Table, width: int, trees: int, seed: in
     # The order in which a shuffle delivers rows must not decide the bootstrap.
     order = np.lexsort((*columns, *points.T))
     points, folds, positive, copies = (values[order] for values in (points, *columns))
-    votes = np.zeros(len(asked), np.int64)
+    draws = cell_random(queries, seed).poisson(copies, (trees, len(points)))
+    votes, tried = np.zeros(len(asked), np.int64), math.isqrt(width)
     for fold in np.unique(asked_folds).tolist():
         train, test = folds != fold, asked_folds == fold
-        training = points[train], positive[train], copies[train]
-        random = cell_random(queries, seed, fold)
-        votes[test] = count_votes(*training, asked[test], trees, math.isqrt(width), random)
+        training = points[train], positive[train], draws.compress(train, axis=1)
+        votes[test] = count_votes(*training, asked[test], tried, cell_random(queries, seed, fold))
     return pa.array(votes)
 
 

@@ -15,7 +15,7 @@ BROADCAST_ROWS = 100_000
 ROWS_PER_SHARD = 200_000
 
 SHARD = "_shard"
-_SHARDS = "_shards"
+_SHARDS, _ROW_SHARD = "_shards", "_row_shard"
 
 
 def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
@@ -77,6 +77,23 @@ def join_skewed(
     return rows.join(lookup, [SHARD, *keys]).drop(SHARD)
 
 
+def join_repeated(
+    left: DataFrame, right: DataFrame, key: str, how: str, origin: Sequence[str]
+) -> DataFrame:
+    """An inner or left join in which a key may repeat any number of times on either side.
+
+    A hot key's pairs are cut into a grid of shards. ``origin`` are the columns that tell the rows
+    of a side apart; the result keeps the left side's. Both sides are read several times.
+    """
+    left_rows, right_rows = left.count(), right.count()
+    left, right = (
+        side.withColumnRenamed(SHARD, _ROW_SHARD)
+        for side in shard_hot_keys(left, right, [key], origin, left_rows)
+    )
+    right, left = shard_hot_keys(right, left, [key, _ROW_SHARD], origin, right_rows)
+    return left.join(right.drop(*origin), [key, _ROW_SHARD, SHARD], how).drop(_ROW_SHARD, SHARD)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns, repeats included."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)

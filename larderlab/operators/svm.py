@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderlab.functions.matrices import to_lists, to_matrix
+from larderlab.functions.numbers import seeded_uniform
 from larderlab.operators.blocks import block_sums
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.sampling import for_each_fold
@@ -35,6 +36,9 @@ SOFTNESS = 0.2
 TOLERANCE = 0.002
 MOST_PASSES = 50
 
+# A training row is its features and then these three columns.
+_FOLD, _SIGN, _COPIES = -3, -2, -1
+
 
 def _radial(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return np.exp((2 * u @ v.T - (u * u).sum(axis=1)[:, None] - (v * v).sum(axis=1)) / u.shape[1])
@@ -73,9 +77,9 @@ class _Machine:
         return similarities @ (self.basis @ weights[:-1]) + weights[-1]
 
     def loss_sums(self, block: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Loss, gradient and Hessian in one vector, over rows of (features, fold, sign, copies)."""
-        rows = block[block[:, -3] != self.fold]
-        sign, copies, similarities = rows[:, -2], rows[:, -1], self.similarities(rows)
+        """Loss, gradient and Hessian in one vector, over a block's rows of the other folds."""
+        rows = block[block[:, _FOLD] != self.fold]
+        sign, copies, similarities = rows[:, _SIGN], rows[:, _COPIES], self.similarities(rows)
         shortfall = (1 - sign * self.scores(similarities, weights)) / SOFTNESS
         slope = (1 + np.tanh(shortfall / 2)) / 2
         pull = -copies * sign * slope
@@ -131,8 +135,9 @@ def _scalings(task: BinaryTask, columns: Sequence[str]) -> dict[int, np.ndarray]
 
 
 def _landmark_pool(training: DataFrame, seed: int) -> np.ndarray:
-    """The first ``LANDMARKS`` rows of each fold in a seeded order, in that order."""
-    drawn = training.withColumn("lot", F.xxhash64(F.lit(seed), *training.columns))
+    """``LANDMARKS`` distinct rows of each fold, in the order of a draw weighted by copies."""
+    lot = -F.log(seeded_uniform(seed, *training.columns)) / F.col("copies")
+    drawn = training.withColumn("lot", lot)
     place = F.row_number().over(Window.partitionBy("fold").orderBy("lot"))
     pool = drawn.withColumn("place", place).where(F.col("place") <= LANDMARKS)
     return np.array([row[1:] for row in sorted(pool.select("lot", *training.columns).collect())])
@@ -174,7 +179,7 @@ def svm_predictions(
     scalings, pool = _scalings(task, columns), _landmark_pool(training, seed)
     axes = {n: [columns.index(name) for name in names] for n, names in task.feature_sets.items()}
     machines = [
-        _Machine(kernel, fold, axes[number], scaling, pool[pool[:, -3] != fold][:LANDMARKS])
+        _Machine(kernel, fold, axes[number], scaling, pool[pool[:, _FOLD] != fold][:LANDMARKS])
         for fold, scaling in scalings.items()
         for kernel, number in settings
     ]

@@ -1,93 +1,116 @@
-"""The in-task step of the deep forest: grow unpruned trees on one bounded cell, and vote."""
+"""The in-task step of the deep forest: grow unpruned trees on one bounded cell, and vote.
+
+An entry is a point that one tree drew. Entries are kept in one array, node after node.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
 
 MAX_DEPTH = 30
 
 
+class _Splits(NamedTuple):
+    """For each node: its split, and the entries, draws and positive draws to the left of it."""
+
+    gain: np.ndarray
+    axis: np.ndarray
+    cut: np.ndarray
+    size: np.ndarray
+    drawn: np.ndarray
+    positive: np.ndarray
+
+
 def _best_splits(
-    ranks: np.ndarray, node: np.ndarray, drawn: np.ndarray, positive: np.ndarray, starts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the Gini gain of its best split (-1 if none) and the entries on both sides.
+    keys: np.ndarray, entry_bits: int, signed_draws: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Per mixed node: the best Gini gain (-1 if none), its position and the draws left of it.
 
-    ``ranks`` orders each entry by the feature its node tries; node ``i`` begins at ``starts[i]``
-    once the entries are sorted by node.
+    ``keys`` are sorted, and hold node, feature rank and entry from the high bits to the low ones.
+    A best split lies where the class changes, so only the ends of those runs of ties are scored.
     """
-    entry_bits, rank_bits = len(node).bit_length(), int(ranks.max()).bit_length()
-    packed = np.sort((((node << rank_bits) | ranks) << entry_bits) | np.arange(len(node)))
-    order, place = packed & ((1 << entry_bits) - 1), packed >> entry_bits
-    sizes, ends = np.diff(starts, append=len(node)), np.append(starts[1:], len(node)) - 1
-
-    def left_and_total(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        running = np.cumsum(amount[order])
-        before = np.append(0, running[ends[:-1]])
-        return running - np.repeat(before, sizes), np.repeat(running[ends] - before, sizes)
-
-    (left, total), (left_positive, total_positive) = left_and_total(drawn), left_and_total(positive)
-    surplus = left_positive * total - total_positive * left
-    gain = surplus * surplus / np.maximum(left * (total - left), 1)
-    gain[:-1][place[1:] == place[:-1]] = -1
-    gain[ends] = -1
-    best = np.maximum.reduceat(gain, starts)
-    tops = np.flatnonzero(gain == np.repeat(best, sizes))
-    chosen = tops[np.searchsorted(tops, starts)]
-    return best, order[chosen], order[np.minimum(chosen + 1, ends)]
+    is_positive = signed_draws > 0
+    changes = np.flatnonzero(is_positive[1:] != is_positive[:-1])
+    runs = (keys[changes] >> entry_bits).repeat(2)
+    runs[1::2] += 1
+    places = keys.searchsorted(runs << entry_bits)
+    borders = np.concatenate([[0], sizes.cumsum()])
+    firsts = 2 * changes.searchsorted(borders)
+    options, firsts = firsts[1:] - firsts[:-1], firsts[:-1]
+
+    def both_sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.zeros(len(amounts) + 1, np.int64)
+        amounts.cumsum(out=running[1:])
+        at_place, at_border = running[places], running[borders].astype(float)
+        return at_place - at_border[:-1].repeat(options), at_border[1:].repeat(options) - at_place
+
+    (left, right), (left_lead, right_lead) = both_sides(abs(signed_draws)), both_sides(signed_draws)
+    surplus, product = left_lead * right - right_lead * left, left * right
+    gain = np.where(product > 0, surplus * surplus / np.maximum(product, 1), -1)
+    best = np.maximum.reduceat(gain, firsts)
+    tops = np.flatnonzero(gain == best.repeat(options))
+    chosen = tops[tops.searchsorted(firsts)]
+    return best, places[chosen], left[chosen], (left[chosen] + left_lead[chosen]) / 2
 
 
 def count_votes(
     points: np.ndarray,
     is_positive: np.ndarray,
-    copies: np.ndarray,
+    draws: np.ndarray,
     queries: np.ndarray,
-    trees: int,
     tried: int,
     random: np.random.Generator,
 ) -> np.ndarray:
-    """For each query, how many of the trees call it positive.
+    """For each query, how many trees call it positive; ``draws`` is a bootstrap sample per tree.
 
-    Each tree learns from a Poisson bootstrap of the points, which stand for ``copies`` rows each,
-    and tries ``tried`` random features per split. All trees grow together, a level at a time. The
+    Each split tries ``tried`` random features. All trees grow together, a level at a time. The
     queries travel down with them, so a branch that no query reaches is never grown.
     """
-    width = points.shape[1]
-    ranks = np.concatenate([np.unique(axis, return_inverse=True)[1] for axis in points.T])
-    draws = random.poisson(copies, (trees, len(points)))
-    node, row = np.nonzero(draws)
-    drawn = draws[node, row].astype(float)
-    query_node, query = np.divmod(np.arange(trees * len(queries)), len(queries))
-    votes = np.zeros(len(queries))
-    verdict = np.full(trees, 2 * copies[is_positive].sum() >= copies.sum())
+    trees, width = len(draws), points.shape[1]
+    signed_draws = (draws * np.where(is_positive, 1, -1)).ravel()
+    entries, entry_bits = np.flatnonzero(draws > 0), draws.size.bit_length()
+    ranks = np.array([np.sort(axis).searchsorted(axis) for axis in points.T]) << entry_bits
+    ranked_entries = (ranks[:, None] | np.arange(draws.size).reshape(draws.shape)).ravel()
+    node_shift = entry_bits + len(points).bit_length()
 
+    sizes, drawn, positive = (draws > 0).sum(1), draws.sum(1), draws.sum(1, where=is_positive)
+    verdict = np.full(trees, 2 * is_positive.sum() >= len(points))
+    at_node, query = np.arange(trees).repeat(len(queries)), np.tile(np.arange(len(queries)), trees)
+    votes = np.zeros(len(queries), np.int64)
     for depth in range(MAX_DEPTH + 1):
-        nodes, positive = len(verdict), drawn * is_positive[row]
-        total, total_positive = np.bincount(node, drawn, nodes), np.bincount(node, positive, nodes)
         # A tied or empty node keeps the verdict of its parent.
-        verdict = np.where(2 * total_positive == total, verdict, 2 * total_positive > total)
-        growing = (total_positive > 0) & (total_positive < total) & (depth < MAX_DEPTH)
-        growing &= np.bincount(query_node, minlength=nodes) > 0
-        votes += np.bincount(query, (verdict & ~growing)[query_node], len(queries))
+        verdict = np.where(2 * positive == drawn, verdict, 2 * positive > drawn)
+        visited = np.zeros(len(sizes), bool)
+        visited[at_node] = depth < MAX_DEPTH
+        growing = visited & (0 < positive) & (positive < drawn)
+        votes += np.bincount(query[(verdict & ~growing)[at_node]], minlength=len(queries))
         if not growing.any():
             break
-
-        renumbered = np.cumsum(growing) - 1
-        kept, waiting = np.flatnonzero(growing[node]), np.flatnonzero(growing[query_node])
-        node, row, drawn, positive = renumbered[node[kept]], row[kept], drawn[kept], positive[kept]
-        query_node, query = renumbered[query_node[waiting]], query[waiting]
-        sizes = np.bincount(node)
-        starts = np.cumsum(sizes) - sizes
+        waiting = np.flatnonzero(growing[at_node])
+        at_node, query = (growing.cumsum() - 1)[at_node[waiting]], query[waiting]
+        entries = entries[growing.repeat(sizes)]
+        sizes, drawn, positive = sizes[growing], drawn[growing], positive[growing]
+        node_keys = (np.arange(len(sizes)) << node_shift).repeat(sizes)
+        starts = sizes.cumsum() - sizes
 
         # A node whose features offer no split passes on whole, and tries others on the next level.
-        best, cut = np.full(len(sizes), -1.0), np.full(len(sizes), np.inf)
-        feature = np.zeros(len(sizes), int)
-        for axis in random.random((width, len(sizes))).argsort(axis=0)[:tried]:
-            tried_ranks = ranks[(axis * len(points))[node] + row]
-            gain, below, above = _best_splits(tried_ranks, node, drawn, positive, starts)
-            middle = (points[row[below], axis] + points[row[above], axis]) / 2
-            better = gain > best
-            best[better], cut[better], feature[better] = gain[better], middle[better], axis[better]
-
-        node = 2 * node + (points.take(row * width + feature[node]) > cut[node])
-        goes_right = queries.take(query * width + feature[query_node]) > cut[query_node]
-        query_node = 2 * query_node + goes_right
-        verdict = np.repeat(verdict[growing], 2)
-    return votes.astype(np.int64)
+        best = _Splits(-1, 0, np.inf, sizes, drawn, positive)
+        for axis in random.random((len(sizes), width)).argsort().T[:tried]:
+            keys = ranked_entries[(axis * draws.size).repeat(sizes) + entries]
+            keys |= node_keys
+            keys.sort()
+            ordered = keys & (2**entry_bits - 1)
+            gain, place, *left = _best_splits(keys, entry_bits, signed_draws[ordered], sizes)
+            beside = ordered.take([place - 1, place], mode="clip") % len(points)
+            found = gain, axis, points[beside, axis].mean(axis=0), place - starts, *left
+            better = gain > best.gain
+            best = _Splits(*(np.where(better, *pair) for pair in zip(found, best, strict=True)))
+            entries = np.where(better.repeat(sizes), ordered, entries)
+
+        goes_right = queries.take(query * width + best.axis[at_node]) > best.cut[at_node]
+        at_node, verdict = 2 * at_node + goes_right, verdict[growing].repeat(2)
+        sizes, drawn, positive = (
+            np.column_stack([left, whole - left]).ravel()
+            for left, whole in ((best.size, sizes), (best.drawn, drawn), (best.positive, positive))
+        )
+    return votes

@@ -10,7 +10,6 @@ from larderlab.operators.forest import forest_predictions
 from larderlab.operators.joins import stack_tagged
 from larderlab.operators.neighbours import knn_predictions
 from larderlab.operators.regression import least_squares
-from larderlab.operators.statistics import exact_median
 from larderlab.operators.svm import KERNELS, svm_predictions
 from larderlab.operators.task import BinaryTask, train_test_task
 from larderlab.plans import catalogue
@@ -121,7 +120,7 @@ def classify_without_calories(
     """
     inputs = Inputs(spark, data_dir)
     measured = materialize(catalogue.measured_products(inputs, catalogue.CATEGORY))
-    classified = catalogue.with_calorie_class(measured, exact_median(measured, "calories"))
+    classified = catalogue.split_at_median(measured)
     known = catalogue.accept(classified, inputs["category_map"])
     lacking = within_limits(classified.where(F.isnull("calories")).dropna(subset=MACROS), LIMITS)
     asked = catalogue.repair_measures(lacking)

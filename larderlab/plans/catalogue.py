@@ -45,11 +45,15 @@ def clean_labels(products: DataFrame) -> DataFrame:
     return filled.withColumn("ingredients", stripped)
 
 
+def descriptions(food: DataFrame, *extras: str) -> DataFrame:
+    """The description and publication date of the food rows that describe a branded product."""
+    branded = food.where(F.col("data_type") == BRANDED_TYPE)
+    return branded.select("fdc_id", "description", "publication_date", *extras)
+
+
 def with_descriptions(products: DataFrame, food: DataFrame) -> DataFrame:
     """Add description and publication date; both are null without a branded food row."""
-    branded = food.where(F.col("data_type") == BRANDED_TYPE)
-    details = branded.select("fdc_id", "description", "publication_date")
-    return products.join(details, "fdc_id", "left")
+    return products.join(descriptions(food), "fdc_id", "left")
 
 
 def tag_measures(rows: DataFrame, nutrient: DataFrame, keep_others: bool = False) -> DataFrame:
@@ -100,6 +104,11 @@ def with_calorie_class(measured: DataFrame, cut: float | None) -> DataFrame:
     return measured.withColumn("calories_category", label)
 
 
+def split_at_median(measured: DataFrame) -> DataFrame:
+    """Add the calorie class, cut at the exact median of these rows. This takes a pass over them."""
+    return with_calorie_class(measured, exact_median(measured, "calories"))
+
+
 def measured_products(inputs: Inputs, *details: str) -> DataFrame:
     """Every product's id, the named product columns and its six means as reported."""
     means = food_means(inputs["food_nutrient"], inputs["nutrient"])
@@ -119,26 +128,23 @@ def curated_measures(inputs: Inputs, *details: str) -> DataFrame:
 def classified_measures(inputs: Inputs, *details: str) -> DataFrame:
     """``curated_measures`` with the calorie class, from a single scan of the measurements."""
     measured = materialize(products_with_calories(inputs, CATEGORY, *details))
-    classified = with_calorie_class(measured, exact_median(measured, "calories"))
-    return accept(classified, inputs["category_map"])
+    return accept(split_at_median(measured), inputs["category_map"])
 
 
-def catalogue_rows(inputs: Inputs, means: DataFrame, median: float | None) -> DataFrame:
-    """All 31 curated columns of the accepted products among the foods in ``means``."""
-    measured = with_descriptions(inputs["branded_food"].join(means, "fdc_id"), inputs["food"])
-    accepted = clean_labels(accept(measured, inputs["category_map"]))
-    return with_calorie_class(accepted, median).select(*CATALOGUE_COLUMNS)
+def catalogue_columns(products: DataFrame, category_map: DataFrame) -> DataFrame:
+    """The 31 curated columns, for products that have their means, class and description."""
+    return clean_labels(accept(products, category_map)).select(*CATALOGUE_COLUMNS)
 
 
-def curate(inputs: Inputs) -> DataFrame:
-    """The curated catalogue. Label text takes no part in the median and is read only once.
+def curate(inputs: Inputs, means: DataFrame | None = None) -> DataFrame:
+    """The curated catalogue, from the raw measurements or from stored ``means`` per food.
 
-    If keys repeat, as they can in a raw release, each pairing of a product with a description is a
-    row of its own, also for the median.
+    The pass for the median reads only keys and calories, so the label text is read once.
     """
-    means = materialize(food_means(inputs["food_nutrient"], inputs["nutrient"]))
-    listed = with_descriptions(inputs["branded_food"].join(means, "fdc_id"), inputs["food"])
-    return catalogue_rows(inputs, means, exact_median(listed, "calories"))
+    if means is None:
+        means = materialize(food_means(inputs["food_nutrient"], inputs["nutrient"]))
+    classified = split_at_median(inputs["branded_food"].join(means, "fdc_id"))
+    return catalogue_columns(with_descriptions(classified, inputs["food"]), inputs["category_map"])
 
 
 def complete_rows(curated: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from larderlab.functions.csv_text import field_text
 from larderlab.functions.labels import recode
 from larderlab.functions.numbers import add_up
 from larderlab.operators.inference import infer_types
-from larderlab.operators.joins import stack, stack_tagged
+from larderlab.operators.joins import join_repeated, join_skewed, stack, stack_tagged
 from larderlab.operators.statistics import count_by
 from larderlab.plans import catalogue
 from larderlab.runtime import materialize, materialize_split, output_folder, side_by_side
@@ -113,9 +113,19 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Curate a release straight from its CSV files, and store the catalogue and a quarantine."""
-    folder = output_folder(spark, output_dir)
-    parsed = release.parse_files(Inputs(spark, data_dir)["release_files"], RELEASE_TABLES)
+    """Curate a release straight from its CSV files, and store the catalogue and a quarantine.
+
+    Keys can repeat in raw files. Each pairing of a product record with a description is then a row
+    of its own, also for the median, and the joins split any key that repeats very often.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    parsed = release.parse_files(inputs["release_files"], RELEASE_TABLES)
     routed, _ = _set_aside_faults(parsed, folder)
-    tables = {table: _loaded(routed, table) for table in RELEASE_TABLES}
-    return publish(catalogue.curate(Inputs(spark, data_dir, **tables)), folder, "catalogue")
+    origin = ("file_id", "record_no")
+    details = catalogue.descriptions(_loaded(routed, "food", *origin), *origin)
+    products = _loaded(routed, "branded_food", *origin)
+    means = catalogue.food_means(_loaded(routed, "food_nutrient"), _loaded(routed, "nutrient"))
+    measured = join_skewed(products, materialize(means), ["fdc_id"], origin)
+    paired = catalogue.split_at_median(join_repeated(measured, details, "fdc_id", "left", origin))
+    curated = catalogue.catalogue_columns(paired, inputs["category_map"])
+    return publish(curated, folder, "catalogue")

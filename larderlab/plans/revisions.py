@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from larderlab.nutrition import MEASURES
 from larderlab.operators.joins import broadcast_if_small
-from larderlab.operators.statistics import exact_median
 from larderlab.plans import catalogue
 from larderlab.runtime import materialize, materialize_counted, output_folder, side_by_side
 from larderlab.sources.inputs import Inputs
@@ -105,10 +104,6 @@ def upsert_measurements(
     return _standing(table.read()).select(*_READING, "revision_id")
 
 
-def _catalogue_of(inputs: Inputs, means: DataFrame) -> DataFrame:
-    return catalogue.catalogue_rows(inputs, means, exact_median(means, "calories"))
-
-
 def refresh_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -121,9 +116,9 @@ def refresh_catalogue(
     nutrients = RevisedNutrients(inputs, folder)
     table = StoredTable(spark, f"{folder}/catalogue", key="fdc_id")
     if not table.exists():
-        table.replace(_catalogue_of(inputs, nutrients.means.read()))
+        table.replace(catalogue.curate(inputs, nutrients.means.read()))
     nutrients.apply(inputs["nutrient_revisions"])
-    refreshed = _catalogue_of(inputs, nutrients.means.read())
+    refreshed = catalogue.curate(inputs, nutrients.means.read())
 
     values = F.struct("calories_category", *MEASURES)
     before = table.read().select("fdc_id", values.alias("old"))

@@ -26,13 +26,19 @@ FROM ({CURATE_CATALOGUE}) GROUP BY category_groups
 """
 
 STREAM_SCORE_GROUPS = f"""
-WITH model AS ({BAYES_GROUP_MODEL})
-SELECT fdc_id, c.category_groups_num AS mapped,
-    first(m.category_groups_num ORDER BY {BAYES_SCORE} DESC, m.category_groups_num) AS predicted
-FROM ({PLAUSIBLE_PRODUCTS}) JOIN branded_food USING (fdc_id)
-LEFT JOIN category_map c ON categories = branded_food_category
-LEFT JOIN model m ON least(protein, fats, carbohydrates, m.products) >= 0
-GROUP BY fdc_id, c.category_groups_num
+WITH model AS ({BAYES_GROUP_MODEL}),
+scores AS (
+    SELECT fdc_id, category_groups_num AS code, {BAYES_SCORE} AS score,
+        least(protein, fats, carbohydrates) >= 0 AS usable
+    FROM (
+        SELECT *, unnest(coalesce((SELECT list(model) FROM model), [NULL]), recursive := true)
+        FROM ({PLAUSIBLE_PRODUCTS}))),
+predictions AS (
+    SELECT fdc_id, first(code ORDER BY score DESC, code) FILTER (usable) AS predicted
+    FROM scores GROUP BY fdc_id)
+SELECT fdc_id, category_groups_num AS mapped, predicted
+FROM predictions JOIN branded_food USING (fdc_id)
+LEFT JOIN category_map ON categories = branded_food_category
 """
 
 STREAM_DAILY_REVISIONS = f"""

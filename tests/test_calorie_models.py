@@ -71,18 +71,45 @@ def test_the_cubic_machine_agrees_with_a_linear_one_on_cubic_terms(spark):
     assert np.mean([(row.predicted == "HIGH") == expected[row.id] for row in found]) >= 0.98
 
 
+def grown_by_recursion(x, labels, draws, query, parent):
+    """The verdict for one query of one tree on a single feature, trying every cut."""
+    x, labels, draws = x[draws > 0], labels[draws > 0], draws[draws > 0]
+    share = np.average(labels, weights=draws)
+    verdict, values = (parent if share == 0.5 else share > 0.5), np.unique(x)
+    if share in (0, 1) or len(values) == 1:
+        return verdict
+
+    def impurity(side):
+        return draws[side & labels].sum() * draws[side & ~labels].sum() / draws[side].sum()
+
+    cut = min((values[1:] + values[:-1]) / 2, key=lambda c: impurity(x < c) + impurity(x > c))
+    side = (x > cut) == (query > cut)
+    return grown_by_recursion(x[side], labels[side], draws[side], query, verdict)
+
+
+def test_trees_grown_together_equal_trees_grown_one_by_one():
+    random = np.random.default_rng(4)
+    x, queries = random.integers(0, 25, 60).astype(float), np.arange(-1, 26, 0.5)
+    labels = x + random.normal(0, 6, 60) > 12
+    draws = random.poisson(1, (6, 60)) * random.integers(1, 10**6, 60)
+    votes = count_votes(x[:, None], labels, draws, queries[:, None], 1, random)
+    expected = [sum(grown_by_recursion(x, labels, d, q, True) for d in draws) for q in queries]
+    assert votes.tolist() == expected
+
+
 def test_unpruned_trees_learn_every_training_point():
     random = np.random.default_rng(2)
     points, labels = random.integers(0, 1000, (200, 3)).astype(float), random.random(200) < 0.5
-    votes = count_votes(points, labels, np.full(200, 30), points, 8, 3, random)
+    votes = count_votes(points, labels, np.ones((8, 200), int), points, 3, random)
     assert votes.tolist() == (8 * labels).tolist()
 
 
-def test_a_tree_cuts_midway_and_weighs_copies():
-    points, labels = np.array([[0.0], [10.0], [10.0]]), np.array([False, True, False])
-    copies, queries = np.array([50, 500, 50]), np.array([[-3.0], [5.0], [5.1], [99.0]])
-    votes = count_votes(points, labels, copies, queries, 9, 1, np.random.default_rng(0))
-    assert votes.tolist() == [0, 0, 9, 9]
+def test_a_split_takes_the_better_of_the_features_it_tries():
+    random = np.random.default_rng(6)
+    points, queries = random.random((300, 2)), random.random((300, 2)) * [1000, 1]
+    queries = queries[abs(queries[:, 1] - 0.3) > 0.05]
+    votes = count_votes(points, points[:, 1] > 0.3, random.poisson(1, (9, 300)), queries, 2, random)
+    assert votes.tolist() == (9 * (queries[:, 1] > 0.3)).tolist()
 
 
 def test_a_forest_over_many_cells_learns_a_chequerboard(spark, monkeypatch):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larderlab.nutrition import MACROS, NUTRIENTS
 from larderlab.operators.histograms import histograms, nice_breaks
-from larderlab.operators.joins import SHARD, join_skewed, shard_hot_keys
+from larderlab.operators.joins import SHARD, join_repeated, join_skewed, shard_hot_keys
 from larderlab.operators.ranking import distinct_in_order, encode_labels, running_totals
 from larderlab.operators.regression import least_squares
 from larderlab.operators.statistics import box_stats, exact_median
@@ -101,6 +101,19 @@ def test_a_hot_key_is_sharded_and_still_joins_whole(spark, as_if_large):
     assert_same_rows(joined.collect(), [(row.id, 2 * row.key) for row in rows.collect()])
 
 
+def test_keys_that_are_hot_on_either_side_pair_up_exactly_once(spark, as_if_large):
+    repeats = {"left": (150, 1), "right": (2, 150), "both": (90, 90), "alone": (90, 0), "": (0, 90)}
+    left, right = (
+        [(key, copy) for key, counts in repeats.items() for copy in range(counts[side])]
+        for side in (0, 1)
+    )
+    sides = [literal_table(spark, rows, "key string, copy int") for rows in (left, right)]
+    partners = sides[1].withColumn("other", F.col("copy"))
+    joined = join_repeated(sides[0], partners, "key", "left", ["copy"])
+    expected = [(key, c, other) for key, c in left for other in range(repeats[key][1]) or [None]]
+    assert_same_rows(joined.collect(), expected)
+
+
 def holds_rank_near(value, ordered, share):
     first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
     target, slack = share * len(ordered), 0.001 * len(ordered) + 1
