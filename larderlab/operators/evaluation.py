@@ -35,21 +35,19 @@ def cross_validated_accuracy(predictions: DataFrame, settings: Sequence[str]) ->
 
 def class_scores(predictions: DataFrame, settings: Sequence[str], name: str) -> DataFrame:
     """Precision, recall and F1 per fold and class, beside the fold's accuracy and weighted F1."""
-    pairs = count_by(predictions, [*settings, "fold", "actual", "predicted"], "rows")
-    rows, none = F.col("rows"), F.lit(0).cast("long")
-    right = F.when(F.col("actual") == F.col("predicted"), rows).otherwise(none)
+    actual, predicted = F.col("actual"), F.col("predicted")
     sides = [
-        {name: F.col("actual"), "true_count": rows, "predicted_count": none, "hits": right},
-        {name: F.col("predicted"), "true_count": none, "predicted_count": rows, "hits": none},
+        {name: actual, "true_count": True, "predicted_count": False, "hits": actual == predicted},
+        {name: predicted, "true_count": False, "predicted_count": True, "hits": False},
     ]
     counts = ("true_count", "predicted_count", "hits")
     true_count, predicted_count, hits = map(F.col, counts)
     f1 = 2 * hits / (true_count + predicted_count)
     fold = Window.partitionBy(*settings, "fold")
     return (
-        fan_out(pairs, [*settings, "fold"], sides)
+        fan_out(predictions, [*settings, "fold"], sides)
         .groupBy(*settings, "fold", name)
-        .agg(*(F.sum(count).alias(count) for count in counts))
+        .agg(*(F.count_if(count).alias(count) for count in counts))
         .withColumns(
             {
                 "precision_score": F.coalesce(F.try_divide(hits, predicted_count), F.lit(0.0)),

@@ -30,45 +30,41 @@ _QUERIES_AT_ONCE = 64
 _NEIGHBOUR = "struct<squared_distance: double, neighbour_id: long, positive: boolean>"
 
 
-def _distances(
-    queries: pa.Table, members: pa.Table, k: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For runs of queries: the first one's index, squared distances to all members, and the k-th.
-
-    Members of a query's own fold are NaN. With fewer than k others the k-th distance is infinite.
-    """
-    if not queries.num_rows:
+def _distances(queries: pa.Table, members: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of queries with their squared distances to a cell's members; NaN within a fold."""
+    if not queries.num_rows or not members.num_rows:
         return
     asked, asked_folds = to_matrix(queries[POINT]), queries["fold"].to_numpy()
-    axes = np.ascontiguousarray(to_matrix(members[POINT]).T) if members.num_rows else []
-    member_folds = members["fold"].to_numpy()
+    axes, member_folds = to_matrix(members[POINT]).T.copy(), members["fold"].to_numpy()
     for start in range(0, len(asked), _QUERIES_AT_ONCE):
         run = slice(start, start + _QUERIES_AT_ONCE)
         distance = np.where(asked_folds[run, None] == member_folds, np.nan, 0.0)
         for place, axis in enumerate(axes):
-            distance += np.square(asked[run, place, None] - axis)
-        kth = np.full(len(distance), np.inf)
-        if members.num_rows >= k:
-            kth = np.fmin(kth, np.partition(distance, k - 1, axis=1)[:, k - 1])
-        yield start, distance, kth
+            gap = asked[run, place, None] - axis
+            distance += np.square(gap, out=gap)
+        yield run, distance
 
 
 def _bound_radius(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    bounds = np.concatenate([[], *(kth for _, _, kth in _distances(queries, members, k))])
+    """Each query's squared distance to its k-th closest member; infinite if there are fewer."""
+    bounds = np.full(queries.num_rows, np.inf)
+    if members.num_rows >= k:
+        for run, distance in _distances(queries, members):
+            bounds[run] = np.partition(np.fmin(distance, np.inf), k - 1, axis=1)[:, k - 1]
     return queries.select(QUERY).append_column("bound", pa.array(bounds))
 
 
 def _closest_within_bound(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """For the queries with any member within their bound, the sorted list of the closest k."""
-    members, bounds = members.sort_by("neighbour_id"), queries["bound"].to_numpy()
+    members, bounds = members.sort_by("neighbour_id"), queries["bound"].to_numpy() + _SLACK
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for start, distance, kth in _distances(queries, members, k):
-        limit = np.minimum(kth, bounds[start : start + len(kth)]) + _SLACK
-        query, member = np.nonzero(distance <= limit[:, None])
+    for run, distance in _distances(queries, members):
+        query, member = np.divmod(np.flatnonzero(distance <= bounds[run, None]), members.num_rows)
         rounded = np.floor(distance[query, member] * _UNITS + 0.5) / _UNITS
+        # The sort is stable, so equal distances stay in the order of their ids.
         order = np.lexsort((rounded, query))
         best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-        found.append((start + query[best], member[best], rounded[best]))
+        found.append((run.start + query[best], member[best], rounded[best]))
     query, member, rounded = map(np.concatenate, zip(*found, strict=True))
     answered, offsets = np.unique(query, return_index=True)
     neighbours = members.select(["neighbour_id", "positive"]).take(member)
@@ -80,7 +76,7 @@ def _closest_within_bound(queries: pa.Table, members: pa.Table, k: int) -> pa.Ta
 def _search(asking: DataFrame, offered: DataFrame, key: str, k: int, effort: float) -> DataFrame:
     """For each distinct ``QUERY``, the sorted array of its k ``nearest`` rows of other folds."""
     start = F.col("features").cast("long").alias(CELL)
-    candidates = _first_per_query(offered, F.col(key), k).select(
+    candidates = _first_per_query(_with_digest(offered), F.col(key), k).select(
         start, POINT, "fold", "positive", F.col(key).cast("long").alias("neighbour_id")
     )
     cells = build_cells(candidates, max(CELL_ROWS, 16 * k), seed=0)
@@ -98,19 +94,22 @@ def _search(asking: DataFrame, offered: DataFrame, key: str, k: int, effort: flo
     # Only the k lists that begin best can hold one of the k best, which bounds what is gathered.
     merged = F.sort_array(F.flatten(F.collect_list("nearest")))
     return (
-        _first_per_query(found, F.col("nearest")[0], k)
+        _first_per_query(_with_digest(found).repartition("digest"), F.col("nearest")[0], k)
         .groupBy("digest", *QUERY)
         .agg(F.slice(merged, 1, k).alias("nearest"))
         .drop("digest")
     )
 
 
+def _with_digest(rows: DataFrame) -> DataFrame:
+    """Add a hash of the ``QUERY``, by which rows are far cheaper to sort than by its array."""
+    return rows.withColumn("digest", F.xxhash64(*QUERY))
+
+
 def _first_per_query(rows: DataFrame, order: Column, k: int) -> DataFrame:
-    """The first k rows of each ``QUERY``. Spark applies the limit before the shuffle as well."""
-    # A leading hash lets the sort compare plain numbers instead of arrays.
+    """The first k rows of each ``QUERY``. Spark applies the limit before a shuffle as well."""
     place = F.row_number().over(Window.partitionBy("digest", *QUERY).orderBy(order))
-    ranked = rows.withColumn("digest", F.xxhash64(*QUERY)).withColumn("place", place)
-    return ranked.where(F.col("place") <= k).drop("place")
+    return rows.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
 def nearest_neighbours(

@@ -19,6 +19,7 @@ from larderlab.sources.inputs import Inputs
 from larderlab.sources.store import publish
 
 QUARANTINE = "quarantine"
+FOLDER_TABLES = (*RELEASE_TABLES, "category_map")
 
 
 def _set_aside_faults(parsed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -71,19 +72,17 @@ def load_release(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a release that lies in ``<table>.csv`` files or folders, with its category map.
 
-    The output folder can then serve as the data folder of every other batch job. The measurements
-    are by far the largest table, so they are read as splittable files, without line breaks in
-    fields.
+    The output folder can then serve as the data folder of every other batch job.
     """
     folder, is_rejected = output_folder(spark, output_dir), F.isnotnull("problem")
 
     def load(name: str) -> DataFrame:
         schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.csv"
-        parsed = materialize(read_csv_checked(spark, path, schema, name != "food_nutrient"))
+        parsed = materialize(read_csv_checked(spark, path, schema))
         publish(parsed.where(~is_rejected).select(*schema.names), folder, name)
         return parsed.select(F.lit(name).alias("table_name"), "file", "problem", "record")
 
-    outcomes = stack(side_by_side(spark, load, [*RELEASE_TABLES, "category_map"]))
+    outcomes = stack(side_by_side(spark, load, FOLDER_TABLES))
     publish(outcomes.where(is_rejected), folder, QUARANTINE)
     return outcomes.groupBy("table_name").agg(
         F.count_if(~is_rejected).alias("loaded"), F.count_if(is_rejected).alias("rejected")

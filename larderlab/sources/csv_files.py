@@ -18,32 +18,37 @@ DIALECT = {
 }
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the files runs over a line end, which leaves a quote unpaired."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every field of the files as text, named by their header; absent fields are blank.
 
-    Spark cannot split a file whose fields may hold line breaks. Pass ``multi_line=False`` for a
-    large file that is known to have none, and many tasks will share it.
+    Many tasks can share a file only if no field holds a line break, so that is checked first. In a
+    file with CRLF record ends, Spark reads a CRLF inside a field as LF.
     """
-    text = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-    return text.fillna("")
+    reader = spark.read.options(**DIALECT, multiLine=spans_lines(spark, path), enforceSchema=False)
+    return reader.csv(path).fillna("")
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files with the types that all their values allow. ``NA`` is null; blank text stays."""
-    text = read_csv_text(spark, path, multi_line)
+    text = read_csv_text(spark, path)
     typed = typed_record(F.col("fields"), infer_schema(text))
     return text.select(F.array("*").alias("fields")).select(typed.alias("row")).select("row.*")
 
 
-def read_csv_checked(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
-) -> DataFrame:
+def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns, found by name in the header, and say which rows are unusable.
 
     Such a row has a ``problem``, its ``file`` and its ``record``. Other columns of the files are
     ignored, and a declared column that they lack is an error.
     """
-    text = read_csv_text(spark, path, multi_line)
+    text = read_csv_text(spark, path)
     if absent := [name for name in schema.names if name not in text.columns]:
         raise ValueError(f"The header of {path} lacks these columns: {', '.join(absent)}")
     fields, problem = F.col("fields"), F.col("problem")

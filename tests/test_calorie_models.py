@@ -1,4 +1,4 @@
-"""Support vector machines and deep forests, judged on rows that they did not learn from."""
+"""Support vector machines and deep forests, scored on rows that they did not learn from."""
 
 import numpy as np
 import pytest

@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 from larderlab.plans import curation, ingest
 from larderlab.plans.curation_sql import CURATE_CATALOGUE
 from larderlab.schemas import INPUT_TABLES, RELEASE_TABLES
-from larderlab.sources.csv_files import export_csv, read_csv, read_csv_checked, read_export
+from larderlab.sources.csv_files import (
+    export_csv,
+    read_csv,
+    read_csv_checked,
+    read_export,
+    spans_lines,
+)
 from larderlab.sources.literals import literal_table
 from larderlab.sources.store import StoredTable
 from larderlab.streaming.measurements import stream_csv_measurements
@@ -239,6 +245,23 @@ def test_read_csv_infers_types_and_tells_blank_from_missing(spark, tmp_path):
         read_csv_checked(spark, str(path), INPUT_TABLES["measure_unit"])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_files_on_storage_keep_awkward_text(spark, tmp_path, line_end, quoting):
+    path, rows = tmp_path / "units.csv", list(enumerate(AWKWARD_TEXT))
+    content = as_csv("measure_unit", rows, lineterminator=line_end, quoting=quoting)
+    path.write_bytes(content.encode())
+    found = read_csv_checked(spark, str(path), INPUT_TABLES["measure_unit"]).select("id", "name")
+    read_as = {"NA": None, f"two{line_end}lines": "two\nlines"}
+    assert sorted(found.collect()) == [(i, read_as.get(text, text)) for i, text in rows]
+
+
+def test_only_files_with_line_breaks_in_fields_are_read_unsplit(spark, tmp_path):
+    for name, text in (("flat", 'a "b", c'), ("tall", 'a "b"\nc')):
+        (tmp_path / name).write_text(as_csv("measure_unit", [(1, text), (2, "")]))
+        assert spans_lines(spark, str(tmp_path / name)) == (name == "tall")
+
+
 def test_an_export_survives_the_trip_and_replaces_the_one_before(spark, tmp_path):
     schema = StructType.fromDDL("first string, amount double, last string")
     texts = [*AWKWARD_TEXT[1:], "\r\n", "\n", "a\0b", "\ufeffmark", ",", '","']
