@@ -85,7 +85,7 @@ def typed_record(fields: Column, schema: StructType) -> Column:
         return F.struct(*values)
 
     # Inlined into a stage's generated code, a wide record makes a method too long for the JVM to
-    # compile. Going through a lambda keeps it out, and is several times faster.
+    # compile. Going through a lambda keeps it out.
     return F.transform(F.array(fields), record)[0]
 
 

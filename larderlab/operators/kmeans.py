@@ -23,8 +23,8 @@ Runs = list[np.ndarray]
 def distinct_points(frame: DataFrame, columns: Sequence[str], runs: int = 1) -> DataFrame:
     """Each distinct point once with its ``weight``, so that a much repeated one costs one row.
 
-    The points are checkpointed in a fixed layout, sized for that many runs, which makes every sum
-    over them come out the same to the last bit.
+    The points are checkpointed in a fixed layout, sized for that many runs, so that a rerun
+    adds them up in the same order.
     """
     points, count = materialize_counted(count_by(frame, columns, "weight"))
     return lay_out(points, columns, task_count(frame.sparkSession, count * runs, 30_000))

@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from posixpath import normpath
+from posixpath import dirname, normpath
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,12 @@ SESSION_DEFAULTS = {
     ),
 }
 
+# The most rows that one task gets of work that is heavy per row.
 ROWS_PER_TASK = 500_000
 
+# A table with rows per core in this range could keep them busy, but Spark would not split it.
+_FEW_ROWS, _ENOUGH_ROWS = 10_000, 50_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -45,6 +50,12 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("larderlab").config(map=options).getOrCreate()
 
 
+def _lies_in(location: str | None, folder: str) -> bool:
+    """Whether a location is directly in a folder. Spark reports it with scheme and host added."""
+    parent = dirname(urlsplit(location or "").path)
+    return bool(location) and parent.endswith(normpath(urlsplit(folder).path or "/"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -53,7 +64,7 @@ def shared_dir(spark: SparkSession) -> str:
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _checkpoint_dir_lock:
         current = context.getCheckpointDir()
-        if configured and normpath(configured) not in normpath(current or ""):
+        if configured and not _lies_in(current, configured):
             context.setCheckpointDir(configured)
         elif not current and context.master.startswith("local"):
             context.setCheckpointDir(tempfile.mkdtemp(prefix="larderlab-"))
@@ -64,7 +75,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or a new folder in the shared scratch space if the caller names none."""
-    return output_dir.rstrip("/") if output_dir else f"{shared_dir(spark)}/run-{uuid.uuid4().hex}"
+    return str(output_dir or f"{shared_dir(spark)}/run-{uuid.uuid4().hex}").rstrip("/")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -113,8 +124,8 @@ def task_count(spark: SparkSession, rows: int, least_rows: int, waves: int = 1)
 
 def spread(frame: DataFrame, rows: int) -> DataFrame:
     """Deal out a table of about ``rows`` rows if Spark's sizing by bytes would leave cores idle."""
-    tasks = task_count(frame.sparkSession, rows, 10_000)
-    return frame.repartition(tasks) if 1 < tasks and rows < 50_000 * tasks else frame
+    tasks = task_count(frame.sparkSession, rows, _FEW_ROWS)
+    return frame.repartition(tasks) if 1 < tasks and rows < _ENOUGH_ROWS * tasks else frame
 
 
 def side_by_side(

@@ -1,6 +1,6 @@
 """Headed CSV files on storage, read and written with Spark's own CSV source."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -25,14 +25,17 @@ def spans_lines(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, *extras: Column) -> DataFrame:
     """Every field of the files as text, named by their header; absent fields are blank.
 
-    Many tasks can share a file only if no field holds a line break, so that is checked first. In a
-    file with CRLF record ends, Spark reads a CRLF inside a field as LF.
+    Many tasks can share a file only if no field holds a line break, so that is checked first; the
+    rows of a few unsplittable files are dealt out after reading. ``extras`` are added at the scan.
+    In a file with CRLF record ends, Spark reads a CRLF inside a field as LF.
     """
-    reader = spark.read.options(**DIALECT, multiLine=spans_lines(spark, path), enforceSchema=False)
-    return reader.csv(path).fillna("")
+    unsplittable, cores = spans_lines(spark, path), spark.sparkContext.defaultParallelism
+    reader = spark.read.options(**DIALECT, multiLine=unsplittable, enforceSchema=False)
+    text = reader.csv(path).fillna("").select("*", *extras)
+    return text.repartition(cores) if unsplittable and len(text.inputFiles()) < cores else text
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -48,13 +51,13 @@ def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> Data
     Such a row has a ``problem``, its ``file`` and its ``record``. Other columns of the files are
     ignored, and a declared column that they lack is an error.
     """
-    text = read_csv_text(spark, path)
+    text = read_csv_text(spark, path, F.input_file_name().alias("_file"))
     if absent := [name for name in schema.names if name not in text.columns]:
         raise ValueError(f"The header of {path} lacks these columns: {', '.join(absent)}")
     fields, problem = F.col("fields"), F.col("problem")
     record = F.when(problem.isNotNull(), F.to_json(fields))
     return (
-        text.select(F.array(*schema.names).alias("fields"), F.input_file_name().alias("file"))
+        text.select(F.array(*schema.names).alias("fields"), F.col("_file").alias("file"))
         .withColumn("row", typed_record(fields, schema))
         .withColumn("problem", record_problem(fields, F.col("row"), schema))
         .select("row.*", problem, "file", record.alias("record"))

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # A join that turns into a cross product fails the test that plans it.
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, so that a result which depends on the session's zone shows up.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }

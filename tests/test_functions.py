@@ -1,7 +1,12 @@
 """Column expressions on hand-picked edge cases."""
 
+import csv
+import io
+import random
+
 from pyspark.sql import functions as F
 
+from larderlab.functions.csv_text import split_fields, split_records
 from larderlab.functions.labels import recode, threshold_label
 from larderlab.functions.numbers import constant, floor_to_multiple, raise_to_parts, strict_mean
 from larderlab.functions.text import percent_caption, strip_markers
@@ -67,6 +72,21 @@ def test_one_missing_value_voids_a_strict_mean(spark):
     assert dict(means) == {1: 3.0, 2: None, 3: None, 4: None, 5: None}
 
 
+def test_random_csv_splits_into_the_fields_that_were_written(spark):
+    draw, cases = random.Random(11), {}
+    for _ in range(500):
+        pieces = draw.sample(['"', '""', ",", '","', "\n", "\r\n", "\\", " ", "é", "x", ""], 3)
+        rows = [
+            ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(draw.randint(1, 4))]
+            for _ in range(draw.randint(1, 4))
+        ]
+        text, line_end = io.StringIO(), draw.choice(["\n", "\r\n", "\n\n"])
+        quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(rows)
+        cases[text.getvalue().removesuffix(draw.choice(["", line_end]))] = rows
+    check(spark, "text string", F.transform(split_records(F.col("text")), split_fields), cases)
+
+
 def test_a_constant_is_exact_and_is_not_parsed_for_every_row(spark):
     rows = spark.range(1).select(constant([[0.1 + 0.2], [], [-1e-300]], "array<array<double>>"))
     assert rows.first()[0] == [[0.1 + 0.2], [], [-1e-300]]

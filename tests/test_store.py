@@ -59,6 +59,17 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert count == stored.count() == 7
 
 
+@pytest.mark.parametrize(
+    ("current", "moves"),
+    [("hdfs://host:8020/scratch/1f", False), ("file:/tmp/1f", True), (None, True)],
+)
+def test_the_named_folder_replaces_any_other_checkpoint_folder(current, moves):
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: current, setCheckpointDir=chosen.append)
+    shared_dir(SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///scratch/"}))
+    assert chosen == ["hdfs:///scratch/"] * moves
+
+
 def test_a_cluster_without_shared_scratch_space_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
