@@ -48,6 +48,7 @@ OPTIONS = {
     "output_dir": (str, "folder for the tables that the job stores (default: scratch space)"),
     "seed": (int, "seed of all random draws"),
     "files_per_batch": (int, "most input files in one micro-batch"),
+    "fraction": (float, "share of the catalogue to draw for a quick look (default: all of it)"),
     "k": (int, "neighbours per product"),
     "effort": (float, "share of the search radius that is searched; 1 is exact"),
 }

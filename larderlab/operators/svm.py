@@ -71,9 +71,11 @@ class _Machine:
         self.size = self.basis.shape[1] + 1
 
     def similarities(self, points: np.ndarray) -> np.ndarray:
+        """The kernel between each standardised point and each landmark."""
         return self.kernel((points[:, self.axes] - self.mean) * self.factor, self.landmarks)
 
     def scores(self, similarities: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The decision values; the last weight is the intercept."""
         return similarities @ (self.basis @ weights[:-1]) + weights[-1]
 
     def loss_sums(self, block: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -104,6 +106,7 @@ class _Descent:
     settled: bool = False
 
     def advance(self, loss_sums: np.ndarray) -> None:
+        """Accept or shorten the trial, given the ``loss_sums`` over all rows at that point."""
         size = len(self.trial)
         # The intercept is free; its tiny penalty only keeps the system solvable.
         penalty = np.append(np.ones(size - 1), 1e-8)

@@ -10,10 +10,11 @@ from larderlab.operators.forest import forest_predictions
 from larderlab.operators.joins import stack_tagged
 from larderlab.operators.neighbours import knn_predictions
 from larderlab.operators.regression import least_squares
+from larderlab.operators.sampling import sample_exact
 from larderlab.operators.svm import KERNELS, svm_predictions
 from larderlab.operators.task import BinaryTask, train_test_task
 from larderlab.plans import catalogue
-from larderlab.plans.samples import assign_folds
+from larderlab.plans.samples import assign_folds, calorie_folds
 from larderlab.runtime import materialize, materialize_counted, side_by_side
 from larderlab.sources.inputs import Inputs
 
@@ -50,10 +51,16 @@ def compare_classifiers(task: BinaryTask, seed: int) -> DataFrame:
 
 
 def compare_calorie_classifiers(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, fraction: float | None = None
 ) -> DataFrame:
-    """Compare neighbours, support vector machines and forests on the same five folds."""
-    return compare_classifiers(calorie_task(assign_folds(spark, data_dir, seed)), seed)
+    """Compare neighbours, support vector machines and forests on the same five folds.
+
+    All products take part, unless a quick look at a reproducible ``fraction`` is asked for.
+    """
+    curated = catalogue.classified_measures(Inputs(spark, data_dir))
+    if fraction is not None:
+        curated = sample_exact(curated, fraction, "fdc_id", seed)
+    return compare_classifiers(calorie_task(calorie_folds(curated, seed)), seed)
 
 
 def knn_calorie_predictions(

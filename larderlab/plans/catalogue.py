@@ -33,6 +33,9 @@ from larderlab.sources.inputs import Inputs
 CATEGORY = "branded_food_category"
 GROUP = "category_groups_num"
 
+# The product columns that decide whether a product is complete enough for the model table.
+MODEL_DETAILS = tuple(name for name in MODEL_TABLE.names if name in BRANDED_FOOD.names)
+
 
 def clean_labels(products: DataFrame) -> DataFrame:
     """Fill missing brands, ingredients and serving sizes, and strip ingredient headings."""
@@ -115,9 +118,11 @@ def measured_products(inputs: Inputs, *details: str) -> DataFrame:
     return inputs["branded_food"].select("fdc_id", *details).join(means, "fdc_id", "left")
 
 
-def products_with_calories(inputs: Inputs, *details: str) -> DataFrame:
-    """The rows of ``measured_products`` that count toward the median of calories."""
-    return measured_products(inputs, *details).where(F.col("calories").isNotNull())
+def product_calories(inputs: Inputs, *details: str) -> DataFrame:
+    """The products that count toward the median, with their calories. Only energy is scanned."""
+    energy = inputs["nutrient"].where(F.col("name") == NUTRIENT_NAMES["calories"])
+    calories = food_means(inputs["food_nutrient"], energy).select("fdc_id", "calories").dropna()
+    return inputs["branded_food"].select("fdc_id", *details).join(calories, "fdc_id")
 
 
 def curated_measures(inputs: Inputs, *details: str) -> DataFrame:
@@ -127,8 +132,8 @@ def curated_measures(inputs: Inputs, *details: str) -> DataFrame:
 
 def classified_measures(inputs: Inputs, *details: str) -> DataFrame:
     """``curated_measures`` with the calorie class, from a single scan of the measurements."""
-    measured = materialize(products_with_calories(inputs, CATEGORY, *details))
-    return accept(split_at_median(measured), inputs["category_map"])
+    measured = measured_products(inputs, CATEGORY, *details).where(F.isnotnull("calories"))
+    return accept(split_at_median(materialize(measured)), inputs["category_map"])
 
 
 def catalogue_columns(products: DataFrame, category_map: DataFrame) -> DataFrame:
@@ -157,10 +162,12 @@ def model_table(curated: DataFrame) -> DataFrame:
     return complete_rows(curated.select(*MODEL_TABLE.names))
 
 
-MODEL_DETAILS = tuple(name for name in MODEL_TABLE.names if name in BRANDED_FOOD.names)
+def model_rows(coded: DataFrame, food: DataFrame) -> DataFrame:
+    """Those of the plausible products of ``with_groups`` that the model table keeps."""
+    return complete_rows(with_descriptions(coded.where(has_group()), food))
 
 
 def model_products(inputs: Inputs, classified: bool = False) -> DataFrame:
     """The products of the model table with their ids; the calorie class only if asked for."""
     curated = (classified_measures if classified else curated_measures)(inputs, *MODEL_DETAILS)
-    return complete_rows(with_descriptions(curated, inputs["food"]))
+    return model_rows(curated, inputs["food"])

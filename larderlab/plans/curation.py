@@ -77,10 +77,6 @@ def product_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.measured_products(Inputs(spark, data_dir))
 
 
-def _product_calories(inputs: Inputs) -> DataFrame:
-    return materialize(catalogue.products_with_calories(inputs).select("fdc_id", "calories"))
-
-
 def _classes_at(calories: DataFrame, cut_name: str, cut: float | None) -> DataFrame:
     with_cut = calories.withColumn(cut_name, F.lit(cut).cast("double"))
     return catalogue.with_calorie_class(with_cut, cut)
@@ -88,13 +84,13 @@ def _classes_at(calories: DataFrame, cut_name: str, cut: float | None) -> DataFr
 
 def calorie_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every product that has calories LOW or HIGH against their exact median."""
-    calories = _product_calories(Inputs(spark, data_dir))
+    calories = materialize(catalogue.product_calories(Inputs(spark, data_dir)))
     return _classes_at(calories, "median_calories", exact_median(calories, "calories"))
 
 
 def approx_calorie_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label products LOW or HIGH against a sketched median, which needs no sort."""
-    calories = _product_calories(Inputs(spark, data_dir))
+    calories = materialize(catalogue.product_calories(Inputs(spark, data_dir)))
     cut = calories.agg(approx_quantiles("calories", 0.5, MEDIAN_RANK_ERROR)).first()[0]
     return _classes_at(calories, "cut_calories", cut)
 
@@ -107,7 +103,7 @@ def assign_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     category_map = inputs["category_map"]
-    products = catalogue.products_with_calories(inputs, CATEGORY)
+    products = catalogue.product_calories(inputs, CATEGORY)
     categories, found = materialize_counted(distinct_in_order(products, CATEGORY, "fdc_id"))
     listed = category_map.count()
     if found != listed:

@@ -55,9 +55,9 @@ def group_folds(products: DataFrame, seed: int) -> DataFrame:
     return with_folds(materialize(_usable(products)), FOLDS, "fdc_id", seed)
 
 
-def fit_group_bayes(inputs: Inputs) -> DataFrame:
-    """The parameters of naive Bayes with smoothing 1, fitted on all usable products."""
-    return fit_naive_bayes(_usable(catalogue.model_products(inputs)), MACROS, GROUP, [1])
+def fit_group_bayes(products: DataFrame) -> DataFrame:
+    """The parameters of naive Bayes with smoothing 1, from all usable products of a model table."""
+    return fit_naive_bayes(_usable(products), MACROS, GROUP, [1])
 
 
 def _folds(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
@@ -195,7 +195,7 @@ def group_model_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT
 
 def bayes_group_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit multinomial naive Bayes for the food groups and return its parameters."""
-    parameters = fit_group_bayes(Inputs(spark, data_dir))
+    parameters = fit_group_bayes(catalogue.model_products(Inputs(spark, data_dir)))
     return parameters.drop("smoothing").withColumnRenamed("rows", "products")
 
 
@@ -242,8 +242,8 @@ def _suggest_groups(inputs: Inputs, seed: int) -> DataFrame:
     measured = catalogue.measured_products(inputs, catalogue.CATEGORY, *catalogue.MODEL_DETAILS)
     plausible = catalogue.plausible(measured)
     coded = materialize(catalogue.with_groups(plausible, inputs["category_map"]))
-    described = catalogue.with_descriptions(coded.where(catalogue.has_group()), inputs["food"])
-    data = _training_set(_usable(catalogue.complete_rows(described)).withColumn("fold", F.lit(1)))
+    known = _usable(catalogue.model_rows(coded, inputs["food"]))
+    data = _training_set(known.withColumn("fold", F.lit(1)))
     ungrouped = coded.where(~catalogue.has_group()).select("fdc_id", catalogue.CATEGORY, *MACROS)
     if not data.classes():
         return ungrouped.withColumn("predicted", F.lit(0)).limit(0)

@@ -125,9 +125,10 @@ def refresh_catalogue(
     after = refreshed.select("fdc_id", values.alias("new"))
     compared = materialize(before.join(after, "fdc_id", "full"))
     old, new = F.col("old"), F.col("new")
-    changed = broadcast_if_small(compared.where(~old.eqNullSafe(new)).select("fdc_id"))
-    if not changed.isEmpty():
-        table.upsert(refreshed.join(changed, "fdc_id", "left_semi"), compared.where(new.isNull()))
+    changed = compared.where(~old.eqNullSafe(new)).select("fdc_id")
+    if count := changed.count():
+        rows = refreshed.join(broadcast_if_small(changed, count), "fdc_id", "left_semi")
+        table.upsert(rows, deleted_keys=compared.where(new.isNull()))
 
     status = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("kept")
     old_category = old["calories_category"].alias("old_category")

@@ -23,10 +23,9 @@ def _plausible_foods(inputs: Inputs) -> DataFrame:
     return catalogue.plausible(catalogue.food_means(inputs["food_nutrient"], inputs["nutrient"]))
 
 
-def _arriving_with(foods: DataFrame, inputs: Inputs, files_per_batch: int | None) -> DataFrame:
-    """The arriving products that are among ``foods``, with those columns and their mapped group."""
-    arriving = inputs.stream("branded_food", files_per_batch).join(materialize(foods), "fdc_id")
-    return catalogue.with_groups(arriving, inputs["category_map"])
+def _coded(products: DataFrame, foods: DataFrame, inputs: Inputs) -> DataFrame:
+    """The products that are among ``foods``, with those columns and their mapped group."""
+    return catalogue.with_groups(products.join(foods, "fdc_id"), inputs["category_map"])
 
 
 def stream_curate_products(
@@ -37,9 +36,10 @@ def stream_curate_products(
 ) -> DataFrame:
     """Curate products as they arrive, by every rule but the calorie class, which needs them all."""
     inputs = Inputs(spark, data_dir)
-    foods = catalogue.with_descriptions(_plausible_foods(inputs), inputs["food"])
+    foods = materialize(catalogue.with_descriptions(_plausible_foods(inputs), inputs["food"]))
+    arriving = inputs.stream("branded_food", files_per_batch)
     curated = (
-        catalogue.clean_labels(_arriving_with(foods, inputs, files_per_batch))
+        catalogue.clean_labels(_coded(arriving, foods, inputs))
         .where(catalogue.has_group())
         .select("fdc_id", "description", "ingredients", GROUP, "category_groups", *MEASURES)
     )
@@ -54,9 +54,9 @@ def stream_group_shares(
 ) -> DataFrame:
     """Keep the size, share and mean calories of each food group current as products arrive."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    foods = _plausible_foods(inputs).select("fdc_id", "calories")
+    foods = materialize(_plausible_foods(inputs).select("fdc_id", "calories"))
     totals = (
-        _arriving_with(foods, inputs, files_per_batch)
+        _coded(inputs.stream("branded_food", files_per_batch), foods, inputs)
         .where(catalogue.has_group())
         .groupBy("category_groups")
         .agg(F.count("*").alias("products"), F.avg("calories").alias("mean_calories"))
@@ -78,11 +78,13 @@ def stream_score_groups(
     The first run fits and stores a naive Bayes model, and every run scores with the stored one.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    foods = materialize(_plausible_foods(inputs).select("fdc_id", *MACROS))
     model = StoredTable(spark, f"{folder}/models/streaming_bayes")
-    parameters = model.read() if model.exists() else model.replace(fit_group_bayes(inputs))
-    foods = _plausible_foods(inputs).select("fdc_id", *MACROS)
-    arriving = _arriving_with(foods, inputs, files_per_batch).select("fdc_id", GROUP, *MACROS)
-    scored = predict_naive_bayes(arriving, parameters.collect(), MACROS, GROUP).select(
+    if not model.exists():
+        listed = _coded(inputs["branded_food"], foods, inputs)
+        model.replace(fit_group_bayes(catalogue.model_rows(listed, inputs["food"])))
+    arriving = _coded(inputs.stream("branded_food", files_per_batch), foods, inputs)
+    scored = predict_naive_bayes(arriving, model.read().collect(), MACROS, GROUP).select(
         "fdc_id",
         F.col(GROUP).alias("mapped"),
         F.when(has_countable_macros(), F.col("predicted")).alias("predicted"),

@@ -163,6 +163,11 @@ def test_a_single_training_class_is_always_predicted(spark, identical_dir, job,
     assert [row.predicted for row in job(spark, identical_dir).collect()] == ["LOW"] * 12 * settings
 
 
+def test_a_quick_look_compares_all_settings_on_the_drawn_products(spark, identical_dir):
+    found = calorie_models.compare_calorie_classifiers(spark, identical_dir, fraction=0.5).collect()
+    assert [(row.products, row.accuracy) for row in found] == [(6, 1.0)] * 18
+
+
 def test_fewer_products_than_folds_give_no_comparison(spark, tmp_path):
     data_dir = write_tables(tmp_path, identical_products(4))
     assert calorie_models.compare_calorie_classifiers(spark, data_dir).isEmpty()
