@@ -18,7 +18,7 @@ from larderlab.operators.cells import CELL, POINT, build_cells
 from larderlab.operators.joins import join_skewed
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.task import QUERY, QUERY_SCHEMA, BinaryTask
-from larderlab.runtime import materialize, spread
+from larderlab.runtime import materialize, materialize_counted, spread
 
 CELL_ROWS = 1024
 
@@ -80,8 +80,9 @@ def _search(asking: DataFrame, offered: DataFrame, key: str, k: int, effort: flo
         start, POINT, "fold", "positive", F.col(key).cast("long").alias("neighbour_id")
     )
     cells = build_cells(candidates, max(CELL_ROWS, 16 * k), seed=0)
+    queries, count = materialize_counted(asking.select(start, *QUERY).distinct())
     bounded = cells.visit(
-        cells.locate(spread(asking.select(start, *QUERY).distinct(), cells.member_count)),
+        cells.locate(spread(queries, count)),
         lambda asked, members: _bound_radius(asked, members, k),
         f"{QUERY_SCHEMA}, bound double",
     )

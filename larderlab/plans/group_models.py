@@ -16,7 +16,7 @@ from larderlab.operators import evaluation
 from larderlab.operators.bayes import fit_naive_bayes, predict_naive_bayes
 from larderlab.operators.estimators import (
     TrainingSet,
-    classifier_pipeline,
+    fit_pipeline,
     held_out_predictions,
     training_set,
 )
@@ -65,7 +65,7 @@ def _folds(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
 
 
 def _training_set(folded: DataFrame) -> TrainingSet:
-    return training_set(folded, "fdc_id", MACROS, GROUP)
+    return training_set(folded, MACROS, GROUP)
 
 
 def _classifier(family: str, setting: Mapping[str, int], seed: int) -> ProbabilisticClassifier:
@@ -131,8 +131,8 @@ def _tune(folded: DataFrame, families: Iterable[str], folder: str, seed: int) ->
             smoothing = best.parameters["smoothing"]
             stored.replace(fit_naive_bayes(data.rows, MACROS, GROUP, [smoothing]))
         else:
-            pipeline = classifier_pipeline(data, _classifier(best.family, best.parameters, seed))
-            stored.replace_with(pipeline.fit(data.rows).save)
+            model = fit_pipeline(data, _classifier(best.family, best.parameters, seed))
+            stored.replace_with(model.save)
 
     side_by_side(folded.sparkSession, refit, scores.where("is_best").collect())
     return scores
@@ -247,8 +247,7 @@ def _suggest_groups(inputs: Inputs, seed: int) -> DataFrame:
     ungrouped = coded.where(~catalogue.has_group()).select("fdc_id", catalogue.CATEGORY, *MACROS)
     if not data.classes():
         return ungrouped.withColumn("predicted", F.lit(0)).limit(0)
-    pipeline = classifier_pipeline(data, _classifier("forest", SUGGESTING_FOREST, seed))
-    return pipeline.fit(data.rows).transform(ungrouped)
+    return fit_pipeline(data, _classifier("forest", SUGGESTING_FOREST, seed)).transform(ungrouped)
 
 
 def score_ungrouped_products(

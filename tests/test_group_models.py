@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larderlab.nutrition import FOOD_GROUPS, MACROS
 from larderlab.operators import evaluation
-from larderlab.operators.estimators import classifier_pipeline, held_out_predictions, training_set
+from larderlab.operators.estimators import fit_pipeline, held_out_predictions, training_set
 from larderlab.plans import group_models
 from larderlab.plans.curation_sql import PLAUSIBLE_PRODUCTS
 from larderlab.plans.group_models_sql import GROUP_MODEL_FEATURES, TUNE_BAYES
@@ -117,15 +117,28 @@ def test_only_classes_seen_in_training_are_predicted(spark):
     rows = [(i, 1, 7, 90.0 + i) for i in range(6)]
     rows += [(6, 2, 2, 1.0), (7, 2, 5, 50.0), (8, 2, None, 3)]
     table = literal_table(spark, rows, "id int, fold int, code int, x double")
-    data = training_set(table, "id", ["x"], "code")
+    data = training_set(table, ["x"], "code")
     found = held_out_predictions(data, [LogisticRegression(), RandomForestClassifier()]).collect()
     assert len(found) == 16
     assert all(row.predicted in {1: (2, 5), 2: (7,)}[row.fold] for row in found)
-    alone = training_set(table.where("fold = 1"), "id", ["x"], "code")
-    model = classifier_pipeline(alone, RandomForestClassifier()).fit(alone.rows)
+    alone = training_set(table.where("fold = 1"), ["x"], "code")
+    model = fit_pipeline(alone, RandomForestClassifier())
     assert {row.predicted for row in model.transform(table.drop("code")).collect()} == {7}
 
 
+def test_merged_copies_keep_their_weight_and_none_dominates(spark):
+    table = spark.range(60_000).selectExpr(
+        "1 AS fold", "if(id < 20000, 0D, id % 7) AS x", "int(id % 7 + id % 5 > 4) AS label"
+    )
+    data = training_set(table.withColumnRenamed("label", "code"), ["x"], "code")
+    weights = [row.weight for row in data.points.collect()]
+    assert len(weights) < 10_020 and sum(weights) == pytest.approx(60_000) and max(weights) <= 6
+    merged = fit_pipeline(data, LogisticRegression()).stages[-2]
+    vectors = VectorAssembler(inputCols=["x"], outputCol="features").transform(table)
+    plain = LogisticRegression().fit(vectors)
+    assert merged.coefficients[0] == pytest.approx(plain.coefficients[0], rel=1e-4)
+
+
 def test_fewer_products_than_folds_give_no_comparison(spark, tmp_path):
     data_dir = write_tables(tmp_path, identical_products(4))
     assert group_models.compare_group_classifiers(spark, data_dir).isEmpty()
