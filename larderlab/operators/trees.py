@@ -1,6 +1,7 @@
 """The in-task step of the deep forest: grow unpruned trees on one bounded cell, and vote.
 
-An entry is a point that one tree drew. Entries are kept in one array, node after node.
+All trees grow together, a level at a time. An entry is a point that one tree drew, and the entries
+of a level lie in one array, node after node.
 """
 
 from typing import NamedTuple
@@ -21,36 +22,69 @@ class _Splits(NamedTuple):
     positive: np.ndarray
 
 
-def _best_splits(
-    keys: np.ndarray, entry_bits: int, signed_draws: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Per mixed node: the best Gini gain (-1 if none), its position and the draws left of it.
+class _Splitter:
+    """Finds the splits of all nodes of a level with one sort.
 
-    ``keys`` are sorted, and hold node, feature rank and entry from the high bits to the low ones.
-    A best split lies where the class changes, so only the ends of those runs of ties are scored.
+    Its sort key holds the node, the rank of the feature value and the entry, from high bits to low.
     """
-    is_positive = signed_draws > 0
-    changes = np.flatnonzero(is_positive[1:] != is_positive[:-1])
-    runs = (keys[changes] >> entry_bits).repeat(2)
-    runs[1::2] += 1
-    places = keys.searchsorted(runs << entry_bits)
-    borders = np.concatenate([[0], sizes.cumsum()])
-    firsts = 2 * changes.searchsorted(borders)
-    options, firsts = firsts[1:] - firsts[:-1], firsts[:-1]
-
-    def both_sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        running = np.zeros(len(amounts) + 1, np.int64)
-        amounts.cumsum(out=running[1:])
-        at_place, at_border = running[places], running[borders].astype(float)
-        return at_place - at_border[:-1].repeat(options), at_border[1:].repeat(options) - at_place
-
-    (left, right), (left_lead, right_lead) = both_sides(abs(signed_draws)), both_sides(signed_draws)
-    surplus, product = left_lead * right - right_lead * left, left * right
-    gain = np.where(product > 0, surplus * surplus / np.maximum(product, 1), -1)
-    best = np.maximum.reduceat(gain, firsts)
-    tops = np.flatnonzero(gain == best.repeat(options))
-    chosen = tops[tops.searchsorted(firsts)]
-    return best, places[chosen], left[chosen], (left[chosen] + left_lead[chosen]) / 2
+
+    def __init__(self, points: np.ndarray, is_positive: np.ndarray, draws: np.ndarray):
+        self.points = points
+        self.signed_draws = (draws * np.where(is_positive, 1, -1)).ravel()
+        self.entry_bits = draws.size.bit_length()
+        self.node_shift = self.entry_bits + len(points).bit_length()
+        ranks = np.array([np.sort(axis).searchsorted(axis) for axis in points.T])
+        entries = np.arange(draws.size).reshape(draws.shape)
+        self.keys_by_axis = (ranks[:, None] << self.entry_bits | entries).ravel()
+
+    def choose(
+        self, entries: np.ndarray, unsplit: _Splits, axes: np.ndarray
+    ) -> tuple[np.ndarray, _Splits]:
+        """Each node's best split among its axes, and the entries with the left sides first."""
+        best, sizes = unsplit, unsplit.size
+        for axis in axes:
+            ordered, found = self._along(entries, sizes, axis)
+            better = found.gain > best.gain
+            best = _Splits(*(np.where(better, *pair) for pair in zip(found, best, strict=True)))
+            entries = np.where(better.repeat(sizes), ordered, entries)
+        return entries, best
+
+    def _along(
+        self, entries: np.ndarray, sizes: np.ndarray, axis: np.ndarray
+    ) -> tuple[np.ndarray, _Splits]:
+        """Sort each mixed node along its axis, and find its best Gini gain (-1 if it has none)."""
+        keys = self.keys_by_axis[(axis * len(self.signed_draws)).repeat(sizes) + entries]
+        keys |= (np.arange(len(sizes)) << self.node_shift).repeat(sizes)
+        keys.sort()
+        ordered = keys & (2**self.entry_bits - 1)
+        signed = self.signed_draws[ordered]
+
+        # A best split lies where the class changes, so only both ends of those ties are scored.
+        changes = np.flatnonzero(np.diff(signed > 0))
+        ties = (keys[changes] >> self.entry_bits).repeat(2)
+        ties[1::2] += 1
+        places = keys.searchsorted(ties << self.entry_bits)
+        borders = np.concatenate([[0], sizes.cumsum()])
+        firsts = 2 * changes.searchsorted(borders)
+        options, firsts = np.diff(firsts), firsts[:-1]
+
+        def both_sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            running = np.zeros(len(amounts) + 1, np.int64)
+            amounts.cumsum(out=running[1:])
+            here, ends = running[places], running[borders].astype(float)
+            return here - ends[:-1].repeat(options), ends[1:].repeat(options) - here
+
+        (left, right), (left_lead, right_lead) = both_sides(abs(signed)), both_sides(signed)
+        surplus, product = left_lead * right - right_lead * left, left * right
+        gain = np.where(product > 0, surplus * surplus / np.maximum(product, 1), -1)
+        best = np.maximum.reduceat(gain, firsts)
+        tops = np.flatnonzero(gain == best.repeat(options))
+        chosen = tops[tops.searchsorted(firsts)]
+
+        place, drawn = places[chosen], left[chosen]
+        beside = ordered.take([place - 1, place], mode="clip") % len(self.points)
+        cut, positive = self.points[beside, axis].mean(axis=0), (drawn + left_lead[chosen]) / 2
+        return ordered, _Splits(best, axis, cut, place - borders[:-1], drawn, positive)
 
 
 def count_votes(
@@ -63,16 +97,11 @@ def count_votes(
 ) -> np.ndarray:
     """For each query, how many trees call it positive; ``draws`` is a bootstrap sample per tree.
 
-    Each split tries ``tried`` random features. All trees grow together, a level at a time. The
-    queries travel down with them, so a branch that no query reaches is never grown.
+    Each split tries ``tried`` random features. The queries travel down as the trees grow, so a
+    branch that no query reaches is never grown.
     """
-    trees, width = len(draws), points.shape[1]
-    signed_draws = (draws * np.where(is_positive, 1, -1)).ravel()
-    entries, entry_bits = np.flatnonzero(draws > 0), draws.size.bit_length()
-    ranks = np.array([np.sort(axis).searchsorted(axis) for axis in points.T]) << entry_bits
-    ranked_entries = (ranks[:, None] | np.arange(draws.size).reshape(draws.shape)).ravel()
-    node_shift = entry_bits + len(points).bit_length()
-
+    splitter, trees, width = _Splitter(points, is_positive, draws), len(draws), points.shape[1]
+    entries = np.flatnonzero(draws > 0)
     sizes, drawn, positive = (draws > 0).sum(1), draws.sum(1), draws.sum(1, where=is_positive)
     verdict = np.full(trees, 2 * is_positive.sum() >= len(points))
     at_node, query = np.arange(trees).repeat(len(queries)), np.tile(np.arange(len(queries)), trees)
@@ -81,31 +110,21 @@ def count_votes(
         # A tied or empty node keeps the verdict of its parent.
         verdict = np.where(2 * positive == drawn, verdict, 2 * positive > drawn)
         visited = np.zeros(len(sizes), bool)
-        visited[at_node] = depth < MAX_DEPTH
-        growing = visited & (0 < positive) & (positive < drawn)
+        visited[at_node] = True
+        growing = visited & (0 < positive) & (positive < drawn) & (depth < MAX_DEPTH)
         votes += np.bincount(query[(verdict & ~growing)[at_node]], minlength=len(queries))
         if not growing.any():
             break
+
         waiting = np.flatnonzero(growing[at_node])
         at_node, query = (growing.cumsum() - 1)[at_node[waiting]], query[waiting]
         entries = entries[growing.repeat(sizes)]
         sizes, drawn, positive = sizes[growing], drawn[growing], positive[growing]
-        node_keys = (np.arange(len(sizes)) << node_shift).repeat(sizes)
-        starts = sizes.cumsum() - sizes
 
         # A node whose features offer no split passes on whole, and tries others on the next level.
-        best = _Splits(-1, 0, np.inf, sizes, drawn, positive)
-        for axis in random.random((len(sizes), width)).argsort().T[:tried]:
-            keys = ranked_entries[(axis * draws.size).repeat(sizes) + entries]
-            keys |= node_keys
-            keys.sort()
-            ordered = keys & (2**entry_bits - 1)
-            gain, place, *left = _best_splits(keys, entry_bits, signed_draws[ordered], sizes)
-            beside = ordered.take([place - 1, place], mode="clip") % len(points)
-            found = gain, axis, points[beside, axis].mean(axis=0), place - starts, *left
-            better = gain > best.gain
-            best = _Splits(*(np.where(better, *pair) for pair in zip(found, best, strict=True)))
-            entries = np.where(better.repeat(sizes), ordered, entries)
+        unsplit = _Splits(-1, 0, np.inf, sizes, drawn, positive)
+        axes = random.random((len(sizes), width)).argsort().T[:tried]
+        entries, best = splitter.choose(entries, unsplit, axes)
 
         goes_right = queries.take(query * width + best.axis[at_node]) > best.cut[at_node]
         at_node, verdict = 2 * at_node + goes_right, verdict[growing].repeat(2)
