@@ -82,3 +82,11 @@ def as_if_large(monkeypatch):
     }
     for name, bound in bounds.items():
         monkeypatch.setattr(f"larderlab.{name}", bound)
+
+
+@pytest.fixture
+def without_automatic_broadcasts(spark):
+    """Plan joins as Spark would if no table looked small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -70,10 +70,12 @@ def test_silhouettes_of_special_cases(spark, rows, expected):
         with_silhouettes(points, axes, summaries, {"s": "cosine"})
 
 
-def test_partial_sums_merge_in_a_tree(spark, as_if_large):
+def test_partial_sums_merge_in_a_tree_and_survive_a_lost_cache(spark, as_if_large):
     table = spark.range(0, 1000, 1, 7).where("id >= 200").selectExpr("id", "1 AS one")
     with block_sums(table, block_rows=64) as total:
-        assert total(lambda block: block.sum(axis=0)).tolist() == [sum(range(200, 1000)), 800]
+        for _ in range(2):
+            assert total(lambda block: block.sum(axis=0)).tolist() == [sum(range(200, 1000)), 800]
+            spark.catalog.clearCache()
 
 
 def test_ties_go_to_the_first_centre_and_an_empty_centre_stays(spark):

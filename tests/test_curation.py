@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from larderlab.plans import curation, profile, quality
 from larderlab.sources.store import StoredTable
 from tests.support import assert_same_rows, plan_of
@@ -56,13 +54,6 @@ def test_a_code_list_of_the_wrong_length_is_reported(spark, ten_dir, caplog):
     assert "8 codes, but the products have 5 categories" in caplog.text
 
 
-@pytest.fixture
-def without_automatic_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_six_means_take_one_narrow_filtered_scan(spark, small_dir, without_automatic_broadcasts):
     plan = plan_of(curation.product_nutrients(spark, small_dir))
     assert sorted(re.findall(r"ReadSchema: (\S+)", plan)) == [
