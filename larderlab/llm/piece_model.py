@@ -119,15 +119,13 @@ class Normaliser:
         if self.escapes_spaces:
             space, result = SPACE_MARK, result.replace(b" ", SPACE_MARK)
             origin = np.repeat(origin, 1 + (len(space) - 1) * (replaced == _SPACE))
-        origin, end = np.append(origin, len(text)), len(result)
+        opening = space * (self._dummy and not self._suffix)
+        closing = space * (self._dummy and self._suffix)
+        origin = np.concatenate([starts[:1].repeat(len(opening)), origin, [len(text)]])
+        result, end = opening + result, len(origin) - 1
         while self._squeeze and result.endswith(space, 0, end):
             end -= len(space)
-        result, origin = result[:end], origin[: end + 1]
-        if not self._dummy:
-            return result, origin
-        if self._suffix:
-            return result + space, np.append(origin, [origin[-1]] * len(space))
-        return space + result, np.append([starts[0]] * len(space), origin)
+        return result[:end] + closing, np.append(origin[:end], origin[end].repeat(len(closing) + 1))
 
     def _replace(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each longest prefix starts, the size of what replaces it, and all those bytes."""
