@@ -19,6 +19,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_LEFT_OPEN = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _SIMPLY_QUOTED = r'\A"[^",]*+"(?:,"[^",]*+")*+\z'
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -35,6 +36,12 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(line: Column, starts_inside: bool) -> Column:
+    """True if a quoted field runs on past the end of a line, which may start inside such a field."""
+    reopened = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), reopened.rlike(_LEFT_OPEN)).otherwise(starts_inside)
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,6 +1,6 @@
 """Find the types of text columns from all of their values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +34,13 @@ def infer_types(values: DataFrame, keys: Sequence[str], text: Column) -> DataFra
     return values.groupBy(*keys).agg(widest.alias("inferred_type"), present.alias("present"))
 
 
-def infer_schema(table: DataFrame) -> StructType:
-    """The schema that suits a table of text columns. A column without values stays text."""
-    values = table.select(F.posexplode(F.array("*")).alias("place", "text"))
-    inferred = infer_types(values, ["place"], F.col("text")).select("place", "inferred_type")
-    kinds = {place: INFERRED_TYPES[name] for place, name in inferred.collect()}
-    return StructType(
-        [StructField(name, kinds.get(i, StringType())) for i, name in enumerate(table.columns)]
-    )
+def infer_columns(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """The inferred type of each named column, from the arrays of text in ``fields``."""
+    values = records.select(F.posexplode("fields").alias("place", "text"))
+    found = dict(infer_types(values, ["place"], F.col("text")).drop("present").collect())
+    return {name: found.get(place, "empty") for place, name in enumerate(names)}
+
+
+def schema_of(inferred: Mapping[str, str]) -> StructType:
+    """The schema that holds columns of these inferred types. One without values is text."""
+    return StructType([StructField(name, INFERRED_TYPES[kind]) for name, kind in inferred.items()])

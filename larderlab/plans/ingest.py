@@ -1,6 +1,10 @@
 """Jobs that load a release from raw CSV, setting aside whatever cannot be read."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Collection, Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -14,13 +18,22 @@ from larderlab.plans import catalogue
 from larderlab.runtime import materialize, materialize_split, output_folder, side_by_side
 from larderlab.schemas import INPUT_TABLES, RELEASE_TABLES
 from larderlab.sources import release
-from larderlab.sources.csv_files import read_csv_checked
+from larderlab.sources.csv_files import read_csv_checked, read_csv_inferred
+from larderlab.sources.csv_splits import CsvFiles
+from larderlab.sources.folders import Folder
 from larderlab.sources.inputs import Inputs
-from larderlab.sources.store import publish
+from larderlab.sources.literals import literal_table
+from larderlab.sources.store import FAULT, StoredTable, publish
 
 QUARANTINE = "quarantine"
 FOLDER_TABLES = (*RELEASE_TABLES, "category_map")
 
+_FAULT_COLUMNS = "table_name string, file string, problem string, record string"
+_PROFILE_COLUMNS = """
+    table_name string, column_name string, column_position int, inferred_type string,
+    row_count long, null_count long, text_chars long, lowest double, highest double
+"""
+
 
 def _set_aside_faults(parsed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Parse once and store the quarantine; returns the rows by ``destination``, and that table."""
@@ -69,24 +82,90 @@ def load_release(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def _store_together(
+    spark: SparkSession, tables: Mapping[str, DataFrame], usable: Collection[str], folder: str
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Store the sound rows of the ``usable`` tables and the faults of all; returns both as stored.
+
+    Each table is parsed and written once, split by outcome, and its sound part is then moved into
+    place. Nothing is moved before all are written, so a failed read replaces none of them.
+    """
+    staging = f"{folder}/_loading/{uuid.uuid4().hex}"
+
+    def stage(name: str) -> DataFrame:
+        outcomes = tables[name].withColumn("sound", F.isnull(FAULT))
+        outcomes.write.partitionBy("sound").parquet(f"{staging}/{name}")
+        staged = spark.read.schema(outcomes.schema).parquet(f"{staging}/{name}")
+        return staged.where(~F.col("sound")).select(F.lit(name).alias("table_name"), f"{FAULT}.*")
+
+    def commit(name: str) -> DataFrame:
+        table, staged = StoredTable(spark, f"{folder}/{name}"), Folder(spark, f"{staging}/{name}")
+        if not staged.has("sound=true"):
+            return table.replace(tables[name].drop(FAULT).limit(0))
+        table.replace_with(partial(staged.move, "sound=true"))
+        return table.read()
+
+    faults = stack([literal_table(spark, [], _FAULT_COLUMNS), *side_by_side(spark, stage, tables)])
+    quarantine = publish(faults, folder, QUARANTINE)
+    return {name: commit(name) for name in usable}, quarantine
+
+
 def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a release that lies in ``<table>.csv`` files or folders, with its category map.
 
-    The output folder can then serve as the data folder of every other batch job.
+    Every record is either loaded or quarantined; so are all those of a file without the table's
+    columns. The output folder can then serve as the data folder of every other job.
     """
-    folder, is_rejected = output_folder(spark, output_dir), F.isnotnull("problem")
-
-    def load(name: str) -> DataFrame:
-        schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.csv"
-        parsed = materialize(read_csv_checked(spark, path, schema))
-        publish(parsed.where(~is_rejected).select(*schema.names), folder, name)
-        return parsed.select(F.lit(name).alias("table_name"), "file", "problem", "record")
-
-    outcomes = stack(side_by_side(spark, load, FOLDER_TABLES))
-    publish(outcomes.where(is_rejected), folder, QUARANTINE)
-    return outcomes.groupBy("table_name").agg(
-        F.count_if(~is_rejected).alias("loaded"), F.count_if(is_rejected).alias("rejected")
-    )
+
+    def read(name: str) -> tuple[str, DataFrame]:
+        return name, read_csv_checked(spark, f"{data_dir}/{name}.csv", INPUT_TABLES[name])
+
+    tables = dict(side_by_side(spark, read, FOLDER_TABLES))
+    stored, quarantine = _store_together(spark, tables, tables, output_folder(spark, output_dir))
+    loaded = {name: rows.agg(F.count("*").alias("loaded")) for name, rows in stored.items()}
+    rejected = count_by(quarantine, ["table_name"], "rejected")
+    return stack_tagged(loaded, "table_name").join(rejected, "table_name", "left").fillna(0)
+
+
+def _profile_columns(name: str, rows: DataFrame, inferred: Mapping[str, str]) -> DataFrame:
+    def profile(position: int, column: str) -> Column:
+        kind = inferred[column]
+        number = (F.col(column) if kind in ("bigint", "double") else F.lit(None)).cast("double")
+        return F.struct(
+            *map(F.lit, (name, column, position, kind)),
+            F.count("*"),
+            F.count_if(F.isnull(column)),
+            F.sum(F.length(column)) if kind == "string" else F.lit(0).cast("long"),
+            F.min(number),
+            F.max(number),
+        )
+
+    profiles = F.array(*(profile(*column) for column in enumerate(inferred, start=1)))
+    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+
+
+def load_csv_inferred(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store ``<table>.csv`` files in the types that all their values allow, and describe the columns.
+
+    No record is rejected for its values. A file whose header is not exactly its table's is
+    quarantined, and a table without any other file is not written.
+    """
+    present = [name for name in FOLDER_TABLES if Folder(spark, data_dir).has(f"{name}.csv")]
+    tables, inferred = {}, {}
+
+    def read(name: str) -> None:
+        files, names = CsvFiles(spark, f"{data_dir}/{name}.csv"), tuple(INPUT_TABLES[name].names)
+        tables[name], types = read_csv_inferred(files, names)
+        if names in files.headers.values():
+            inferred[name] = types
+
+    side_by_side(spark, read, present)
+    stored, _ = _store_together(spark, tables, sorted(inferred), output_folder(spark, output_dir))
+    nothing = literal_table(spark, [], _PROFILE_COLUMNS)
+    profiles = (_profile_columns(name, rows, inferred[name]) for name, rows in stored.items())
+    return stack([nothing, *(profile.toDF(*nothing.columns) for profile in profiles)])
 
 
 def read_product_csv(

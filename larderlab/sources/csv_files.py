@@ -1,13 +1,21 @@
-"""Headed CSV files on storage, read and written with Spark's own CSV source."""
+"""Headed CSV files on storage: read without losing a record, and written by Spark's CSV source."""
+
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from larderlab.functions.csv_text import record_problem, typed_record
+from larderlab.functions.csv_text import field_text, record_problem, split_fields, typed_record
+from larderlab.functions.numbers import constant
 from larderlab.operators.cleaning import fill_missing
-from larderlab.operators.inference import infer_schema
-from larderlab.sources.store import StoredTable
+from larderlab.operators.inference import infer_columns, schema_of
+from larderlab.sources.csv_splits import CsvFiles
+from larderlab.sources.release import BAD_HEADER
+from larderlab.sources.store import FAULT, StoredTable
+
+UNCLOSED_QUOTE = "unclosed_quote"
 
 # Inner quotes are doubled, a backslash is an ordinary character, and outer spaces are data.
 DIALECT = {
@@ -18,50 +26,70 @@ DIALECT = {
 }
 
 
-def spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field of the files runs over a line end, which leaves a quote unpaired."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _read_fields(files: CsvFiles, names: Sequence[str], exact: bool) -> DataFrame:
+    """Every record with the ``fields`` of these columns as text, or else with a ``problem``.
+
+    A header must be ``exact``, or else have the names in any order and among any others.
+    """
+    places = {
+        file: tuple(map(header.index, names))
+        for file, header in files.headers.items()
+        if (header == tuple(names) if exact else set(names) <= set(header))
+    }
+    layouts = sorted(set(places.values()))
+    records = files.records({file: layouts.index(own) for file, own in places.items()})
+    fields = split_fields(F.col("record"))
+    if any(layout != tuple(range(len(names))) for layout in layouts):
+        own = constant(layouts, "array<array<int>>")[F.col("layout")]
+
+        def reordered(found: Column) -> Column:
+            return F.transform(own, lambda place: field_text(found, place))
+
+        # Going through a lambda splits a record once, and not once for each of its fields.
+        fields = F.transform(F.array(fields), reordered)[0]
+    problem = F.when(F.isnull("layout"), BAD_HEADER).when(~F.col("closed"), UNCLOSED_QUOTE)
+    return records.withColumns({"problem": problem, "fields": F.when(problem.isNull(), fields)})
+
+
+def _typed(records: DataFrame, schema: StructType, problem: Column) -> DataFrame:
+    fault = F.when(F.isnotnull("problem"), F.struct("file", "problem", "record"))
+    return (
+        records.withColumn("row", typed_record(F.col("fields"), schema))
+        .withColumn("problem", F.coalesce("problem", problem))
+        .select("row.*", fault.alias(FAULT))
+    )
 
 
-def read_csv_text(spark: SparkSession, path: str, *extras: Column) -> DataFrame:
-    """Every field of the files as text, named by their header; absent fields are blank.
+def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A row per record with the declared columns, which are found by name in each file's header.
 
-    Many tasks can share a file only if no field holds a line break, so that is checked first; the
-    rows of a few unsplittable files are dealt out after reading. ``extras`` are added at the scan.
-    In a file with CRLF record ends, Spark reads a CRLF inside a field as LF.
+    An unusable row has a ``FAULT`` with its ``file``, ``problem`` and ``record``. That is so for
+    every record of a file that lacks a declared column.
     """
-    unsplittable, cores = spans_lines(spark, path), spark.sparkContext.defaultParallelism
-    reader = spark.read.options(**DIALECT, multiLine=unsplittable, enforceSchema=False)
-    text = reader.csv(path).fillna("").select("*", *extras)
-    return text.repartition(cores) if unsplittable and len(text.inputFiles()) < cores else text
+    records = _read_fields(CsvFiles(spark, path), schema.names, exact=False)
+    return _typed(records, schema, record_problem(F.col("fields"), F.col("row"), schema))
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read files with the types that all their values allow. ``NA`` is null; blank text stays."""
-    text = read_csv_text(spark, path)
-    typed = typed_record(F.col("fields"), infer_schema(text))
-    return text.select(F.array("*").alias("fields")).select(typed.alias("row")).select("row.*")
+def read_csv_inferred(files: CsvFiles, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """A row per record, in the types that all values allow; and those inferred types.
 
+    The records of a file whose header is not exactly ``names`` decide nothing, and have a
+    ``FAULT``. ``NA`` is null, and so is a blank unless its column has other text.
+    """
+    records = _read_fields(files, names, exact=True)
+    inferred = infer_columns(records, names)
+    nothing = F.lit(None).cast("string")
+    empty = {name: nothing for name, kind in inferred.items() if kind == "empty"}
+    return _typed(records, schema_of(inferred), nothing).withColumns(empty), inferred
 
-def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the declared columns, found by name in the header, and say which rows are unusable.
 
-    Such a row has a ``problem``, its ``file`` and its ``record``. Other columns of the files are
-    ignored, and a declared column that they lack is an error.
-    """
-    text = read_csv_text(spark, path, F.input_file_name().alias("_file"))
-    if absent := [name for name in schema.names if name not in text.columns]:
-        raise ValueError(f"The header of {path} lacks these columns: {', '.join(absent)}")
-    fields, problem = F.col("fields"), F.col("problem")
-    record = F.when(problem.isNotNull(), F.to_json(fields))
-    return (
-        text.select(F.array(*schema.names).alias("fields"), F.col("_file").alias("file"))
-        .withColumn("row", typed_record(fields, schema))
-        .withColumn("problem", record_problem(fields, F.col("row"), schema))
-        .select("row.*", problem, "file", record.alias("record"))
-    )
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that share a header, with inferred types. A record with a fault fails the job."""
+    files = CsvFiles(spark, path)
+    if not files.headers:
+        raise ValueError(f"No file at {path} has a header")
+    rows, _ = read_csv_inferred(files, Counter(files.headers.values()).most_common(1)[0][0])
+    return rows.where(F.assert_true(F.isnull(FAULT), F.to_json(FAULT)).isNull()).drop(FAULT)
 
 
 def export_csv(rows: DataFrame, path: str, tag: str = "") -> str:

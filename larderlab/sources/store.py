@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larderlab.sources.folders import Folder
 from larderlab.sources.literals import literal_table
 
 # Change sets that may pile up before they are folded into a new full copy.
 MOST_CHANGE_SETS = 32
 
+# Why a record could not be loaded. A table that is written with its rejects keeps it, all null.
+FAULT = "_fault"
+
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
 _VERSION, _DELETED = "_version", "_deleted"
 _MARKER = "_COMMITTED"
@@ -43,8 +47,7 @@ class StoredTable:
         self.path = path
         self.key = key
         self._schema: StructType | None = None
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folder = Folder(spark, path)
 
     def version(self) -> int:
         """The number of finished writes."""
@@ -62,13 +65,16 @@ class StoredTable:
         """The folder of the latest full copy, which any tool can read directly."""
         return self._existing_commits()[0].folder
 
+    def additions(self) -> list[str]:
+        """The names of the folders whose files, taken together, are the table; oldest first."""
+        commits = self._existing_commits()
+        if any(commit.kind == _CHANGED for commit in commits):
+            raise ValueError(f"{self.path} has rows that were changed by key")
+        return [commit.folder.rpartition("/")[2] for commit in commits]
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not alter the returned DataFrame."""
-        commits = self._existing_commits()
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(commit.folder for commit in commits if commit.kind != _CHANGED))
-        change_sets = [commit.folder for commit in commits if commit.kind == _CHANGED]
-        return self._with_changes(rows, change_sets) if change_sets else rows
+        return self._rows_in(lambda folder: [folder])
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or no rows if nothing has been written yet."""
@@ -76,7 +82,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.replace_with(rows.write.parquet, tag)
+        self.replace_with(self._writer(rows), tag)
         self._schema = rows.schema
         return self.read()
 
@@ -88,9 +94,8 @@ class StoredTable:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError("A table with a key takes new rows through upsert")
-        self._commit(_ADDED if self.exists() else _FULL, rows.write.parquet)
+        self._commit(_ADDED if self.exists() else _FULL, self._writer(rows))
         self._schema = rows.schema
-        self._compact_when_due()
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove ``deleted_keys``, writing only these changes."""
@@ -101,12 +106,25 @@ class StoredTable:
             return
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted_keys is not None:
-            removals = deleted_keys.select(self.key, F.lit(True).alias(_DELETED))
+            known = [name for name in deleted_keys.columns if name in rows.columns]
+            removals = deleted_keys.select(*known, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(_CHANGED, changes.withColumn(_VERSION, F.lit(self.version())).write.parquet)
-        self._compact_when_due()
+        self._commit(_CHANGED, self._writer(changes.withColumn(_VERSION, F.lit(self.version()))))
+        if len(self._commits()) > MOST_CHANGE_SETS:
+            self.replace(self.read())
 
-    def _with_changes(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        return rows.write.parquet
+
+    def _rows_in(self, parts: Callable[[str], list[str]]) -> DataFrame:
+        """The current rows in the given ``parts`` of each write's folder."""
+        commits = self._existing_commits()
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        added = (part for each in commits if each.kind != _CHANGED for part in parts(each.folder))
+        rows = reader.parquet(*added).drop(FAULT)
+        folders = [part for each in commits if each.kind == _CHANGED for part in parts(each.folder)]
+        if not folders:
+            return rows
         if not self.key:
             raise ValueError(f"{self.path} is updated by key; name the key to read it")
         schema = StructType(list(rows.schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
@@ -117,16 +135,12 @@ class StoredTable:
         untouched = rows.join(changes, self.key, "left_anti").select(*rows.columns)
         return untouched.unionByName(changes.where(~F.col(_DELETED)).select(*rows.columns))
 
-    def _compact_when_due(self) -> None:
-        if len(self._commits()) > MOST_CHANGE_SETS:
-            self.replace(self.read())
-
     def _commit(self, kind: str, write: Callable[[str], None], tag: str = "") -> str:
         # The random part keeps a retry out of the folder that a stopped attempt left behind.
         name = f"{self.version() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/{name}-{tag}" if tag else f"{self.path}/{name}"
-        write(folder)
-        self._files.create(self._hadoop_path(f"{folder}/{_MARKER}")).close()
+        name = f"{name}-{tag}" if tag else name
+        write(folder := f"{self.path}/{name}")
+        self._folder.mark(f"{name}/{_MARKER}")
         _log.info("Stored %s", folder)
         return folder
 
@@ -138,12 +152,10 @@ class StoredTable:
 
     def _commits(self) -> list[_Commit]:
         """The latest finished full write and the finished writes after it, oldest first."""
-        root = self._hadoop_path(self.path)
-        entries = self._files.listStatus(root) if self._files.exists(root) else []
         commits = []
-        for name in sorted((entry.getPath().getName() for entry in entries), reverse=True):
+        for name in reversed(self._folder.names()):
             parts = re.fullmatch(r"(\d+)-([a-z]+)-\w+-?(.*)", name)
-            if parts and self._files.exists(self._hadoop_path(f"{self.path}/{name}/{_MARKER}")):
+            if parts and self._folder.has(f"{name}/{_MARKER}"):
                 commits.append(_Commit(int(parts[1]), parts[2], parts[3], f"{self.path}/{name}"))
                 if parts[2] == _FULL:
                     break

@@ -2,25 +2,22 @@
 
 import csv
 import io
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from larderlab.plans import curation, ingest
 from larderlab.plans.curation_sql import CURATE_CATALOGUE
 from larderlab.schemas import INPUT_TABLES, RELEASE_TABLES
-from larderlab.sources.csv_files import (
-    export_csv,
-    read_csv,
-    read_csv_checked,
-    read_export,
-    spans_lines,
-)
+from larderlab.sources.csv_files import export_csv, read_csv, read_csv_checked, read_export
 from larderlab.sources.literals import literal_table
-from larderlab.sources.store import StoredTable
-from larderlab.streaming.measurements import stream_csv_measurements
+from larderlab.sources.store import FAULT, StoredTable
+from larderlab.streaming.final_results_sql import STREAM_PRODUCT_NUTRIENTS
+from larderlab.streaming.measurements import stream_csv_measurements, stream_product_nutrients
 from tests.catalogues import AWKWARD_TEXT, ENERGY, NUTRIENTS, product, ten_products
 from tests.support import add_file, assert_matches_sql, assert_same_rows, run_sql, write_tables
 
@@ -231,7 +228,10 @@ def test_a_folder_of_csv_files_becomes_a_data_folder(spark, ten_dir, tmp_path):
     amount, number = sorted(StoredTable(spark, f"{loaded_dir}/quarantine").read().collect())
     assert amount.file.endswith("food_nutrient.csv") and "trace" in amount.record
     assert number.problem == "unreadable_nutrient_nbr" and "nan" in number.record
+    assert all(row.loaded + row.rejected == len(tables[row.table_name]) for row in report)
     assert_matches_sql(curation.curate_catalogue(spark, loaded_dir), ten_dir, CURATE_CATALOGUE)
+    streamed = stream_product_nutrients(spark, loaded_dir)
+    assert_matches_sql(streamed, ten_dir, STREAM_PRODUCT_NUTRIENTS)
 
 
 def test_read_csv_infers_types_and_tells_blank_from_missing(spark, tmp_path):
@@ -241,8 +241,36 @@ def test_read_csv_infers_types_and_tells_blank_from_missing(spark, tmp_path):
     assert rows.dtypes == [("id", "bigint"), ("size", "double"), ("note", "string")]
     notes = ["", "", None, 'a "b", c', "two\nlines\\"]
     assert_same_rows(rows.collect(), zip(range(1, 6), [2.0, None, None, 1.5, 3.0], notes))
-    with pytest.raises(ValueError, match="lacks these columns: name"):
-        read_csv_checked(spark, str(path), INPUT_TABLES["measure_unit"])
+    (tmp_path / "other.csv").write_text("another,header\n")
+    with pytest.raises(PySparkException, match="bad_header"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_inferred_tables_are_stored_beside_a_failed_download(spark, tmp_path):
+    files = {
+        "measure_unit.csv/1": as_csv("measure_unit", [("007", "007"), ("", "")]),
+        "measure_unit.csv/2": as_csv("measure_unit", [(" 2.5 ", "é\r\n"), ("NA", "NA")]),
+        "measure_unit.csv/3": '<html>\n<p class="error>Not found\n',
+        "nutrient.csv/1": as_csv("nutrient", [(1, "", "NA")]),
+        "food.csv/1": "name,id\ncup,1\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+    for _ in range(2):
+        found = ingest.load_csv_inferred(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    empty = enumerate(INPUT_TABLES["nutrient"].names[1:], start=2)
+    expected = [
+        ("measure_unit", "id", 1, "double", 4, 2, 0, 2.5, 7.0),
+        ("measure_unit", "name", 2, "string", 4, 1, 6, None, None),
+        ("nutrient", "id", 1, "bigint", 1, 0, 0, 1.0, 1.0),
+        *(("nutrient", name, position, "empty", 1, 1, 0, None, None) for position, name in empty),
+    ]
+    assert_same_rows(found, expected)
+    units = StoredTable(spark, f"{tmp_path}/out/measure_unit").read().collect()
+    assert_same_rows(units, [(7.0, "007"), (None, ""), (2.5, "é\r\n"), (None, None)])
+    quarantine = StoredTable(spark, f"{tmp_path}/out/quarantine").read().collect()
+    assert Counter(row.table_name for row in quarantine) == {"measure_unit": 2, "food": 2}
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -252,14 +280,42 @@ def test_files_on_storage_keep_awkward_text(spark, tmp_path, line_end, quoting):
     content = as_csv("measure_unit", rows, lineterminator=line_end, quoting=quoting)
     path.write_bytes(content.encode())
     found = read_csv_checked(spark, str(path), INPUT_TABLES["measure_unit"]).select("id", "name")
-    read_as = {"NA": None, f"two{line_end}lines": "two\nlines"}
-    assert sorted(found.collect()) == [(i, read_as.get(text, text)) for i, text in rows]
-
-
-def test_only_files_with_line_breaks_in_fields_are_read_unsplit(spark, tmp_path):
-    for name, text in (("flat", 'a "b", c'), ("tall", 'a "b"\nc')):
-        (tmp_path / name).write_text(as_csv("measure_unit", [(1, text), (2, "")]))
-        assert spans_lines(spark, str(tmp_path / name)) == (name == "tall")
+    assert sorted(found.collect()) == [(i, None if text == "NA" else text) for i, text in rows]
+
+
+@pytest.fixture(params=[61, 10**6])
+def split_bytes(spark, request):
+    """Read files in splits of so many bytes, and hand Python a few lines at a time."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": request.param,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield request.param
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_many_tasks_read_one_file_as_python_does(spark, tmp_path, split_bytes):
+    draw, signs = random.Random(2), ['"', '""', ",", "\n", "\r\n", "\n\n", "7,x", "é"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(9))) for _ in range(80)]
+    quoted = [f'"{text.replace(signs[0], signs[1])}"' for text in [*texts, "1,a\n" * 60]]
+    fields = draw.sample([*quoted, '5" disc', "plain", ""], len(quoted) + 3)
+    lines = (f"{i},{field}" + draw.choice(signs[3:6]) for i, field in enumerate(fields))
+    content = "\nid,name\r\n" + "".join(lines)
+    (tmp_path / "whole").write_bytes(content.encode())
+    (tmp_path / "turned").write_text('note,name,id\n"a\nb",cup,-1\n')
+    (tmp_path / "cut_off").write_text('id,name\n-2,cup\n-3,"never closed\n' + "-4,cup\n" * 20)
+    (tmp_path / "failed").write_text("Service unavailable\n")
+
+    rows = read_csv_checked(spark, str(tmp_path), INPUT_TABLES["measure_unit"])
+    assert rows.rdd.getNumPartitions() >= len(content) // split_bytes
+    found, (_, *records) = rows.collect(), filter(None, csv.reader(io.StringIO(content, newline="")))
+    expected = [(-2, "cup"), (-1, "cup"), *((int(key), name) for key, name in records)]
+    assert sorted(row[:2] for row in found if not row[FAULT]) == expected
+    problems = Counter(row[FAULT].problem for row in found if row[FAULT])
+    assert problems == {"unclosed_quote": 21, "bad_header": 1}
 
 
 def test_an_export_survives_the_trip_and_replaces_the_one_before(spark, tmp_path):
