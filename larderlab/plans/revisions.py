@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderlab.nutrition import MEASURES
-from larderlab.operators.joins import broadcast_if_small
+from larderlab.operators.joins import broadcast_if_small, join_skewed
 from larderlab.plans import catalogue
 from larderlab.runtime import materialize, materialize_counted, output_folder, side_by_side
 from larderlab.sources.inputs import Inputs
+from larderlab.sources.shards import ShardedTable
 from larderlab.sources.store import StoredTable
 
 _READING = ("id", "fdc_id", "nutrient_id", "amount")
@@ -49,42 +50,63 @@ def _standing(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("withdrawn"))
 
 
+def _filed(readings: DataFrame) -> DataFrame:
+    """Readings with the key ``entry``, which changes when one moves to another food."""
+    return readings.withColumn("entry", F.struct("fdc_id", "id"))
+
+
 class RevisedNutrients:
-    """Stored measurements and the products' six means, which are kept in step as revisions come."""
+    """The products' stored six ``means``, kept in step with the measurements as revisions come.
+
+    Behind them are the measurements' versions, split by id, and their amounts and the list of
+    products, both split by food. A batch of revisions reads only the shards that it touches.
+    """
 
     def __init__(self, inputs: Inputs, folder: str):
-        """Open the two tables under ``folder``, building from ``inputs`` any that is not there."""
-        self._inputs = inputs
-        self.measurements = StoredTable(inputs.spark, f"{folder}/analysed_measurements", key="id")
+        """Open the tables under ``folder``, building from ``inputs`` any that is not there."""
+        self._nutrient, measurements = inputs["nutrient"], inputs["food_nutrient"]
         self.means = StoredTable(inputs.spark, f"{folder}/product_nutrients", key="fdc_id")
-        analysed = catalogue.tag_measures(inputs["food_nutrient"], inputs["nutrient"])
-        first_rows = {
-            self.measurements: _unrevised(analysed),
-            self.means: catalogue.measured_products(inputs),
-        }
+        first_rows = {self.means: catalogue.measured_products(inputs)}
+
+        def sharded(name: str, rows: DataFrame, by: str, key: str | None) -> ShardedTable:
+            table = ShardedTable(f"{folder}/{name}", rows.schema, by, measurements, key)
+            first_rows[table] = rows
+            return table
+
+        analysed = _unrevised(catalogue.tag_measures(measurements, self._nutrient))
+        versions, readings = analysed.select("id", "fdc_id", *_VERSION), analysed.select(*_READING)
+        self._versions = sharded("measurement_versions", versions, "id", key="id")
+        self._readings = sharded("analysed_measurements", _filed(readings), "fdc_id", key="entry")
+        self._products = sharded("products", inputs["branded_food"].select("fdc_id"), "fdc_id", None)
         absent = [table for table in first_rows if not table.exists()]
         side_by_side(inputs.spark, lambda table: table.replace(first_rows[table]), absent)
 
+    def revised(self) -> bool:
+        """Whether any revision has reached the means."""
+        return self.means.version() > 1
+
     def apply(self, revisions: DataFrame) -> None:
         """Merge revisions, and recompute the means of just the foods they enter or leave.
 
-        The means are written first. If the job stops between the two writes, the revisions still
-        count as new, and applying them again writes the same means.
+        The versions are written last. If the job stops before that, the revisions still count as
+        new, and applying them again writes the same amounts and means.
         """
-        stored = self.measurements.read()
-        winners, count = _winning_revisions(stored, revisions)
+        winners, count = _winning_revisions(self._versions.around(revisions), revisions)
         if not count:
             return
-        changes = winners.select(*_STORED)
-        kept = stored.join(broadcast_if_small(changes.select("id"), count), "id", "left_anti")
-        touched = winners.select(F.explode(F.array("fdc_id", "previous_food")).alias("fdc_id"))
-        foods = broadcast_if_small(touched.distinct(), 2 * count)
-        # Spark moves a broadcast semi-join below the aggregate, and leaves a shuffled one above it,
-        # where a food with very many measurements has become one row.
-        means = catalogue.food_means(_standing(kept.unionByName(changes)), self._inputs["nutrient"])
-        products = self._inputs["branded_food"].select("fdc_id").join(foods, "fdc_id", "left_semi")
-        self.means.upsert(products.join(means.join(foods, "fdc_id", "left_semi"), "fdc_id", "left"))
-        self.measurements.upsert(changes)
+        standing = _filed(_standing(winners).select(*_READING))
+        # A stopped run may have filed a measurement under any food that its revisions name.
+        named = revisions.join(broadcast_if_small(winners.select("id"), count), "id", "left_semi")
+        left = winners.select("id", F.col("previous_food").alias("fdc_id")).dropna()
+        entries = materialize(_filed(named.select("id", "fdc_id").union(left).distinct()))
+        self._readings.upsert(standing, entries.join(standing, "entry", "left_anti"))
+
+        touched = entries.select("fdc_id")
+        products = materialize(self._products.around(touched).join(touched, "fdc_id", "left_semi"))
+        readings = join_skewed(self._readings.around(products), products, ["fdc_id"], ["id"])
+        means = catalogue.food_means(readings, self._nutrient)
+        self.means.upsert(products.join(means, "fdc_id", "left"))
+        self._versions.upsert(winners.select("id", "fdc_id", *_VERSION))
 
 
 def upsert_measurements(
@@ -109,27 +131,32 @@ def refresh_catalogue(
 ) -> DataFrame:
     """Apply revisions to the stored catalogue, and report on every product it had or now has.
 
-    The median is taken anew, so products without a revision can change class. Old and new are
-    compared on their class and measures alone, and only the rows that differ are written.
+    The median is taken anew, so products without a revision can change class. Only the rows whose
+    class or measures differ from the stored ones are written. The report compares with the classes
+    that the catalogue had before any revision, which are stored too, so a rerun repeats it.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     nutrients = RevisedNutrients(inputs, folder)
     table = StoredTable(spark, f"{folder}/catalogue", key="fdc_id")
+    unrevised = StoredTable(spark, f"{folder}/unrevised_classes")
     if not table.exists():
         table.replace(catalogue.curate(inputs, nutrients.means.read()))
+    if not unrevised.exists():
+        classes = catalogue.classified_measures(inputs) if nutrients.revised() else table.read()
+        unrevised.replace(classes.select("fdc_id", F.col("calories_category").alias("old_category")))
     nutrients.apply(inputs["nutrient_revisions"])
     refreshed = catalogue.curate(inputs, nutrients.means.read())
 
     values = F.struct("calories_category", *MEASURES)
-    before = table.read().select("fdc_id", values.alias("old"))
+    before = table.read().select("fdc_id", values.alias("stored"))
     after = refreshed.select("fdc_id", values.alias("new"))
     compared = materialize(before.join(after, "fdc_id", "full"))
-    old, new = F.col("old"), F.col("new")
-    changed = compared.where(~old.eqNullSafe(new)).select("fdc_id")
+    old, new = F.col("old_category"), F.col("new")
+    changed = compared.where(~new.eqNullSafe(F.col("stored"))).select("fdc_id")
     if count := changed.count():
         rows = refreshed.join(broadcast_if_small(changed, count), "fdc_id", "left_semi")
         table.upsert(rows, deleted_keys=compared.where(new.isNull()))
 
     status = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("kept")
-    old_category = old["calories_category"].alias("old_category")
-    return compared.select("fdc_id", status.alias("status"), old_category, "new.*")
+    report = unrevised.read().join(compared.where(new.isNotNull()), "fdc_id", "full")
+    return report.select("fdc_id", status.alias("status"), old, "new.*")

@@ -3,8 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larderlab.schemas import INPUT_TABLES
+from larderlab.sources.folders import Folder
 from larderlab.sources.store import StoredTable
 
 
@@ -12,36 +14,67 @@ class Inputs:
     """The tables of a data folder by name. A table given as a keyword stands in for a stored one.
 
     A table is the file or folder ``<name>.parquet``, or one that a loading job stored as
-    ``<name>``. It is opened when asked for, so a job needs only the tables that it uses.
+    ``<name>``, with all that was added or changed since. It is opened when asked for, so a job
+    needs only the tables that it uses. An absent table or column is an error.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame):
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
         self._given = given
+        self._checked: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._location(name))
+        self.check_columns([name])
+        schema, stored = INPUT_TABLES[name], self._stored(name)
+        if stored.exists():
+            return stored.read().select(*(F.col(f.name).cast(f.dataType) for f in schema))
+        return self.spark.read.schema(schema).parquet(f"{stored.path}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table ``<name>.parquet`` as a stream of its files."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
+    def stream(self, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table as a stream of its files, for a job that keeps its progress in ``folder``.
+
+        A stream can follow a stored table only while rows are added to it. If the table has been
+        replaced since the job first ran, going on would count its rows twice, so that is refused.
+        """
+        self.check_columns([name])
+        reader, stored = self.spark.readStream.schema(INPUT_TABLES[name]), self._stored(name)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream takes a folder or a pattern; the pattern also matches a table that is one file.
-        return reader.parquet(f"{self._data_dir}/{{{name}}}.parquet")
+        if not stored.exists():
+            # A stream takes a folder or a pattern; the pattern also matches a single file.
+            return reader.parquet(f"{self._data_dir}/{{{name}}}.parquet")
+        writes, followed = stored.additions(), Folder(self.spark, f"{folder}/checkpoints/of_{name}")
+        if followed.names() not in ([], writes[:1]):
+            raise ValueError(f"{stored.path} was replaced; stream it into a new output folder")
+        followed.mark(writes[0])
+        return reader.parquet(f"{stored.path}/{{{','.join(writes)}}}")
 
     def check_columns(self, names: Iterable[str]) -> None:
-        """Fail if a table lacks a declared column, which would otherwise be read as all nulls."""
-        absent = []
-        for name in names:
-            table = self._given.get(name) or self.spark.read.parquet(self._location(name))
-            absent += [f"{name}.{c}" for c in INPUT_TABLES[name].names if c not in table.columns]
-        if absent:
+        """Fail if a table lacks a declared column, which Spark would read as all nulls."""
+        unchecked = [name for name in names if name not in self._checked | self._given.keys()]
+        if absent := [f"{name}.{column}" for name in unchecked for column in self._absent(name)]:
             raise ValueError(f"The input lacks these columns: {', '.join(absent)}")
+        self._checked.update(unchecked)
+
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A tag that changes when a file of these tables does. No file is opened for it."""
+        paths = [path for name in names for path in self[name].inputFiles()]
+        files = self.spark.read.format("binaryFile").load(paths)
+        (mixed,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return f"{(mixed or 0) % 2**64:016x}"
+
+    def _stored(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self._data_dir}/{name}", key=INPUT_TABLES[name].names[0])
 
-    def _location(self, name: str) -> str:
-        loaded = StoredTable(self.spark, f"{self._data_dir}/{name}")
-        return loaded.folder() if loaded.exists() else f"{self._data_dir}/{name}.parquet"
+    def _absent(self, name: str) -> list[str]:
+        schema, stored = INPUT_TABLES[name], self._stored(name)
+        if stored.exists():
+            found = stored.read().columns
+        elif self.spark.read.schema(schema).parquet(f"{stored.path}.parquet").inputFiles():
+            found = self.spark.read.parquet(f"{stored.path}.parquet").columns
+        else:
+            return []
+        return [column for column in schema.names if column not in map(str.lower, found)]

@@ -25,12 +25,13 @@ def stream_csv_measurements(
     Bad files and rejected records go to the table's partition ``outcome=quarantined``, so one parse
     and one commit cover both outcomes.
     """
-    files = Inputs(spark, data_dir).stream("release_files", files_per_batch)
+    folder = output_folder(spark, output_dir)
+    files = Inputs(spark, data_dir).stream("release_files", folder, files_per_batch)
     typed = release.parse_table(files, "food_nutrient").select("*", "food_nutrient.*")
     parsed = fill_missing(typed, numbers=["derivation_id"])
     outcome = F.when(F.isnull("problem"), "loaded").otherwise("quarantined").alias("outcome")
     rows = parsed.select(*_LOADED_COLUMNS, "record_no", "problem", "record", outcome)
-    table = append_rows(rows, output_folder(spark, output_dir), "csv_measurements", ["outcome"])
+    table = append_rows(rows, folder, "csv_measurements", ["outcome"])
     return table.where(F.col("outcome") == "loaded").select(*_LOADED_COLUMNS)
 
 
@@ -46,7 +47,7 @@ def stream_product_nutrients(
     measurement counts however late it comes. A batch writes only the foods that it changed.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    arriving = inputs.stream("food_nutrient", files_per_batch)
+    arriving = inputs.stream("food_nutrient", folder, files_per_batch)
     means = food_means(arriving, inputs["nutrient"], F.count("*").alias("readings"))
     table = StoredTable(spark, f"{folder}/food_nutrients", key="fdc_id")
     apply_batches(means, folder, "food_nutrients", "update", table.upsert)

@@ -1,7 +1,7 @@
 """Streams of newly listed products.
 
-The measurements are reduced to one checkpointed row per food before a stream starts, so a
-micro-batch joins that table instead of averaging all measurements again.
+The measurements are reduced to a stored table with one row per food, which is built again only when
+their files have changed. A micro-batch reads just the shards of it that hold its own products.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +13,30 @@ from larderlab.operators.statistics import with_shares
 from larderlab.plans import catalogue
 from larderlab.plans.catalogue import GROUP
 from larderlab.plans.group_models import fit_group_bayes, has_countable_macros
-from larderlab.runtime import materialize, output_folder
+from larderlab.runtime import output_folder
 from larderlab.sources.inputs import Inputs
+from larderlab.sources.shards import ShardedTable
 from larderlab.sources.store import StoredTable
-from larderlab.streaming.sinks import append_rows, apply_batches
+from larderlab.streaming.sinks import store_batches
 
 
-def _plausible_foods(inputs: Inputs) -> DataFrame:
-    return catalogue.plausible(catalogue.food_means(inputs["food_nutrient"], inputs["nutrient"]))
+def _plausible_foods(inputs: Inputs, folder: str, described: bool = False) -> ShardedTable:
+    """The stored measures of the foods with calories and no impossible value, brought up to date."""
+    measurements, sources = inputs["food_nutrient"], ["food_nutrient", "nutrient"]
+    foods = catalogue.plausible(catalogue.food_means(measurements, inputs["nutrient"]))
+    if described:
+        foods, sources = catalogue.with_descriptions(foods, inputs["food"]), [*sources, "food"]
+    name = "described_foods" if described else "plausible_foods"
+    table = ShardedTable(f"{folder}/{name}", foods.schema, "fdc_id", like=measurements)
+    if not table.has_tag(current := inputs.fingerprint(sources)):
+        table.replace(foods, current)
+    return table
 
 
-def _coded(products: DataFrame, foods: DataFrame, inputs: Inputs) -> DataFrame:
+def _coded(products: DataFrame, foods: ShardedTable, inputs: Inputs) -> DataFrame:
     """The products that are among ``foods``, with those columns and their mapped group."""
-    return catalogue.with_groups(products.join(foods, "fdc_id"), inputs["category_map"])
+    measured = products.join(foods.around(products), "fdc_id")
+    return catalogue.with_groups(measured, inputs["category_map"])
 
 
 def stream_curate_products(
@@ -35,15 +46,18 @@ def stream_curate_products(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Curate products as they arrive, by every rule but the calorie class, which needs them all."""
-    inputs = Inputs(spark, data_dir)
-    foods = materialize(catalogue.with_descriptions(_plausible_foods(inputs), inputs["food"]))
-    arriving = inputs.stream("branded_food", files_per_batch)
-    curated = (
-        catalogue.clean_labels(_coded(arriving, foods, inputs))
-        .where(catalogue.has_group())
-        .select("fdc_id", "description", "ingredients", GROUP, "category_groups", *MEASURES)
-    )
-    return append_rows(curated, output_folder(spark, output_dir), "curated_products")
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    arriving = inputs.stream("branded_food", folder, files_per_batch)
+    foods = _plausible_foods(inputs, folder, described=True)
+
+    def curate(products: DataFrame) -> DataFrame:
+        return (
+            catalogue.clean_labels(_coded(products, foods, inputs))
+            .where(catalogue.has_group())
+            .select("fdc_id", "description", "ingredients", GROUP, "category_groups", *MEASURES)
+        )
+
+    return store_batches(arriving, folder, "curated_products", curate)
 
 
 def stream_group_shares(
@@ -54,17 +68,21 @@ def stream_group_shares(
 ) -> DataFrame:
     """Keep the size, share and mean calories of each food group current as products arrive."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    foods = materialize(_plausible_foods(inputs).select("fdc_id", "calories"))
-    totals = (
-        _coded(inputs.stream("branded_food", files_per_batch), foods, inputs)
-        .where(catalogue.has_group())
-        .groupBy("category_groups")
-        .agg(F.count("*").alias("products"), F.avg("calories").alias("mean_calories"))
-    )
-    table = StoredTable(spark, f"{folder}/group_totals")
-    apply_batches(totals, folder, "group_totals", "complete", table.replace)
-    shares = with_shares(table.read_or_empty(totals.schema), "category_groups", "products")
-    return shares.select("category_groups", "products", "share_percent", "mean_calories")
+    arriving = inputs.stream("branded_food", folder, files_per_batch)
+    foods = _plausible_foods(inputs, folder)
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("products", "calories"))
+        return totals.groupBy("category_groups").agg(*sums)
+
+    def count(products: DataFrame) -> DataFrame:
+        grouped = _coded(products, foods, inputs).where(catalogue.has_group())
+        return add_up(grouped.withColumn("products", F.lit(1)))
+
+    totals = store_batches(arriving, folder, "group_totals", count, merge=add_up)
+    mean = (F.col("calories") / F.col("products")).alias("mean_calories")
+    shares = with_shares(totals, "category_groups", "products")
+    return shares.select("category_groups", "products", "share_percent", mean)
 
 
 def stream_score_groups(
@@ -78,15 +96,17 @@ def stream_score_groups(
     The first run fits and stores a naive Bayes model, and every run scores with the stored one.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    foods = materialize(_plausible_foods(inputs).select("fdc_id", *MACROS))
+    arriving = inputs.stream("branded_food", folder, files_per_batch)
+    foods = _plausible_foods(inputs, folder)
     model = StoredTable(spark, f"{folder}/models/streaming_bayes")
     if not model.exists():
         listed = _coded(inputs["branded_food"], foods, inputs)
         model.replace(fit_group_bayes(catalogue.model_rows(listed, inputs["food"])))
-    arriving = _coded(inputs.stream("branded_food", files_per_batch), foods, inputs)
-    scored = predict_naive_bayes(arriving, model.read().collect(), MACROS, GROUP).select(
-        "fdc_id",
-        F.col(GROUP).alias("mapped"),
-        F.when(has_countable_macros(), F.col("predicted")).alias("predicted"),
-    )
-    return append_rows(scored, folder, "group_predictions")
+    parameters = model.read().collect()
+
+    def score(products: DataFrame) -> DataFrame:
+        scored = predict_naive_bayes(_coded(products, foods, inputs), parameters, MACROS, GROUP)
+        predicted = F.when(has_countable_macros(), F.col("predicted")).alias("predicted")
+        return scored.select("fdc_id", F.col(GROUP).alias("mapped"), predicted)
+
+    return store_batches(arriving, folder, "group_predictions", score)

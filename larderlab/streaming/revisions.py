@@ -9,6 +9,7 @@ from larderlab.nutrition import LIMITS
 from larderlab.plans.catalogue import tag_measures
 from larderlab.plans.revisions import RevisedNutrients
 from larderlab.runtime import materialize, output_folder
+from larderlab.sources.folders import Folder
 from larderlab.sources.inputs import Inputs
 from larderlab.sources.store import StoredTable
 from larderlab.streaming.sinks import apply_batches
@@ -47,22 +48,28 @@ def stream_daily_revisions(
     """Count corrections per day as they arrive: withdrawals, late ones and impossible amounts.
 
     A revision may be delivered again at any time, so no watermark could ever forget its id. The ids
-    are therefore kept in a table, not in executor state, and a batch recounts the days it spans.
+    are therefore kept in a table with a folder per day, not in executor state. A batch reads and
+    recounts only its own days, and adds only ids that they lack, so it can safely be repeated.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    ledger = StoredTable(spark, f"{folder}/seen_revisions")
+    ledger = f"{folder}/seen_revisions"
     days = StoredTable(spark, f"{folder}/daily_revisions", key="revised_day")
 
     def count_batch(batch: DataFrame) -> None:
         arrived = materialize(batch.distinct())
-        span = arrived.agg(F.min("revised_day"), F.max("revised_day")).first()
-        in_span = F.col("revised_day").between(*span)
-        seen = ledger.read_or_empty(arrived.schema).where(in_span)
-        fresh = arrived.join(seen, "revision_id", "left_anti")
-        ledger.append(fresh.sortWithinPartitions("revised_day"))
-        days.upsert(_daily_counts(ledger.read().where(in_span)))
-
-    arriving = inputs.stream("nutrient_revisions", files_per_batch)
+        dates = arrived.select(F.col("revised_day").cast("string")).distinct().collect()
+        own_days = [f"revised_day={date}" for (date,) in dates]
+
+        def seen() -> DataFrame:
+            paths = [f"{ledger}/{day}" for day in filter(Folder(spark, ledger).has, own_days)]
+            reader = spark.read.schema(arrived.schema).option("basePath", ledger)
+            return reader.parquet(*paths) if paths else arrived.limit(0)
+
+        fresh = arrived.join(seen(), "revision_id", "left_anti").hint("rebalance", "revised_day")
+        fresh.write.partitionBy("revised_day").parquet(ledger, mode="append")
+        days.upsert(_daily_counts(seen()))
+
+    arriving = inputs.stream("nutrient_revisions", folder, files_per_batch)
     flagged = _flag_revisions(arriving, inputs["nutrient"])
     apply_batches(flagged, folder, "daily_revisions", "append", count_batch)
     return days.read_or_empty(_daily_counts(flagged).schema)
@@ -77,6 +84,6 @@ def stream_revised_nutrients(
     """Keep the products' mean nutrients current as corrections replace or withdraw measurements."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     nutrients = RevisedNutrients(inputs, folder)
-    arriving = inputs.stream("nutrient_revisions", files_per_batch)
+    arriving = inputs.stream("nutrient_revisions", folder, files_per_batch)
     apply_batches(arriving, folder, "product_nutrients", "append", nutrients.apply)
     return nutrients.means.read()

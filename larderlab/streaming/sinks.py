@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from larderlab.sources.literals import literal_table
+from larderlab.sources.store import StoredTable
+
 
 def _catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:
     checkpoint = f"{folder}/checkpoints/{name}"
@@ -31,3 +34,31 @@ def apply_batches(
     """Hand each micro-batch to ``apply``, which must be safe to repeat for the same batch."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
     _catch_up(writer, folder, name)
+
+
+def store_batches(
+    stream: DataFrame,
+    folder: str,
+    name: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Add what ``prepare`` makes of each micro-batch to a table exactly once, and return the table.
+
+    The rows are appended or, with ``merge``, replaced by what it makes of the old and new together.
+    Each batch is one write, so the table's version tells a batch that is repeated after a stop.
+    """
+    table = StoredTable(stream.sparkSession, f"{folder}/{name}")
+
+    def store(batch: DataFrame, number: int) -> None:
+        if table.version() > number:
+            return
+        if merge and table.exists():
+            table.replace(merge(table.read().unionByName(prepare(batch))))
+        else:
+            table.append(prepare(batch))
+
+    _catch_up(stream.writeStream.foreachBatch(store), folder, name)
+    if table.exists():
+        return table.read()
+    return prepare(literal_table(stream.sparkSession, [], stream.schema))

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A join that turns into a cross product fails the test that plans it.
             "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, so that a result which depends on the session's zone shows up.
@@ -79,6 +80,8 @@ def as_if_large(monkeypatch):
         "operators.reshape.LITERAL_IDS": 2,
         "operators.sampling.SORTED_TICKETS": 1,
         "runtime.ROWS_PER_TASK": 300,
+        "sources.shards.NEIGHBOURING_IDS": 4,
+        "sources.shards.ROWS_PER_SHARD": 1000,
     }
     for name, bound in bounds.items():
         monkeypatch.setattr(f"larderlab.{name}", bound)

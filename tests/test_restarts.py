@@ -4,6 +4,7 @@ from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from larderlab.cli import jobs
 from larderlab.plans import analysis, revisions, revisions_sql
@@ -13,7 +14,7 @@ from larderlab.schemas import MODEL_TABLE
 from larderlab.sources.csv_files import read_export
 from larderlab.sources.store import StoredTable
 from larderlab.streaming import final_results_sql
-from larderlab.streaming.products import stream_score_groups
+from larderlab.streaming.products import stream_group_shares, stream_score_groups
 from tests.catalogues import ENERGY, odd_catalogue, revision, ten_products
 from tests.support import add_file, assert_matches_sql, run_sql, write_tables
 
@@ -21,17 +22,15 @@ from tests.support import add_file, assert_matches_sql, run_sql, write_tables
 @contextmanager
 def stopping_at(table):
     """Expect a made-up failure at the next write to a table: after its files, before its commit."""
-    commit = StoredTable._commit
+    write = DataFrameWriter.parquet
 
-    def failing_commit(self, kind, write, tag=""):
-        def write_and_stop(folder):
-            write(folder)
+    def write_and_stop(writer, path, **options):
+        write(writer, path, **options)
+        if f"/{table}/" in f"{path}/":
             raise RuntimeError("made-up stop")
 
-        return commit(self, kind, write_and_stop if self.path.endswith(f"/{table}") else write, tag)
-
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
-        patch.setattr(StoredTable, "_commit", failing_commit)
+        patch.setattr(DataFrameWriter, "parquet", write_and_stop)
         yield
 
 
@@ -39,13 +38,13 @@ def stopping_at(table):
     ("name", "source", "stops"),
     [
         ("stream_product_nutrients", "food_nutrient", ["food_nutrients"]),
-        ("stream_curate_products", "branded_food", []),
+        ("stream_curate_products", "branded_food", ["curated_products"]),
         ("stream_group_shares", "branded_food", ["group_totals"]),
         ("stream_daily_revisions", "nutrient_revisions", ["seen_revisions", "daily_revisions"]),
         (
             "stream_revised_nutrients",
             "nutrient_revisions",
-            ["product_nutrients", "analysed_measurements"],
+            ["analysed_measurements", "product_nutrients", "measurement_versions"],
         ),
     ],
 )
@@ -68,6 +67,20 @@ def test_a_stream_loses_and_doubles_nothing(spark, tmp_path, name, source, stops
     assert_matches_sql(run(), data_dir, sql)
 
 
+def test_a_batch_that_was_stored_just_before_a_stop_counts_once(spark, ten_dir, tmp_path):
+    append = StoredTable.append
+
+    def append_and_stop(table, rows):
+        append(table, rows)
+        raise RuntimeError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(StoredTable, "append", append_and_stop)
+        stream_group_shares(spark, ten_dir, str(tmp_path))
+    shares = stream_group_shares(spark, ten_dir, str(tmp_path))
+    assert_matches_sql(shares, ten_dir, final_results_sql.STREAM_GROUP_SHARES)
+
+
 def test_a_resumed_stream_scores_with_the_model_it_began_with(spark, tmp_path):
     tables, output_dir = odd_catalogue(), str(tmp_path / "out")
     products = tables["branded_food"]
@@ -113,7 +126,8 @@ def test_a_refresh_moves_the_median_and_survives_a_stop(spark, tmp_path):
         (3, "kept", "LOW", "LOW"),
         (5, "added", None, "HIGH"),
     ]
-    revisions.refresh_catalogue(spark, data_dir, output_dir)
+    # Nothing is written after the upsert, so a rerun is also a restart from just after it.
+    assert sorted(revisions.refresh_catalogue(spark, data_dir, output_dir).collect()) == report
     assert table.version() == 2
     assert_matches_sql(table.read(), data_dir, revisions_sql.REVISED_CATALOGUE)
 
