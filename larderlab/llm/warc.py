@@ -19,6 +19,7 @@ from larderlab.llm.corpus import write_scratch
 from larderlab.llm.warc_records import Conversion, digest, read_records, split_http
 from larderlab.operators.joins import broadcast_if_small, join_skewed
 from larderlab.runtime import materialize, materialize_counted, output_folder
+from larderlab.sources.folders import Folder
 from larderlab.sources.store import StoredTable, publish
 
 GZIP_LEVEL = 4
@@ -62,15 +63,10 @@ def write_gzip_files(contents: DataFrame, folder: str, suffix: str) -> None:
     """
     closed = F.concat("content", F.lit(gzip.compress(b"", mtime=0)[:-1])).cast("string")
     contents.select(closed).write.option("maxRecordsPerFile", 1).text(folder, lineSep="\0")
-    spark = contents.sparkSession
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    storage = hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for written in storage.listStatus(hadoop_path(folder)):
-        name = written.getPath().getName()
-        if name.endswith(".txt") and written.getLen():
-            renamed = hadoop_path(folder, name.removesuffix(".txt") + suffix)
-            if not storage.rename(written.getPath(), renamed):
-                raise OSError(f"Could not name {renamed}")
+    written = Folder(contents.sparkSession, folder)
+    for name in written.names():
+        if name.endswith(".txt"):
+            written.move(name, f"{folder}/{name.removesuffix('.txt')}{suffix}")
 
 
 def _files_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -139,7 +135,7 @@ def convert_arc(
 
     Damaged stretches are listed and skipped, and the records after them are converted. A null or
     empty ``content`` has no records, and a null ``path`` is blank. A path that is given twice is
-    converted once, with its greatest content. Without records no file is written.
+    converted once, with its greatest content. Without records the output has none either.
     """
     spark = files.sparkSession
     folder = output_folder(spark, output_dir)
