@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,14 +52,15 @@ OPTIONS = {
     "fraction": (float, "share of the catalogue to draw for a quick look (default: all of it)"),
     "k": (int, "neighbours per product"),
     "effort": (float, "share of the search radius that is searched; 1 is exact"),
+    "tokenizer_dir": (str, "folder of the tokenizer files (default: TOKENIZER_DIR)"),
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -66,10 +68,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="larderlab", description="Analyse a food catalogue.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="larderlab", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         explained = inspect.getdoc(job)
         summary = explained.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=explained)
@@ -87,9 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job, and print the first rows of its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     job, save, show, conf = (options.pop(name) for name in ("job", "save", "show", "conf"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("larderlab").setLevel(logging.INFO)
