@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderlab.llm import licence_texts
+from larderlab.llm.samples import draw_ids
 from larderlab.runtime import lay_out, materialize
 
 UNKNOWN = "unknown"
@@ -156,7 +157,7 @@ def _examples(spark: SparkSession, templates: Sequence[tuple[str, str]], seed: i
 
 def _background(documents: DataFrame, most: int, seed: int) -> DataFrame:
     """Paragraphs of the corpus that can be no notice, drawn by hash, at most one per document."""
-    drawn = documents.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(most)
+    drawn = draw_ids(documents, most, seed)
     paragraphs = _paragraphs(documents.join(F.broadcast(drawn), "doc_id", "left_semi"))
     draw = F.struct(F.xxhash64("paragraph", F.lit(seed)).alias("example"), "paragraph")
     return (

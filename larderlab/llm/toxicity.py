@@ -28,6 +28,7 @@ from larderlab.llm.batches import (
     text_bytes,
 )
 from larderlab.llm.corpus import plain_text, write_scratch
+from larderlab.llm.samples import draw_ids
 from larderlab.llm.words import find_words, hash_ranges, is_space, shingle_sets
 from larderlab.runtime import materialize
 from larderlab.sources.literals import literal_table
@@ -160,9 +161,11 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int, most_bytes: int)
     A group of copies is one piece of evidence; counted in full, all its words would look telling.
     """
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
-    labelled = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    drawn = labelled.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(most)
-    texts = documents.select("doc_id", plain_text()).join(F.broadcast(drawn), "doc_id")
+    drawn = known.join(F.broadcast(draw_ids(known, most)), "doc_id", "left_semi")
+    labelled = drawn.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    texts = documents.select("doc_id", F.xxhash64("doc_id").alias("draw"), plain_text()).join(
+        F.broadcast(labelled), "doc_id"
+    )
     sample = write_scratch(texts.groupBy("draw", "toxic").agg(F.max("text").alias("text")))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
