@@ -15,9 +15,9 @@ BYTE_PAIRS, SENTENCE_PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of a data folder."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
 def held_out() -> Column:
