@@ -35,7 +35,7 @@ def _stand_ins() -> dict[int, int]:
 
 
 def _merges_in_id_order(spec: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE in which a token's id is the rank of its merge."""
+    """Whether a tokenizer is plain byte-level BPE in which an id is the rank of its merge."""
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     plain = (
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")

@@ -24,7 +24,7 @@ _log = logging.getLogger(__name__)
 def size_classes(
     lengths: np.ndarray, counts: np.ndarray, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``most`` sizes and their demands, rounding up the lengths for which that costs least."""
+    """At most ``most`` sizes and their demands; lengths are raised where that costs least."""
     sizes, demands = lengths, counts.copy()
     while len(sizes) > most:
         cheapest = np.argmin(demands[:-1] * np.diff(sizes))

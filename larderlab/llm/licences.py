@@ -62,7 +62,8 @@ def _ngrams(paragraphs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         paragraphs.select(*keys, _words("paragraph").alias("word"))
         .select(*keys, F.inline(F.arrays_zip("word", following)))
-        .select(*keys, F.explode(F.array("word", F.concat("word", F.lit(" "), "next"))).alias("ngram"))
+        .withColumn("pair", F.concat("word", F.lit(" "), "next"))
+        .select(*keys, F.explode(F.array("word", "pair")).alias("ngram"))
     )
 
 
@@ -151,7 +152,7 @@ def _examples(spark: SparkSession, templates: Sequence[tuple[str, str]], seed: i
     return families.withColumn("whole", whole).select(
         "example",
         F.when(stray, UNKNOWN).otherwise(F.col("family")).alias("family"),
-        F.when(stray, F.array_join(kept, " x ")).otherwise(F.array_join(kept, " ")).alias("paragraph"),
+        F.call_function("array_join", kept, F.when(stray, " x ").otherwise(" ")).alias("paragraph"),
     )
 
 
@@ -239,11 +240,12 @@ def classify_paragraphs(documents: DataFrame, model: LicenceModel) -> DataFrame:
     )
     of_families = F.slice("probabilities", 2, len(model.classes))
     probability = F.array_max(of_families)
-    family = F.get(F.lit(list(model.classes)), F.array_position(of_families, probability).cast("int"))
+    likeliest = F.array_position(of_families, probability).cast("int")
+    family = F.get(F.lit(list(model.classes)), likeliest).alias("family")
     shares = F.transform("templates", lambda t: F.size(F.array_intersect(t, "ngrams")) / F.size(t))
     return (
         scored.where(F.col("probabilities")[0] < 0.5)
-        .select(*keys, "ngrams", family.alias("family"), F.round(probability, 6).alias("probability"))
+        .select(*keys, "ngrams", family, F.round(probability, 6).alias("probability"))
         .join(F.broadcast(model.templates), "family")
         .select(*keys, "family", "probability", F.array_max(shares).alias("similarity"))
         .withColumn("confirmed", F.col("similarity") >= CONFIRMING_SHARE)
@@ -274,7 +276,7 @@ def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
         )
     )
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    same = F.expr("doc_id <=> found_id AND text_hash = found_hash")
     return rows.join(materialize(found), same, "left").select(
         "doc_id",
         F.coalesce("best.family", F.lit(UNKNOWN)).alias("licence"),

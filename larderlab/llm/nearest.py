@@ -90,7 +90,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 10, beam: int =
         node, first_id = found[query, place], members.offsets.to_numpy()
         hit, nth = expand(np.minimum(np.diff(first_id)[node], k + 1))
         ids = members.values.to_numpy()[first_id[node[hit]] + nth]
-        asked, distances = block["vec_id"].to_numpy()[query[hit]], np.sqrt(squares[query, place])[hit]
+        asked = block["vec_id"].to_numpy()[query[hit]]
+        distances = np.sqrt(squares[query, place])[hit]
         other = np.flatnonzero(ids != asked)
         best = other[first_hits(asked[other], distances[other], ids[other], k)]
         return asked[best], ids[best], distances[best]

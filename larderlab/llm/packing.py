@@ -63,7 +63,8 @@ def cut_pieces(
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), plain_text())
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    return texts.mapInArrow(cut, schema)
 
 
 def _slots(histogram: np.ndarray, capacity: int, classes: int) -> Iterator[tuple[int, ...]]:
@@ -130,7 +131,7 @@ def pack_documents(
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """Join placed pieces into rows of ``sequence_id``, ``length``, ``doc_ids``, ``offsets``, ``ids``.
+    """A row per ``sequence_id`` of placed pieces: ``length``, ``doc_ids``, ``offsets``, ``ids``.
 
     The ids are padded to ``capacity``, unless their number is already a power of two.
     """

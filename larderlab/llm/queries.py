@@ -30,7 +30,9 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
     return toxicity.train_toxicity(documents, labels.where(~held_out()))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece with its checksum."""
     documents = read_table(spark, data_dir, "documents")
     cut = packing.cut_pieces(documents, tokenizer_file(BYTE_PAIRS, tokenizer_dir))
@@ -114,7 +116,7 @@ def document_token_counts(
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, and keep the first of each."""
+    """Group the documents that share 80% of their four-word shingles, and mark the first ones."""
     likeness = near_duplicates.Likeness(shingle_words=4, percent=80)
     documents = read_table(spark, data_dir, "documents")
     return near_duplicates.group_near_duplicates(documents, likeness).drop("registers")

@@ -33,8 +33,10 @@ class Graph:
     degree: int
 
     @classmethod
-    def build(cls, vectors: np.ndarray, degree: int, beam: int, rng: np.random.Generator) -> "Graph":
-        """Insert distinct vectors, which should be in random order, a batch of one level at a time."""
+    def build(
+        cls, vectors: np.ndarray, degree: int, beam: int, rng: np.random.Generator
+    ) -> "Graph":
+        """Insert distinct vectors, given in random order, a batch of one level at a time."""
         levels = np.sort(rng.geometric(1 - 1 / degree, len(vectors)) - 1)[::-1]
         offsets = borders_of((levels + 2) * degree)
         graph = cls(vectors, offsets, np.full(offsets[-1], NO_NODE, np.int32), degree)
@@ -107,7 +109,7 @@ class Graph:
             self._link_back(batch, chosen, layer)
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Choose neighbours in all directions: first those nearer to the node than to any chosen."""
+        """Choose neighbours in all directions: first those nearer to the node than to a choice."""
         arms = self.vectors[candidates] - self.vectors[nodes, None]
         lengths = np.where(candidates == NO_NODE, np.inf, _squares(arms))
         shadows = lengths[:, :, None] < 2 * (arms @ arms.transpose(0, 2, 1))

@@ -82,7 +82,7 @@ def count_tokens(documents: DataFrame, tokenizer: str | Path, cache_dir: str) ->
 
     Returns a row per input row: ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens``. A null text is
     empty, and bytes that are not UTF-8 are first replaced by U+FFFD. Repeated rows and missing ids
-    are counted like any others. Texts of any length are counted whole. An empty table gives no rows.
+    are counted like any others, and texts of any length whole. An empty table gives no rows.
     """
     counter, cache = _Counter(tokenizer), StoredTable(documents.sparkSession, cache_dir)
     version = F.lit(counter.digest()).alias("tokenizer_digest")
@@ -108,4 +108,5 @@ def count_tokens(documents: DataFrame, tokenizer: str | Path, cache_dir: str) ->
         counted = unseen.mapInArrow(counter.count, "content_digest binary, n_tokens long")
         cache.append(counted.select(version, "content_digest", "n_tokens"))
     counts = stored_counts().groupBy(_KEY).agg(F.min("n_tokens").alias("n_tokens"))
-    return join_skewed(keys, counts, _KEY, ["doc_id"], bulk=3).select("doc_id", "n_bytes", "n_tokens")
+    joined = join_skewed(keys, counts, _KEY, ["doc_id"], bulk=3)
+    return joined.select("doc_id", "n_bytes", "n_tokens")

@@ -175,7 +175,8 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int, most_bytes: int)
             summary = summary.append_column("size", pa.array(np.diff(text_bytes(part["text"])[1])))
             yield summary.append_column("marks", pa.array(marks, pa.list_(pa.int64())))
 
-    summaries = sample.mapInArrow(summarise, "draw long, toxic boolean, size long, marks array<long>")
+    schema = "draw long, toxic boolean, size long, marks array<long>"
+    summaries = sample.mapInArrow(summarise, schema)
     chosen, seen, room = [], {False: set(), True: set()}, most_bytes
     for draw, toxic, size, marks in sorted(summaries.collect()):
         if size <= room and 2 * len(seen[toxic].intersection(marks)) < max(len(marks), 1):
@@ -192,13 +193,15 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         sentences = _Sentences(part["text"])
         wording = sentences.texts.dictionary_encode().indices.to_numpy()
         is_first = np.zeros(len(wording), bool)
-        is_first[np.unique(sentences.document * len(wording) + wording, return_index=True)[1]] = True
+        _, firsts = np.unique(sentences.document * len(wording) + wording, return_index=True)
+        is_first[firsts] = True
         sentence, hashes = sentences.features()
         coded = pa.array(hashes).dictionary_encode()
         width = max(len(coded.dictionary), 1)
         pairs = np.sort((sentence * width + coded.indices.to_numpy())[is_first[sentence]])
         sentence, feature = np.divmod(pairs[run_starts(pairs)], width)
-        pairs, counts = np.unique(sentences.document[sentence] * width + feature, return_counts=True)
+        pairs = sentences.document[sentence] * width + feature
+        pairs, counts = np.unique(pairs, return_counts=True)
         document, feature = np.divmod(pairs, width)
         toxic = part["toxic"].to_numpy(zero_copy_only=False)[document]
         counts = np.minimum(counts, _MOST_SENTENCES)

@@ -25,14 +25,14 @@ def squared_norm(column: str = "embedding") -> Column:
 
 
 def usable_vectors(embeddings: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """``vec_id``, ``embedding`` and its ``width``, for each id that has a finite, ``wanted`` vector.
+    """``vec_id``, ``embedding`` and its ``width``, for each id with a finite, ``wanted`` vector.
 
     Null ids, null or empty vectors, and vectors with a null or non-finite component are left out.
     An id with several rows counts once, with the least of its vectors.
     """
     finite = (F.size("embedding") > 0) & (4 * squared_norm() < math.inf)
     return (
-        embeddings.where(F.col("vec_id").isNotNull() & finite & (True if wanted is None else wanted))
+        embeddings.where(F.isnotnull("vec_id") & finite & (True if wanted is None else wanted))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding"))
         .withColumn("width", F.size("embedding"))

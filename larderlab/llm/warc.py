@@ -5,7 +5,7 @@ to find equal payloads. The second writes one WARC file for each ARC file, recor
 """
 
 import gzip
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -69,36 +69,41 @@ def write_gzip_files(contents: DataFrame, folder: str, suffix: str) -> None:
             written.move(name, f"{folder}/{name.removesuffix('.txt')}{suffix}")
 
 
-def _files_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of a task one at a time, as each holds a whole file."""
-    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+def _map_files(
+    files: DataFrame, work: Callable[[dict], Iterator[tuple[dict, int]]], schema: pa.Schema
+) -> DataFrame:
+    """The rows that ``work`` yields, each with its size in bytes, for one file after another."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        return in_batches((row for file in each for row in work(file)), schema)
 
-def _listed_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
-    for file in _files_in(batches):
-        for record in arc.read_arc(file["content"]):
-            row = {"path": file["path"], "offset": record.offset}
-            if isinstance(record, arc.Damage):
-                yield row | {"problem": record.problem}, 0
-                continue
-            fields, headers, payload = Conversion.of(file["path"], record)
-            row |= {column: fields.get(field) for column, field in _FIELDS.items()}
-            row |= {"http_headers": headers.decode("latin-1"), "payload_bytes": len(payload)}
-            yield row, len(record.header_line) + len(headers)
+    return files.mapInArrow(run, from_arrow_schema(schema))
 
 
-def _converted_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
-    for file in _files_in(batches):
-        originals = {revisit["offset"]: revisit["original"] for revisit in file["revisits"] or ()}
-        content = bytearray()
-        for record in arc.read_arc(file["content"]):
-            if isinstance(record, arc.Record):
-                converted = Conversion.of(file["path"], record)
-                if record.offset in originals:
-                    converted = converted.as_revisit(**originals[record.offset])
-                content += gzip.compress(converted.serialise(), GZIP_LEVEL, mtime=0)
-        if content:
-            yield {"content": content}, len(content)
+def _list_records(file: dict) -> Iterator[tuple[dict, int]]:
+    for record in arc.read_arc(file["content"]):
+        row = {"path": file["path"], "offset": record.offset}
+        if isinstance(record, arc.Damage):
+            yield row | {"problem": record.problem}, 0
+            continue
+        fields, headers, payload = Conversion.of(file["path"], record)
+        row |= {column: fields.get(field) for column, field in _FIELDS.items()}
+        row |= {"http_headers": headers.decode("latin-1"), "payload_bytes": len(payload)}
+        yield row, len(record.header_line) + len(headers)
+
+
+def _convert_file(file: dict) -> Iterator[tuple[dict, int]]:
+    originals = {revisit["offset"]: revisit["original"] for revisit in file["revisits"] or ()}
+    content = bytearray()
+    for record in arc.read_arc(file["content"]):
+        if isinstance(record, arc.Record):
+            converted = Conversion.of(file["path"], record)
+            if record.offset in originals:
+                converted = converted.as_revisit(**originals[record.offset])
+            content += gzip.compress(converted.serialise(), GZIP_LEVEL, mtime=0)
+    if content:
+        yield {"content": content}, len(content)
 
 
 def _revisits(records: DataFrame, least_bytes: int, first_by: Sequence[str | Column]) -> DataFrame:
@@ -108,7 +113,9 @@ def _revisits(records: DataFrame, least_bytes: int, first_by: Sequence[str | Col
     )
     original = F.struct("record_id", "target_uri", "date").alias("original")
     first = F.min(F.struct(F.struct(*first_by, "path", "offset"), original))["original"]
-    payloads = responses.groupBy("payload_digest").agg(first.alias("original"), F.count("*").alias("n"))
+    payloads = responses.groupBy("payload_digest").agg(
+        first.alias("original"), F.count("*").alias("n")
+    )
     repeated = materialize(payloads.where(F.col("n") > 1).drop("n"))
     revisits, count = materialize_counted(
         join_skewed(responses, repeated, ["payload_digest"], ["record_id"], bulk=5)
@@ -140,16 +147,14 @@ def convert_arc(
     spark = files.sparkSession
     folder = output_folder(spark, output_dir)
     files = files.select(
-        F.coalesce("path", F.lit("")).alias("path"), F.coalesce("content", F.lit(b"")).alias("content")
+        F.coalesce("path", F.lit("")).alias("path"),
+        F.coalesce("content", F.lit(b"")).alias("content"),
     )
     if not files.groupBy("path").count().where(F.col("count") > 1).isEmpty():
         files = files.groupBy("path").agg(F.max("content").alias("content"))
-    records = write_scratch(
-        files.mapInArrow(lambda b: in_batches(_listed_records(b), _LISTED), from_arrow_schema(_LISTED))
-    )
-    contents = files.join(_revisits(records, least_bytes, first_by), "path", "left").mapInArrow(
-        lambda batches: in_batches(_converted_files(batches), _FILE), from_arrow_schema(_FILE)
-    )
+    records = write_scratch(_map_files(files, _list_records, _LISTED))
+    instructed = files.join(_revisits(records, least_bytes, first_by), "path", "left")
+    contents = _map_files(instructed, _convert_file, _FILE)
     written = StoredTable(spark, f"{folder}/warc").replace_with(
         lambda target: write_gzip_files(contents, target, ".warc.gz")
     )
@@ -165,26 +170,24 @@ def read_warc(files: DataFrame, payloads: bool = True) -> DataFrame:
     off, the ``payload``. A null or empty file has no records; broken framing fails the job.
     """
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
-        for file in _files_in(batches):
-            for fields, block in read_records(file["content"] or b""):
-                row = {column: fields.get(field.lower()) for column, field in _FIELDS.items()}
-                is_http = (row["content_type"] or "").startswith("application/http")
-                headers, payload = split_http(block) if is_http else (b"", block)
-                claims = [(fields.get("warc-block-digest", ""), block)]
-                if row["record_type"] != "revisit":
-                    claims.append((row["payload_digest"] or "", payload))
-                row |= {
-                    "path": file["path"],
-                    "http_headers": headers.decode("latin-1"),
-                    "payload_bytes": len(payload),
-                    "intact": all(c == digest(part) for c, part in claims if c.startswith("sha1:")),
-                    "payload": payload if payloads else None,
-                }
-                yield row, len(block if payloads else headers)
-
-    files = files.select("path", "content")
-    records = files.mapInArrow(lambda b: in_batches(rows(b), _READ), from_arrow_schema(_READ))
+    def rows(file: dict) -> Iterator[tuple[dict, int]]:
+        for fields, block in read_records(file["content"] or b""):
+            row = {column: fields.get(field.lower()) for column, field in _FIELDS.items()}
+            is_http = (row["content_type"] or "").startswith("application/http")
+            headers, payload = split_http(block) if is_http else (b"", block)
+            claims = [(fields.get("warc-block-digest", ""), block)]
+            if row["record_type"] != "revisit":
+                claims.append((row["payload_digest"] or "", payload))
+            row |= {
+                "path": file["path"],
+                "http_headers": headers.decode("latin-1"),
+                "payload_bytes": len(payload),
+                "intact": all(c == digest(part) for c, part in claims if c.startswith("sha1:")),
+                "payload": payload if payloads else None,
+            }
+            yield row, len(block if payloads else headers)
+
+    records = _map_files(files.select("path", "content"), rows, _READ)
     return records if payloads else records.drop("payload")
 
 
@@ -195,7 +198,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     stored = write_scratch(records.drop("original"))
     referring = stored.where(F.col("refers_to").isNotNull())
-    targets = stored.select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("target"))
+    targets = stored.select("record_id", F.struct(*columns)).toDF("refers_to", "target")
     originals = materialize(
         referring.select("refers_to")
         .distinct()

@@ -13,7 +13,7 @@ UNSEEN = [
     ("Apache", 'Licensed under the Apache License, Version 2.0 (the "License"); see the notice.'),
     ("MIT", "The helper scripts are distributed under the MIT licence, like the rest."),
     ("MIT", "// SPDX-License-Identifier: MIT"),
-    ("BSD", "Use of this source code is governed by a BSD-style\nlicense that is in the top folder."),
+    ("BSD", "Use of this source code is governed by a BSD-style\nlicense in the top folder."),
     ("GPL", "You may copy it under the terms of the GNU General Public License, version 2."),
     ("LGPL", "The plug-ins are available under the GNU Lesser General Public License 2.1."),
     ("AGPL", "Our server is released under the GNU Affero General Public License."),
@@ -35,7 +35,7 @@ def model(odd_documents):
 
 
 def test_unseen_notices_get_their_families_and_other_text_none(spark, model):
-    rows = [(i, f"{prose(i, 30)}.\n{text}\n\n{prose(-i, 30)}") for i, (_, text) in enumerate(UNSEEN)]
+    rows = [(i, f"{prose(i, 30)}.\n{row[1]}\n\n{prose(-i, 30)}") for i, row in enumerate(UNSEEN)]
     found = sorted(scan_licences(documents_of(spark, rows), model).collect())
     assert [row.licence for row in found] == [family for family, _ in UNSEEN]
     assert all(row.probability > 0.5 and row.paragraph == 1 for row in found if row.n_confirmed)

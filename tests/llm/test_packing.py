@@ -55,7 +55,8 @@ def test_the_knapsack_finds_the_best_pattern_for_each_size():
 def test_the_programme_reaches_a_textbook_optimum():
     sizes, demands = np.array([14, 31, 36, 45]), np.array([211, 395, 610, 97])
     patterns, uses = solve_relaxation(sizes, demands, 100)
-    assert uses.sum() == pytest.approx(452.25, abs=0.5) and uses @ patterns == pytest.approx(demands)
+    assert uses.sum() == pytest.approx(452.25, abs=0.5)
+    assert uses @ patterns == pytest.approx(demands)
     assert sum(times for _, times in cutting_plan(sizes, demands, 100)) <= 454
 
 

@@ -66,7 +66,8 @@ def test_pieces_point_at_the_bytes_they_came_from(spark, mapped_model):
     text = "  ﬁne   ｃａｔ é 🫠"
     documents = documents_of(spark, [(1, text)])
     row = encode_pieces(documents, mapped_model, add_begin=True, add_end=True).first()
-    assert row.ids == SentencePieceProcessor(str(mapped_model)).encode(text, add_bos=True, add_eos=True)
+    library = SentencePieceProcessor(str(mapped_model))
+    assert row.ids == library.encode(text, add_bos=True, add_eos=True)
     sources = [text.encode()[start:end].decode() for start, end in zip(row.starts, row.ends)]
     assert sources == ["", "ﬁne", "   ｃａｔ", " é", " ", "", "", "", "🫠", ""]
 
@@ -96,7 +97,8 @@ def test_the_sample_corpus_has_the_digests_and_counts_of_the_library(
     library, trips, counts = SentencePieceProcessor(str(sentence_pieces)), [], []
     for doc_id, text in small_rows:
         ids = library.encode(text, add_eos=True)
-        trips.append((doc_id, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids))))
+        digests = digest(" ".join(map(str, ids))), digest(library.decode(ids))
+        trips.append((doc_id, len(ids), *digests))
         counts.append((doc_id, len(text.encode()), len(ids) - 1, len(ids) - 1 > 4096))
     assert_same_rows(queries.piece_round_trips(spark, small_dir).collect(), trips)
     assert_same_rows(queries.document_token_counts(spark, small_dir).collect(), counts)
@@ -111,13 +113,15 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, mapped_model, tmp_
         assert [row.n_tokens for row in sorted(found.collect())] == expected
         assert (cache.read().count(), cache.version()) == (entries, appends)
     cache.replace(cache.read().selectExpr("tokenizer_digest", "content_digest", "99L AS n_tokens"))
-    assert count_tokens(documents_of(spark, [(1, "dog")]), mapped_model, cache.path).first()[2] == 99
+    from_cache = count_tokens(documents_of(spark, [(1, "dog")]), mapped_model, cache.path)
+    assert from_cache.first().n_tokens == 99
 
 
 def test_tokenizers_share_a_cache_without_mixing(
     odd_documents, sentence_pieces, byte_pairs, tmp_path, as_if_large
 ):
-    pairs, pieces = Tokenizer.from_file(str(byte_pairs)), SentencePieceProcessor(str(sentence_pieces))
+    pairs = Tokenizer.from_file(str(byte_pairs))
+    pieces = SentencePieceProcessor(str(sentence_pieces))
     texts = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
     for path, encode in ((sentence_pieces, pieces.encode), (byte_pairs, pairs.encode)):
         expected = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts]

@@ -35,7 +35,8 @@ def stages(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("pipeline")
     data_dir, columns = data_folder(spark, folder, [*ODD_ROWS, *(CLEAN | TOXIC | PLANTED).items()])
     corpus_pipeline.run(spark, data_dir, f"{folder}/out")
-    tables = [StoredTable(spark, f"{folder}/out/{name}").read() for name, _ in corpus_pipeline.STAGES]
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    tables = [StoredTable(spark, f"{folder}/out/{name}").read() for name in names]
     assert all(table.dtypes == columns for table in tables[:-1])
     return [table.collect() for table in tables]
 

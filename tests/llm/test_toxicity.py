@@ -31,7 +31,8 @@ def labels_of(spark, rows):
 def model(spark):
     """Trained with some wrong and odd labels, and with a crowd of copies of one toxic text."""
     rows = [(i, document(i)[0]) for i in range(400)]
-    rows += [(i, f"A harmless teapot stood on the shelf all day. You zog! {i}") for i in range(400, 600)]
+    copied = "A harmless teapot stood on the shelf all day. You zog!"
+    rows += [(i, f"{copied} {i}") for i in range(400, 600)]
     labels = [(i, int(i % 5 == 0 or i >= 400 or i in (1, 2))) for i in range(600)]
     labels += [(3, None), (None, 1), (5, 1), (4, 7), (9999, 1)]
     return train_toxicity(documents_of(spark, rows + rows[:9], True), labels_of(spark, labels))
@@ -78,6 +79,7 @@ def test_a_saved_model_is_the_same_model(spark, model, tmp_path):
 
 def test_held_out_sample_documents_are_mostly_right(spark, medium_dir):
     scores = queries.toxicity_scores(spark, medium_dir)
-    judged = scores.join(queries.read_table(spark, medium_dir, "labels"), "doc_id").where("held_out")
+    labels = queries.read_table(spark, medium_dir, "labels")
+    judged = scores.join(labels, "doc_id").where("held_out")
     toxic, predicted = np.array(judged.select("toxic", "predicted").collect(), bool).T
     assert predicted[toxic].mean() >= 0.8 and predicted[~toxic].mean() <= 0.01

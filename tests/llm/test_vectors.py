@@ -74,7 +74,8 @@ def test_exact_search_over_many_shards_equals_brute_force(spark, kind, euclidean
     vectors = np.random.default_rng(2).integers(-2, 3, (500, 6))
     table = embeddings_of(spark, enumerate(vectors.tolist()), kind)
     found = exact_top_k(table, table.where("vec_id % 10 = 0"), 7, euclidean, shard_rows=100)
-    assert_same_rows(found.collect(), best_matches(range(500), vectors, range(0, 500, 10), 7, euclidean))
+    expected = best_matches(range(500), vectors, range(0, 500, 10), 7, euclidean)
+    assert_same_rows(found.collect(), expected)
 
 
 def test_odd_vectors_have_their_stated_results(spark):

@@ -39,7 +39,8 @@ def test_each_file_description_sets_the_version_of_the_lines_after_it(pack):
         *(description(2), record(2, "http://b.example/", b"")),
     ]
     _, first, _, second = arc.read_arc(b"".join(map(pack, parts)))
-    assert (first.url, first.block, first.offset) == (b"http://a.example/a b", TRICKY, len(parts[0]))
+    assert (first.url, first.block) == (b"http://a.example/a b", TRICKY)
+    assert first.offset == len(parts[0])
     assert first.date == datetime(2001, 2, 3, 4, 5)
     assert (second.content_type, second.block) == (b"text/plain", b"")
 
