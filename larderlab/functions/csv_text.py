@@ -37,7 +37,7 @@ def split_records(content: Column) -> Column:
 
 
 def ends_in_quotes(line: Column, starts_inside: bool) -> Column:
-    """True if a quoted field runs on past the end of a line, which may start inside such a field."""
+    """True if a quoted field runs on past the end of a line, which may start inside one."""
     reopened = F.concat(F.lit('"'), line) if starts_inside else line
     return F.when(line.contains('"'), reopened.rlike(_LEFT_OPEN)).otherwise(starts_inside)
 

@@ -147,7 +147,7 @@ def _profile_columns(name: str, rows: DataFrame, inferred: Mapping[str, str]) ->
 def load_csv_inferred(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store ``<table>.csv`` files in the types that all their values allow, and describe the columns.
+    """Store ``<table>.csv`` files in the types that all values allow, and describe the columns.
 
     No record is rejected for its values. A file whose header is not exactly its table's is
     quarantined, and a table without any other file is not written.

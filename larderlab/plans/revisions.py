@@ -77,7 +77,8 @@ class RevisedNutrients:
         versions, readings = analysed.select("id", "fdc_id", *_VERSION), analysed.select(*_READING)
         self._versions = sharded("measurement_versions", versions, "id", key="id")
         self._readings = sharded("analysed_measurements", _filed(readings), "fdc_id", key="entry")
-        self._products = sharded("products", inputs["branded_food"].select("fdc_id"), "fdc_id", None)
+        listed = inputs["branded_food"].select("fdc_id")
+        self._products = sharded("products", listed, "fdc_id", key=None)
         absent = [table for table in first_rows if not table.exists()]
         side_by_side(inputs.spark, lambda table: table.replace(first_rows[table]), absent)
 
@@ -143,7 +144,7 @@ def refresh_catalogue(
         table.replace(catalogue.curate(inputs, nutrients.means.read()))
     if not unrevised.exists():
         classes = catalogue.classified_measures(inputs) if nutrients.revised() else table.read()
-        unrevised.replace(classes.select("fdc_id", F.col("calories_category").alias("old_category")))
+        unrevised.replace(classes.selectExpr("fdc_id", "calories_category AS old_category"))
     nutrients.apply(inputs["nutrient_revisions"])
     refreshed = catalogue.curate(inputs, nutrients.means.read())
 

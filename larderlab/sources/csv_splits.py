@@ -30,11 +30,14 @@ _PLACE = {"file": pa.string(), "start": pa.int64()}
 _ENDINGS = dict.fromkeys(("open_if_outside", "open_if_inside", "closes"), pa.bool_())
 _SUMMARY = pa.schema(_PLACE | _ENDINGS | {"header": pa.binary()})
 _PART = pa.schema(
-    _PLACE | {"layout": pa.int32(), "begun_at": pa.int64(), "closed": pa.bool_(), "record": pa.binary()}
+    _PLACE
+    | {"layout": pa.int32(), "begun_at": pa.int64(), "closed": pa.bool_(), "record": pa.binary()}
 )
 
 
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Split, Iterator[pa.RecordBatch]]]:
+def _by_split(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[Split, Iterator[pa.RecordBatch]]]:
     def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         moves = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _PLACE))
         borders = [0, *(np.flatnonzero(moves.to_numpy(zero_copy_only=False)) + 1), len(batch)]
@@ -152,7 +155,7 @@ class CsvFiles:
                 self._unclosed.add((file, begun_at))
 
     def records(self, layouts: Mapping[str, int]) -> DataFrame:
-        """Each ``record`` as written, less its line end, with its ``file`` and that one's ``layout``.
+        """Each ``record`` as written, less its line end, with its ``file`` and its ``layout``.
 
         The files in ``layouts`` lose their header; the others have a null layout. Empty lines are
         skipped. From a record whose quote is never ``closed`` on, each line is a record of its own.

@@ -21,7 +21,7 @@ from larderlab.streaming.sinks import store_batches
 
 
 def _plausible_foods(inputs: Inputs, folder: str, described: bool = False) -> ShardedTable:
-    """The stored measures of the foods with calories and no impossible value, brought up to date."""
+    """The stored measures of foods with calories and no impossible value, brought up to date."""
     measurements, sources = inputs["food_nutrient"], ["food_nutrient", "nutrient"]
     foods = catalogue.plausible(catalogue.food_means(measurements, inputs["nutrient"]))
     if described:

@@ -311,7 +311,8 @@ def test_many_tasks_read_one_file_as_python_does(spark, tmp_path, split_bytes):
 
     rows = read_csv_checked(spark, str(tmp_path), INPUT_TABLES["measure_unit"])
     assert rows.rdd.getNumPartitions() >= len(content) // split_bytes
-    found, (_, *records) = rows.collect(), filter(None, csv.reader(io.StringIO(content, newline="")))
+    found = rows.collect()
+    _, *records = filter(None, csv.reader(io.StringIO(content, newline="")))
     expected = [(-2, "cup"), (-1, "cup"), *((int(key), name) for key, name in records)]
     assert sorted(row[:2] for row in found if not row[FAULT]) == expected
     problems = Counter(row[FAULT].problem for row in found if row[FAULT])

@@ -70,7 +70,7 @@ def test_a_stored_table_is_read_and_streamed_with_all_its_writes(spark, ten_dir,
         ("stream_revised_nutrients", ["measurement_versions", "analysed_measurements", "products"]),
     ],
 )
-def test_a_batch_of_one_row_reads_few_of_the_stored_files(spark, tmp_path, monkeypatch, name, stored):
+def test_a_batch_of_one_row_reads_few_stored_files(spark, tmp_path, monkeypatch, name, stored):
     monkeypatch.setattr("larderlab.sources.shards.ROWS_PER_SHARD", 20)
     monkeypatch.setattr("larderlab.sources.shards.NEIGHBOURING_IDS", 1)
     tables, output_dir = identical_products(40), tmp_path / "out"

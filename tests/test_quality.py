@@ -38,7 +38,11 @@ def test_broken_links_are_counted(spark, eleven_dir):
 
 
 def test_repeats_conflict_only_if_they_differ_or_are_partly_missing(spark, eleven_dir):
-    expected = [(1, ENERGY, 2, 0, 390, 410), (3, PROTEIN, 2, 1, 10, 10), (9, ENERGY, 2, 1, 300, 300)]
+    expected = [
+        (1, ENERGY, 2, 0, 390, 410),
+        (3, PROTEIN, 2, 1, 10, 10),
+        (9, ENERGY, 2, 1, 300, 300),
+    ]
     assert sorted(quality.conflicting_measurements(spark, eleven_dir).collect()) == expected
 
 
