@@ -13,22 +13,16 @@ from pyspark.sql import functions as F
 from larderlab.operators.joins import stack
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.sampling import train_test
-from larderlab.operators.statistics import count_by
-from larderlab.runtime import cached, lay_out, materialize, side_by_side
+from larderlab.runtime import cached, lay_out, side_by_side
 
-POINTS_PER_PARTITION = 100_000
-
-# Copies are merged into points of at most this share of all rows. A forest's bootstrap takes or
-# leaves a point whole, so no single one may matter.
-HEAVIEST_POINT = 0.0001
+ROWS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` with an integer ``label`` and a ``fold``, and the same as weighted ``points``."""
+    """Stored ``rows`` with an integer ``label`` and a ``fold``."""
 
     rows: DataFrame
-    points: DataFrame
     features: Sequence[str]
     label: str
     classes_by_fold: Mapping[int, Sequence[int]]
@@ -39,29 +33,16 @@ class TrainingSet:
         return sorted({code for found in folds for code in found})
 
 
-def training_set(frame: DataFrame, features: Sequence[str], label: str) -> TrainingSet:
-    """Keep the labelled rows, and merge their copies so that the many passes of a fit read less.
+def training_set(frame: DataFrame, key: str, features: Sequence[str], label: str) -> TrainingSet:
+    """The labelled rows of a table that is cheap to read twice, laid out by their unique ``key``.
 
-    The points get fixed partitions and a fixed order, because MLlib's random draws depend on both.
+    They get fixed partitions and a fixed order, because MLlib's random draws depend on both.
     """
-    rows, columns = materialize(frame.dropna(subset=label)), ["fold", label, *features]
-    distinct = materialize(count_by(rows, columns, "copies"))
-    folds = distinct.groupBy("fold").agg(
-        F.sum("copies").alias("rows"),
-        F.count("*").alias("points"),
-        F.collect_set(label).alias("classes"),
-    )
-    found = folds.collect()
-    heaviest = max(1, int(HEAVIEST_POINT * sum(fold.rows for fold in found)))
-    pieces = F.ceil(F.col("copies") / heaviest)
-    weighted = distinct.select(
-        *columns,
-        (F.col("copies") / pieces).alias("weight"),
-        F.explode(F.sequence(F.lit(1), pieces)).alias("piece"),
-    )
-    partitions = max(1, math.ceil(sum(fold.points for fold in found) / POINTS_PER_PARTITION))
-    points = lay_out(weighted, [*columns, "piece"], partitions)
-    return TrainingSet(rows, points, features, label, {row.fold: row.classes for row in found})
+    labelled = frame.dropna(subset=label)
+    folds = labelled.groupBy("fold").agg(F.count("*"), F.collect_set(label)).collect()
+    partitions = max(1, math.ceil(sum(rows for _, rows, _ in folds) / ROWS_PER_PARTITION))
+    classes = {fold: found for fold, _, found in folds}
+    return TrainingSet(lay_out(labelled, [key], partitions), features, label, classes)
 
 
 def feature_stages(features: Sequence[str]) -> list[Transformer]:
@@ -78,10 +59,6 @@ def label_stage(label: str, classes: Sequence[int]) -> Transformer:
     return StringIndexerModel.from_labels(list(map(str, classes)), label, "label")
 
 
-def _weighted(classifier: ProbabilisticClassifier) -> ProbabilisticClassifier:
-    return classifier.copy().setWeightCol("weight")
-
-
 def _class_at(index: str, classes: Sequence[int]) -> str:
     """SQL for the class that an index stands for. A single class needs no index."""
     listed = ", ".join(map(str, classes))
@@ -92,9 +69,9 @@ def fit_pipeline(data: TrainingSet, classifier: ProbabilisticClassifier) -> Pipe
     """Fit on all rows. The model takes the raw features and adds the class as ``predicted``."""
     stages, classes = feature_stages(data.features), data.classes()
     if len(classes) > 1:
-        stages += [label_stage(data.label, classes), _weighted(classifier)]
+        stages += [label_stage(data.label, classes), classifier]
     decode = f"SELECT *, {_class_at('prediction', classes)} AS predicted FROM __THIS__"
-    return Pipeline(stages=[*stages, SQLTransformer(statement=decode)]).fit(data.points)
+    return Pipeline(stages=[*stages, SQLTransformer(statement=decode)]).fit(data.rows)
 
 
 def held_out_predictions(
@@ -107,17 +84,16 @@ def held_out_predictions(
     folds = [fold for fold in sorted(data.classes_by_fold) if data.classes(without_fold=fold)]
     if not folds:
         return fan_out(data.rows.limit(0), data.rows.columns, [dict(place=0, predicted=0)])
-    assemble = PipelineModel(feature_stages(data.features))
-    points, rows = assemble.transform(data.points), assemble.transform(data.rows)
+    rows = PipelineModel(feature_stages(data.features)).transform(data.rows)
     indexes = [f"index_{place}" for place in range(len(classifiers))]
 
     def predict(fold: int) -> DataFrame:
         classes = data.classes(without_fold=fold)
-        (train, _), (_, scored) = train_test(points, fold), train_test(rows, fold)
+        train, scored = train_test(rows, fold)
         if len(classes) > 1:
             labelled = label_stage(data.label, classes).transform(train)
             for classifier, index in zip(classifiers, indexes, strict=True):
-                model = _weighted(classifier).fit(labelled)
+                model = classifier.fit(labelled)
                 model.setPredictionCol(index).setRawPredictionCol("").setProbabilityCol("")
                 scored = model.transform(scored)
         outcomes = [
@@ -126,5 +102,5 @@ def held_out_predictions(
         ]
         return fan_out(scored, data.rows.columns, outcomes)
 
-    with cached(points):
+    with cached(rows):
         return stack(side_by_side(rows.sparkSession, predict, folds))

@@ -1,86 +1,127 @@
-"""Random forests of unpruned trees, grown and used where the data is.
+"""Random forests of unpruned trees, fitted by MLlib a batch of trees at a time.
 
-An unpruned tree grows with its training set, so hundreds of them fit in no single process. Here a
-tree has two parts, after Gieseke and Igel (2018), "Training big random forests with little
-resources". Its top cuts random features near their medians, without looking at labels, until cells
-are of bounded size. Spark shuffles the rows to their cells, and each cell grows the rest of the
-tree from all its training rows. The rows to predict go to the same cells, and only votes come out.
+An unpruned tree grows with its training rows, so hundreds of them may not fit in one process. The
+trees of a forest are independent, though. Each batch has a seed of its own, adds its votes to the
+rows to predict, and is then released.
 """
 
 import math
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
+from itertools import pairwise, product
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderlab.functions.matrices import to_matrix
-from larderlab.operators.cells import CELL, POINT, build_cells, cell_random
+from larderlab.functions.numbers import seeded_uniform
+from larderlab.operators.joins import stack
 from larderlab.operators.reshape import fan_out
-from larderlab.operators.statistics import count_by
-from larderlab.operators.task import QUERY, QUERY_SCHEMA, BinaryTask
-from larderlab.operators.trees import count_votes
-from larderlab.runtime import spread
-
-CELL_ROWS = 2048
-
-# The most trees that share a top. Each different top costs one more copy of the rows in a shuffle.
-TREES_PER_TOP = 100
-
-
-def _vote(queries: pa.Table, members: pa.Table, width: int, trees: int, seed: int) -> pa.Array:
-    """The positive votes for each query of one cell, from trees that never saw the query's fold."""
-    asked, asked_folds = to_matrix(queries[POINT])[:, :width], queries["fold"].to_numpy()
-    columns = [members[name].to_numpy() for name in ("fold", "positive", "copies")]
-    points = to_matrix(members[POINT])[:, :width]
-    # The order in which a shuffle delivers rows must not decide the bootstrap.
-    order = np.lexsort((*columns, *points.T))
-    points, folds, positive, copies = (values[order] for values in (points, *columns))
-    draws = cell_random(queries, seed).poisson(copies, (trees, len(points)))
-    votes, tried = np.zeros(len(asked), np.int64), math.isqrt(width)
-    for fold in np.unique(asked_folds).tolist():
-        train, test = folds != fold, asked_folds == fold
-        training = points[train], positive[train], draws.compress(train, axis=1)
-        votes[test] = count_votes(*training, asked[test], tried, cell_random(queries, seed, fold))
-    return pa.array(votes)
-
-
-def forest_predictions(task: BinaryTask, sizes: Sequence[int], seed: int) -> DataFrame:
-    """Predict held-out rows with forests of several sizes; a smaller one is part of the larger.
+from larderlab.operators.sampling import train_test
+from larderlab.operators.task import BinaryTask
+from larderlab.runtime import lay_out, materialize, side_by_side
+
+# The deepest trees that MLlib grows.
+DEPTH = 30
+
+# The labelled rows that a forest learns from. Of more, about this many are drawn.
+TRAINING_ROWS = 200_000
+
+# Trees times training rows in one batch, which bounds the nodes that are held at once.
+TREE_ROWS_PER_BATCH = 4_000_000
+
+ROWS_PER_PARTITION = 25_000
+
+# Saves MLlib a pass to count the classes.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-    Each tree has its own bootstrap sample, tries the square root of the number of features at a
-    split and casts one vote. Returns the key, ``features``, ``fold``, ``actual``, ``trees`` and
-    ``predicted``.
+
+class _Training(NamedTuple):
+    """Stored rows to learn from, their share of positives, and the features that can split them.
+
+    MLlib makes a leaf wherever the features that it tries cannot split, so a constant one would
+    stunt the trees.
     """
-    trees = math.gcd(TREES_PER_TOP, *sizes)
-    widths = {number: len(names) for number, names in task.feature_sets.items()}
-
-    def per_top(rows: DataFrame) -> DataFrame:
-        tops = rows.withColumn("top", F.explode(F.sequence(F.lit(1), F.lit(max(sizes) // trees))))
-        return tops.withColumn(CELL, F.xxhash64("features", "top"))
-
-    def vote(queries: pa.Table, members: pa.Table) -> pa.Table:
-        votes = pa.nulls(queries.num_rows, pa.int64())
-        if queries.num_rows and members.num_rows:
-            votes = _vote(queries, members, widths[queries["features"][0].as_py()], trees, seed)
-        return queries.select([*QUERY, "top"]).append_column("votes", votes)
-
-    points = task.points()
-    training = count_by(points.where(F.isnotnull("positive")), [*QUERY, "positive"], "copies")
-    members = per_top(training).drop("features", "top")
-    cells = build_cells(members, CELL_ROWS, seed, random_axes=True)
-    asked = points.where(task.is_held_out()).select(*QUERY).distinct()
-    queries = cells.locate(per_top(spread(asked, cells.member_count)))
-    tallies = [F.sum(F.when(F.col("top") * trees <= size, F.col("votes"))) for size in sizes]
-    votes = (
-        cells.visit(queries, vote, f"{QUERY_SCHEMA}, top int, votes long", waves=4)
-        .where(F.isnotnull("votes"))
-        .groupBy(*QUERY)
-        .agg(F.array(*tallies).alias("votes"))
+
+    rows: DataFrame
+    positive_share: float
+    varying: Sequence[str]
+
+
+def _batches(sizes: Sequence[int], rows: int) -> Iterator[range]:
+    """The numbers of the trees in each batch. Every forest ends where a batch does."""
+    most = max(1, TREE_ROWS_PER_BATCH // rows)
+    for start, end in pairwise([0, *sorted(sizes)]):
+        yield from (range(first, min(first + most, end)) for first in range(start, end, most))
+
+
+def tree_batch(trees: range, features: int, seed: int) -> RandomForestClassifier:
+    """The estimator of some trees of a forest, which puts their summed votes in ``batch``."""
+    return RandomForestClassifier(
+        featuresCol="vector",
+        rawPredictionCol="batch",
+        probabilityCol="",
+        predictionCol="",
+        numTrees=len(trees),
+        maxDepth=DEPTH,
+        featureSubsetStrategy=str(math.isqrt(features)),
+        seed=zlib.crc32(f"{seed}:{trees.start}".encode()),
+        cacheNodeIds=True,
+        checkpointInterval=-1,
     )
+
+
+def forest_predictions(
+    task: BinaryTask, sizes: Sequence[int], seed: int, training_rows: int = TRAINING_ROWS
+) -> DataFrame:
+    """Predict held-out rows with forests of several sizes; a smaller one is part of the larger.
+
+    Each tree has its own bootstrap sample of the other folds, and tries the square root of the
+    number of features at a split. A forest learns from all those rows or, if there are more, from a
+    seeded draw of about ``training_rows``; every held-out row is always predicted. Returns the key,
+    ``features``, ``fold``, ``actual``, ``trees`` and ``predicted``.
+    """
+    spark, labelled = task.rows.sparkSession, task.rows.where(F.isnotnull(task.label))
+    in_fold = dict(labelled.groupBy("fold").count().collect())
+    outside = {fold: sum(in_fold.values()) - in_fold.get(fold, 0) for fold in task.held_out}
+    learnt = {fold: min(rows, training_rows) for fold, rows in outside.items() if rows}
+    columns = sorted({name for names in task.feature_sets.values() for name in names})
+    kept = [task.key, "fold", F.col(task.label).alias("actual")]
+
+    def training_set(fold: int) -> _Training:
+        is_drawn = seeded_uniform(seed, task.key) <= learnt[fold] / outside[fold]
+        label = task.is_positive().cast("double").alias("label", metadata=_TWO_CLASSES)
+        drawn = train_test(labelled, fold)[0].where(is_drawn).select(task.key, label, *columns)
+        rows = lay_out(drawn, [task.key], math.ceil(learnt[fold] / ROWS_PER_PARTITION))
+        varying = F.array(*(F.when(F.min(name) < F.max(name), name) for name in columns))
+        share, names = rows.agg(F.avg("label"), F.array_compact(varying)).first()
+        return _Training(rows, share, [] if share in (0, 1) else names)
+
+    def vote(setting: tuple[int, int]) -> DataFrame:
+        fold, number = setting
+        training, asked = training_sets[fold], train_test(task.rows, fold)[1]
+        names = [name for name in task.feature_sets[number] if name in training.varying]
+        if not names:
+            roots_only = F.lit([size * training.positive_share for size in sizes])
+            return asked.select(*kept, roots_only.alias("votes"), F.lit(number).alias("features"))
+        vector = array_to_vector(F.array(*names).cast("array<double>")).alias("vector")
+        train, voted = training.rows.select("label", vector), asked.select(*kept, vector, no_votes)
+        for trees in _batches(sizes, learnt[fold]):
+            estimator = tree_batch(trees, len(task.feature_sets[number]), seed)
+            scored = estimator.fit(train).transform(voted)
+            cast = vector_to_array("batch")[1]
+            votes = (F.col("votes")[at] + cast * int(trees.stop <= n) for at, n in enumerate(sizes))
+            voted = materialize(scored.withColumn("votes", F.array(*votes)).drop("batch"))
+        return voted.drop("vector").withColumn("features", F.lit(number))
+
+    no_votes = F.lit([0.0] * len(sizes)).alias("votes")
+    training_sets = dict(zip(learnt, side_by_side(spark, training_set, learnt), strict=True))
+    forests = side_by_side(spark, vote, product(learnt, task.feature_sets), at_once=10)
+    nothing = task.rows.select(*kept, no_votes, F.lit(0).alias("features")).limit(0)
     outcomes = [
-        dict(trees=size, predicted=task.class_of(2 * F.col("votes")[place] >= size))
-        for place, size in enumerate(sizes)
+        dict(trees=size, predicted=task.class_of(2 * F.col("votes")[at] >= size))
+        for at, size in enumerate(sizes)
     ]
-    return fan_out(task.attach(votes), [task.key, "features", "fold", "actual"], outcomes)
+    return fan_out(stack([nothing, *forests]), [task.key, "features", "fold", "actual"], outcomes)

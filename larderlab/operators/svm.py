@@ -1,6 +1,6 @@
 """Kernel support vector machines that train on all rows in ten to twenty passes.
 
-A kernel is expanded over a fixed number of landmark rows (Williams and Seeger, 2001), which makes
+A kernel is expanded over a chosen number of landmark rows (Williams and Seeger, 2001), which makes
 the machine a small linear model. It is fitted in the primal by Newton's method on a slightly
 smoothed hinge loss (Chapelle, 2007). A step needs only sums over the rows, and one Spark pass
 computes them for every kernel, feature set and fold at once.
@@ -9,13 +9,14 @@ The cubic kernel has finite rank, so its expansion is exact. The radial one is a
 sigmoid kernel is indefinite, and only the positive part of its spectrum is kept.
 """
 
+import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larderlab.functions.matrices import to_lists, to_matrix
@@ -26,6 +27,8 @@ from larderlab.operators.sampling import for_each_fold
 from larderlab.operators.statistics import count_by
 from larderlab.operators.task import BinaryTask
 from larderlab.runtime import lay_out, materialize_counted, task_count
+from larderlab.sources.literals import literal_table
+from larderlab.sources.store import StoredTable
 
 LANDMARKS = 96
 
@@ -56,8 +59,42 @@ def _sigmoid(u: np.ndarray, v: np.ndarray) -> np.ndarray:
 KERNELS = {"radial": _radial, "polynomial": _polynomial, "sigmoid": _sigmoid}
 
 
-class _Machine:
-    """The fixed part of one machine: the fold it must not see, its scaling and its expansion."""
+@dataclass(frozen=True)
+class Machine:
+    """A fitted machine, complete with its standardisation, that has never seen ``fold``.
+
+    ``features`` numbers its set of ``columns``. A decision value from 0 up means the first class.
+    """
+
+    kernel: str
+    features: int
+    fold: int
+    classes: Sequence[str]
+    columns: Sequence[str]
+    mean: Sequence[float]
+    factor: Sequence[float]
+    landmarks: Sequence[Sequence[float]]
+    coefficients: Sequence[float]
+    intercept: float
+    settled: bool
+
+    def decision_values(self, points: np.ndarray) -> np.ndarray:
+        """The value of each row of unscaled ``columns``, rid of rounding noise."""
+        similarities = KERNELS[self.kernel](
+            (points - self.mean) * self.factor, np.array(self.landmarks)
+        )
+        return (similarities @ self.coefficients + self.intercept).round(9)
+
+
+_MACHINE_COLUMNS = """
+    kernel string, features int, fold int, classes array<string>, columns array<string>,
+    mean array<double>, factor array<double>, landmarks array<array<double>>,
+    coefficients array<double>, intercept double, settled boolean
+"""
+
+
+class _Expansion:
+    """The fixed part of one fit: the fold it must not see, its scaling and its kernel's basis."""
 
     def __init__(
         self, kernel: str, fold: int, axes: list[int], scaling: np.ndarray, landmarks: np.ndarray
@@ -137,72 +174,146 @@ def _scalings(task: BinaryTask, columns: Sequence[str]) -> dict[int, np.ndarray]
     return {fold: np.array(scaling) for fold, scaling in sorted(found)}
 
 
-def _landmark_pool(training: DataFrame, seed: int) -> np.ndarray:
-    """``LANDMARKS`` distinct rows of each fold, in the order of a draw weighted by copies."""
+def _landmark_pool(training: DataFrame, landmarks: int, seed: int) -> np.ndarray:
+    """So many distinct rows of each fold, in the order of a draw weighted by copies."""
     lot = -F.log(seeded_uniform(seed, *training.columns)) / F.col("copies")
     drawn = training.withColumn("lot", lot)
     place = F.row_number().over(Window.partitionBy("fold").orderBy("lot"))
-    pool = drawn.withColumn("place", place).where(F.col("place") <= LANDMARKS)
+    pool = drawn.withColumn("place", place).where(F.col("place") <= landmarks)
     return np.array([row[1:] for row in sorted(pool.select("lot", *training.columns).collect())])
 
 
-def _fit(training: DataFrame, machines: Sequence[_Machine], cost: float) -> list[np.ndarray]:
-    """The weights of every machine. Machines that have settled drop out of later passes."""
-    descents = {machine: _Descent(*np.zeros((2, machine.size))) for machine in machines}
+def _descend(
+    training: DataFrame, expansions: Sequence[_Expansion], cost: float, most_passes: int
+) -> list[_Descent]:
+    """The end of every descent. Those that have settled drop out of later passes."""
+    descents = {part: _Descent(*np.zeros((2, part.size))) for part in expansions}
     with block_sums(training, block_rows=1024) as total:
-        for _ in range(MOST_PASSES):
-            trials = {m: descent.trial for m, descent in descents.items() if not descent.settled}
+        for _ in range(most_passes):
+            trials = {part: each.trial for part, each in descents.items() if not each.settled}
             if not trials:
                 break
             sums = cost * total(partial(_all_loss_sums, trials))
-            for machine in trials:
-                own, sums = np.split(sums, [1 + machine.size + machine.size**2])
-                descents[machine].advance(own)
-    return [descent.weights for descent in descents.values()]
+            for part in trials:
+                own, sums = np.split(sums, [1 + part.size + part.size**2])
+                descents[part].advance(own)
+    return list(descents.values())
 
 
-def _all_loss_sums(trials: dict[_Machine, np.ndarray], block: np.ndarray) -> np.ndarray:
-    return np.concatenate([machine.loss_sums(block, at) for machine, at in trials.items()])
+def _all_loss_sums(trials: dict[_Expansion, np.ndarray], block: np.ndarray) -> np.ndarray:
+    return np.concatenate([part.loss_sums(block, at) for part, at in trials.items()])
 
 
-def svm_predictions(
-    task: BinaryTask, kernels: Sequence[str], seed: int, cost: float = 1.0
-) -> DataFrame:
-    """Predict held-out rows with a machine per kernel, feature set and fold.
+def fit_machines(
+    task: BinaryTask,
+    kernels: Sequence[str],
+    seed: int,
+    cost: float = 1.0,
+    landmarks: int = LANDMARKS,
+    most_passes: int = MOST_PASSES,
+) -> list[Machine]:
+    """A machine per held-out fold, kernel and feature set, each from all rows of the other folds.
 
-    Features are standardised on the training rows, and kernels are scaled by their number.
-    Returns the key, ``fold``, ``actual``, ``kernel``, ``features`` and ``predicted``.
+    Features are standardised on the training rows, and kernels are scaled by their number. More
+    ``landmarks`` follow a kernel more closely, at a cost per row that grows with their square. A
+    machine that has not ``settled`` after ``most_passes`` is marked so, and a warning names it.
     """
     columns = sorted({name for names in task.feature_sets.values() for name in names})
-    settings = [(kernel, number) for kernel in kernels for number in task.feature_sets]
     sign = F.when(task.is_positive(), 1).otherwise(-1).alias("sign")
     labelled = task.rows.where(F.isnotnull(task.label))
     training, rows = materialize_counted(count_by(labelled, [*columns, "fold", sign], "copies"))
     training = lay_out(training, training.columns, task_count(training.sparkSession, rows, 1000))
-    scalings, pool = _scalings(task, columns), _landmark_pool(training, seed)
+    scalings, pool = _scalings(task, columns), _landmark_pool(training, landmarks, seed)
     axes = {n: [columns.index(name) for name in names] for n, names in task.feature_sets.items()}
-    machines = [
-        _Machine(kernel, fold, axes[number], scaling, pool[pool[:, _FOLD] != fold][:LANDMARKS])
+    expansions = {
+        (kernel, number, fold): _Expansion(
+            kernel, fold, axes[number], scaling, pool[pool[:, _FOLD] != fold][:landmarks]
+        )
         for fold, scaling in scalings.items()
-        for kernel, number in settings
+        for kernel in kernels
+        for number in task.feature_sets
+    }
+    descents = _descend(training, list(expansions.values()), cost, most_passes)
+    machines = [
+        Machine(
+            *setting,
+            classes=task.classes,
+            columns=task.feature_sets[setting[1]],
+            mean=part.mean.tolist(),
+            factor=part.factor.tolist(),
+            landmarks=part.landmarks.tolist(),
+            coefficients=(part.basis @ descent.weights[:-1]).tolist(),
+            intercept=float(descent.weights[-1]),
+            settled=bool(descent.settled),
+        )
+        for (setting, part), descent in zip(expansions.items(), descents, strict=True)
     ]
-    fitted = list(zip(machines, _fit(training, machines, cost), strict=True))
+    if unsettled := [(m.kernel, m.features, m.fold) for m in machines if not m.settled]:
+        message = f"Not settled after {most_passes} passes (kernel, features, fold): {unsettled}"
+        warnings.warn(message, RuntimeWarning, stacklevel=2)
+    return machines
+
+
+def save_machines(spark: SparkSession, machines: Sequence[Machine], path: str) -> None:
+    """Replace the table at ``path`` with a row per machine."""
+    StoredTable(spark, path).replace(literal_table(spark, map(astuple, machines), _MACHINE_COLUMNS))
+
+
+def load_machines(spark: SparkSession, path: str) -> list[Machine]:
+    """The machines that were saved at ``path``."""
+    return [Machine(*row) for row in StoredTable(spark, path).read().collect()]
+
+
+def apply_machines(
+    rows: DataFrame, machines: Sequence[Machine], keep: Sequence[str], by_fold: bool = False
+) -> DataFrame:
+    """The columns to ``keep``, and what is ``predicted`` for each ``kernel`` and ``features``.
+
+    If ``by_fold``, a row is scored by the machines that held its ``fold`` out, or else dropped.
+    """
+    if not machines:
+        return fan_out(rows.limit(0), keep, [dict(kernel="", features=0, predicted="")])
+    columns = sorted({name for machine in machines for name in machine.columns})
+    settings = sorted({(machine.kernel, machine.features) for machine in machines})
+    if not by_fold and len(settings) < len(machines):
+        raise ValueError("Machines of several folds can only be applied by fold")
 
     @F.arrow_udf("array<boolean>")
     def decide(point: pa.Array, fold: pa.Array) -> pa.Array:
         points, folds = to_matrix(point), fold.to_numpy()
         positive = np.zeros((len(points), len(settings)), bool)
-        for place, (machine, weights) in enumerate(fitted):
-            own = folds == machine.fold
-            scores = machine.scores(machine.similarities(points[own]), weights)
-            positive[own, place % len(settings)] = scores.round(9) >= 0
+        for machine in machines:
+            own, axes = (folds == machine.fold) | (not by_fold), map(columns.index, machine.columns)
+            place = settings.index((machine.kernel, machine.features))
+            positive[own, place] = machine.decision_values(points[own][:, list(axes)]) >= 0
         return to_lists(positive)
 
-    decided = task.rows.where(F.col("fold").isin(list(scalings))).withColumns(
-        {"actual": F.col(task.label), "decisions": decide(F.array(*columns), "fold")}
-    )
+    if by_fold:
+        rows = rows.where(F.col("fold").isin(sorted({machine.fold for machine in machines})))
+    decisions = decide(F.array(*columns), F.col("fold") if by_fold else F.lit(0))
+    first, second = machines[0].classes
     outcomes = [
-        dict(kernel=kernel, features=number, predicted=task.class_of(F.col("decisions")[place]))
+        dict(
+            kernel=kernel,
+            features=number,
+            predicted=F.when(F.col("decisions")[place], first).otherwise(second),
+        )
         for place, (kernel, number) in enumerate(settings)
     ]
-    return fan_out(decided, [task.key, "fold", "actual"], outcomes)
+    return fan_out(rows.withColumn("decisions", decisions), keep, outcomes)
+
+
+def svm_predictions(
+    task: BinaryTask,
+    kernels: Sequence[str],
+    seed: int,
+    cost: float = 1.0,
+    landmarks: int = LANDMARKS,
+) -> DataFrame:
+    """Predict held-out rows with the machines of ``fit_machines``.
+
+    Returns the key, ``fold``, ``actual``, ``kernel``, ``features`` and ``predicted``.
+    """
+    machines = fit_machines(task, kernels, seed, cost, landmarks)
+    rows = task.rows.withColumn("actual", F.col(task.label))
+    return apply_machines(rows, machines, [task.key, "fold", "actual"], by_fold=True)

@@ -11,12 +11,20 @@ from larderlab.operators.joins import stack_tagged
 from larderlab.operators.neighbours import knn_predictions
 from larderlab.operators.regression import least_squares
 from larderlab.operators.sampling import sample_exact
-from larderlab.operators.svm import KERNELS, svm_predictions
+from larderlab.operators.svm import (
+    KERNELS,
+    apply_machines,
+    fit_machines,
+    load_machines,
+    save_machines,
+    svm_predictions,
+)
 from larderlab.operators.task import BinaryTask, train_test_task
 from larderlab.plans import catalogue
 from larderlab.plans.samples import assign_folds, calorie_folds
-from larderlab.runtime import materialize, materialize_counted, side_by_side
+from larderlab.runtime import materialize, materialize_counted, output_folder, side_by_side
 from larderlab.sources.inputs import Inputs
+from larderlab.sources.store import StoredTable
 
 FEATURE_SETS = {3: MACROS, 5: NUTRIENTS}
 NEIGHBOUR_COUNTS = (5, 15, 25)
@@ -108,6 +116,29 @@ def svm_sigmoid_predictions(
     return _svm_calorie_predictions(spark, data_dir, "sigmoid", seed)
 
 
+def score_with_saved_svm(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Predict the calorie class of unseen products with six stored support vector machines.
+
+    The first run fits a machine per kernel and feature set on the first four folds, and stores them
+    under ``models/svm``. Every run then scores all curated products but those that the machines
+    learnt from, with the stored machines alone.
+    """
+    folder = f"{output_folder(spark, output_dir)}/models"
+    curated = catalogue.classified_measures(Inputs(spark, data_dir))
+    learnt = StoredTable(spark, f"{folder}/svm_training_products")
+    if not StoredTable(spark, f"{folder}/svm").exists():
+        training = learnt.replace(calorie_folds(curated, seed).where(F.col("fold") < FOLDS))
+        label, classes = "calories_category", (HIGH, LOW)
+        task = BinaryTask(training, "fdc_id", label, classes, FEATURE_SETS, held_out=[FOLDS])
+        save_machines(spark, fit_machines(task, list(KERNELS), seed), f"{folder}/svm")
+    unseen = curated.join(learnt.read(), "fdc_id", "left_anti")
+    asked = unseen.withColumnRenamed("calories_category", "actual")
+    scored = apply_machines(asked, load_machines(spark, f"{folder}/svm"), ["fdc_id", "actual"])
+    return scored.select("fdc_id", "kernel", "features", "actual", "predicted")
+
+
 def forest_calorie_predictions(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -65,7 +65,7 @@ def _folds(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
 
 
 def _training_set(folded: DataFrame) -> TrainingSet:
-    return training_set(folded, MACROS, GROUP)
+    return training_set(folded, "fdc_id", MACROS, GROUP)
 
 
 def _classifier(family: str, setting: Mapping[str, int], seed: int) -> ProbabilisticClassifier:
@@ -242,7 +242,7 @@ def _suggest_groups(inputs: Inputs, seed: int) -> DataFrame:
     measured = catalogue.measured_products(inputs, catalogue.CATEGORY, *catalogue.MODEL_DETAILS)
     plausible = catalogue.plausible(measured)
     coded = materialize(catalogue.with_groups(plausible, inputs["category_map"]))
-    known = _usable(catalogue.model_rows(coded, inputs["food"]))
+    known = materialize(_usable(catalogue.model_rows(coded, inputs["food"])))
     data = _training_set(known.withColumn("fold", F.lit(1)))
     ungrouped = coded.where(~catalogue.has_group()).select("fdc_id", catalogue.CATEGORY, *MACROS)
     if not data.classes():

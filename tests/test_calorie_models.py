@@ -1,5 +1,7 @@
 """Support vector machines and deep forests, scored on rows that they did not learn from."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
@@ -7,13 +9,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from larderlab.operators.evaluation import cross_validated_accuracy
-from larderlab.operators.forest import forest_predictions
-from larderlab.operators.svm import KERNELS, svm_predictions
+from larderlab.operators.forest import forest_predictions, tree_batch
+from larderlab.operators.svm import (
+    KERNELS,
+    apply_machines,
+    fit_machines,
+    load_machines,
+    save_machines,
+    svm_predictions,
+)
 from larderlab.operators.task import BinaryTask, train_test_task
-from larderlab.operators.trees import count_votes
 from larderlab.plans import calorie_models
 from larderlab.plans.calorie_models_sql import KNN_CALORIE_ACCURACY
-from larderlab.plans.curation_sql import CALORIE_CLASSES, PRODUCT_NUTRIENTS
+from larderlab.plans.curation_sql import CALORIE_CLASSES, CURATE_CATALOGUE, PRODUCT_NUTRIENTS
 from larderlab.plans.samples_sql import ASSIGN_FOLDS
 from larderlab.sources.literals import literal_table
 from tests.catalogues import identical_products
@@ -71,49 +79,74 @@ def test_the_cubic_machine_agrees_with_a_linear_one_on_cubic_terms(spark):
     assert np.mean([(row.predicted == "HIGH") == expected[row.id] for row in found]) >= 0.98
 
 
-def grown_by_recursion(x, labels, draws, query, parent):
-    """The verdict for one query of one tree on a single feature, trying every cut."""
-    x, labels, draws = x[draws > 0], labels[draws > 0], draws[draws > 0]
-    share = np.average(labels, weights=draws)
-    verdict, values = (parent if share == 0.5 else share > 0.5), np.unique(x)
-    if share in (0, 1) or len(values) == 1:
-        return verdict
-
-    def impurity(side):
-        return draws[side & labels].sum() * draws[side & ~labels].sum() / draws[side].sum()
-
-    cut = min((values[1:] + values[:-1]) / 2, key=lambda c: impurity(x < c) + impurity(x > c))
-    side = (x > cut) == (query > cut)
-    return grown_by_recursion(x[side], labels[side], draws[side], query, verdict)
-
-
-def test_trees_grown_together_equal_trees_grown_one_by_one():
-    random = np.random.default_rng(4)
-    x, queries = random.integers(0, 25, 60).astype(float), np.arange(-1, 26, 0.5)
-    labels = x + random.normal(0, 6, 60) > 12
-    draws = random.poisson(1, (6, 60)) * random.integers(1, 10**6, 60)
-    votes = count_votes(x[:, None], labels, draws, queries[:, None], 1, random)
-    expected = [sum(grown_by_recursion(x, labels, d, q, True) for d in draws) for q in queries]
-    assert votes.tolist() == expected
-
-
-def test_unpruned_trees_learn_every_training_point():
-    random = np.random.default_rng(2)
-    points, labels = random.integers(0, 1000, (200, 3)).astype(float), random.random(200) < 0.5
-    votes = count_votes(points, labels, np.ones((8, 200), int), points, 3, random)
-    assert votes.tolist() == (8 * labels).tolist()
-
-
-def test_a_split_takes_the_better_of_the_features_it_tries():
-    random = np.random.default_rng(6)
-    points, queries = random.random((300, 2)), random.random((300, 2)) * [1000, 1]
-    queries = queries[abs(queries[:, 1] - 0.3) > 0.05]
-    votes = count_votes(points, points[:, 1] > 0.3, random.poisson(1, (9, 300)), queries, 2, random)
-    assert votes.tolist() == (9 * (queries[:, 1] > 0.3)).tolist()
-
-
-def test_a_forest_over_many_cells_learns_a_chequerboard(spark, monkeypatch):
-    monkeypatch.setattr("larderlab.operators.forest.CELL_ROWS", 300)
+def test_a_reloaded_machine_predicts_the_same_rows(spark, tmp_path):
+    task = replace(plane_task(spark, "x * x > y", rows=300), held_out=[0])
+    save_machines(spark, fit_machines(task, list(KERNELS), seed=1), str(tmp_path))
+    unlabelled = task.rows.where("fold = 0").drop("fold", "kind")
+    found = apply_machines(unlabelled, load_machines(spark, str(tmp_path)), ["id"])
+    expected = svm_predictions(task, list(KERNELS), seed=1).drop("fold", "actual")
+    assert_same_rows(found.collect(), expected.collect())
+
+
+def test_a_fit_that_does_not_settle_is_reported(spark):
+    task = plane_task(spark, "x * x > y", rows=300)
+    with pytest.warns(RuntimeWarning, match="Not settled after 1 passes.*radial"):
+        machines = fit_machines(task, ["radial"], seed=1, landmarks=10, most_passes=1)
+    assert [(m.settled, len(m.landmarks)) for m in machines] == [(False, 10)] * 3
+
+
+def fifteen_neighbours_accuracy(train, test, names):
+    known, is_high = train[names].to_numpy(), (train["calories_category"] == "HIGH").to_numpy()
+    distances = (((known - point) ** 2).sum(axis=1).round(8) for point in test[names].to_numpy())
+    votes = np.array([is_high[row.argsort(stable=True)[:15]].sum() for row in distances])
+    return np.mean((votes > 7) == (test["calories_category"] == "HIGH"))
+
+
+def test_saved_machines_score_all_unseen_products_without_training_again(
+    spark, medium_dir, tmp_path, monkeypatch
+):
+    train = run_sql(medium_dir, f"FROM ({ASSIGN_FOLDS}) WHERE fold < 5 ORDER BY fdc_id").to_pandas()
+    curated = run_sql(medium_dir, CURATE_CATALOGUE).to_pandas()
+    unseen = curated[~curated["fdc_id"].isin(train["fdc_id"])]
+    found = calorie_models.score_with_saved_svm(spark, medium_dir, str(tmp_path)).toPandas()
+    expected = unseen[["fdc_id", "calories_category"]].values.tolist()
+    assert_same_rows(found[["fdc_id", "actual"]].values, expected * 6)
+    right = (found["actual"] == found["predicted"]).groupby([found["kernel"], found["features"]])
+    for number, names in calorie_models.FEATURE_SETS.items():
+        to_match = fifteen_neighbours_accuracy(train, unseen, list(names))
+        for kernel, allowance in dict(radial=0.05, polynomial=0.15, sigmoid=0.2).items():
+            assert right.mean()[kernel, number] >= to_match - allowance
+    monkeypatch.delattr(calorie_models, "fit_machines")
+    again = calorie_models.score_with_saved_svm(spark, medium_dir, str(tmp_path))
+    assert_same_rows(again.collect(), found.values)
+
+
+NOISY_DIAGONAL = "x + (hash(id) % 100) / 100 > y"
+
+
+def test_a_forest_is_the_sum_of_its_batches_of_mllib_trees(spark, monkeypatch):
+    monkeypatch.setattr("larderlab.operators.forest.TREE_ROWS_PER_BATCH", 800)
+    task = replace(plane_task(spark, NOISY_DIAGONAL, rows=300), held_out=[0])
+    assembler = VectorAssembler(inputCols=["x", "y"], outputCol="vector")
+    rows = assembler.transform(task.rows.withColumn("label", task.is_positive().cast("int")))
+    train, test = (rows.where(side).coalesce(1) for side in ("fold > 0", "fold = 0"))
+    models = [tree_batch(trees, 3, 1).fit(train) for trees in (range(3), range(3, 7), range(7, 9))]
+    assert all(model.getFeatureSubsetStrategy() == "1" and model.getBootstrap() for model in models)
+    votes = np.cumsum([[row.batch[1] for row in m.transform(test).collect()] for m in models], 0)
+    found = forest_predictions(task, [3, 9], seed=1).orderBy("trees", "id").collect()
+    assert [row.predicted == "HIGH" for row in found] == [*(votes[0] >= 1.5), *(votes[2] >= 4.5)]
+
+
+@pytest.mark.parametrize("training_rows", [10_000, 500])
+def test_held_out_rows_do_not_shape_their_forest(spark, training_rows):
+    task = replace(plane_task(spark, NOISY_DIAGONAL, rows=4500), held_out=[0])
+    thinned = replace(task, rows=task.rows.where("fold > 0 OR x > 0"))
+    forests = (forest_predictions(rows, [5], 1, training_rows) for rows in (task, thinned))
+    whole, part = (set(predicted.collect()) for predicted in forests)
+    assert len(whole) == 1500 and len(part) > 700 and part < whole
+
+
+def test_a_forest_learns_a_chequerboard(spark):
     task = plane_task(spark, "pmod(floor(x) + floor(y), 2) = 0")
     scores = accuracies(forest_predictions(task, [20, 60], seed=1), "trees")
     assert scores[20] > 0.85 and scores[60] > 0.9

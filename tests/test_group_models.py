@@ -1,5 +1,7 @@
 """The food group classifiers and their scores, checked against MLlib and on held-out rows."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -45,6 +47,19 @@ def test_bayes_parameters_equal_those_of_mllib(spark, small_dir, vectors):
     assert np.allclose(found[:, 2:], np.column_stack([model.pi, model.theta.toArray()]))
 
 
+def test_bayes_predictions_and_their_confusion_equal_those_of_mllib(spark, small_dir, vectors):
+    expected = []
+    for fold in range(5):
+        model = NaiveBayes(smoothing=1.0).fit(vectors.where(F.col("fold") != fold))
+        for row in model.transform(vectors.where(F.col("fold") == fold)).collect():
+            codes = row.category_groups_num, int(row.prediction) + 1
+            expected.append((row.fdc_id, fold + 1, *codes, float(max(row.probability))))
+    assert_same_rows(group_models.bayes_group_predictions(spark, small_dir).collect(), expected)
+    matrix = group_models.group_confusion(spark, small_dir).where("products > 0").collect()
+    pairs = Counter((actual, predicted) for _, _, actual, predicted, _ in expected)
+    assert {(row.actual, row.predicted): row.products for row in matrix} == pairs
+
+
 def test_the_logistic_search_equals_mllib_cross_validation(spark, small_dir, vectors):
     logistic = LogisticRegression(family="multinomial")
     search = CrossValidator(
@@ -117,26 +132,25 @@ def test_only_classes_seen_in_training_are_predicted(spark):
     rows = [(i, 1, 7, 90.0 + i) for i in range(6)]
     rows += [(6, 2, 2, 1.0), (7, 2, 5, 50.0), (8, 2, None, 3)]
     table = literal_table(spark, rows, "id int, fold int, code int, x double")
-    data = training_set(table, ["x"], "code")
+    data = training_set(table, "id", ["x"], "code")
     found = held_out_predictions(data, [LogisticRegression(), RandomForestClassifier()]).collect()
     assert len(found) == 16
     assert all(row.predicted in {1: (2, 5), 2: (7,)}[row.fold] for row in found)
-    alone = training_set(table.where("fold = 1"), ["x"], "code")
+    alone = training_set(table.where("fold = 1"), "id", ["x"], "code")
     model = fit_pipeline(alone, RandomForestClassifier())
     assert {row.predicted for row in model.transform(table.drop("code")).collect()} == {7}
 
 
-def test_merged_copies_keep_their_weight_and_none_dominates(spark):
-    table = spark.range(60_000).selectExpr(
-        "1 AS fold", "if(id < 20000, 0D, id % 7) AS x", "int(id % 7 + id % 5 > 4) AS label"
+def test_a_forest_on_many_copies_is_the_plain_forest_of_mllib(spark):
+    table = spark.range(0, 30_000, 1, 1).selectExpr(
+        "id", "1 AS fold", "if(id < 10000, 0D, id % 23) AS x", "int(id % 23 + id % 5 > 12) AS code"
     )
-    data = training_set(table.withColumnRenamed("label", "code"), ["x"], "code")
-    weights = [row.weight for row in data.points.collect()]
-    assert len(weights) < 10_020 and sum(weights) == pytest.approx(60_000) and max(weights) <= 6
-    merged = fit_pipeline(data, LogisticRegression()).stages[-2]
+    forest = RandomForestClassifier(numTrees=3, maxDepth=5, seed=4)
+    ours = fit_pipeline(training_set(table.repartition(5), "id", ["x"], "code"), forest)
     vectors = VectorAssembler(inputCols=["x"], outputCol="features").transform(table)
-    plain = LogisticRegression().fit(vectors)
-    assert merged.coefficients[0] == pytest.approx(plain.coefficients[0], rel=1e-4)
+    plain = forest.fit(vectors.withColumnRenamed("code", "label"))
+    found = ours.transform(table).select("id", "predicted", "probability").collect()
+    assert found == plain.transform(vectors).select("id", "prediction", "probability").collect()
 
 
 def test_fewer_products_than_folds_give_no_comparison(spark, tmp_path):
