@@ -27,22 +27,15 @@ SAMPLE_PER_CELL = 128
 # Cells are cut until they look this full, so that sampling error seldom leaves one crowded.
 _TARGET_FILL = 0.625
 
-# How many narrow rows the cuts of one cell weigh.
-_TREE_BULK = 32
+# How many narrow rows the cuts of one cell weigh, and its box.
+_TREE_BULK, _BOX_BULK = 32, 4
 
 
-def cell_random(table: pa.Table, *seeds: int) -> np.random.Generator:
-    """A generator that depends only on the seeds and the table's cell, so retries draw the same."""
-    return np.random.default_rng([seed % 2**64 for seed in (*seeds, table[CELL][0].as_py())])
-
-
-def _cut_sample(
-    sample: np.ndarray, leaf_size: float, random: np.random.Generator | None
-) -> tuple[np.ndarray, np.ndarray]:
+def _cut_sample(sample: np.ndarray, leaf_size: float) -> tuple[np.ndarray, np.ndarray]:
     """Axis and cut of each node of a tree in which node ``n`` has the children ``2n`` and ``2n+1``.
 
     Cuts fall between different values, as near the median as ties allow. Among the axes that give a
-    fair balance, the widest or a random one is taken. An infinite cut sends everything left.
+    fair balance, the widest is taken. An infinite cut sends everything left.
     """
     axes, cuts = np.zeros(2**LEVELS_PER_STEP, np.int32), np.full(2**LEVELS_PER_STEP, np.inf)
     pending, last_node = [(1, sample)], 1
@@ -54,8 +47,7 @@ def _cut_sample(
         balance = np.minimum(left, len(points) - left)[:, None] * (ordered[1:] > ordered[:-1])
         if not balance.any():
             continue
-        appeal = random.random(points.shape[1]) if random else ordered.std(axis=0)
-        axis = np.where(2 * balance.max(axis=0) >= balance.max(), appeal, -1).argmax()
+        axis = np.where(2 * balance.max(axis=0) >= balance.max(), ordered.std(axis=0), -1).argmax()
         axes[node], cuts[node] = axis, ordered[balance[:, axis].argmax(), axis]
         goes_right = points[:, axis] > cuts[node]
         pending += [(2 * node, points[~goes_right]), (2 * node + 1, points[goes_right])]
@@ -94,16 +86,31 @@ class Cells:
             queries = _descend(queries, trees, reach)
         return queries
 
+    def near_boxes(self, located: DataFrame, squared_radius: Column) -> DataFrame:
+        """Those of the located queries that come this close to the box around their cell's members.
+
+        ``locate`` tests one cut at a time, and so also reaches cells that lie beyond a corner.
+        """
+        value = F.col("value")
+        ends = F.struct("axis", F.min(value).alias("low"), F.max(value).alias("high"))
+        boxes, count = materialize_counted(
+            self.members.select(CELL, F.posexplode(POINT).alias("axis", "value"))
+            .groupBy(CELL, "axis")
+            .agg(ends.alias("side"))
+            .groupBy(CELL)
+            .agg(F.sort_array(F.collect_list("side")).alias("box"))
+        )
+        gaps = F.zip_with(POINT, "box", lambda x, s: F.greatest(s.low - x, x - s.high, F.lit(0.0)))
+        distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+        boxed = located.join(broadcast_if_small(boxes, count * _BOX_BULK), CELL)
+        return boxed.where(distance <= squared_radius).drop("box")
+
     def visit(
-        self,
-        located: DataFrame,
-        work: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-        waves: int = 1,
+        self, located: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Call ``work(queries, members)`` per cell. A cell with very many queries is sharded."""
         located, visits = materialize_counted(located)
-        tasks = task_count(located.sparkSession, max(visits, self.member_count), 1000, waves)
+        tasks = task_count(located.sparkSession, max(visits, self.member_count), 1000)
         # Both sides often stem from one table; renaming keeps Spark from confusing their columns.
         queries, members = (
             side.toDF(*side.columns).repartition(tasks, CELL, SHARD).groupBy(CELL, SHARD)
@@ -112,7 +119,7 @@ class Cells:
         return queries.cogroup(members).applyInArrow(work, schema)
 
 
-def build_cells(points: DataFrame, most_rows: int, seed: int, random_axes: bool = False) -> Cells:
+def build_cells(points: DataFrame, most_rows: int, seed: int) -> Cells:
     """Cut each starting ``CELL`` of the points until no cell has more than ``most_rows`` rows.
 
     Copies of one point cannot be parted, so the caller must have reduced them to a bounded number.
@@ -120,8 +127,7 @@ def build_cells(points: DataFrame, most_rows: int, seed: int, random_axes: bool
     rate = min(1.0, SAMPLE_PER_CELL / most_rows)
 
     def cut(sample: pa.Table) -> pa.Table:
-        random = cell_random(sample, seed) if random_axes else None
-        axes, cuts = _cut_sample(to_matrix(sample[POINT]), _TARGET_FILL * rate * most_rows, random)
+        axes, cuts = _cut_sample(to_matrix(sample[POINT]), _TARGET_FILL * rate * most_rows)
         return pa.table({CELL: sample[CELL][:1], "axes": [axes], "cuts": [cuts]})
 
     placed, count = materialize_counted(points)

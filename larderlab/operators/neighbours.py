@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from larderlab.functions.matrices import to_matrix
 from larderlab.operators.cells import CELL, POINT, build_cells
 from larderlab.operators.joins import join_skewed
+from larderlab.operators.ranking import encode_labels
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.task import QUERY, QUERY_SCHEMA, BinaryTask
 from larderlab.runtime import materialize, materialize_counted, spread
@@ -86,9 +87,11 @@ def _search(asking: DataFrame, offered: DataFrame, key: str, k: int, effort: flo
         lambda asked, members: _bound_radius(asked, members, k),
         f"{QUERY_SCHEMA}, bound double",
     )
-    reach = effort * F.sqrt(F.col("bound") * (1 + 1e-12) + _SLACK)
+    squared_radius = F.col("bound") * (1 + 1e-12) + _SLACK
+    reaching = bounded.select("*", start, (effort * F.sqrt(squared_radius)).alias("reach"))
+    located = cells.locate(reaching, F.col("reach"))
     found = cells.visit(
-        cells.locate(bounded.select("*", start, reach.alias("reach")), F.col("reach")),
+        cells.near_boxes(located, squared_radius) if cells.steps else located,
         lambda asked, members: _closest_within_bound(asked, members, k),
         f"{QUERY_SCHEMA}, nearest array<{_NEIGHBOUR}>",
     )
@@ -136,6 +139,28 @@ def nearest_neighbours(
     )
 
 
+def nearest_outsiders(frame: DataFrame, key: str, features: Sequence[str], kind: str) -> DataFrame:
+    """Each row with the ``neighbour_id`` of its closest row of another ``kind``, if there is one.
+
+    Ties go to the smaller key. Skipping a row's own kind during a search would cost all pairs where
+    one kind fills a region. Instead the kinds are numbered: another kind differs in some bit, and
+    for each bit the rows with a 1 search those with a 0, and the other way round. ``frame`` is read
+    several times, so it should be stored or checkpointed.
+    """
+    point = F.array(*features).cast("array<double>")
+    coded = materialize(encode_labels(frame, kind, "_code").withColumn(POINT, point))
+    bits = max(1, (coded.agg(F.max("_code")).first()[0] or 0).bit_length())
+    firsts = materialize(coded.groupBy(POINT, "_code").agg(F.min(key).alias(key)))
+    halves = firsts.withColumns({"bit": F.explode(F.lit([*range(bits)])), "positive": F.lit(True)})
+    own_half = 2 * F.col("bit") + F.bit_get("_code", "bit")
+    asking = halves.withColumns({"features": own_half.bitwiseXOR(1), "fold": F.lit(0)})
+    offered = halves.withColumns({"features": own_half, "fold": F.lit(1)})
+    found = materialize(_search(asking, offered, key, k=1, effort=1.0))
+    closest = F.min(F.col("nearest")[0])["neighbour_id"].alias("neighbour_id")
+    best = join_skewed(asking, found, QUERY, [key]).groupBy(POINT, "_code").agg(closest)
+    return join_skewed(coded, materialize(best), [POINT, "_code"], [key]).drop(POINT, "_code")
+
+
 def knn_predictions(task: BinaryTask, ks: Sequence[int]) -> DataFrame:
     """Predict held-out rows by the vote of exactly k neighbours; one search serves every k.
 

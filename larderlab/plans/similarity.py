@@ -1,10 +1,12 @@
 """Jobs that find the products with the most similar nutrients."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larderlab.nutrition import NUTRIENTS
-from larderlab.operators.neighbours import nearest_neighbours
-from larderlab.plans.catalogue import curated_measures
+from larderlab.operators.neighbours import nearest_neighbours, nearest_outsiders
+from larderlab.operators.statistics import count_by
+from larderlab.plans.catalogue import CATEGORY, GROUP, curated_measures
 from larderlab.runtime import materialize
 from larderlab.sources.inputs import Inputs
 
@@ -27,3 +29,35 @@ def approx_nearest_products(
     true neighbours. At least nine in ten of those are expected to be found.
     """
     return nearest_neighbours(_nutrient_points(spark, data_dir), "fdc_id", NUTRIENTS, k, effort)
+
+
+def audit_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the categories whose products mostly resemble those of another food group.
+
+    Each product votes for the group of its closest product in another category. A category is a
+    ``suspect`` entry of the map if one rival group gets the votes of over half of its products.
+    """
+    curated = curated_measures(Inputs(spark, data_dir))
+    products = materialize(curated.select("fdc_id", CATEGORY, GROUP, *NUTRIENTS))
+    nearest = nearest_outsiders(products, "fdc_id", NUTRIENTS, CATEGORY)
+    groups = products.select(F.col("fdc_id").alias("neighbour_id"), F.col(GROUP).alias("code"))
+    votes, is_rival = F.col("votes"), F.col("code") != F.col(GROUP)
+    standing = F.when(is_rival, F.struct(votes, -F.col("code")))
+    tallies = (
+        count_by(nearest, [CATEGORY, GROUP, "neighbour_id"], "votes")
+        .join(groups, "neighbour_id")
+        .groupBy(CATEGORY, GROUP, "code")
+        .agg(F.sum(votes).alias("votes"))
+        .groupBy(CATEGORY)
+        .agg(
+            F.sum(F.when(~is_rival, votes)).alias("own_votes"),
+            F.max_by("code", standing).alias("rival_code"),
+            F.max(F.when(is_rival, votes)).alias("rival_votes"),
+        )
+    )
+    return (
+        count_by(products, [CATEGORY, GROUP], "products")
+        .join(tallies, CATEGORY, "left")
+        .fillna(0, ["own_votes", "rival_votes"])
+        .withColumn("suspect", 2 * F.col("rival_votes") > F.col("products"))
+    )

@@ -20,3 +20,25 @@ NEAREST_PRODUCTS = f"""
 SELECT * REPLACE (neighbour_no::INTEGER AS neighbour_no) FROM ({RANKED_PAIRS}) p
 WHERE p.neighbour_no <= 5
 """
+
+AUDIT_CATEGORY_MAP = f"""
+WITH products AS (
+    SELECT fdc_id, branded_food_category, category_groups_num FROM ({CURATE_CATALOGUE})
+), ballots AS (
+    SELECT a.branded_food_category, a.category_groups_num,
+        arg_min(b.category_groups_num, neighbour_no) AS code
+    FROM ({RANKED_PAIRS}) JOIN products a USING (fdc_id) JOIN products b ON b.fdc_id = neighbour_id
+    WHERE a.branded_food_category <> b.branded_food_category GROUP BY a.fdc_id, 1, 2
+), tallies AS (
+    SELECT *, count(*) AS votes, code <> category_groups_num AS is_rival FROM ballots GROUP BY ALL
+), outcomes AS (
+    SELECT branded_food_category, max(votes) FILTER (NOT is_rival) AS own,
+        first(code ORDER BY votes DESC, code) FILTER (is_rival) AS rival_code,
+        max(votes) FILTER (is_rival) AS rival
+    FROM tallies GROUP BY 1
+)
+SELECT branded_food_category, category_groups_num, count(*) AS products,
+    coalesce(own, 0) AS own_votes, rival_code, coalesce(rival, 0) AS rival_votes,
+    2 * coalesce(rival, 0) > count(*) AS suspect
+FROM products LEFT JOIN outcomes USING (branded_food_category) GROUP BY 1, 2, own, rival_code, rival
+"""

@@ -112,13 +112,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def task_count(spark: SparkSession, rows: int, least_rows: int, waves: int = 1) -> int:
+def task_count(spark: SparkSession, rows: int, least_rows: int) -> int:
     """Partitions for work that is heavy per row, which Spark's sizing by bytes would bunch up.
 
-    Every core gets ``waves`` tasks as soon as that leaves each task ``least_rows``, and no task
-    gets more than ``ROWS_PER_TASK``.
+    Every core gets a task as soon as that leaves each task ``least_rows``, and no task gets more
+    than ``ROWS_PER_TASK``.
     """
-    to_fill_cores = min(waves * spark.sparkContext.defaultParallelism, math.ceil(rows / least_rows))
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least_rows))
     return max(1, to_fill_cores, math.ceil(rows / ROWS_PER_TASK))
 
 
