@@ -63,6 +63,17 @@ def squared_distance(left: Sequence[str], right: Sequence[str]) -> Column:
     return add_up(gap * gap for gap in gaps)
 
 
+def squared_distances_to(features: Sequence[str], points: Iterable[Sequence[float]]) -> Column:
+    """The array of a row's squared distances to a few fixed points."""
+
+    def distance(point: Sequence[float]) -> str:
+        gaps = (f"(`{name}` - {float(x)!r}D)" for name, x in zip(features, point, strict=True))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    # One parsed expression is built far sooner than hundreds of columns, each a call to the JVM.
+    return F.expr(f"array({', '.join(map(distance, points))})")
+
+
 def divide_half_even(dividend: Column, divisor: Column) -> Column:
     """The exact quotient of two non-negative integers, with halves going to the even neighbour."""
     quotient = F.call_function("div", dividend, divisor)

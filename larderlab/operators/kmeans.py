@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larderlab.functions.matrices import to_lists, to_matrix
+from larderlab.functions.numbers import squared_distances_to
 from larderlab.operators.blocks import block_sums
 from larderlab.operators.statistics import count_by
 from larderlab.runtime import lay_out, materialize_counted, task_count
@@ -37,7 +36,7 @@ def random_starts(points: DataFrame, features: Sequence[str], ks: Sequence[int],
     return [np.array(drawn[:k], float) for k in ks] if drawn else []
 
 
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared distance from each of a batch of points to each centre."""
     axes = np.ascontiguousarray(points.T)
     return sum(np.square(axis - centres[:, place, None]) for place, axis in enumerate(axes)).T
@@ -48,7 +47,7 @@ def _member_sums(runs: Runs, block: np.ndarray) -> np.ndarray:
     points, weight = block[:, :-1], block[:, -1]
     amounts, sums = [*(points.T * weight), weight], []
     for centres in runs:
-        nearest = squared_distances(points, centres).argmin(axis=1)
+        nearest = _squared_distances(points, centres).argmin(axis=1)
         sums.append(np.column_stack([np.bincount(nearest, a, len(centres)) for a in amounts]))
     return np.vstack(sums)
 
@@ -79,14 +78,12 @@ def fit_kmeans(
 
 
 def nearest_clusters(features: Sequence[str], runs: Runs) -> Column:
-    """The array of a row's nearest cluster in each run."""
-
-    @F.arrow_udf("array<int>")
-    def nearest(point: pa.Array) -> pa.Array:
-        found = [squared_distances(to_matrix(point), centres).argmin(axis=1) for centres in runs]
-        return to_lists(np.column_stack(found).astype(np.int32))
-
-    return nearest(F.array(*features))
+    """The array of a row's nearest cluster in each run; the first of equally near ones."""
+    distances = F.array(*(squared_distances_to(features, centres) for centres in runs))
+    return F.transform(
+        distances.cast("array<array<double>>"),
+        lambda run: (F.array_position(run, F.array_min(run)) - 1).cast("int"),
+    )
 
 
 def centre_table(spark: SparkSession, features: Sequence[str], runs: Runs) -> DataFrame:

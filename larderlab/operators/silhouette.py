@@ -1,21 +1,18 @@
 """Exact silhouettes (Rousseeuw, 1987) without comparing pairs of points.
 
 The input has a row per distinct point: its features, its ``weight`` and ``clusters``, the array of
-its cluster numbers in one or more runs. It is read several times, so it should be checkpointed.
+its cluster numbers in one or more runs. It is read several times, so it should be cheap to read.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larderlab.functions.matrices import to_lists, to_matrix
-from larderlab.functions.numbers import add_up
+from larderlab.functions.numbers import NAN, add_up, constant, squared_distances_to
 from larderlab.operators.joins import join_skewed
-from larderlab.operators.kmeans import squared_distances
 from larderlab.operators.ranking import running_totals
 from larderlab.runtime import materialize, side_by_side
 
@@ -67,21 +64,28 @@ def _totals_along(points: DataFrame, lengths: Sequence[int], feature: str) -> Da
     return materialize(
         running_totals(counts, ["run"], [feature], amounts)
         .groupBy(feature)
-        .agg(F.flatten(in_run_order["totals"]).alias(f"_along_{feature}"))
+        .agg(in_run_order["totals"].alias(f"_along_{feature}"))
     )
 
 
-def _scores(totals: np.ndarray, clusters: np.ndarray, sizes: Sequence[np.ndarray]) -> pa.Array:
-    """Each point's score in each run, from its total distances to all runs' clusters in a row."""
-    scores, every = np.empty(clusters.shape), np.arange(len(clusters))
-    for run, size in enumerate(sizes):
-        own, (to_cluster, totals) = clusters[:, run], np.split(totals, [len(size)], axis=1)
-        means = np.divide(to_cluster, size, out=np.full(to_cluster.shape, np.nan), where=size > 0)
-        means[every, own] = np.nan
-        a, b = to_cluster[every, own] / np.maximum(size[own] - 1, 1), np.fmin.reduce(means, axis=1)
-        larger = np.maximum(a, b)
-        scores[:, run] = (b - a) / np.where((size[own] > 1) & (larger > 0), larger, np.inf)
-    return to_lists(scores)
+def _scores(totals: Column, sizes: Column) -> Column:
+    """A point's score in each run, from its total distance to each cluster of each run."""
+
+    def sides(to_cluster: Column, run: Column) -> Column:
+        own, size = F.col("clusters")[run], sizes[run]
+        means = F.transform(to_cluster, lambda to, c: F.when(c != own, F.try_divide(to, size[c])))
+        inner = F.try_divide(to_cluster[own], size[own] - 1)
+        return F.struct(inner.alias("a"), F.array_min(means).alias("b"))
+
+    def score(mean: Column) -> Column:
+        relative = F.try_divide(mean.b - mean.a, F.greatest(mean.a, mean.b, F.lit(0.0)))
+        return F.when(mean.b.isNull(), NAN).otherwise(F.coalesce(relative, F.lit(0.0)))
+
+    return F.transform(F.transform(totals, sides), score)
+
+
+def _per_cluster(left: Column, right: Column, combine: Callable[..., Column]) -> Column:
+    return F.zip_with(left, right, lambda one, other: F.zip_with(one, other, combine))
 
 
 def with_silhouettes(
@@ -99,30 +103,24 @@ def with_silhouettes(
         raise ValueError(f"Unknown distances: {sorted(unknown)}")
     if not summaries:
         return points.withColumns(dict.fromkeys(distances, F.array().cast("array<double>")))
-    sizes, stacked = [run[:, 0] for run in summaries], np.vstack(summaries)
-
-    @F.arrow_udf("array<double>")
-    def squared(clusters: pa.Array, point: pa.Array) -> pa.Array:
-        """The mean squared distance to a cluster is that to its mean, plus its own spread."""
-        to_means = squared_distances(to_matrix(point), stacked[:, 2:])
-        return _scores(stacked[:, 0] * (to_means + stacked[:, 1]), to_matrix(clusters), sizes)
-
-    @F.arrow_udf("array<double>")
-    def manhattan(clusters: pa.Array, *along: pa.Array) -> pa.Array:
-        """Manhattan distance adds up over the features."""
-        return _scores(sum(map(to_matrix, along)), to_matrix(clusters), sizes)
-
     joined = points
     if MANHATTAN in distances.values():
-        lengths = [len(size) for size in sizes]
+        lengths = [len(run) for run in summaries]
         axes = side_by_side(points.sparkSession, partial(_totals_along, points, lengths), features)
         for name, axis in zip(features, axes, strict=True):
             joined = join_skewed(joined, axis, [name], features, bulk=1 + sum(lengths) // 16)
-    scores = {
-        SQUARED: squared("clusters", F.array(*features)),
-        MANHATTAN: manhattan("clusters", *(f"_along_{name}" for name in features)),
+
+    # The mean squared distance to a cluster is that to its mean, plus the cluster's own spread.
+    to_means = F.array(*(squared_distances_to(features, run[:, 2:]) for run in summaries))
+    moments = constant([run[:, :2].tolist() for run in summaries], "array<array<array<double>>>")
+    add = partial(_per_cluster, combine=lambda one, other: one + other)
+    totals = {
+        SQUARED: _per_cluster(to_means, moments, lambda to, own: own[0] * (to + own[1])),
+        MANHATTAN: reduce(add, (F.col(f"_along_{name}") for name in features)),
     }
-    return joined.select(*points.columns, *(scores[d].alias(name) for name, d in distances.items()))
+    sizes = constant([run[:, 0].tolist() for run in summaries], "array<array<double>>")
+    scores = (_scores(totals[distance], sizes).alias(name) for name, distance in distances.items())
+    return joined.select(*points.columns, *scores)
 
 
 def mean_silhouette(name: str, run: int = 0) -> Column:

@@ -38,7 +38,7 @@ def kmeans_sweep(
     """A row per ``k`` and cluster, with its centre, its size and the mean silhouettes of that k."""
     points = kmeans.distinct_points(products, features, len(ks))
     runs = kmeans.fit_kmeans(points, features, kmeans.random_starts(points, features, ks, seed))
-    members = materialize(points.withColumn("clusters", kmeans.nearest_clusters(features, runs)))
+    members = points.withColumn("clusters", kmeans.nearest_clusters(features, runs))
     summaries = cluster_summaries(members, features)
     means = [
         F.array(*(mean_silhouette(name, run) for run in range(len(ks)))).alias(name)
