@@ -114,25 +114,30 @@ def _cells(members: DataFrame, candidates: DataFrame) -> DataFrame:
     placed = running_totals(candidates, [], ["home", "component", "address"], {"weight": weight})
     chunk = F.expr(f"weight_through div {CHUNK_SHINGLES}").alias("chunk")
     component = F.col("component")
-    return materialize(
+    cells = materialize(
         members.join(placed.select("address", component, chunk), "address")
         .groupBy("bin", "chunk")
         .agg(
             F.collect_list(F.struct("address", component)).alias("documents"),
             F.when(F.min(component) == F.max(component), F.min(component)).alias("sole"),
         )
-        .select(
-            "*",
-            F.count("*").over(Window.partitionBy("bin")).alias("cells"),
-            F.min("chunk").over(Window.partitionBy("bin")).alias("first_chunk"),
-            F.max_by("sole", F.when(F.col("sole").isNotNull(), F.size("documents")))
-            .over(Window.partitionBy("bin"))
-            .alias("main"),
-        )
     )
+    # Only a few numbers per cell meet in one place; the cells' documents stay apart.
+    pure_size = F.when(F.isnotnull("sole"), F.size("documents")).alias("pure_size")
+    whole_bin = Window.partitionBy("bin")
+    overview = cells.select("bin", "chunk", "sole", pure_size).select(
+        "bin",
+        "chunk",
+        F.count("*").over(whole_bin).alias("cells"),
+        F.min("chunk").over(whole_bin).alias("first_chunk"),
+        F.max_by("sole", "pure_size").over(whole_bin).alias("main"),
+    )
+    return materialize(cells.join(overview, ["bin", "chunk"]))
 
 
-def _meet(corpus: BlockedCorpus, cells: DataFrame, hosting: Column, likeness: Likeness) -> DataFrame:
+def _meet(
+    corpus: BlockedCorpus, cells: DataFrame, hosting: Column, likeness: Likeness
+) -> DataFrame:
     """The links found when each ``hosting`` cell meets all cells of its bin, itself included."""
     hosts = cells.where(hosting).select("bin", "chunk", "documents").toDF("bin", "host", "hosted")
     seats = materialize(
