@@ -28,13 +28,16 @@ from larderlab.llm.batches import as_lists, borders_of, cut_bytes, in_slices, ru
 from larderlab.llm.components import connected_components
 from larderlab.llm.corpus import BLOCK_BYTES, BlockedCorpus, id_order
 from larderlab.llm.words import set_digest, shingle_sets
-from larderlab.operators.joins import broadcast_if_small, join_skewed, shard_hot_keys
+from larderlab.operators.joins import broadcast_if_small, join_skewed
 from larderlab.operators.ranking import running_totals
 from larderlab.runtime import materialize, materialize_counted
 
 # The shingles in one chunk. A document counts as at least so many, which bounds their number too.
 CHUNK_SHINGLES, LEAST_SHINGLES = 250_000, 500
 
+# A key is common if, of a sample of one document in so many, more than so many have it.
+SAMPLED_ONE_IN, COMMON_IN_SAMPLE = 64, 16
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -99,13 +102,27 @@ def _connect(likeness: Likeness, documents: pa.Table) -> pa.Table:
 
 
 def _sharing(entries: DataFrame, key: str) -> DataFrame:
-    """The entries whose key another document has too, with the least address there as ``first``."""
-    keys = entries.groupBy(key).agg(F.min("address").alias("first"), F.count("*").alias("size"))
-    shared = materialize(keys.where(F.col("size") > 1))
-    count, largest = shared.agg(F.count("*"), F.max("size")).first()
-    entries, shared = shard_hot_keys(entries, shared.drop("size"), [key], ["address"], largest or 0)
-    on = [name for name in shared.columns if name != "first"]
-    return entries.join(broadcast_if_small(shared, count), on).select(key, "address", "first")
+    """The entries whose key another document has too, and one address per key as its ``leader``.
+
+    It takes one shuffle. The keys that a sample shows to be common are shared for certain, so they
+    take their leader from the sample, and their entries need not meet.
+    """
+    sample = entries.where(F.pmod(F.xxhash64("address"), F.lit(SAMPLED_ONE_IN)) == 0)
+    sampled = sample.groupBy(key).agg(F.min("address").alias("leader"), F.count("*").alias("size"))
+    common, count = materialize_counted(sampled.where(F.col("size") > COMMON_IN_SAMPLE))
+    is_common = F.isnotnull("leader")
+    together = Window.partitionBy(key, F.when(is_common, F.col("address")))
+    return (
+        entries.join(broadcast_if_small(common, count), key, "left")
+        .select(
+            key,
+            "address",
+            F.coalesce("leader", F.min("address").over(together)).alias("leader"),
+            (is_common | (F.count("*").over(together) > 1)).alias("shared"),
+        )
+        .where("shared")
+        .drop("shared")
+    )
 
 
 def _cells(members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -194,13 +211,13 @@ def _components(corpus: BlockedCorpus, likeness: Likeness) -> DataFrame:
     """The address of each linked document as ``node``, and the ``root`` of its component."""
     sketches = corpus.rows.where(F.col("n_shingles") > 0)
     equal = _sharing(sketches.select("address", "set_digest"), "set_digest")
-    copies, copied = materialize_counted(equal.select("address", "first").where("address > first"))
+    copies, copied = materialize_counted(equal.drop("set_digest").where("address != leader"))
     distinct = sketches.join(broadcast_if_small(copies, copied), "address", "left_anti")
     binned = distinct.select("address", F.explode("bins").alias("bin"))
     members = materialize(_sharing(binned, "bin"))
     candidates = materialize(
         members.groupBy("address")
-        .agg(F.min("first").alias("home"))
+        .agg(F.min("leader").alias("home"))
         .join(sketches.select("address", "n_shingles"), "address")
     )
 

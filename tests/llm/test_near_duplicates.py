@@ -45,7 +45,8 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(size):
 
 
 def test_crowded_bins_lose_no_link(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr("larderlab.llm.near_duplicates.CHUNK_SHINGLES", 4000)
+    for name, bound in dict(CHUNK_SHINGLES=4000, SAMPLED_ONE_IN=2, COMMON_IN_SAMPLE=10).items():
+        monkeypatch.setattr(f"larderlab.llm.near_duplicates.{name}", bound)
     draw, base, passage = random.Random(3), prose(1, 100), prose(2, 100)
     texts = [edited(base, seed, 1 + seed % 4) for seed in range(70)]
     texts += [f"{passage} {prose(10 + seed // 2, 16 + seed % 2)}" for seed in range(50)]
