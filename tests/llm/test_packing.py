@@ -74,7 +74,10 @@ def test_places_depend_neither_on_the_split_nor_on_a_hot_length(spark, as_if_lar
     rows = [(i, 0, 30 if i % 3 == 0 else 1 + i * i % 64, -1) for i in range(900)]
     pieces = literal_table(spark, rows, "doc_id long, start long, length long, offset long")
     one, other = (sorted(place_pieces(pieces.repartition(n), 64).collect()) for n in (1, 5))
-    assert one == other and len(one) == len(rows) and assert_gapless(one, 64) < 0.03
+    assert one == other and len(one) == len(rows)
+    assert_gapless(one, 64)
+    _, uses = solve_relaxation(*np.unique([row[2] for row in rows], return_counts=True), 64)
+    assert len({piece.sequence_id for piece in one}) == np.ceil(uses.sum())
     with pytest.raises(ValueError, match="length from 1 to 32"):
         place_pieces(pieces, 32)
 
