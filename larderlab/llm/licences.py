@@ -16,6 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larderlab.functions.numbers import add_up
 from larderlab.llm import licence_texts
 from larderlab.llm.samples import draw_ids
 from larderlab.runtime import lay_out, materialize
@@ -111,17 +112,12 @@ class LicenceModel:
         )
 
 
-def _with_probabilities(scored: DataFrame, temperature: Column, unknown_shift: Column) -> DataFrame:
-    """Add the calibrated softmax of the ``logits`` as ``probabilities``."""
-    shifted = F.transform("logits", lambda x, at: x + F.when(at == 0, unknown_shift).otherwise(0))
-    odds = F.transform("logits", lambda x: F.exp((x - F.col("highest")) / temperature))
-    return (
-        scored.withColumn("logits", shifted)
-        .withColumn("highest", F.array_max("logits"))
-        .withColumn("odds", odds)
-        .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, x: total + x))
-        .withColumn("probabilities", F.transform("odds", lambda x: x / F.col("total")))
-    )
+def _probability(label: Column, classes: int, temperature: Column, unknown_shift: Column) -> Column:
+    """One class's share in the calibrated softmax of the ``logits``, as plain arithmetic."""
+    logits = F.col("logits")
+    own = F.get(logits, label) + F.when(label == 0, unknown_shift).otherwise(0)
+    every = [logits[0] + unknown_shift, *(logits[at] for at in range(1, classes))]
+    return 1 / add_up(F.exp((logit - own) / temperature) for logit in every)
 
 
 def _examples(spark: SparkSession, templates: Sequence[tuple[str, str]], seed: int) -> DataFrame:
@@ -174,8 +170,8 @@ def _calibrated(model: LicenceModel, examples: DataFrame) -> LicenceModel:
     grid = product((0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0), (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0))
     settings = F.array(*(F.struct(F.lit(t).alias("t"), F.lit(s).alias("s")) for t, s in grid))
     tried = model.logits(examples, ["example", "label"]).select("*", F.inline(settings))
-    loss = F.sum(-F.log(F.get("probabilities", "label") + 1e-12))
-    losses = _with_probabilities(tried, F.col("t"), F.col("s")).groupBy("t", "s").agg(loss)
+    right = _probability(F.col("label"), len(model.classes), F.col("t"), F.col("s"))
+    losses = tried.groupBy("t", "s").agg(F.sum(-F.log(right + 1e-12)))
     temperature, shift, _ = min(sorted(losses.collect()), key=lambda row: round(row[2], 6))
     return replace(model, temperature=temperature, unknown_shift=shift)
 
@@ -233,19 +229,17 @@ def classify_paragraphs(documents: DataFrame, model: LicenceModel) -> DataFrame:
     template of that family as ``similarity``, and whether that share has ``confirmed`` it.
     """
     keys = ["doc_id", "text_hash", "place"]
-    scored = _with_probabilities(
-        model.logits(_paragraphs(documents), keys),
-        F.lit(model.temperature),
-        F.lit(model.unknown_shift),
-    )
-    of_families = F.slice("probabilities", 2, len(model.classes))
-    probability = F.array_max(of_families)
-    likeliest = F.array_position(of_families, probability).cast("int")
-    family = F.get(F.lit(list(model.classes)), likeliest).alias("family")
+    calibration = len(model.classes), F.lit(model.temperature), F.lit(model.unknown_shift)
+    of_families = F.slice("logits", 2, len(model.classes))
+    likeliest = F.array_position(of_families, F.array_max(of_families)).cast("int")
+    family = F.get(F.lit(list(model.classes)), "likeliest").alias("family")
+    probability = F.round(_probability(F.col("likeliest"), *calibration), 6).alias("probability")
     shares = F.transform("templates", lambda t: F.size(F.array_intersect(t, "ngrams")) / F.size(t))
     return (
-        scored.where(F.col("probabilities")[0] < 0.5)
-        .select(*keys, "ngrams", family, F.round(probability, 6).alias("probability"))
+        model.logits(_paragraphs(documents), keys)
+        .where(_probability(F.lit(0), *calibration) < 0.5)
+        .withColumn("likeliest", likeliest)
+        .select(*keys, "ngrams", family, probability)
         .join(F.broadcast(model.templates), "family")
         .select(*keys, "family", "probability", F.array_max(shares).alias("similarity"))
         .withColumn("confirmed", F.col("similarity") >= CONFIRMING_SHARE)
