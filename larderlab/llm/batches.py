@@ -1,6 +1,7 @@
 """Arrow and NumPy helpers that keep the work of a task in slices of bounded size."""
 
-from collections.abc import Iterable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ SLICE_BYTES = 1 << 20
 ROW_BYTES = 64
 
 Strings = pa.Array | pa.ChunkedArray
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def text_bytes(texts: Strings) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +76,18 @@ def in_slices(
             yield batch[rows]
 
 
+def releasing(task: Task) -> Task:
+    """A task that ends by returning its freed memory, which a reused worker would keep for good."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        gc.collect()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def in_batches(rows: Iterable[tuple[dict, int]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Gather rows, each given with its size in bytes, into batches of about ``SLICE_BYTES``."""
     waiting, filled = [], 0

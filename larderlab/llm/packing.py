@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larderlab.llm.batches import borders_of, cut_bytes, expand, in_slices
+from larderlab.llm.batches import borders_of, cut_bytes, expand, in_slices, releasing
 from larderlab.llm.byte_pairs import TextEncoder
 from larderlab.llm.corpus import plain_text, write_scratch
 from larderlab.llm.cutting_stock import cutting_plan, size_classes
@@ -26,7 +26,7 @@ END_ID = 1
 SIZE_CLASSES = 256
 
 # The text that is encoded at once. The more there is, the more of its words are repeats.
-_ENCODED_BYTES = 6 << 20
+_ENCODED_BYTES = 2 << 20
 
 _ID = np.dtype("<u4")
 
@@ -64,7 +64,7 @@ def cut_pieces(
 
     texts = documents.select(F.col("doc_id").cast("long"), plain_text())
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return texts.mapInArrow(cut, schema)
+    return texts.mapInArrow(releasing(cut), schema)
 
 
 def _slots(histogram: np.ndarray, capacity: int, classes: int) -> Iterator[tuple[int, ...]]:

@@ -23,6 +23,7 @@ from larderlab.llm.batches import (
     as_lists,
     cut_bytes,
     in_slices,
+    releasing,
     run_starts,
     slice_bounds,
     text_bytes,
@@ -189,7 +190,7 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int, most_bytes: int)
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many different sentences of toxic and of clean documents each feature occurs."""
-    for part in in_slices(batches, 2 << 20):
+    for part in in_slices(batches):
         sentences = _Sentences(part["text"])
         wording = sentences.texts.dictionary_encode().indices.to_numpy()
         is_first = np.zeros(len(wording), bool)
@@ -219,7 +220,7 @@ def _screen(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.nd
     of so many features reaches by chance.
     """
     toxic, clean = F.col("toxic"), F.col("clean")
-    counted = sample.mapInArrow(_count_features, "cue long, toxic double, clean double")
+    counted = sample.mapInArrow(releasing(_count_features), "cue long, toxic double, clean double")
     counts = materialize(counted.groupBy("cue").sum("toxic", "clean").toDF(*counted.columns))
     in_toxic, in_clean, features = counts.agg(F.sum(toxic), F.sum(clean), F.count("*")).first()
     if not (in_toxic and in_clean):
