@@ -26,7 +26,7 @@ from larderlab.functions.matrices import to_lists
 from larderlab.llm import hyperminhash
 from larderlab.llm.batches import as_lists, borders_of, cut_bytes, in_slices, run_starts, text_bytes
 from larderlab.llm.components import connected_components
-from larderlab.llm.corpus import BLOCK_BYTES, BlockedCorpus, id_order
+from larderlab.llm.corpus import BLOCK_BYTES, BlockedCorpus, id_order, write_scratch
 from larderlab.llm.words import set_digest, shingle_sets
 from larderlab.operators.joins import broadcast_if_small, join_skewed
 from larderlab.operators.ranking import running_totals
@@ -191,7 +191,8 @@ def _able_to_link(corpus: BlockedCorpus, candidates: DataFrame, likeness: Likene
                 {"shingle": shingles[order[heads]], "low": low, "high": high, "holders": lists}
             )
 
-    texts = corpus.pick(candidates, ["text"]).join(candidates, "address")
+    # Two Python steps in one stage would leave each core with two workers for good.
+    texts = write_scratch(corpus.pick(candidates, ["text"]).join(candidates, "address"))
     schema = "shingle long, low long, high long, holders array<long>"
     everywhere = Window.partitionBy("shingle")
     private = (
