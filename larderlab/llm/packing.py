@@ -4,8 +4,9 @@ Only the histogram of the pieces' lengths leaves the executors. The plan made fr
 numbered slots, and a piece takes the slot that has the number of its rank by length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ END_ID = 1
 # The rows of the linear programme. Other lengths count as the next of these sizes.
 SIZE_CLASSES = 256
 
+# The share of extra sequences that is accepted for the sake of keeping documents whole.
+SLACK = 0.01
+
 # The text that is encoded at once. The more there is, the more of its words are repeats.
 _ENCODED_BYTES = 2 << 20
 
@@ -67,7 +71,21 @@ def cut_pieces(
     return texts.mapInArrow(releasing(cut), schema)
 
 
-def _slots(histogram: np.ndarray, capacity: int, classes: int) -> Iterator[tuple[int, ...]]:
+class _Slots(NamedTuple):
+    """Ranks that go, ``per_sequence`` at a time, to the sequences from ``first_sequence`` on."""
+
+    length: int
+    first_rank: int
+    last_rank: int
+    first_sequence: int
+    per_sequence: int
+
+    def end_sequence(self) -> int:
+        """The sequence after the last one that these ranks go to."""
+        return self.first_sequence + (self.last_rank - self.first_rank) // self.per_sequence + 1
+
+
+def _slots(histogram: np.ndarray, capacity: int, classes: int) -> Iterator[_Slots]:
     """Runs of ranks that go to consecutive sequences, once for each length that has such a rank.
 
     A run is one size in one pattern, so the capacity and the classes bound their number.
@@ -81,53 +99,109 @@ def _slots(histogram: np.ndarray, capacity: int, classes: int) -> Iterator[tuple
             next_rank[size] = last = next_rank[size] + each * times
             shortest, longest = np.searchsorted(ranks_through, [first, last])
             for length in lengths[shortest : longest + 1].tolist():
-                yield length, first, last, sequence, each
+                yield _Slots(length, first, last, sequence, each)
         sequence += times
 
 
-def place_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, classes: int = SIZE_CLASSES
-) -> DataFrame:
-    """Give each piece a ``sequence_id`` from 0, and its gapless ``offset`` in that sequence.
+def _finer_histogram(histogram: np.ndarray, grain: int, capacity: int) -> np.ndarray:
+    """The lengths and counts of the pieces that ``_cut_finer`` makes."""
+    lengths, counts = histogram.T
+    step, finer = np.where(lengths == capacity, capacity, grain), np.zeros(capacity + 1, np.int64)
+    np.add.at(finer, step, lengths // step * counts)
+    np.add.at(finer, lengths % step, counts)
+    present = np.flatnonzero(finer[1:]) + 1
+    return np.column_stack([present, finer[present]])
+
+
+def _cut_finer(pieces: DataFrame, grain: int, capacity: int) -> DataFrame:
+    """Cut the pieces that do not fill a sequence at the multiples of ``grain``."""
+    whole, skipped = F.col("length"), F.col("skipped")
+    step = F.when(whole == capacity, capacity).otherwise(grain)
+    length = F.least(whole - skipped, step)
+    first_byte, size = ((_ID.itemsize * ids).cast("int") for ids in (skipped, length))
+    ids = F.substring("ids", first_byte + 1, size)
+    return (
+        pieces.withColumn("skipped", F.explode(F.sequence(F.lit(0), whole - 1, step)))
+        .withColumns({"start": F.col("start") + skipped, "length": length, "ids": ids})
+        .drop("skipped")
+    )
 
-    The pieces have ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns
-    come along. Pieces of equal length are ranked by id and start, in slices of bounded size, so the
-    result does not depend on how the input is split and no length is too common.
-    """
+
+def _coarsest_plan(histogram: np.ndarray, capacity: int, slack: float) -> tuple[int, list[_Slots]]:
+    """The largest grain, halving from ``capacity``, whose plan is tight enough; and that plan."""
+    fewest = max(1, -(-int(histogram[:, 0] @ histogram[:, 1]) // capacity))
+    grain = capacity
+    while True:
+        slots = list(_slots(_finer_histogram(histogram, grain, capacity), capacity, SIZE_CLASSES))
+        sequences = max((run.end_sequence() for run in slots), default=0)
+        if grain == 1 or sequences <= (1 + slack) * fewest + 1:
+            return grain, slots
+        grain //= 2
+
+
+def _store(pieces: DataFrame, capacity: int) -> tuple[DataFrame, np.ndarray]:
+    """The pieces as stored, each with a number of its own, and their histogram of lengths."""
     stored = write_scratch(pieces.withColumn("_piece", F.monotonically_increasing_id()))
-    clamped = F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1))
-    histogram = np.array(sorted(stored.groupBy(clamped).count().collect()), np.int64).reshape(-1, 2)
-    if np.isin(histogram[:, 0], [0, capacity + 1]).any():
-        raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-    slots = literal_table(
-        pieces.sparkSession,
-        _slots(histogram, capacity, classes),
-        "length long, first_rank long, last_rank long, first_sequence long, per_sequence long",
-    )
+    sound = F.isnotnull("start") & F.col("length").between(1, capacity)
+    counts = stored.groupBy(F.when(sound, F.col("length")).otherwise(0)).count()
+    histogram = np.array(sorted(counts.collect()), np.int64).reshape(-1, 2)
+    if 0 in histogram[:, 0]:
+        raise ValueError(f"Every piece needs a start, and a length from 1 to {capacity}")
+    return stored, histogram
+
+
+def _fill(slots: Iterable[_Slots], stored: DataFrame) -> DataFrame:
+    """Put each stored piece into the slot of its rank."""
+    schema = ", ".join(f"{name} long" for name in _Slots._fields)
     order = ["length", "doc_id", "start", "_piece"]
     sequence = F.expr("first_sequence + (rank - first_rank) div per_sequence")
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
     places = (
         number_rows(stored.select(order), order, "rank")
-        .join(F.broadcast(slots), "length")
+        .join(F.broadcast(literal_table(stored.sparkSession, slots, schema)), "length")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
         .withColumn("sequence_id", sequence)
-        .select("_piece", "sequence_id", (filled - F.col("length")).alias("offset"))
+        .select("_piece", "start", "sequence_id", (filled - F.col("length")).alias("offset"))
     )
     # A hash join streams the wide pieces past the narrow places, where a merge would sort them.
-    unplaced = stored.drop("sequence_id", "offset")
-    return unplaced.join(places.hint("shuffle_hash"), "_piece").drop("_piece")
+    unplaced = stored.drop("sequence_id", "offset").withColumn("_start", F.col("start"))
+    places = places.withColumnRenamed("start", "_start").hint("shuffle_hash")
+    return unplaced.join(places, ["_piece", "_start"]).drop("_piece", "_start")
+
+
+def place_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, classes: int = SIZE_CLASSES
+) -> DataFrame:
+    """Give each piece, uncut, a ``sequence_id`` from 0 and its gapless ``offset`` in that sequence.
+
+    The pieces have ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns
+    come along. Pieces of equal length are ranked by id and start, in slices of bounded size, so the
+    result does not depend on how the input is split and no length is too common.
+    """
+    stored, histogram = _store(pieces, capacity)
+    return _fill(_slots(histogram, capacity, classes), stored)
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str | Path, capacity: int = CAPACITY, end_id: int = END_ID
+    documents: DataFrame,
+    tokenizer: str | Path,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
+    slack: float = SLACK,
 ) -> DataFrame:
-    """The pieces of ``cut_pieces``, placed by ``place_pieces``: every id in exactly one piece.
+    """The pieces of ``cut_pieces``, placed as by ``place_pieces``: every id in exactly one piece.
+
+    Lengths may fit badly together, as when all are just over half a sequence. Documents are then
+    cut at multiples of half the capacity, a quarter and so on, until the plan exceeds the fewest
+    possible sequences by at most the share ``slack``, and one. An infinite slack keeps every
+    document whole that fits. Each piece also has the checksum ``ids_crc32``.
 
     A null or empty text is the end id alone. Every row is packed, also if it is repeated or has no
     id, and a text of any length is packed whole. An empty table gives no rows.
     """
-    return place_pieces(cut_pieces(documents, tokenizer, capacity, end_id), capacity)
+    stored, histogram = _store(cut_pieces(documents, tokenizer, capacity, end_id), capacity)
+    grain, slots = _coarsest_plan(histogram, capacity, slack)
+    return _fill(slots, _cut_finer(stored, grain, capacity).withColumn("ids_crc32", F.crc32("ids")))
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:

@@ -14,6 +14,8 @@ BYTE_PAIRS, SENTENCE_PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 CONTEXT_TOKENS = 4096
 
+PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of a data folder."""
@@ -35,9 +37,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece with its checksum."""
     documents = read_table(spark, data_dir, "documents")
-    cut = packing.cut_pieces(documents, tokenizer_file(BYTE_PAIRS, tokenizer_dir))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(cut.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    placed = packing.pack_documents(documents, tokenizer_file(BYTE_PAIRS, tokenizer_dir))
+    return placed.select(*PIECE_COLUMNS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from larderlab.llm.byte_pairs import TextEncoder, tokenizer_file
 from larderlab.llm.cutting_stock import best_patterns, cutting_plan, size_classes, solve_relaxation
 from larderlab.llm.packing import assemble_sequences, pack_documents, place_pieces
 from larderlab.sources.literals import literal_table
-from tests.llm.corpora import ODD_ROWS
+from tests.llm.corpora import ODD_ROWS, documents_of, prose
 from tests.llm.definitions import assert_gapless
 
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", " ", "'s", "'", "é", "<|endoftext|>", "\0", "the"])
@@ -87,7 +87,7 @@ def test_sequences_hold_every_id_of_odd_rows_once(odd_documents, byte_pairs):
     for doc_id, text in ODD_ROWS:
         ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 1)
         expected.update((doc_id, ids[start : start + 512]) for start in range(0, len(ids), 512))
-    placed, found = pack_documents(odd_documents, byte_pairs, 512), Counter()
+    placed, found = pack_documents(odd_documents, byte_pairs, 512, slack=np.inf), Counter()
     for row in assemble_sequences(placed, 512, pad_id=70_000).collect():
         ids, ends = np.frombuffer(row.ids, "<u4").tolist(), [*row.offsets[1:], row.length]
         assert ids[row.length :] == [70_000] * (512 - row.length) * (row.length.bit_count() > 1)
@@ -95,6 +95,21 @@ def test_sequences_hold_every_id_of_odd_rows_once(odd_documents, byte_pairs):
     assert found == expected
 
 
+@pytest.mark.parametrize("tokens", [35, 56, 64 + 44])
+def test_lengths_that_fit_badly_are_cut_until_little_is_padded(spark, byte_pairs, tokens):
+    tokenizer = Tokenizer.from_file(str(byte_pairs))
+    longer = tokenizer.encode_batch([prose(seed, 200) for seed in range(300)])
+    texts = tokenizer.decode_batch([encoded.ids[: tokens - 1] for encoded in longer])
+    pieces = pack_documents(documents_of(spark, enumerate(texts)), byte_pairs, 64).collect()
+    assert assert_gapless(pieces, 64) < 0.02
+    found = [[] for _ in texts]
+    for piece in sorted(pieces):
+        assert piece.start == len(found[piece.doc_id]) and len(piece.ids) == 4 * piece.length
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+
+
 def test_an_empty_table_has_no_pieces(no_documents, byte_pairs):
     assert pack_documents(no_documents, byte_pairs).isEmpty()
 
