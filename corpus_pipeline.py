@@ -37,10 +37,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 2,048: a row per piece, with its ``ids``."""
     placed = packing.pack_documents(docs, tokenizer_file(queries.BYTE_PAIRS))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return placed.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    return placed.select(*queries.PIECE_COLUMNS, "ids")
 
 
 STAGES = [
