@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Collection, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +17,12 @@ from larderlab.plans import catalogue
 from larderlab.runtime import materialize, materialize_split, output_folder, side_by_side
 from larderlab.schemas import INPUT_TABLES, RELEASE_TABLES
 from larderlab.sources import release
-from larderlab.sources.csv_files import read_csv_checked, read_csv_inferred
+from larderlab.sources.csv_files import FAULT, read_csv_checked, read_csv_inferred
 from larderlab.sources.csv_splits import CsvFiles
 from larderlab.sources.folders import Folder
 from larderlab.sources.inputs import Inputs
 from larderlab.sources.literals import literal_table
-from larderlab.sources.store import FAULT, StoredTable, publish
+from larderlab.sources.store import StoredTable, publish
 
 QUARANTINE = "quarantine"
 FOLDER_TABLES = (*RELEASE_TABLES, "category_map")
@@ -35,10 +34,31 @@ _PROFILE_COLUMNS = """
 """
 
 
+def _with_destination(parsed: DataFrame) -> DataFrame:
+    destination = F.when(F.isnull("problem"), F.col("table_name")).otherwise(QUARANTINE)
+    return parsed.withColumn("destination", destination)
+
+
+def _staging(folder: str) -> str:
+    """A new place beside the tables, from which written files can be moved into them."""
+    return f"{folder}/_loading/{uuid.uuid4().hex}"
+
+
+def _store_release(parsed: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write a parsed release once, split by destination, and make each part its table."""
+    spark, staging, flat = parsed.sparkSession, _staging(folder), release.flatten(parsed)
+    _with_destination(flat).write.partitionBy("destination").parquet(staging)
+    written = Folder(spark, staging)
+    schemas = {QUARANTINE: flat.select(*release.QUARANTINE_COLUMNS).schema, **RELEASE_TABLES}
+    return {
+        name: StoredTable(spark, f"{folder}/{name}").adopt(written, f"destination={name}", schema)
+        for name, schema in schemas.items()
+    }
+
+
 def _set_aside_faults(parsed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Parse once and store the quarantine; returns the rows by ``destination``, and that table."""
-    destination = F.when(F.isnull("problem"), F.col("table_name")).otherwise(QUARANTINE)
-    routed = materialize_split(parsed.withColumn("destination", destination), "destination")
+    routed = materialize_split(_with_destination(parsed), "destination")
     faults = routed.where(F.col("destination") == QUARANTINE).select(*release.QUARANTINE_COLUMNS)
     return routed, publish(faults, folder, QUARANTINE)
 
@@ -62,12 +82,9 @@ def load_release(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store a release's CSV files as five typed tables and a quarantine, and report on the load."""
     files = Inputs(spark, data_dir)["release_files"]
     folder = output_folder(spark, output_dir)
-    routed, faults = _set_aside_faults(release.parse_files(files, RELEASE_TABLES), folder)
-
-    def store(table: str) -> tuple[str, DataFrame]:
-        return table, _field_totals(publish(_loaded(routed, table), folder, table))
-
-    totals = stack_tagged(dict(side_by_side(spark, store, RELEASE_TABLES)), "table_name")
+    stored = _store_release(release.parse_files(files, RELEASE_TABLES), folder)
+    faults = stored.pop(QUARANTINE)
+    totals = stack_tagged({name: _field_totals(stored[name]) for name in stored}, "table_name")
     whole_file = F.col("record_no") == 0
     set_aside = faults.groupBy("table_name").agg(
         F.count_if(whole_file).alias("bad_files"), F.count_if(~whole_file).alias("rejected")
@@ -90,7 +107,7 @@ def _store_together(
     Each table is parsed and written once, split by outcome, and its sound part is then moved into
     place. Nothing is moved before all are written, so a failed read replaces none of them.
     """
-    staging = f"{folder}/_loading/{uuid.uuid4().hex}"
+    staging = _staging(folder)
 
     def stage(name: str) -> DataFrame:
         outcomes = tables[name].withColumn("sound", F.isnull(FAULT))
@@ -100,10 +117,7 @@ def _store_together(
 
     def commit(name: str) -> DataFrame:
         table, staged = StoredTable(spark, f"{folder}/{name}"), Folder(spark, f"{staging}/{name}")
-        if not staged.has("sound=true"):
-            return table.replace(tables[name].drop(FAULT).limit(0))
-        table.replace_with(partial(staged.move, "sound=true"))
-        return table.read()
+        return table.adopt(staged, "sound=true", tables[name].drop(FAULT).schema)
 
     faults = stack([literal_table(spark, [], _FAULT_COLUMNS), *side_by_side(spark, stage, tables)])
     quarantine = publish(faults, folder, QUARANTINE)

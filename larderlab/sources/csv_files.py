@@ -13,7 +13,10 @@ from larderlab.operators.cleaning import fill_missing
 from larderlab.operators.inference import infer_columns, schema_of
 from larderlab.sources.csv_splits import CsvFiles
 from larderlab.sources.release import BAD_HEADER
-from larderlab.sources.store import FAULT, StoredTable
+from larderlab.sources.store import StoredTable
+
+# The column that says why a record could not be loaded.
+FAULT = "_fault"
 
 UNCLOSED_QUOTE = "unclosed_quote"
 

@@ -1,5 +1,7 @@
 """Folders on any storage that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -20,9 +22,15 @@ class Folder:
         """Whether a file or folder lies at this relative path."""
         return self._storage.exists(self._as_path(self._path, name))
 
-    def mark(self, name: str) -> None:
-        """Put an empty file at this relative path."""
-        self._storage.create(self._as_path(self._path, name)).close()
+    def mark(self, name: str, note: str = "") -> None:
+        """Put a file at this relative path, empty or with a short note."""
+        with closing(self._storage.create(self._as_path(self._path, name))) as file:
+            file.write(note.encode())
+
+    def note(self, name: str) -> str:
+        """What ``mark`` put into the file at this relative path."""
+        with closing(self._storage.open(self._as_path(self._path, name))) as file:
+            return file.readAllBytes().decode()
 
     def move(self, name: str, target: str) -> None:
         """Give what lies at this relative path a new place on the same storage."""

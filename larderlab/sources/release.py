@@ -62,6 +62,16 @@ def parse_files(files: DataFrame, tables: Collection[str]) -> DataFrame:
     )
 
 
+def flatten(parsed: DataFrame) -> DataFrame:
+    """Parsed files of all tables with a column per field name, null where a table lacks it."""
+    holders: dict[str, list[str]] = {}
+    for table, schema in RELEASE_TABLES.items():
+        for name in schema.names:
+            holders.setdefault(name, []).append(f"{table}.{name}")
+    fields = (F.coalesce(*held).alias(name) for name, held in holders.items())
+    return parsed.select(*QUARANTINE_COLUMNS, *fields)
+
+
 def parse_table(files: DataFrame, table: str) -> DataFrame:
     """``parse_files`` for the files of one table, passing over all others."""
     return parse_files(files.where(F.col("table_name") == table), [table])

@@ -6,6 +6,7 @@ after it, never in between. Nothing is deleted: folders older than the latest ``
 longer read, and can be left to the storage's retention rule. A table has one writer at a time.
 """
 
+import json
 import logging
 import re
 import uuid
@@ -22,12 +23,9 @@ from larderlab.sources.literals import literal_table
 # Change sets that may pile up before they are folded into a new full copy.
 MOST_CHANGE_SETS = 32
 
-# Why a record could not be loaded. A table that is written with its rejects keeps it, all null.
-FAULT = "_fault"
-
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
 _VERSION, _DELETED = "_version", "_deleted"
-_MARKER = "_COMMITTED"
+_MARKER, _DECLARED = "_COMMITTED", "_SCHEMA"
 
 _log = logging.getLogger(__name__)
 
@@ -90,6 +88,15 @@ class StoredTable:
         """Replace the table with what a Spark writer of any format puts into the given folder."""
         return self._commit(_FULL, write, tag)
 
+    def adopt(self, staging: Folder, part: str, schema: StructType) -> DataFrame:
+        """Make these columns of one part of a partitioned write the whole table, without a copy."""
+        if not staging.has(part):
+            return self.replace(literal_table(self.spark, [], schema))
+        staging.mark(f"{part}/{_DECLARED}", schema.json())
+        self.replace_with(lambda folder: staging.move(part, folder))
+        self._schema = schema
+        return self.read()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
         if self.key:
@@ -119,9 +126,12 @@ class StoredTable:
     def _rows_in(self, parts: Callable[[str], list[str]]) -> DataFrame:
         """The current rows in the given ``parts`` of each write's folder."""
         commits = self._existing_commits()
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        known, full = self._schema, Folder(self.spark, commits[0].folder)
+        if not known and full.has(_DECLARED):
+            known = StructType.fromJson(json.loads(full.note(_DECLARED)))
+        reader = self.spark.read.schema(known) if known else self.spark.read
         added = (part for each in commits if each.kind != _CHANGED for part in parts(each.folder))
-        rows = reader.parquet(*added).drop(FAULT)
+        rows = reader.parquet(*added)
         folders = [part for each in commits if each.kind == _CHANGED for part in parts(each.folder)]
         if not folders:
             return rows

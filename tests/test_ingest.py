@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 
 from larderlab.plans import curation, ingest
 from larderlab.plans.curation_sql import CURATE_CATALOGUE
+from larderlab.runtime import shared_dir
 from larderlab.schemas import INPUT_TABLES, RELEASE_TABLES
-from larderlab.sources.csv_files import export_csv, read_csv, read_csv_checked, read_export
+from larderlab.sources.csv_files import FAULT, export_csv, read_csv, read_csv_checked, read_export
+from larderlab.sources.folders import Folder
 from larderlab.sources.literals import literal_table
-from larderlab.sources.store import FAULT, StoredTable
+from larderlab.sources.store import StoredTable
 from larderlab.streaming.final_results_sql import STREAM_PRODUCT_NUTRIENTS
 from larderlab.streaming.measurements import stream_csv_measurements, stream_product_nutrients
 from tests.catalogues import AWKWARD_TEXT, ENERGY, NUTRIENTS, product, ten_products
@@ -136,6 +138,15 @@ def test_load_release_stores_every_readable_record(spark, release_dir, tmp_path)
         assert_same_rows(stored.collect(), [row[1:] for row in loaded[table]])
 
 
+def test_a_release_is_written_once_and_read_in_its_own_columns(spark, damaged_dir, tmp_path):
+    scratch = Folder(spark, shared_dir(spark))
+    before = set(scratch.names())
+    ingest.load_release(spark, damaged_dir, str(tmp_path))
+    assert set(scratch.names()) <= before and not list(tmp_path.glob("_loading/**/*.parquet"))
+    for table, schema in RELEASE_TABLES.items():
+        assert StoredTable(spark, f"{tmp_path}/{table}").read().schema == schema
+
+
 def test_a_rerun_replaces_the_tables_and_the_quarantine(spark, damaged_dir, tmp_path):
     first, again = (ingest.load_release(spark, damaged_dir, str(tmp_path)).collect() for _ in "12")
     assert_same_rows(again, first)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from larderlab.runtime import CHECKPOINT_SETTING, materialize_counted, output_folder, shared_dir
+from larderlab.sources.folders import Folder
 from larderlab.sources.literals import literal_table
 from larderlab.sources.store import StoredTable
 
@@ -40,6 +41,18 @@ def test_the_latest_change_to_a_key_wins_before_and_after_compaction(spark, tmp_
     assert dict(spark.read.parquet(table.folder()).collect()) == steps[3][2]
 
 
+def test_an_adopted_part_has_its_declared_columns_and_takes_changes(spark, tmp_path):
+    rows = rows_of(spark, a=1, b=2, c=3)
+    wider = rows.selectExpr("'surplus' AS other", "*", "value % 2 AS part")
+    wider.write.partitionBy("part").parquet(f"{tmp_path}/staging")
+    staging = Folder(spark, f"{tmp_path}/staging")
+    assert StoredTable(spark, f"{tmp_path}/none").adopt(staging, "part=7", rows.schema).isEmpty()
+    StoredTable(spark, f"{tmp_path}/odd").adopt(staging, "part=1", rows.schema)
+    reopened = StoredTable(spark, f"{tmp_path}/odd", key="name")
+    reopened.upsert(rows_of(spark, c=5))
+    assert sorted(reopened.read().collect()) == [("a", 1), ("c", 5)]
+
+
 def test_misuse_is_refused(spark, tmp_path):
     keyed, plain = (StoredTable(spark, str(tmp_path), key) for key in ("name", None))
     with pytest.raises(FileNotFoundError):
