@@ -1,6 +1,7 @@
 """Arrow and NumPy helpers that keep the work of a task in slices of bounded size."""
 
 import gc
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -88,6 +89,27 @@ def releasing(task: Task) -> Task:
     return run
 
 
+def reading_first(task: Task) -> Task:
+    """A task whose results wait in a temporary file until all of its input has been read.
+
+    A worker has one socket for both. If it writes in bulk while unread input fills that socket,
+    each side can end up waiting for the other, and the task neither ends nor fails.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with tempfile.TemporaryFile() as waiting:
+            written = 0
+            for result in task(batches):
+                with pa.ipc.new_stream(waiting, result.schema) as stream:
+                    stream.write_batch(result)
+                written += 1
+            waiting.seek(0)
+            for _ in range(written):
+                yield from pa.ipc.open_stream(waiting)
+
+    return run
+
+
 def in_batches(rows: Iterable[tuple[dict, int]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Gather rows, each given with its size in bytes, into batches of about ``SLICE_BYTES``."""
     waiting, filled = [], 0

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larderlab.llm.batches import ROW_BYTES, borders_of, in_slices, text_bytes
+from larderlab.llm.batches import ROW_BYTES, borders_of, in_slices, reading_first, text_bytes
 from larderlab.runtime import output_folder
 
 # The text in one block. A task needs some thirty times this much memory to index it.
@@ -105,7 +105,7 @@ class BlockedCorpus:
             _other_columns(documents.columns),
         )
         schema = f"{rows.schema.toDDL()}, address long, block long, {description}".rstrip(", ")
-        stored = _write_bucketed(rows.mapInArrow(place, schema), "block")
+        stored = _write_bucketed(rows.mapInArrow(reading_first(place), schema), "block")
         return cls(stored, block_bytes, documents.columns)
 
     def block_of(self, address: str) -> Column:

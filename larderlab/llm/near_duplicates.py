@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from larderlab.functions.matrices import to_lists
 from larderlab.llm import hyperminhash
-from larderlab.llm.batches import as_lists, borders_of, cut_bytes, in_slices, run_starts, text_bytes
+from larderlab.llm.batches import (
+    as_lists,
+    borders_of,
+    cut_bytes,
+    in_slices,
+    reading_first,
+    run_starts,
+    text_bytes,
+)
 from larderlab.llm.components import connected_components
 from larderlab.llm.corpus import BLOCK_BYTES, BlockedCorpus, id_order, write_scratch
 from larderlab.llm.words import set_digest, shingle_sets
@@ -196,7 +204,7 @@ def _able_to_link(corpus: BlockedCorpus, candidates: DataFrame, likeness: Likene
     schema = "shingle long, low long, high long, holders array<long>"
     everywhere = Window.partitionBy("shingle")
     private = (
-        texts.mapInArrow(holders, schema)
+        texts.mapInArrow(reading_first(holders), schema)
         .withColumn("private", F.min("low").over(everywhere) == F.max("high").over(everywhere))
         .where("private")
         .select(F.explode("holders").alias("address"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larderlab.llm.batches import borders_of, cut_bytes, expand, in_slices, releasing
+from larderlab.llm.batches import borders_of, cut_bytes, expand, in_slices, reading_first, releasing
 from larderlab.llm.byte_pairs import TextEncoder
 from larderlab.llm.corpus import plain_text, write_scratch
 from larderlab.llm.cutting_stock import cutting_plan, size_classes
@@ -68,7 +68,7 @@ def cut_pieces(
 
     texts = documents.select(F.col("doc_id").cast("long"), plain_text())
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return texts.mapInArrow(releasing(cut), schema)
+    return texts.mapInArrow(releasing(reading_first(cut)), schema)
 
 
 class _Slots(NamedTuple):
