@@ -74,19 +74,19 @@ def tree_batch(trees: range, features: int, seed: int) -> RandomForestClassifier
 
 
 def forest_predictions(
-    task: BinaryTask, sizes: Sequence[int], seed: int, training_rows: int = TRAINING_ROWS
+    task: BinaryTask, sizes: Sequence[int], seed: int, training_rows: int | None = TRAINING_ROWS
 ) -> DataFrame:
     """Predict held-out rows with forests of several sizes; a smaller one is part of the larger.
 
     Each tree has its own bootstrap sample of the other folds, and tries the square root of the
     number of features at a split. A forest learns from all those rows or, if there are more, from a
-    seeded draw of about ``training_rows``; every held-out row is always predicted. Returns the key,
-    ``features``, ``fold``, ``actual``, ``trees`` and ``predicted``.
+    seeded draw of about ``training_rows``, unless that is None. Every held-out row is predicted.
+    Returns the key, ``features``, ``fold``, ``actual``, ``trees`` and ``predicted``.
     """
     spark, labelled = task.rows.sparkSession, task.rows.where(F.isnotnull(task.label))
     in_fold = dict(labelled.groupBy("fold").count().collect())
     outside = {fold: sum(in_fold.values()) - in_fold.get(fold, 0) for fold in task.held_out}
-    learnt = {fold: min(rows, training_rows) for fold, rows in outside.items() if rows}
+    learnt = {fold: min(rows, training_rows or rows) for fold, rows in outside.items() if rows}
     columns = sorted({name for names in task.feature_sets.values() for name in names})
     kept = [task.key, "fold", F.col(task.label).alias("actual")]
 

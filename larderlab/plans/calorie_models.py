@@ -144,7 +144,7 @@ def forest_calorie_predictions(
 ) -> DataFrame:
     """Predict held-out calorie classes with forests of 100, 300 and 500 unpruned trees."""
     task = calorie_task(assign_folds(spark, data_dir, seed))
-    predictions = forest_predictions(task, FOREST_SIZES, seed)
+    predictions = forest_predictions(task, FOREST_SIZES, seed, training_rows=None)
     return predictions.select("fdc_id", "features", "trees", "fold", "actual", "predicted")
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from larderlab.operators.evaluation import cross_validated_accuracy
-from larderlab.operators.forest import forest_predictions, tree_batch
+from larderlab.operators.forest import TRAINING_ROWS, forest_predictions, tree_batch
 from larderlab.operators.svm import (
     KERNELS,
     apply_machines,
@@ -221,3 +221,21 @@ def test_products_without_calories_get_the_class_their_nutrients_imply(spark, me
     found = calorie_models.classify_without_calories(spark, medium_dir).orderBy("fdc_id").toPandas()
     assert list(found["fdc_id"]) == list(implied["fdc_id"]) and len(found) > 20
     assert all((found[model] == implied["kind"]).mean() > 0.9 for model in ("knn", "svm", "forest"))
+
+
+def forest_bounds(job, spark, data_dir, monkeypatch):
+    """The bound on the training rows of each forest that a job fits."""
+    bounds = []
+
+    def noting(task, sizes, seed, training_rows=TRAINING_ROWS):
+        bounds.append(training_rows)
+        return forest_predictions(task, sizes, seed, training_rows)
+
+    monkeypatch.setattr(calorie_models, "forest_predictions", noting)
+    job(spark, data_dir)
+    return bounds
+
+
+def test_predicting_forests_learn_from_all_of_the_other_folds(spark, identical_dir, monkeypatch):
+    job = calorie_models.forest_calorie_predictions
+    assert forest_bounds(job, spark, identical_dir, monkeypatch) == [None]
