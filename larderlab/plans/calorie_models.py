@@ -43,7 +43,10 @@ def compare_classifiers(task: BinaryTask, seed: int) -> DataFrame:
     families = {
         "knn": ("k", lambda: knn_predictions(task, NEIGHBOUR_COUNTS)),
         "svm": ("kernel", lambda: svm_predictions(task, list(KERNELS), seed)),
-        "forest": ("trees", lambda: forest_predictions(task, FOREST_SIZES, seed)),
+        "forest": (
+            "trees",
+            lambda: forest_predictions(task, FOREST_SIZES, seed, training_rows=None),
+        ),
     }
 
     def predictions(family: str) -> DataFrame:

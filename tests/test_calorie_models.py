@@ -239,3 +239,8 @@ def forest_bounds(job, spark, data_dir, monkeypatch):
 def test_predicting_forests_learn_from_all_of_the_other_folds(spark, identical_dir, monkeypatch):
     job = calorie_models.forest_calorie_predictions
     assert forest_bounds(job, spark, identical_dir, monkeypatch) == [None]
+
+
+def test_compared_forests_learn_from_all_of_the_other_folds(spark, identical_dir, monkeypatch):
+    job = calorie_models.compare_calorie_classifiers
+    assert forest_bounds(job, spark, identical_dir, monkeypatch) == [None]
