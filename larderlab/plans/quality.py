@@ -18,7 +18,7 @@ from larderlab.operators.reshape import fan_out
 from larderlab.operators.statistics import count_by
 from larderlab.plans import catalogue
 from larderlab.plans.catalogue import CATEGORY, GROUP, MODEL_DETAILS
-from larderlab.runtime import output_folder
+from larderlab.runtime import deal_by, output_folder
 from larderlab.schemas import RELEASE_TABLES
 from larderlab.sources.inputs import Inputs
 from larderlab.sources.store import publish
@@ -26,6 +26,8 @@ from larderlab.sources.store import publish
 # Distinct counts use 2^14 registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+_PAIR = ("fdc_id", "nutrient_id")
+
 
 def column_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and the blank values in every column of the five raw tables."""
@@ -33,6 +35,14 @@ def column_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tagged({name: count_gaps(inputs[name]) for name in RELEASE_TABLES}, "table_name")
 
 
+def _pair_readings(measurements: DataFrame, rows: int) -> DataFrame:
+    """The number of ``readings`` per food and nutrient, among up to ``rows`` measurements.
+
+    Most pairs occur once, so counting before the shuffle would hold a whole file split in memory.
+    """
+    return count_by(deal_by(measurements, _PAIR, rows), _PAIR, "readings")
+
+
 def release_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the broken links and ambiguous lookups that would distort curation.
 
@@ -182,9 +192,11 @@ def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reported_pairs(inputs: Inputs) -> DataFrame:
     """Usable ``readings`` per product and nutrient, counted before the join so no food is hot."""
-    usable = inputs["food_nutrient"].where(is_finite(F.col("amount")))
-    pairs = count_by(usable, ["fdc_id", "nutrient_id"], "readings")
-    return pairs.join(inputs["branded_food"].select("fdc_id", "brand_owner"), "fdc_id")
+    measurements = inputs["food_nutrient"]
+    products = inputs["branded_food"].select("fdc_id", "brand_owner")
+    rows = measurements.count() + products.count()
+    pairs = _pair_readings(measurements.where(is_finite(F.col("amount"))), rows)
+    return deal_by(pairs, ["fdc_id"], rows).join(deal_by(products, ["fdc_id"], rows), "fdc_id")
 
 
 def nutrient_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

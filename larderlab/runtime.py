@@ -128,6 +128,14 @@ def spread(frame: DataFrame, rows: int) -> DataFrame:
     return frame.repartition(tasks) if 1 < tasks and rows < _ENOUGH_ROWS * tasks else frame
 
 
+def deal_by(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Partition up to ``rows`` rows by keys, so that a task groups or joins a bounded share.
+
+    Narrow rows compress so well that Spark's sizing by bytes gives one task many millions of them.
+    """
+    return frame.repartition(task_count(frame.sparkSession, rows, _ENOUGH_ROWS), *keys)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -1,5 +1,6 @@
 """Reports on a made-up catalogue of eleven products, with values worked out by hand."""
 
+import re
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ from larderlab.nutrition import MEASURES
 from larderlab.plans import curation, profile, quality
 from tests import catalogues
 from tests.catalogues import CARBOHYDRATE, ENERGY, FAT, FIBER, KILOJOULES, PROTEIN, SUGARS
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, plan_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +87,19 @@ def test_correlations_of_the_five_curated_products_equal_those_of_numpy(spark, e
         for pair in combinations(MEASURES, 2)
     }
     assert {frozenset(row[1:3]): row.correlation for row in overall} == pytest.approx(expected)
+
+
+def assert_grouped_in_bounded_tasks(job, spark, data_dir, monkeypatch):
+    """With one row to a task, both shuffles by food get a task per row, and the result stays."""
+    expected = job(spark, data_dir).collect()
+    monkeypatch.setattr("larderlab.runtime.ROWS_PER_TASK", 1)
+    found = job(spark, data_dir)
+    tasks = re.findall(r"hashpartitioning\(fdc_id[^)]*, (\d+)\)", plan_of(found))
+    measurements = spark.read.parquet(f"{data_dir}/food_nutrient.parquet").count()
+    assert len(tasks) >= 2 and min(map(int, tasks)) >= measurements
+    assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.parametrize("job", [quality.nutrient_coverage, quality.approx_nutrient_coverage])
+def test_coverage_takes_more_tasks_for_more_measurements(spark, eleven_dir, monkeypatch, job):
+    assert_grouped_in_bounded_tasks(job, spark, eleven_dir, monkeypatch)
