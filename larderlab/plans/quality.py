@@ -51,14 +51,18 @@ def release_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     nutrients = inputs["nutrient"].select(F.col("id").alias("nutrient_id"), "name")
     readings = F.col("readings")
-    pairs = count_by(inputs["food_nutrient"], ["fdc_id", "nutrient_id"], "readings")
+    rows = sum(inputs[name].count() for name in ("food_nutrient", "branded_food", "food"))
+    pairs = _pair_readings(inputs["food_nutrient"], rows)
     products = inputs["branded_food"].select("fdc_id", F.lit(True).alias("listed"))
     is_branded = F.col("data_type").eqNullSafe(BRANDED_TYPE).alias("branded")
     # Stacking and grouping lines the three tables up in one shuffle, with no sort.
-    per_food = (
+    stacked = (
         pairs.join(broadcast_if_small(nutrients), "nutrient_id", "left")
         .unionByName(products, allowMissingColumns=True)
         .unionByName(inputs["food"].select("fdc_id", is_branded), allowMissingColumns=True)
+    )
+    per_food = (
+        deal_by(stacked, ["fdc_id"], rows)
         .groupBy("fdc_id")
         .agg(
             F.sum(readings).alias("readings"),

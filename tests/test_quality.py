@@ -103,3 +103,7 @@ def assert_grouped_in_bounded_tasks(job, spark, data_dir, monkeypatch):
 @pytest.mark.parametrize("job", [quality.nutrient_coverage, quality.approx_nutrient_coverage])
 def test_coverage_takes_more_tasks_for_more_measurements(spark, eleven_dir, monkeypatch, job):
     assert_grouped_in_bounded_tasks(job, spark, eleven_dir, monkeypatch)
+
+
+def test_link_checks_take_more_tasks_for_more_measurements(spark, eleven_dir, monkeypatch):
+    assert_grouped_in_bounded_tasks(quality.release_integrity, spark, eleven_dir, monkeypatch)
