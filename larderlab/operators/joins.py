@@ -14,6 +14,9 @@ BROADCAST_ROWS = 100_000
 # The most rows of one key that a join hands to a single task.
 ROWS_PER_SHARD = 200_000
 
+# The most 64-bit words in the Bloom filter of a set of keys.
+FILTER_WORDS = 1 << 20
+
 SHARD = "_shard"
 _SHARDS, _ROW_SHARD = "_shards", "_row_shard"
 
@@ -27,6 +30,46 @@ def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(lookup) if small else lookup
 
 
+class KeySet:
+    """The ``count`` rows of a stored table of ``keys``, to be looked up in a much longer table.
+
+    A few keys are broadcast. Of more, only a Bloom filter of bounded size is, and just the rows
+    that pass it are shuffled to meet the keys themselves. Either way the result is exact.
+    """
+
+    def __init__(self, keys: DataFrame, count: int):
+        self._names, self._count = keys.columns, count
+        self._keys = broadcast_if_small(keys, count)
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self.likely(rows).join(self._keys, self._names, "left_semi").select(*rows.columns)
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        others = self.likely(rows).join(self._keys, self._names, "left_anti").select(*rows.columns)
+        return others.union(self._sift(rows, "left_anti")) if self._sifts(rows) else others
+
+    def likely(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys and some that do not, without shuffling them."""
+        return self._sift(rows, "left_semi") if self._sifts(rows) else rows
+
+    def _sifts(self, rows: DataFrame) -> bool:
+        # Equal values of different types have different hashes.
+        return self._count > BROADCAST_ROWS and rows.select(self._names).dtypes == self._keys.dtypes
+
+    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
+        """A key's hash chooses a word of the filter, and three bits that are set in it."""
+        digest, one = F.xxhash64(*self._names), F.lit(1).cast("long")
+        word = F.pmod(F.shiftright(digest, 18), F.lit(min(self._count // 4 + 1, FILTER_WORDS)))
+        places = (F.shiftright(digest, skipped).bitwiseAND(63) for skipped in (0, 6, 12))
+        bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+        mask = reduce(lambda lower, upper: lower.bitwiseOR(upper), bits)
+        words = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        return rows.join(F.broadcast(words), passes, how)
+
+
 def shard_hot_keys(
     rows: DataFrame,
     partners: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderlab.nutrition import MEASURES
-from larderlab.operators.joins import broadcast_if_small, join_skewed
+from larderlab.operators.joins import KeySet, broadcast_if_small, join_skewed
 from larderlab.plans import catalogue
 from larderlab.runtime import materialize, materialize_counted, output_folder, side_by_side
 from larderlab.sources.inputs import Inputs
@@ -33,15 +33,14 @@ def _unrevised(measurements: DataFrame) -> DataFrame:
 def _winning_revisions(stored: DataFrame, revisions: DataFrame) -> tuple[DataFrame, int]:
     """Each id's latest revision if it beats the stored row, with that row's ``previous_food``.
 
-    Also returns their number. Only the stored rows of revised ids take part in a shuffle.
+    Also returns their number. Stored rows of ids without a revision are seldom shuffled.
     """
     version = F.struct(*_VERSION)
     latest, revised = materialize_counted(
         revisions.groupBy("id").agg(F.max_by(F.struct(*_STORED), version).alias("r")).select("r.*")
     )
-    known = stored.join(broadcast_if_small(latest.select("id"), revised), "id", "left_semi").select(
-        "id", F.col("fdc_id").alias("previous_food"), version.alias("previous")
-    )
+    before = stored.select("id", F.col("fdc_id").alias("previous_food"), version.alias("previous"))
+    known = KeySet(latest.select("id"), revised).only(before)
     is_newer = F.isnull("previous.revision_id") | (version > F.col("previous"))
     return materialize_counted(latest.join(known, "id", "left").where(is_newer).drop("previous"))
 

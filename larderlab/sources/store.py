@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larderlab.operators.joins import KeySet
 from larderlab.sources.folders import Folder
 from larderlab.sources.literals import literal_table
 
@@ -139,10 +140,10 @@ class StoredTable:
             raise ValueError(f"{self.path} is updated by key; name the key to read it")
         schema = StructType(list(rows.schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
         changes = self.spark.read.schema(schema).parquet(*folders)
+        untouched = KeySet(changes.select(self.key), changes.count()).without(rows)
         if len(folders) > 1:
             latest = F.max_by(F.struct(*changes.columns), _VERSION).alias("latest")
             changes = changes.groupBy(self.key).agg(latest).select("latest.*")
-        untouched = rows.join(changes, self.key, "left_anti").select(*rows.columns)
         return untouched.unionByName(changes.where(~F.col(_DELETED)).select(*rows.columns))
 
     def _commit(self, kind: str, write: Callable[[str], None], tag: str = "") -> str:

@@ -5,10 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from larderlab.operators.joins import KeySet
 from larderlab.runtime import CHECKPOINT_SETTING, materialize_counted, output_folder, shared_dir
 from larderlab.sources.folders import Folder
 from larderlab.sources.literals import literal_table
 from larderlab.sources.store import StoredTable
+from tests.support import assert_same_rows, plan_of
 
 
 def rows_of(spark, **values):
@@ -87,3 +89,26 @@ def test_a_cluster_without_shared_scratch_space_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("kind", ["long", "int"])
+def test_many_keys_split_rows_exactly_despite_nulls_and_repeats(spark, as_if_large, kind):
+    ids, wanted = [None, 7, *range(-500, 500)], [None, 7, *range(-700, 700, 7)]
+    rows = literal_table(spark, enumerate(ids), "place int, id long")
+    keys = KeySet(literal_table(spark, zip(wanted), f"id {kind}"), len(wanted))
+    inside = {row for row in enumerate(ids) if row[1] is not None and row[1] in wanted}
+    assert_same_rows(keys.only(rows).collect(), inside)
+    assert_same_rows(keys.without(rows).collect(), set(enumerate(ids)) - inside)
+
+
+def test_most_unchanged_rows_are_read_without_a_shuffle(
+    spark, tmp_path, as_if_large, without_automatic_broadcasts
+):
+    table = StoredTable(spark, str(tmp_path), key="id")
+    every, changed = spark.range(5000), spark.range(0, 5000, 25)
+    table.replace(every.selectExpr("id", "0 AS value"))
+    table.upsert(changed.selectExpr("id", "1 AS value"))
+    assert sorted(table.read().collect()) == [(i, int(i % 25 == 0)) for i in range(5000)]
+    steps = plan_of(table.read()).splitlines()
+    assert any("BroadcastHashJoin" in step and "LeftAnti" in step for step in steps)
+    assert 200 <= KeySet(changed, 200).likely(every).count() < 300
