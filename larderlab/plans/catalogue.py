@@ -141,6 +141,17 @@ def catalogue_columns(products: DataFrame, category_map: DataFrame) -> DataFrame
     return clean_labels(accept(products, category_map)).select(*CATALOGUE_COLUMNS)
 
 
+def median_calories(inputs: Inputs, means: DataFrame) -> float | None:
+    """The cut between the calorie classes, from the ``means`` per food."""
+    return exact_median(inputs["branded_food"].join(means, "fdc_id"), "calories")
+
+
+def curate_at(inputs: Inputs, means: DataFrame, cut: float | None) -> DataFrame:
+    """The curated rows of any share of the products, given the ``cut`` that holds for them all."""
+    classified = with_calorie_class(inputs["branded_food"].join(means, "fdc_id"), cut)
+    return catalogue_columns(with_descriptions(classified, inputs["food"]), inputs["category_map"])
+
+
 def curate(inputs: Inputs, means: DataFrame | None = None) -> DataFrame:
     """The curated catalogue, from the raw measurements or from stored ``means`` per food.
 
@@ -148,8 +159,7 @@ def curate(inputs: Inputs, means: DataFrame | None = None) -> DataFrame:
     """
     if means is None:
         means = materialize(food_means(inputs["food_nutrient"], inputs["nutrient"]))
-    classified = split_at_median(inputs["branded_food"].join(means, "fdc_id"))
-    return catalogue_columns(with_descriptions(classified, inputs["food"]), inputs["category_map"])
+    return curate_at(inputs, means, median_calories(inputs, means))
 
 
 def complete_rows(curated: DataFrame) -> DataFrame:

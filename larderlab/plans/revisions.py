@@ -14,12 +14,15 @@ from larderlab.plans import catalogue
 from larderlab.runtime import materialize, materialize_counted, output_folder, side_by_side
 from larderlab.sources.inputs import Inputs
 from larderlab.sources.shards import ShardedTable
-from larderlab.sources.store import StoredTable
+from larderlab.sources.store import Key, StoredTable
 
 _READING = ("id", "fdc_id", "nutrient_id", "amount")
 _VERSION = ("revised_at", "revision_id")
 _STORED = (*_READING, "withdrawn", *_VERSION)
 
+# The key of a reading that is filed by food. It changes when the reading moves to another food.
+_ENTRY = ["fdc_id", "id"]
+
 
 def _unrevised(measurements: DataFrame) -> DataFrame:
     return measurements.select(
@@ -49,11 +52,6 @@ def _standing(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("withdrawn"))
 
 
-def _filed(readings: DataFrame) -> DataFrame:
-    """Readings with the key ``entry``, which changes when one moves to another food."""
-    return readings.withColumn("entry", F.struct("fdc_id", "id"))
-
-
 class RevisedNutrients:
     """The products' stored six ``means``, kept in step with the measurements as revisions come.
 
@@ -67,7 +65,7 @@ class RevisedNutrients:
         self.means = StoredTable(inputs.spark, f"{folder}/product_nutrients", key="fdc_id")
         first_rows = {self.means: catalogue.measured_products(inputs)}
 
-        def sharded(name: str, rows: DataFrame, by: str, key: str | None) -> ShardedTable:
+        def sharded(name: str, rows: DataFrame, by: str, key: Key) -> ShardedTable:
             table = ShardedTable(f"{folder}/{name}", rows.schema, by, measurements, key)
             first_rows[table] = rows
             return table
@@ -75,7 +73,7 @@ class RevisedNutrients:
         analysed = _unrevised(catalogue.tag_measures(measurements, self._nutrient))
         versions, readings = analysed.select("id", "fdc_id", *_VERSION), analysed.select(*_READING)
         self._versions = sharded("measurement_versions", versions, "id", key="id")
-        self._readings = sharded("analysed_measurements", _filed(readings), "fdc_id", key="entry")
+        self._readings = sharded("analysed_measurements", readings, "fdc_id", key=_ENTRY)
         listed = inputs["branded_food"].select("fdc_id")
         self._products = sharded("products", listed, "fdc_id", key=None)
         absent = [table for table in first_rows if not table.exists()]
@@ -94,16 +92,18 @@ class RevisedNutrients:
         winners, count = _winning_revisions(self._versions.around(revisions), revisions)
         if not count:
             return
-        standing = _filed(_standing(winners).select(*_READING))
+        standing = _standing(winners).select(*_READING)
         # A stopped run may have filed a measurement under any food that its revisions name.
         named = revisions.join(broadcast_if_small(winners.select("id"), count), "id", "left_semi")
         left = winners.select("id", F.col("previous_food").alias("fdc_id")).dropna()
-        entries = materialize(_filed(named.select("id", "fdc_id").union(left).distinct()))
-        self._readings.upsert(standing, entries.join(standing, "entry", "left_anti"))
+        entries = materialize(named.select("id", "fdc_id").union(left).distinct())
+        self._readings.upsert(standing, entries.join(standing, _ENTRY, "left_anti"))
 
         touched = entries.select("fdc_id")
-        products = materialize(self._products.around(touched).join(touched, "fdc_id", "left_semi"))
-        readings = join_skewed(self._readings.around(products), products, ["fdc_id"], ["id"])
+        listed = self._products.around(touched).join(touched, "fdc_id", "left_semi")
+        products, count = materialize_counted(listed)
+        likely = KeySet(products, count).likely(self._readings.around(products))
+        readings = join_skewed(likely, products, ["fdc_id"], ["id"])
         means = catalogue.food_means(readings, self._nutrient)
         self.means.upsert(products.join(means, "fdc_id", "left"))
         self._versions.upsert(winners.select("id", "fdc_id", *_VERSION))
@@ -145,7 +145,9 @@ def refresh_catalogue(
         classes = catalogue.classified_measures(inputs) if nutrients.revised() else table.read()
         unrevised.replace(classes.selectExpr("fdc_id", "calories_category AS old_category"))
     nutrients.apply(inputs["nutrient_revisions"])
-    refreshed = catalogue.curate(inputs, nutrients.means.read())
+    means = nutrients.means.read()
+    cut = catalogue.median_calories(inputs, means)
+    refreshed = catalogue.curate_at(inputs, means, cut)
 
     values = F.struct("calories_category", *MEASURES)
     before = table.read().select("fdc_id", values.alias("stored"))
@@ -154,7 +156,11 @@ def refresh_catalogue(
     old, new = F.col("old_category"), F.col("new")
     changed = compared.where(~new.eqNullSafe(F.col("stored"))).select("fdc_id")
     if count := changed.count():
-        rows = refreshed.join(broadcast_if_small(changed, count), "fdc_id", "left_semi")
+        # Unchanged products go before the joins, so that their label text is not shuffled.
+        keys = KeySet(changed, count)
+        labels, foods = keys.only(inputs["branded_food"]), keys.likely(inputs["food"])
+        affected = Inputs(spark, data_dir, branded_food=labels, food=foods)
+        rows = catalogue.curate_at(affected, keys.likely(means), cut)
         table.upsert(rows, deleted_keys=compared.where(new.isNull()))
 
     status = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("kept")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larderlab.sources.folders import Folder
-from larderlab.sources.store import StoredTable
+from larderlab.sources.store import Key, StoredTable
 
 ROWS_PER_SHARD = 2_000_000
 
@@ -28,9 +28,7 @@ class ShardedTable(StoredTable):
     it may differ from one write to the next.
     """
 
-    def __init__(
-        self, path: str, schema: StructType, by: str, like: DataFrame, key: str | None = None
-    ):
+    def __init__(self, path: str, schema: StructType, by: str, like: DataFrame, key: Key = None):
         super().__init__(like.sparkSession, path, key)
         self._schema, self._by, self._like = schema, by, like
 

@@ -28,6 +28,9 @@ _FULL, _ADDED, _CHANGED = "full", "added", "changed"
 _VERSION, _DELETED = "_version", "_deleted"
 _MARKER, _DECLARED = "_COMMITTED", "_SCHEMA"
 
+# The column that tells the rows of a table apart, or several that do so together.
+Key = str | list[str] | None
+
 _log = logging.getLogger(__name__)
 
 
@@ -41,7 +44,7 @@ class _Commit(NamedTuple):
 class StoredTable:
     """A Parquet table that is replaced, appended to or, if it has a ``key``, updated by key."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: Key = None):
         self.spark = spark
         self.path = path
         self.key = key

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from larderlab.cli import jobs
-from larderlab.plans import analysis, revisions, revisions_sql
+from larderlab.plans import analysis, catalogue, revisions, revisions_sql
 from larderlab.plans.curation_sql import CURATE_CATALOGUE, EXPORT_MODEL_TABLE
 from larderlab.plans.profile_sql import PROFILE_CATALOGUE
 from larderlab.schemas import MODEL_TABLE
@@ -167,3 +167,27 @@ def test_the_analysis_checks_its_input_before_writing_anything(spark, tmp_path):
     with pytest.raises(ValueError, match=r"food\.data_type"):
         analysis.run_full_analysis(spark, data_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_a_refresh_moves_only_the_labels_that_it_rewrites(spark, tmp_path, monkeypatch):
+    tables = ten_products() | {"nutrient_revisions": [revision(1, 900, 2, ENERGY, 42.0)]}
+    data_dir, output_dir = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
+    joined, with_descriptions = [], catalogue.with_descriptions
+
+    def noting(products, food):
+        joined.append({row.fdc_id for row in products.collect()})
+        return with_descriptions(products, food)
+
+    monkeypatch.setattr(catalogue, "with_descriptions", noting)
+    revisions.refresh_catalogue(spark, data_dir, output_dir)
+    assert joined[-1] == {2}
+    table = StoredTable(spark, f"{output_dir}/catalogue", key="fdc_id")
+    assert_matches_sql(table.read(), data_dir, revisions_sql.REVISED_CATALOGUE)
+    readings = StoredTable(spark, f"{output_dir}/analysed_measurements").folder()
+    assert spark.read.parquet(readings).columns == "id fdc_id nutrient_id amount shard".split()
+
+
+def test_a_refresh_of_many_products_stores_all_their_columns(spark, odd_dir, tmp_path, as_if_large):
+    revisions.refresh_catalogue(spark, odd_dir, str(tmp_path))
+    table = StoredTable(spark, f"{tmp_path}/catalogue", key="fdc_id")
+    assert_matches_sql(table.read(), odd_dir, revisions_sql.REVISED_CATALOGUE)
