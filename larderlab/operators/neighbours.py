@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larderlab.functions.matrices import to_matrix
 from larderlab.operators.cells import CELL, POINT, build_cells
-from larderlab.operators.joins import join_skewed
+from larderlab.operators.joins import broadcast_if_small, join_skewed
 from larderlab.operators.ranking import encode_labels
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.task import QUERY, QUERY_SCHEMA, BinaryTask
@@ -74,8 +74,18 @@ def _closest_within_bound(queries: pa.Table, members: pa.Table, k: int) -> pa.Ta
     return queries.select(QUERY).take(answered).append_column("nearest", lists)
 
 
-def _search(asking: DataFrame, offered: DataFrame, key: str, k: int, effort: float) -> DataFrame:
-    """For each distinct ``QUERY``, the sorted array of its k ``nearest`` rows of other folds."""
+def _search(
+    asking: DataFrame,
+    offered: DataFrame,
+    key: str,
+    k: int,
+    effort: float,
+    bounded_only: bool = False,
+) -> DataFrame:
+    """For each distinct ``QUERY``, the sorted array of its k ``nearest`` rows of other folds.
+
+    ``bounded_only`` leaves to the caller those queries whose own cell has fewer than k such rows.
+    """
     start = F.col("features").cast("long").alias(CELL)
     candidates = _first_per_query(_with_digest(offered), F.col(key), k).select(
         start, POINT, "fold", "positive", F.col(key).cast("long").alias("neighbour_id")
@@ -87,6 +97,8 @@ def _search(asking: DataFrame, offered: DataFrame, key: str, k: int, effort: flo
         lambda asked, members: _bound_radius(asked, members, k),
         f"{QUERY_SCHEMA}, bound double",
     )
+    if bounded_only:
+        bounded = bounded.where(F.col("bound") < np.inf)
     squared_radius = F.col("bound") * (1 + 1e-12) + _SLACK
     reaching = bounded.select("*", start, (effort * F.sqrt(squared_radius)).alias("reach"))
     located = cells.locate(reaching, F.col("reach"))
@@ -139,26 +151,55 @@ def nearest_neighbours(
     )
 
 
+def _search_by_halves(asking: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+    """The ``neighbour_id`` of each asking point's closest row of another fold, however far it is.
+
+    Skipping a point's own fold during a search would cost all pairs where one fold fills a region.
+    Instead the asking folds are numbered, and all others share one more number. Another fold
+    differs in some bit, and for each bit the points with a 1 and those with a 0 search each other.
+    """
+    folds, count = materialize_counted(encode_labels(asking.select("fold").distinct(), "fold", "n"))
+    bit = F.explode(F.lit([*range(count.bit_length())]))
+    own_half = 2 * F.col("bit") + F.bit_get(F.coalesce("n", F.lit(count)), "bit")
+
+    def per_bit(rows: DataFrame, half: Column, side: int) -> DataFrame:
+        numbered = rows.join(broadcast_if_small(folds, count), "fold", "left")
+        columns = {"features": half, "own_fold": F.col("fold"), "fold": F.lit(side)}
+        return numbered.withColumn("bit", bit).withColumns(columns)
+
+    queries = per_bit(asking, own_half.bitwiseXOR(1), 0)
+    found = materialize(_search(queries, per_bit(offered, own_half, 1), key, k=1, effort=1.0))
+    closest = F.min(F.col("nearest")[0])["neighbour_id"].alias("neighbour_id")
+    answers = join_skewed(queries, found, QUERY, [key])
+    return answers.groupBy(POINT, F.col("own_fold").alias("fold")).agg(closest)
+
+
 def nearest_outsiders(frame: DataFrame, key: str, features: Sequence[str], kind: str) -> DataFrame:
     """Each row with the ``neighbour_id`` of its closest row of another ``kind``, if there is one.
 
-    Ties go to the smaller key. Skipping a row's own kind during a search would cost all pairs where
-    one kind fills a region. Instead the kinds are numbered: another kind differs in some bit, and
-    for each bit the rows with a 1 search those with a 0, and the other way round. ``frame`` is read
-    several times, so it should be stored or checkpointed.
+    Ties go to the smaller key. With each kind as a fold, one search settles all points that have
+    another kind in their own cell. Only the rest need the dearer search by halves. ``frame`` is
+    read several times, so it should be stored or checkpointed.
     """
     point = F.array(*features).cast("array<double>")
     coded = materialize(encode_labels(frame, kind, "_code").withColumn(POINT, point))
-    bits = max(1, (coded.agg(F.max("_code")).first()[0] or 0).bit_length())
-    firsts = materialize(coded.groupBy(POINT, "_code").agg(F.min(key).alias(key)))
-    halves = firsts.withColumns({"bit": F.explode(F.lit([*range(bits)])), "positive": F.lit(True)})
-    own_half = 2 * F.col("bit") + F.bit_get("_code", "bit")
-    asking = halves.withColumns({"features": own_half.bitwiseXOR(1), "fold": F.lit(0)})
-    offered = halves.withColumns({"features": own_half, "fold": F.lit(1)})
-    found = materialize(_search(asking, offered, key, k=1, effort=1.0))
-    closest = F.min(F.col("nearest")[0])["neighbour_id"].alias("neighbour_id")
-    best = join_skewed(asking, found, QUERY, [key]).groupBy(POINT, "_code").agg(closest)
-    return join_skewed(coded, materialize(best), [POINT, "_code"], [key]).drop(POINT, "_code")
+    firsts, points = materialize_counted(
+        coded.where(F.isnotnull("_code"))
+        .groupBy(POINT, F.col("_code").alias("fold"))
+        .agg(F.min(key).alias("id"))
+        .withColumns({"features": F.lit(0), "positive": F.lit(True)})
+    )
+    # Of the kinds at one point, the first answers all others, and the second answers the first.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(POINT), POINT).orderBy("id"))
+    offered = firsts.withColumn("place", place).where(F.col("place") <= 2).drop("place")
+    found = _search(firsts, offered, "id", k=1, effort=1.0, bounded_only=True)
+    closest = F.col("nearest")[0]["neighbour_id"].alias("neighbour_id")
+    best, settled = materialize_counted(found.select(POINT, "fold", closest))
+    if settled < points:
+        rest = materialize(firsts.join(best, [POINT, "fold"], "left_anti"))
+        best = best.unionByName(materialize(_search_by_halves(rest, offered, "id")))
+    best = best.withColumnRenamed("fold", "_code")
+    return join_skewed(coded, best, [POINT, "_code"], [key]).drop(POINT, "_code")
 
 
 def knn_predictions(task: BinaryTask, ks: Sequence[int]) -> DataFrame:

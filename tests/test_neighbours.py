@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderlab.operators.cells import CELL, POINT, build_cells
-from larderlab.operators.neighbours import knn_predictions, nearest_neighbours
+from larderlab.operators.neighbours import knn_predictions, nearest_neighbours, nearest_outsiders
 from larderlab.operators.task import BinaryTask, train_test_task
 from larderlab.plans import similarity
 from larderlab.plans.curation_sql import CURATE_CATALOGUE
@@ -115,3 +115,32 @@ def test_approximate_neighbours_are_true_pairs_with_high_recall(spark, medium_di
         assert np.allclose(rows["squared_distance"], distances[others], rtol=0, atol=2e-8)
         hits += (distances[others] <= np.partition(distances, 25)[25]).sum()
     assert hits / len(found) >= 0.97
+
+
+def assert_closest_outsiders(spark, points, kind_rule):
+    rows = cloud_table(spark, points).selectExpr("*", f"{kind_rule} AS kind")
+    kinds = np.array([row.kind for row in rows.collect()])
+    expected = [
+        (place, *closest(distances_from(points, place), kinds != kind, 1))
+        for place, kind in enumerate(kinds)
+    ]
+    found = nearest_outsiders(rows, "id", AXES, "kind").select("id", "neighbour_id")
+    assert_same_rows(found.collect(), expected)
+
+
+def test_mingled_kinds_are_searched_once_however_many_there_are(spark, monkeypatch):
+    indexed = []
+
+    def noting(points, most_rows, seed):
+        indexed.append(points.count())
+        return build_cells(points, most_rows, seed)
+
+    monkeypatch.setattr("larderlab.operators.neighbours.build_cells", noting)
+    assert_closest_outsiders(spark, np.random.default_rng(4).normal(size=(200, 3)), "id % 50")
+    assert indexed == [200]
+
+
+def test_outsiders_are_found_from_deep_inside_one_kind(spark, monkeypatch):
+    monkeypatch.setattr("larderlab.operators.neighbours.CELL_ROWS", 32)
+    regions = "CASE WHEN z > 3 THEN -1 WHEN x < 0 THEN -2 ELSE id % 7 END"
+    assert_closest_outsiders(spark, awkward_cloud(), regions)
