@@ -3,6 +3,9 @@
 An unpruned tree grows with its training rows, so hundreds of them may not fit in one process. The
 trees of a forest are independent, though. Each batch has a seed of its own, adds its votes to the
 rows to predict, and is then released.
+
+MLlib visits every row for every tree and level. Where that is too much, the same kind of forest is
+grown from counts by ``counted_forest``, with random draws of its own.
 """
 
 import math
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderlab.functions.numbers import seeded_uniform
+from larderlab.operators.counted_forest import MOST_FEATURES, counted_forest_predictions
 from larderlab.operators.joins import stack
 from larderlab.operators.reshape import fan_out
 from larderlab.operators.sampling import train_test
@@ -32,6 +36,9 @@ TRAINING_ROWS = 200_000
 # Trees times training rows in one batch, which bounds the nodes that are held at once.
 TREE_ROWS_PER_BATCH = 4_000_000
 
+# Trees times training rows, over all forests of a task, beyond which they are grown from counts.
+MLLIB_TREE_ROWS = 20_000_000
+
 ROWS_PER_PARTITION = 25_000
 
 # Saves MLlib a pass to count the classes.
@@ -87,6 +94,12 @@ def forest_predictions(
     in_fold = dict(labelled.groupBy("fold").count().collect())
     outside = {fold: sum(in_fold.values()) - in_fold.get(fold, 0) for fold in task.held_out}
     learnt = {fold: min(rows, training_rows or rows) for fold, rows in outside.items() if rows}
+    if (
+        max(sizes) * sum(learnt.values()) * len(task.feature_sets) > MLLIB_TREE_ROWS
+        and all(rows == outside[fold] for fold, rows in learnt.items())
+        and max(map(len, task.feature_sets.values())) <= MOST_FEATURES
+    ):
+        return counted_forest_predictions(task, learnt, sizes, DEPTH, seed)
     columns = sorted({name for names in task.feature_sets.values() for name in names})
     kept = [task.key, "fold", F.col(task.label).alias("actual")]
 
